@@ -2,25 +2,24 @@
 
 There are no defaults in a payment log to learn from, so the least engaged segment stands in for
 high risk. Distances are between z values; a measure that is constant adds nothing to them.
+MLlib's K-Means takes no starting centres, so each of Lloyd's iterations is an aggregation here.
 """
 
 import logging
-import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.base import FeatureModel, param
 from riskloom.features.scaling import Standardizer
 from riskloom.functions.columns import double_sql
-from riskloom.models.layout import fixed_layout
+from riskloom.models.starting_centres import GridSummary
 from riskloom.operators.running_totals import running_totals
 from riskloom.schema import RFM_MEASURES, RISK_LABEL
 from riskloom.session import cached, concurrently
@@ -33,8 +32,10 @@ Point = Sequence[float]
 # Long silence raises risk; frequent and large payments lower it.
 _RISK_SIGNS = (1, -1, -1)
 
-_MAX_ITERATIONS = 100
-_SETTLED_SHARE = 0.001
+_MAX_ITERATIONS = 200
+
+# Clusters have settled when none would gain and lose more than this share of its customers.
+_SETTLED_SHARE = 0.003
 
 
 class SegmentModel(FeatureModel):
@@ -72,24 +73,24 @@ def fit_segments(
     """One converged clustering for each k, with segments numbered by ascending risk.
 
     No segment is empty, so a model has fewer than k only if there are fewer distinct points.
-    ``measures`` is read several times and should be materialized.
     """
     with _points(measures) as points:
-        return concurrently(measures.sparkSession, *[partial(points.cluster, k, seed) for k in ks])
+        grid = GridSummary(points.df, points.z_sql())
+        starts = [[points.from_z(z) for z in grid.best_centres(k, seed)] for k in ks]
+        fits = [partial(points.settle, start, k) for start, k in zip(starts, ks)]
+        return concurrently(measures.sparkSession, *fits)
 
 
 def fit_repeatable_segments(measures: DataFrame, k: int = 3, iterations: int = 20) -> RepeatableFit:
     """Lloyd's algorithm from a defined start, which an auditor can repeat with any tool.
 
     Customers are sorted by their measures, and centres start in the middle of each k-th of them.
-    MLlib's K-Means takes no starting centres, so each iteration is an aggregation here.
     """
     with _points(measures) as points:
-        assigning = moved = points.at_positions([(2 * i + 1) * points.n // (2 * k) for i in range(k)])
+        assigning = moved = points.evenly_ranked(k)
         means = {}
         for _ in range(iterations):
-            assigning = moved
-            means = points.cluster_means(assigning)
+            assigning, means = moved, points.assign(moved).means
             moved = [means.get(number, centre) for number, centre in enumerate(assigning)]
             if moved == assigning:
                 break
@@ -103,12 +104,12 @@ def describe_segments(measures: DataFrame, models: Sequence[SegmentModel]) -> Da
     The models must have been fitted on ``measures``; ``k`` tells them apart.
     """
     entries = ", ".join(f"{model.n_segments}L, {model.segment_sql()}" for model in models)
+    assignments = f"explode(CAST(map({entries}) AS MAP<BIGINT, BIGINT>)) AS (k, segment)"
     deviations = models[0].getOrDefault("deviations") if models else []
     spreads = [f"var_pop({x} / {double_sql(s)})" for x, s in zip(RFM_MEASURES, deviations) if s]
+    n_total = "sum(n_customers) OVER (PARTITION BY k) AS n_total"
     return (
-        measures.selectExpr(
-            *RFM_MEASURES, f"explode(CAST(map({entries}) AS MAP<BIGINT, BIGINT>)) AS (k, segment)"
-        )
+        measures.selectExpr(*RFM_MEASURES, assignments)
         .where("segment IS NOT NULL")
         .groupBy("k", "segment")
         .agg(
@@ -116,17 +117,36 @@ def describe_segments(measures: DataFrame, models: Sequence[SegmentModel]) -> Da
             *[F.expr(f"avg({name}) AS mean_{name}") for name in RFM_MEASURES],
             F.expr(f"count(*) * ({' + '.join(['0D', *spreads])}) AS within_ss"),
         )
-        .selectExpr(
-            "k", "segment", "sum(n_customers) OVER (PARTITION BY k) n_total", "* EXCEPT (k, segment)"
-        )
+        .selectExpr("k", "segment", n_total, "* EXCEPT (k, segment)")
     )
 
 
+class _Assignment(NamedTuple):
+    """The mean of each centre that got customers, and whether hardly anyone changed centres."""
+
+    means: dict[int, Point]
+    has_settled: bool
+
+
 class _Points:
-    """The distinct points of the customers, each weighted by how many customers share it."""
+    """The cached measures of the customers, with their means and deviations."""
 
-    def __init__(self, df: DataFrame, n: int, means: Point, deviations: Point):
-        self.df, self.n, self.means, self.deviations = df, n, means, deviations
+    def __init__(self, df: DataFrame):
+        scaling = Standardizer(RFM_MEASURES).fit(df)
+        self.df = df
+        self.means = scaling.getOrDefault("means")
+        self.deviations = scaling.getOrDefault("deviations")
+
+    def z_sql(self) -> list[str]:
+        axes = zip(RFM_MEASURES, self.means, self.deviations)
+        return [f"({x} - {double_sql(mean)}) / {double_sql(s or 1)}" for x, mean, s in axes]
+
+    def from_z(self, z_values: Sequence[float]) -> Point:
+        return [mean + z * s for z, mean, s in zip(z_values, self.means, self.deviations)]
+
+    def risk(self, point: Point) -> float:
+        terms = zip(_RISK_SIGNS, point, self.means, self.deviations)
+        return sum(sign * (x - mean) / s for sign, x, mean, s in terms if s)
 
     def model(self, centres: Sequence[Point], high_risk: int | None) -> SegmentModel:
         return SegmentModel(
@@ -137,80 +157,61 @@ class _Points:
             highRisk=high_risk,
         )
 
-    def risk(self, point: Point) -> float:
-        terms = zip(_RISK_SIGNS, point, self.means, self.deviations)
-        return sum(sign * (x - mean) / spread for sign, x, mean, spread in terms if spread)
-
-    def at_positions(self, positions: Sequence[int]) -> list[Point]:
-        """The points of the customers at these places in sorted order."""
-        ranked = running_totals(self.df, [], RFM_MEASURES, ["weight"])
-        holds = [f"{place} - weight_before BETWEEN 0 AND weight - 1" for place in positions]
-        rows = ranked.where(" OR ".join(holds)).collect()
-        return [
-            [float(row[name]) for name in RFM_MEASURES]
-            for place in positions
-            for row in rows
-            if 0 <= place - row.weight_before < row.weight
-        ]
-
-    def cluster_means(self, centres: Sequence[Point]) -> dict[int, Point]:
-        """The mean of each centre's customers, in order, for the centres that have any."""
-        means = ", ".join(f"sum(double({name}) * weight) / sum(weight)" for name in RFM_MEASURES)
-        nearest = F.expr(_nearest_sql(centres, self.deviations))
-        return dict(sorted(self.df.groupBy(nearest).agg(F.expr(f"array({means})")).collect()))
-
-    def cluster(self, k: int, seed: int) -> SegmentModel:
-        """MLlib's clustering, continued until no cluster is empty and hardly anyone would move."""
-        centres = means = self._mllib_centres(k, seed) if self.n else []
+    def evenly_ranked(self, k: int) -> list[Point]:
+        """The points in the middle of each k-th of the customers, sorted by their measures."""
+        distinct = self.df.groupBy(*RFM_MEASURES).agg(F.count("*").alias("n"))
+        middles = (
+            running_totals(distinct, [], RFM_MEASURES, ["n"])
+            .selectExpr("*", f"explode(sequence(0, {k - 1})) AS part")
+            .where(f"(2 * part + 1) * n_total DIV {2 * k} - n_before BETWEEN 0 AND n - 1")
+            .select("part", *RFM_MEASURES)
+        )
+        return [list(map(float, point)) for _, *point in sorted(middles.collect())]
+
+    def assign(self, centres: Sequence[Point], previous: Sequence[Point] = ()) -> _Assignment:
+        """Give everyone to their nearest centre, and compare that with the ``previous`` centres."""
+        moves = self.df.groupBy(
+            F.expr(_nearest_sql(previous, self.deviations)).alias("before"),
+            F.expr(_nearest_sql(centres, self.deviations)).alias("after"),
+        ).agg(F.count("*"), *[F.expr(f"sum(double({name}))") for name in RFM_MEASURES])
+        totals = defaultdict(lambda: np.zeros(1 + len(RFM_MEASURES)))
+        stayed, moved = Counter(), Counter()
+        for before, after, n, *sums in moves.collect():
+            totals[after] += [n, *sums]
+            (stayed if before == after else moved).update({before: n, after: n})
+        return _Assignment(
+            {number: (sums[1:] / sums[0]).tolist() for number, sums in sorted(totals.items())},
+            all(moved[number] <= _SETTLED_SHARE * stayed[number] for number in moved),
+        )
+
+    def settle(self, start: Sequence[Point], k: int) -> SegmentModel:
+        """Iterate until the clusters have settled; an empty one restarts at the farthest point."""
+        centres, means = [], list(start)
         for _ in range(_MAX_ITERATIONS):
-            centres, means = means, list(self.cluster_means(means).values())
             if len(means) < k and (outlier := self._farthest_from(means)):
                 means.append(outlier)
-            elif len(means) == len(centres) and self._has_settled(centres, means):
+            step = self.assign(means, centres)
+            if step.has_settled and len(means) == len(centres):
                 break
+            centres, means = means, list(step.means.values())
         else:
             log.warning("The %d clusters have not settled", k)
             centres = means
         order = sorted(range(len(centres)), key=lambda number: self.risk(means[number]))
         return self.model([centres[number] for number in order], len(order) - 1)
 
-    def _mllib_centres(self, k: int, seed: int) -> list[Point]:
-        scales = list(zip(RFM_MEASURES, self.means, self.deviations))
-        z = ", ".join(f"({x} - {double_sql(m)}) / {double_sql(s or 1)}" for x, m, s in scales)
-        vectors = self.df.select(array_to_vector(F.expr(f"array({z})")).alias("features"), "weight")
-        fitted = KMeans(k=k, seed=seed, weightCol="weight", maxIter=_MAX_ITERATIONS).fit(vectors)
-        return [
-            [mean + float(z) * spread for z, (_, mean, spread) in zip(centre, scales)]
-            for centre in fitted.clusterCenters()
-        ]
-
     def _farthest_from(self, centres: Sequence[Point]) -> Point | None:
         if not centres:
             return None
         distance = F.expr(f"array_min({_distances_sql(centres, self.deviations)})")
         farthest = self.df.where(distance > 0).orderBy(distance.desc(), *RFM_MEASURES).first()
-        return farthest and [float(farthest[name]) for name in RFM_MEASURES]
-
-    def _has_settled(self, centres: Sequence[Point], means: Sequence[Point]) -> bool:
-        pairs = (pair for points in zip(centres, means) for pair in zip(*points))
-        if all(math.isclose(*pair, rel_tol=1e-12) for pair in pairs):
-            return True
-        old, new = (F.expr(_nearest_sql(points, self.deviations)) for points in (centres, means))
-        stayed, moved = Counter(), Counter()
-        for before, after, n in self.df.groupBy(old, new).sum("weight").collect():
-            (stayed if before == after else moved).update({before: n, after: n})
-        return all(moved[number] <= _SETTLED_SHARE * stayed[number] for number in moved)
+        return farthest and list(map(float, farthest))
 
 
 @contextmanager
 def _points(measures: DataFrame) -> Iterator[_Points]:
-    complete = measures.select(*RFM_MEASURES).dropna()
-    n, scaling = concurrently(
-        measures.sparkSession, complete.count, lambda: Standardizer().fit(complete)
-    )
-    weighted = complete.groupBy(*RFM_MEASURES).agg(F.count("*").alias("weight"))
-    with cached(fixed_layout(weighted, RFM_MEASURES, n)) as points:
-        yield _Points(points, n, scaling.getOrDefault("means"), scaling.getOrDefault("deviations"))
+    with cached(measures.select(*RFM_MEASURES).dropna()) as complete:
+        yield _Points(complete)
 
 
 def _distances_sql(centres: Sequence[Point], deviations: Point) -> str:

@@ -11,8 +11,14 @@ from riskloom.operators.exports import accepted_records, judge_lines, rejected_l
 from riskloom.schema import EVENT_TIME, PAYMENT_FIELDS
 from riskloom.session import cached, concurrently
 from riskloom.sources.export_folder import number_lines
+from riskloom.sources.tables import small_table
 from riskloom.streaming.runtime import StreamJob, first_deliveries
 
+_FILE_ACCOUNT = (
+    "file_name string, n_accepted bigint, n_rejected bigint, n_skipped bigint, value_sum bigint, "
+    "last_time timestamp_ntz"
+)
+
 
 class PaymentDeduplication(StreamJob):
     """Appends each payment to ``payments`` once. A corrected payment is no copy, and stays."""
@@ -35,6 +41,8 @@ class ExportIngestion(StreamJob):
 
     def result(self) -> DataFrame:
         """Every file's accepted, rejected and skipped lines, and its spend and latest time."""
+        if not self.output.has_table("skipped/micro_batch=0"):
+            return small_table(self.output.spark, [], _FILE_ACCOUNT)
         accepted = self.output.read("payments").selectExpr(
             "file_name", "1L AS n_accepted", "abs_value AS value_sum", EVENT_TIME
         )

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.features.base import FeatureEstimator, FeatureModel, param
 from riskloom.functions.columns import double_sql, numeric_columns, quote, replace_columns

@@ -103,8 +103,9 @@ class OneHotModel(FeatureModel):
         return leading.union(rows.select(F.col("slot") + len(numeric), name))
 
     def as_array(self, numeric: Sequence[str] = ()) -> Column:
-        """On transformed rows: the ``numeric`` columns and then all indicators, as one array."""
-        parts = [f"CAST(array({', '.join(map(quote, numeric))}) AS ARRAY<DOUBLE>)"]
+        """On transformed rows: one array of the ``numeric`` columns (null as 0) and indicators."""
+        numbers = ", ".join(f"coalesce({quote(name)}, 0D)" for name in numeric)
+        parts = [f"CAST(array({numbers}) AS ARRAY<DOUBLE>)"]
         widths = self.getOrDefault("widths")
         for name, width, end in zip(map(quote, self.slot_columns), widths, accumulate(widths)):
             before, after = f"int({name}) - {end - width}", f"{end - 1} - int({name})"
@@ -114,7 +115,8 @@ class OneHotModel(FeatureModel):
 
     def to_sparse(self, encoded: DataFrame) -> DataFrame:
         """Transformed rows with ``active_slots`` and ``n_slots`` in place of the input columns."""
-        active = f"array_compact(array({', '.join(map(quote, self.slot_columns))}))"
+        present = [f"if({s} IS NULL, array(), array({s}))" for s in map(quote, self.slot_columns)]
+        active = f"concat({', '.join(present)})"
         sparse = encoded.selectExpr("*", f"{active} AS active_slots", f"{self.n_slots}L AS n_slots")
         return sparse.drop(*self.getInputCols(), *self.slot_columns)
 

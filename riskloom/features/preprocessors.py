@@ -1,8 +1,9 @@
 """Ready-made pipelines from a table of customer features to model input."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 
 from riskloom.features.base import FeatureModel, param
@@ -12,6 +13,7 @@ from riskloom.features.scaling import Standardizer
 from riskloom.features.woe import WoeEncoder
 from riskloom.functions.columns import feature_roles, quote
 from riskloom.schema import CUSTOMER, RISK_LABEL
+from riskloom.session import concurrently
 
 
 class ColumnSelector(FeatureModel):
@@ -24,28 +26,41 @@ class ColumnSelector(FeatureModel):
         return df.selectExpr(*map(quote, dict.fromkeys([*self.getInputCols(), *rest])))
 
 
+class SideBySide(Estimator):
+    """Fits chains of stages at the same time, and joins them in order into one ``PipelineModel``.
+
+    Every chain learns from the input as given, so chains should work on different columns. The
+    stages in ``then`` need no fitting and come last.
+    """
+
+    def __init__(self, *chains: Sequence[Estimator | Transformer], then: Sequence[Transformer] = ()):
+        super().__init__()
+        self.chains, self.then = chains, then
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        fits = [partial(Pipeline(stages=list(chain)).fit, dataset) for chain in self.chains]
+        fitted = concurrently(dataset.sparkSession, *fits)
+        return PipelineModel([*(stage for chain in fitted for stage in chain.stages), *self.then])
+
+
 def one_hot_preprocessor(
     numeric: Sequence[str], categorical: Sequence[str], keep: Sequence[str] = ()
-) -> Pipeline:
+) -> SideBySide:
     """Numbers: median fill, then standardise. Categories: most frequent fill, then one-hot slots.
 
     Columns that aren't listed are dropped. The last fitted stage is the ``OneHotModel``, whose
     methods lay the result out wide, long, sparse or as one array.
     """
-    return Pipeline(
-        stages=[
-            ColumnSelector(inputCols=[*keep, *numeric, *categorical], keepRest=False),
-            Imputer(numeric, "median"),
-            Standardizer(numeric),
-            Imputer(categorical, "most_frequent"),
-            OneHotEncoder(categorical, nullLevel=False),
-        ]
+    return SideBySide(
+        [ColumnSelector(inputCols=[*keep, *numeric, *categorical], keepRest=False)],
+        [Imputer(numeric, "median"), Standardizer(numeric)],
+        [Imputer(categorical, "most_frequent"), OneHotEncoder(categorical, nullLevel=False)],
     )
 
 
 def woe_preprocessor(
     df: DataFrame, label: str = RISK_LABEL, key: str = CUSTOMER, categorical: Iterable[str] = ()
-) -> Pipeline:
+) -> SideBySide:
     """Numbers: median fill, then standardise. Text: Weight of Evidence. The rest passes through.
 
     Roles come from the column types of ``df``; ``categorical`` names numeric codes to treat as
@@ -54,11 +69,8 @@ def woe_preprocessor(
     roles = feature_roles(df, key, label, categorical)
     numbers = [name for name, role in roles.items() if role == "numeric"]
     texts = [name for name, role in roles.items() if role == "categorical"]
-    return Pipeline(
-        stages=[
-            Imputer(numbers, "median"),
-            Standardizer(numbers),
-            WoeEncoder(texts, label),
-            ColumnSelector(inputCols=[*numbers, *[f"{c}_woe" for c in texts]], keepRest=True),
-        ]
+    return SideBySide(
+        [Imputer(numbers, "median"), Standardizer(numbers)],
+        [WoeEncoder(texts, label)],
+        then=[ColumnSelector(inputCols=[*numbers, *[f"{c}_woe" for c in texts]], keepRest=True)],
     )

@@ -16,25 +16,22 @@ INTEGER_PATTERN = r"\A-?\d{1,18}\z"
 DECIMAL_PATTERN = r"\A-?\d{1,18}(?:\.\d+)?\z"
 
 # Possessive quantifiers keep matching linear and off the call stack, however long the line is.
-_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_FIELD = r'(?>"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes; null if a quote doesn't enclose a whole field."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted)
-
-
-def unquote(field: str) -> Column:
-    """The text of a field from ``split_fields``; ``field`` is a SQL expression."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""if(startswith({field}, '"'), {inner}, {field})""")
+    """The texts of the line's fields; null if a quote doesn't enclose a whole field."""
+    # A line holds no line break, so one can stand in for the commas that separate fields.
+    marked = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2")
+    unquoted = F.replace(F.substr(marked, F.lit(2)), F.lit('""'), F.lit('"'))
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(line.rlike(_LINE), F.split(unquoted, "\n"))
 
 
 def drop_null_token(text: str) -> Column:
     """The text, or null if it is one of the null tokens; ``text`` is a SQL expression."""
-    return F.expr(f"if({text} IN {NULL_TOKENS}, NULL, {text})")
+    return F.expr(f"if(array_contains(array{NULL_TOKENS}, {text}), NULL, {text})")
 
 
 def parse_strictly(text: Column, data_type: str) -> Column:

@@ -6,15 +6,15 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.features.base import FeatureModel, param
-from riskloom.features.imputation import Imputer
 from riskloom.features.one_hot import OneHotEncoder, OneHotModel
+from riskloom.features.preprocessors import SideBySide
 from riskloom.features.scaling import SignedLog, Standardizer
 from riskloom.functions.columns import quote
 from riskloom.functions.evidence import count_classes, is_labelled
@@ -29,11 +29,11 @@ CLASSIFIERS = {
     "logistic_regression": (LogisticRegression, {"regParam": 0.01, "maxIter": 50, "tol": 1e-4}),
     "random_forest": (
         RandomForestClassifier,
-        {"numTrees": 50, "maxDepth": 8, "minInstancesPerNode": 10, "seed": 42},
+        {"numTrees": 40, "maxDepth": 7, "minInstancesPerNode": 10, "seed": 42},
     ),
     "gradient_boosting": (
         GBTClassifier,
-        {"maxIter": 20, "maxDepth": 3, "stepSize": 0.25, "minInstancesPerNode": 20, "seed": 42},
+        {"maxIter": 15, "maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 20, "seed": 42},
     ),
 }
 
@@ -68,7 +68,7 @@ CUSTOMER_RISK = Problem(
 class Vectorizer(OneHotModel):
     """Adds ``features``: a vector of ``numericCols`` followed by the indicators."""
 
-    numericCols = param("numericCols", "the columns, free of nulls, that the vector starts with")
+    numericCols = param("numericCols", "the centred columns that come first; null is their mean")
 
     def sources(self) -> list[str]:
         """For each entry of the vector, the column that it comes from."""
@@ -127,27 +127,23 @@ def new_classifier(name: str, **settings) -> Estimator:
 def training_set(examples: DataFrame, problem: Problem = CUSTOMER_RISK) -> Iterator[TrainingSet]:
     """Fit the preprocessing once, for any number of classifiers. Materialize ``examples`` first."""
     examples = examples.where(is_labelled(problem.label))
-    numbers = Pipeline(
-        stages=[
-            SignedLog(inputCols=problem.heavy_tailed),
-            Standardizer(problem.numeric),
-            # After centring, 0 is the mean.
-            Imputer(problem.numeric, "constant"),
-        ]
+    stages = SideBySide(
+        [SignedLog(inputCols=problem.heavy_tailed), Standardizer(problem.numeric)],
+        [OneHotEncoder(problem.categorical, minShare=_MIN_LEVEL_SHARE)],
     )
-    scaling, levels, (goods, bads) = concurrently(
+    fitted, (goods, bads) = concurrently(
         examples.sparkSession,
-        lambda: numbers.fit(examples),
-        lambda: OneHotEncoder(problem.categorical, minShare=_MIN_LEVEL_SHARE).fit(examples),
+        lambda: stages.fit(examples),
         examples.select(count_classes(problem.label)).first,
     )
+    *scaling, levels = fitted.stages
     vectorizer = Vectorizer(
         levels.table,
         inputCols=problem.categorical,
         widths=levels.getOrDefault("widths"),
         numericCols=list(problem.numeric),
     )
-    preprocessing = PipelineModel([*scaling.stages, vectorizer])
+    preprocessing = PipelineModel([*scaling, vectorizer])
     binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     rows = preprocessing.transform(fixed_layout(examples, problem.keys, goods + bads)).select(
         *map(quote, problem.keys),

@@ -34,7 +34,7 @@ def logistic_coefficients(
     if goods and bads:
         # MLlib's penalty is regParam / 2 times the squared norm.
         solver = LogisticRegression(
-            regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-10
+            regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-7
         )
         model = solver.fit(examples)
         objective = model.summary.objectiveHistory[-1]

@@ -203,7 +203,7 @@ class _Points:
     def _farthest_from(self, centres: Sequence[Point]) -> Point | None:
         if not centres:
             return None
-        distance = F.expr(f"array_min({_distances_sql(centres, self.deviations)})")
+        distance = F.expr(f"{_closest_sql(centres, self.deviations)}.distance")
         farthest = self.df.where(distance > 0).orderBy(distance.desc(), *RFM_MEASURES).first()
         return farthest and list(map(float, farthest))
 
@@ -214,20 +214,24 @@ def _points(measures: DataFrame) -> Iterator[_Points]:
         yield _Points(complete)
 
 
-def _distances_sql(centres: Sequence[Point], deviations: Point) -> str:
+def _distance_sql(centre: Point, deviations: Point) -> str:
     """Differences are taken in the measures' own units, where a tie is exact, and scaled after."""
+    axes = zip(RFM_MEASURES, centre, deviations)
+    squares = [f"pow(({x} - {double_sql(c)}) * {double_sql(1 / s)}, 2)" for x, c, s in axes if s]
+    return " + ".join(squares or ["0D"])
 
-    def distance(centre: Point) -> str:
-        axes = zip(RFM_MEASURES, centre, deviations)
-        squares = [f"pow(({x} - {double_sql(c)}) / {double_sql(s)}, 2)" for x, c, s in axes if s]
-        return " + ".join(squares or ["0D"])
 
-    return f"array({', '.join(map(distance, centres))})"
+def _closest_sql(centres: Sequence[Point], deviations: Point) -> str:
+    """The ``distance`` and ``number`` of the closest centre."""
+    options = [
+        f"struct({_distance_sql(centre, deviations)} AS distance, {number}L AS number)"
+        for number, centre in enumerate(centres)
+    ]
+    return f"array_min(array({', '.join(options)}))"
 
 
 def _nearest_sql(centres: Sequence[Point], deviations: Point) -> str:
     if not centres:
         return "bigint(NULL)"
-    distances = _distances_sql(centres, deviations)
     unmeasured = " OR ".join(f"{name} IS NULL" for name in RFM_MEASURES)
-    return f"if({unmeasured}, NULL, array_position({distances}, array_min({distances})) - 1)"
+    return f"if({unmeasured}, NULL, {_closest_sql(centres, deviations)}.number)"

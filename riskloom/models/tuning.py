@@ -19,7 +19,7 @@ Grid = Mapping[str, Sequence]
 
 DEFAULT_GRIDS = {
     "logistic_regression": {"regParam": [0.001, 0.01, 0.1]},
-    "random_forest": {"maxDepth": [5, 8]},
+    "random_forest": {"maxDepth": [5, 7]},
     "gradient_boosting": {"maxDepth": [2, 3]},
 }
 

@@ -55,9 +55,11 @@ def count_bins(df: DataFrame, cuts: Mapping[str, Sequence[float]], label: str) -
         further = f"bin_no + {1 << bit}"
         search = f"if(get(cuts, {further} - 1) < value, {further}, bin_no)"
         binned = binned.withColumn("bin_no", F.expr(search))
+    # As an aggregate, bin_no can't take a later filter down with it and have the search repeated.
+    bin_no = f"max(if(value IS NULL, {NULL_BIN}L, bin_no)) AS bin_no"
     return (
-        binned.groupBy("position", F.expr(f"if(value IS NULL, {NULL_BIN}L, bin_no) AS bin_no"))
-        .agg(F.expr("min(value) AS lo"), F.expr("max(value) AS hi"), *count_classes(label))
+        binned.groupBy("position", F.expr("if(value IS NULL, NULL, bin_no) AS bin"))
+        .agg(*map(F.expr, [bin_no, "min(value) AS lo", "max(value) AS hi"]), *count_classes(label))
         .withColumn("feature", F.get(array_literal(list(cuts), "string"), "position"))
         .selectExpr("feature", *Bin._fields)
     )

@@ -14,6 +14,7 @@ from riskloom.functions.evidence import is_labelled
 from riskloom.functions.moments import deviation_from_sums, sample_deviation, total
 from riskloom.functions.temporal import date_parts, days, instant, whole_days
 from riskloom.operators.modes import modes_of, tally
+from riskloom.operators.time_features import with_typed_time
 from riskloom.schema import (
     CUSTOMER,
     EVENT_TIME,
@@ -50,7 +51,9 @@ def snapshot_time(df: DataFrame, time: str = EVENT_TIME, as_of: str | None = Non
 
     Rows without a customer count. Pass ``as_of`` to compare recency across batches.
     """
-    return instant(as_of) if as_of else df.select(F.max(time) + days(1)).scalar()
+    if as_of:
+        return instant(as_of)
+    return with_typed_time(df, time).select(F.max(time) + days(1)).scalar()
 
 
 def customer_profile(payments: DataFrame, as_of: str | None = None) -> DataFrame:
@@ -65,7 +68,7 @@ def customer_profile(payments: DataFrame, as_of: str | None = None) -> DataFrame
 def payment_moments(payments: DataFrame) -> DataFrame:
     """Counts, sums and maxima per customer, with one row for the payments that have none."""
     whole = dict(payments.dtypes)["abs_value"].endswith("int")
-    measured = payments.selectExpr(
+    measured = with_typed_time(payments).selectExpr(
         CUSTOMER,
         TRANSACTION,
         EVENT_TIME,
@@ -116,7 +119,8 @@ def usual_categories(payments: DataFrame, columns: Sequence[str] = PROFILE_CATEG
 
 def recency(payments: DataFrame, as_of: str | None = None) -> DataFrame:
     """Whole days from each customer's last payment to the snapshot; null without a time."""
-    last = payments.where(_HAS_CUSTOMER).groupBy(CUSTOMER).agg(F.max(EVENT_TIME).alias("last_time"))
+    by_customer = with_typed_time(payments).where(_HAS_CUSTOMER).groupBy(CUSTOMER)
+    last = by_customer.agg(F.max(EVENT_TIME).alias("last_time"))
     return last.select(CUSTOMER, _recency(snapshot_time(payments, as_of=as_of)))
 
 
@@ -157,7 +161,7 @@ def amount_summary(payments: DataFrame) -> DataFrame:
     """
     require_columns(payments, [CUSTOMER, "amount", EVENT_TIME], "The customer summary")
     latest = F.expr(f"if(count({EVENT_TIME}) = count(*), max({EVENT_TIME}), NULL) AS latest")
-    stats = amount_stats(payments, extra=[latest])
+    stats = amount_stats(with_typed_time(payments), extra=[latest])
     return stats.withColumns(date_parts("latest", "trans")).drop("latest")
 
 

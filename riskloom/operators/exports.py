@@ -5,7 +5,7 @@ Lines are judged one by one and files are summed up by aggregates, so a file of
 over many tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.csv_text import (
@@ -15,10 +15,11 @@ from riskloom.functions.csv_text import (
     drop_null_token,
     parse_strictly,
     split_fields,
-    unquote,
 )
 from riskloom.schema import PAYMENT_FIELDS
 
+IS_SKIPPED = "line_no = 1 OR raw_line = ''"
+
 _TYPED_FIELDS = {name: kind for name, kind in PAYMENT_FIELDS.items() if kind != "string"}
 
 # From the narrowest to the widest.
@@ -32,25 +33,25 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     applies: 'quoting', 'field_count', or 'bad_value' in the field ``field_name``. The rest are
     'accepted'.
     """
-    texts = (
-        _with_fields(lines)
-        .withColumns({name: unquote(f"get(fields, {i})") for i, name in enumerate(PAYMENT_FIELDS)})
-        .withColumns({name: drop_null_token(name) for name in PAYMENT_FIELDS})
+    texts = _with_fields(lines).withColumns(
+        {name: drop_null_token(f"get(fields, {i})") for i, name in enumerate(PAYMENT_FIELDS)}
     )
     typed = texts.withColumns(
         {name: parse_strictly(F.col(name), kind) for name, kind in _TYPED_FIELDS.items()}
         | {f"has_{name}": F.expr(f"{name} IS NOT NULL") for name in _TYPED_FIELDS}
     )
     first_unfit = " ".join(f"WHEN has_{c} AND {c} IS NULL THEN '{c}'" for c in _TYPED_FIELDS)
-    complete = f"array_size(fields) = {len(PAYMENT_FIELDS)}"
-    reason = f"""CASE WHEN fields IS NULL THEN 'quoting' WHEN NOT {complete} THEN 'field_count'
-                      WHEN field_name IS NOT NULL THEN 'bad_value' END"""
-    verdict = """CASE WHEN line_no = 1 OR raw_line = '' THEN 'skipped'
-                      WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END"""
-    return (
-        typed.withColumn("field_name", F.expr(f"if({complete}, CASE {first_unfit} END, NULL)"))
-        .withColumn("reason", F.expr(reason))
-        .selectExpr(*lines.columns, *PAYMENT_FIELDS, "reason", "field_name", f"{verdict} verdict")
+    finding = f"""CASE WHEN {IS_SKIPPED} THEN 'skipped'
+                       WHEN fields IS NULL THEN 'quoting'
+                       WHEN array_size(fields) <> {len(PAYMENT_FIELDS)} THEN 'field_count'
+                       {first_unfit} ELSE 'accepted' END"""
+    is_fine, is_field = "finding IN ('accepted', 'skipped')", f"finding IN {tuple(_TYPED_FIELDS)}"
+    return typed.withColumn("finding", _computed_once(F.expr(finding))).selectExpr(
+        *lines.columns,
+        *PAYMENT_FIELDS,
+        f"CASE WHEN {is_field} THEN 'bad_value' WHEN NOT {is_fine} THEN finding END AS reason",
+        f"if({is_field}, finding, NULL) AS field_name",
+        f"if({is_fine}, finding, 'rejected') AS verdict",
     )
 
 
@@ -130,9 +131,13 @@ def infer_field_types(lines: DataFrame, file_key: str = "file_id") -> DataFrame:
     )
 
 
+def _computed_once(value: Column) -> Column:
+    """Exploding a one-element array keeps Catalyst from copying ``value`` into later filters."""
+    return F.explode(F.array(value))
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
-    # Exploding a one-element array keeps Catalyst from copying the split into every later filter.
-    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("raw_line")))))
+    return lines.withColumn("fields", _computed_once(split_fields(F.col("raw_line"))))
 
 
 def _content(lines: DataFrame) -> DataFrame:
@@ -149,7 +154,7 @@ def _classify_fields(content: DataFrame, file_key: str) -> DataFrame:
         .otherwise("decimal")
     )
     return (
-        content.selectExpr(file_key, "n_fields", "posexplode(fields) AS (position, field)")
-        .withColumns({"field_no": F.expr("position + 1L"), "text": unquote("field")})
-        .withColumn("fits", F.explode(F.array(fits)))
+        content.selectExpr(file_key, "n_fields", "posexplode(fields) AS (position, text)")
+        .withColumn("field_no", F.expr("position + 1L"))
+        .withColumn("fits", _computed_once(fits))
     )

@@ -53,6 +53,11 @@ def attach(
     return joined
 
 
+def broadcast_if_small(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """A stored or materialized table, marked for broadcast only if its measured size allows it."""
+    return F.broadcast(table) if _size_in_bytes(table) <= broadcast_bytes else table
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     fixed = str(16 * (len(table.columns) + 1))
     texts = [f"coalesce(octet_length({quote(name)}), 0)" for name in text_columns(table)]

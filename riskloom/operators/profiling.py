@@ -3,6 +3,8 @@
 Each takes a fixed number of scans, however many columns the table has.
 """
 
+from collections import defaultdict
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +14,6 @@ from riskloom.functions.columns import (
     array_literal,
     column,
     double_sql,
-    exact_texts,
     kind_of,
     numeric_columns,
     quote,
@@ -157,17 +158,17 @@ def top_values(df: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """The exact number of distinct non-null values in every column."""
-    texts = {name: F.expr(text) for name, text in exact_texts(df).items()}
-    every_column = small_table(
-        df.sparkSession, [(name, None) for name in df.columns], "name string, value string"
-    )
-    return (
-        stack(df, texts, names=_FIELD_AND_VALUE)
-        .union(every_column)
+    """The exact number of distinct non-null values in every column; no rows for an empty table."""
+    by_type = defaultdict(dict)
+    for name, data_type in df.dtypes:
+        by_type[data_type][name] = column(name)
+    counts = [
+        stack(df, columns, names=_FIELD_AND_VALUE)
         .groupBy("field_name")
         .agg(F.count_distinct("field_value").alias("n_distinct"))
-    )
+        for columns in by_type.values()
+    ]
+    return reduce(DataFrame.union, counts)
 
 
 def correlation_matrix(df: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def failing_payments(payments: DataFrame) -> DataFrame:
     return (
         attach(payments, lookups)
         .where(" OR ".join(f"({condition})" for condition in RULES.values()))
-        .selectExpr(*payments.columns, f"array_compact(array({verdicts})) AS broken_rules")
+        .selectExpr(*payments.columns, f"split(concat_ws(',', {verdicts}), ',') AS broken_rules")
     )
 
 
@@ -64,14 +64,14 @@ def match_dictionary(df: DataFrame, dictionary: DataFrame, key: str, target: str
         .agg(F.count("*").alias("n_entries"), F.min("meaning").alias("meaning"))
     )
     return (
-        roles.join(distinct_counts(df), "field_name")
+        roles.join(distinct_counts(df), "field_name", "left")
         .join(entries, "field_name", "full")
         .selectExpr(
             "field_name",
             "coalesce(n_entries, 0) AS n_entries",
             "meaning",
             "coalesce(role, 'absent') AS feature_role",
-            "n_distinct",
+            "if(role IS NULL, NULL, coalesce(n_distinct, 0)) AS n_distinct",
         )
     )
 

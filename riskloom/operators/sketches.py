@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import array_literal, numeric_columns, quote, text_columns
+from riskloom.functions.columns import array_literal, column, numeric_columns, quote, text_columns
 from riskloom.operators.reshape import stack
 from riskloom.schema import CUSTOMER, EVENT_TIME
 
@@ -95,8 +95,8 @@ def _distinct_sketch_sql(text: str) -> str:
 
 def _per_column(df: DataFrame, columns: Sequence[str], measures: str) -> DataFrame:
     """One row per column with the aggregates in ``measures``, where ``{0}`` is the column."""
-    wide = df.selectExpr(
-        *[f"struct({measures.format(name)}) AS {name}" for name in map(quote, columns)]
-    )
-    results = {name: wide[quote(name)] for name in columns}
+    if not columns:
+        return _per_column(df.selectExpr("string(NULL) AS none"), ["none"], measures).limit(0)
+    wide = df.selectExpr(*[f"struct({measures.format(c)}) AS {c}" for c in map(quote, columns)])
+    results = {name: column(name) for name in columns}
     return stack(wide, results, names=("field_name", "result")).select("field_name", "result.*")

@@ -28,6 +28,14 @@ def parse_times(df: DataFrame, name: str, strict: bool = False) -> DataFrame:
     return df.withColumn("parsed_time", parsed).withColumn("date_status", status)
 
 
+def with_typed_time(df: DataFrame, time: str = EVENT_TIME) -> DataFrame:
+    """Strictly parse a time that is held as text, as after reading CSV, in its place."""
+    if time not in text_columns(df):
+        return df
+    parsed = parse_times(df, time, strict=True)
+    return parsed.withColumn(time, F.col("parsed_time")).drop("parsed_time", "date_status")
+
+
 def add_date_parts(
     df: DataFrame,
     time: str = EVENT_TIME,
@@ -35,10 +43,7 @@ def add_date_parts(
     parts: Sequence[str] = CALENDAR_PARTS,
 ) -> DataFrame:
     """Add ``<prefix>_<part>`` columns. A time held as text is first parsed strictly, in place."""
-    if time in text_columns(df):
-        parsed = parse_times(df, time, strict=True)
-        df = parsed.withColumn(time, F.col("parsed_time")).drop("parsed_time", "date_status")
-    return df.withColumns(date_parts(column(time), prefix, parts))
+    return with_typed_time(df, time).withColumns(date_parts(column(time), prefix, parts))
 
 
 def payment_time_features(payments: DataFrame) -> DataFrame:

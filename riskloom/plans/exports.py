@@ -18,8 +18,8 @@ from riskloom.operators.splitting import IS_TEST, IS_TRAIN, SPLIT, split_by_key
 from riskloom.plans.customers import store_profile
 from riskloom.plans.segments import label_profile
 from riskloom.schema import CUSTOMER, PAYMENT_FIELDS, RFM_MEASURES, RISK_LABEL
-from riskloom.session import cached, concurrently
-from riskloom.sources.export_folder import read_export_lines
+from riskloom.session import concurrently
+from riskloom.sources.export_folder import list_export_files, read_export_lines
 from riskloom.sources.storage import OutputFolder, ResumableRun
 from riskloom.sources.tables import read_table
 
@@ -38,14 +38,15 @@ def ingest_folder(
     that never came are reported in ``missing_files``. A rerun replaces the tables.
     """
     output = OutputFolder(spark, output_dir)
-    with cached(exports.judge_lines(read_export_lines(spark, data_dir, manifest))) as judged:
-        steps = [
-            lambda: output.write("payments", exports.accepted_records(judged)),
-            lambda: output.write("quarantine", exports.rejected_lines(judged)),
-        ]
-        if manifest is not None:
-            steps.append(lambda: _report_missing_files(manifest, judged, output))
-        return concurrently(spark, *steps)[0]
+    judged = exports.judge_lines(read_export_lines(spark, data_dir, manifest))
+    # Each write parses the lines itself, which costs less than caching them in between.
+    steps = [
+        lambda: output.write("payments", exports.accepted_records(judged)),
+        lambda: output.write("quarantine", exports.rejected_lines(judged)),
+    ]
+    if manifest is not None:
+        steps.append(lambda: _report_missing_files(manifest, data_dir, output))
+    return concurrently(spark, *steps)[0]
 
 
 def profile_folder(
@@ -117,8 +118,8 @@ def export_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.infer_field_types(read_table(spark, data_dir, "export_lines"))
 
 
-def _report_missing_files(manifest: DataFrame, lines: DataFrame, output: OutputFolder) -> None:
-    arrived = lines.select("file_id").distinct()
-    missing = output.write("missing_files", manifest.join(arrived, "file_id", "left_anti"))
+def _report_missing_files(manifest: DataFrame, folder: str, output: OutputFolder) -> None:
+    arrived = list_export_files(output.spark, folder)
+    missing = output.write("missing_files", manifest.join(arrived, "file_name", "left_anti"))
     if n_missing := missing.count():
-        log.warning("%d listed exports are missing; see %s", n_missing, output.path("missing_files"))
+        log.warning("%d exports are missing; see %s", n_missing, output.path("missing_files"))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import customers
-from riskloom.operators.deduplication import FIRST_ARRIVAL, latest_versions
+from riskloom.operators.deduplication import latest_versions
 from riskloom.operators.splitting import loads_by_arrival
-from riskloom.schema import ARRIVAL_TIME, CUSTOMER, PROFILE_CATEGORIES, TRANSACTION
+from riskloom.schema import CUSTOMER, PROFILE_CATEGORIES, TRANSACTION
 from riskloom.sources.incremental_table import IncrementalTable
 from riskloom.sources.storage import OutputFolder
 from riskloom.sources.tables import read_table
@@ -64,8 +64,7 @@ def merge_payment_load(load: DataFrame, load_id: str, output: OutputFolder) -> N
         return
     has_id = F.col(TRANSACTION).isNotNull()
     output.write(f"unidentified_payments/load={len(table.loads()) + 1}", load.where(~has_id))
-    arrived = load.where(has_id).withColumn(FIRST_ARRIVAL, F.col(ARRIVAL_TIME))
-    table.upsert(latest_versions(table.with_stored_matches(arrived)), load_id)
+    table.merge(latest_versions(load.where(has_id)), load_id, latest_versions)
 
 
 def refresh_profile(load: DataFrame, load_id: str, output: OutputFolder) -> None:
@@ -74,11 +73,8 @@ def refresh_profile(load: DataFrame, load_id: str, output: OutputFolder) -> None
     Earlier payments are never read again. ``refresh_action`` says whether the latest load
     'inserted' or 'updated' a customer, or whether they were 'kept' with only recency moved on.
     """
-    keys = [CUSTOMER, *PROFILE_CATEGORIES, "holds_moments"]
-    state = IncrementalTable(output.spark, output.path("profile_state"), keys)
-    if load_id not in state.loads():
-        arrived = _profile_state(load, len(state.loads()) + 1)
-        state.upsert(_merge_profile_state(state.with_stored_matches(arrived), keys), load_id)
+    state = IncrementalTable(output.spark, output.path("profile_state"), [CUSTOMER])
+    state.merge(_profile_state(load, len(state.loads()) + 1), load_id, _merge_profile_state)
 
     stored, latest = state.read(), len(state.loads())
     moments = stored.where("holds_moments")
@@ -103,10 +99,12 @@ def _profile_state(load: DataFrame, number: int) -> DataFrame:
     return moments.unionByName(tallies, allowMissingColumns=True)
 
 
-def _merge_profile_state(states: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _merge_profile_state(states: DataFrame) -> DataFrame:
     merges = {
         **dict.fromkeys([*customers.MOMENT_SUMS, "n_rows"], "sum"),
         **dict.fromkeys([*customers.MOMENT_MAXIMA, "last_load"], "max"),
         "first_load": "min",
     }
-    return states.groupBy(*keys).agg(*[F.expr(f"{how}({c}) AS {c}") for c, how in merges.items()])
+    return states.groupBy(CUSTOMER, *PROFILE_CATEGORIES, "holds_moments").agg(
+        *[F.expr(f"{how}({name}) AS {name}") for name, how in merges.items()]
+    )

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.imputation import Imputer, ImputerModel
 from riskloom.features.one_hot import OneHotEncoder, OneHotModel
-from riskloom.features.preprocessors import one_hot_preprocessor
+from riskloom.features.preprocessors import SideBySide, one_hot_preprocessor
 from riskloom.features.scaling import Standardizer, StandardizerModel
 from riskloom.functions.columns import numeric_columns
 from riskloom.operators.customers import customer_profile, labelled
@@ -134,13 +133,10 @@ def model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Store the labelled training table, one feature list per customer, and its entries' names."""
     profile = customer_profile(read_table(spark, data_dir, "payments"))
     examples = materialize(labelled(profile, read_table(spark, data_dir, "risk_labels")))
-    imputers = [Imputer(PROFILE_NUMBERS, "median"), Imputer(PROFILE_NUMBERS, "constant")]
-    filling, encoder = concurrently(
-        spark,
-        lambda: Pipeline(stages=imputers).fit(examples),
-        lambda: OneHotEncoder(PROFILE_CATEGORIES).fit(examples),
-    )
-    matrix = encoder.transform(filling.transform(examples)).select(
+    chains = [Imputer(PROFILE_NUMBERS, "median")], [OneHotEncoder(PROFILE_CATEGORIES)]
+    fitted = SideBySide(*chains).fit(examples)
+    encoder = fitted.stages[-1]
+    matrix = fitted.transform(examples).select(
         CUSTOMER, encoder.as_array(PROFILE_NUMBERS).alias("features"), RISK_LABEL
     )
     names = encoder.slot_names(PROFILE_NUMBERS)

@@ -49,7 +49,7 @@ def _slots(fit: str, names: Sequence[str], keep: str) -> str:
     FROM payments"""
 
 
-IMPUTE_MEAN = f"""
+IMPUTE_NUMBERS = f"""
 SELECT transaction_id, {each("coalesce({c}, avg({c}) OVER ())::DOUBLE AS {c}", NUMERIC_FIELDS)}
 FROM {PAYMENTS}"""
 

@@ -19,7 +19,6 @@ from riskloom.operators.splitting import (
     split_by_key,
 )
 from riskloom.schema import ARRIVAL_TIME, CUSTOMER, FRAUD_LABEL, RISK_LABEL, TRANSACTION
-from riskloom.session import concurrently
 from riskloom.sources.storage import OutputFolder, materialize
 from riskloom.sources.tables import read_table, small_table
 

@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM interprets longer methods instead of compiling them, which wide projections can hit.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A fit or a micro-batch runs more distinct plans than the default cache of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember keys for good, since a copy may come at any time: keep them off the heap.
@@ -21,6 +25,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

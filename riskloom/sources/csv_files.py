@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.functions.columns import column, quote
+from riskloom.functions.columns import SchemaError, column, quote
 from riskloom.functions.csv_text import drop_null_token
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,8 @@ def read_csv(
     ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
     """
     raw = spark.read.options(**_DIALECT, multiLine=multi_line, mode="FAILFAST").csv(path)
+    if not raw.columns:
+        raise SchemaError(f"{path} has no header")
     texts = raw.select([drop_null_token(quote(name)).alias(name) for name in raw.columns])
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
@@ -58,7 +60,7 @@ def try_read_csv(
         if schema:
             # Nothing has been parsed yet, so a bad row would otherwise fail the caller's job.
             df.write.format("noop").mode("append").save()
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, SchemaError) as error:
         log.error("Cannot load %s: %s", path, str(error).splitlines()[0])
         return None
     return df

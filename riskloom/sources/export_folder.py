@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.sources.storage import StoragePath
+from riskloom.operators.joins import broadcast_if_small
+from riskloom.sources.storage import StoragePath, materialize
 from riskloom.sources.tables import BYTES_PER_MICRO_BATCH
 
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]{,.gz,.bz2}"}
 
+# Room for a million splits, or some 100 TB of text, before the lines would have to be shuffled.
+_BROADCAST_BYTES = 128 << 20
+
 
 def read_export_lines(
     spark: SparkSession, folder: str, manifest: DataFrame | None = None
@@ -21,6 +25,12 @@ def read_export_lines(
     return number_lines(text, manifest)
 
 
+def list_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every export in the folder that isn't empty; no file is opened."""
+    files = spark.read.options(**_CSV_FILES).format("binaryFile").load(folder)
+    return files.selectExpr(_file_name_sql(spark, folder))
+
+
 def stream_export_text(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they land in the folder; ``number_lines`` numbers each micro-batch."""
     reader = spark.readStream.options(**_CSV_FILES, maxBytesPerTrigger=BYTES_PER_MICRO_BATCH)
@@ -44,17 +54,19 @@ def number_lines(text: DataFrame, manifest: DataFrame | None = None) -> DataFram
     if manifest is not None:
         ids = manifest.groupBy("file_name").agg(F.min("file_id").alias("file_id"))
         shifts = shifts.join(ids, "file_name")
+    shifts = broadcast_if_small(materialize(shifts), _BROADCAST_BYTES)
     return scanned.join(shifts, split).selectExpr(
         "file_name" if manifest is None else "file_id", "scan_id + shift AS line_no", "raw_line"
     )
 
 
 def _with_origin(text: DataFrame, folder: str) -> DataFrame:
-    prefix = StoragePath(text.sparkSession, folder).uri().rstrip("/") + "/"
+    file_name = _file_name_sql(text.sparkSession, folder)
+    return text.selectExpr(file_name, "_metadata.file_block_start split_start", "value raw_line")
+
+
+def _file_name_sql(spark: SparkSession, folder: str) -> str:
+    prefix = StoragePath(spark, folder).uri().rstrip("/") + "/"
     # url_decode would read a plus sign as a space, which in a path it is not.
     relative = f"replace(substr(_metadata.file_path, {len(prefix) + 1}), '+', '%2B')"
-    return text.selectExpr(
-        f"url_decode({relative}) AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "value AS raw_line",
-    )
+    return f"url_decode({relative}) AS file_name"

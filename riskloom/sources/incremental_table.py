@@ -1,28 +1,35 @@
 """A Parquet table that takes loads one at a time, each atomically and at most once."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.session import cached
-from riskloom.sources.storage import StoragePath
+from riskloom.sources.storage import StoragePath, scratch_table
+
+
+class _Part(NamedTuple):
+    """A folder of rows. If it ``overrides``, earlier parts' rows with its keys no longer count."""
+
+    folder: str
+    overrides: bool
 
 
 class IncrementalTable:
-    """Every load is written to a folder of its own and then named in a small commit file.
+    """Every load is written to folders of its own, which a small commit file then lists.
 
     Readers follow the last commit, so a load that stops halfway is invisible and can be repeated.
-    An upsert writes only its own rows; after ``max_parts`` of them the table is rewritten as one
-    part, which keeps reads cheap. Stored files are never changed or removed. One writer at a time.
-    The methods that apply a load do nothing and return False if its id has been applied before.
+    A load writes only its own keys; beyond ``max_parts`` folders they are compacted. Stored files
+    are never changed or removed, and there may be only one writer at a time. The methods that
+    apply a load do nothing and return False if its id has been applied before.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_parts: int = 16
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_parts: int = 12
     ):
         self.spark = spark
         self.path = path
@@ -33,80 +40,93 @@ class IncrementalTable:
         """The ids of the applied loads, oldest first."""
         return self._last_commit()["loads"]
 
-    def live_parts(self) -> list[str]:
+    def live_folders(self) -> list[str]:
         """The folders that the table consists of now. A retention policy may expire the others."""
-        return [f"{self.path}/{part}" for part in self._last_commit()["parts"]]
+        return [f"{self.path}/{part.folder}" for part in self._last_commit()["parts"]]
 
     def read(self) -> DataFrame:
-        """The current rows: for each key, the one from the latest load that has it."""
+        """The current rows."""
         commit = self._last_commit()
-        if not commit["parts"]:
+        if not commit["loads"]:
             raise FileNotFoundError(f"No load has been applied to {self.path}")
-        schema = StructType.fromJson(commit["schema"])
-        base, *changes = [
-            self.spark.read.schema(schema).parquet(f"{self.path}/{part}")
-            for part in commit["parts"]
-        ]
-        return self._overlay(base, self._latest(changes)) if changes else base
-
-    def with_stored_matches(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """``rows`` and the stored rows that share their keys (or ``on``), ready to be merged."""
-        if not self.loads():
-            return rows
-        stored = _null_safe_join(self.read(), rows, on or self.keys, "left_semi")
-        return rows.unionByName(stored.select(rows.columns))
-
-    def upsert(self, rows: DataFrame, load_id: str) -> bool:
-        """Insert ``rows``, which have one row per key, over any stored rows with those keys."""
-        commit = self._last_commit()
-        if len(commit["parts"]) >= self.max_parts:
-            with cached(rows):
-                return self._commit(commit, [], self._overlay(self.read(), rows), load_id)
-        return self._commit(commit, commit["parts"], rows, load_id)
+        return self._read(commit["parts"], StructType.fromJson(commit["schema"]))
 
     def replace(self, rows: DataFrame, load_id: str) -> bool:
         """Make ``rows`` the table's whole content."""
-        return self._commit(self._last_commit(), [], rows, load_id)
+        return self._apply(load_id, rows.schema, lambda stored: [self._write(rows)])
 
-    def _commit(self, last: dict, kept_parts: list[str], rows: DataFrame, load_id: str) -> bool:
+    def upsert(self, rows: DataFrame, load_id: str) -> bool:
+        """Put ``rows`` in place of all stored rows with the same keys, without reading those."""
+        return self._apply(load_id, rows.schema, lambda stored: [*stored, self._write(rows, True)])
+
+    def merge(self, rows: DataFrame, load_id: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
+        """Insert the rows of new keys; a known key gets ``combine`` of its stored and new rows.
+
+        Known keys are found from the key columns alone, so other stored rows aren't shuffled.
+        """
+
+        def add_parts(stored: list[_Part]) -> list[_Part]:
+            parts = [*stored, self._write(rows)]
+            if not stored:
+                return parts
+            new_keys = self._scan(parts[-1:], rows.schema).select(self.keys)
+            known = self._join(new_keys, self._scan(stored, rows.schema), "semi").distinct()
+            both = self._join(self._read(parts, rows.schema), scratch_table(known), "semi")
+            return [*parts, self._write(combine(both), True)]
+
+        return self._apply(load_id, rows.schema, add_parts)
+
+    def _apply(
+        self, load_id: str, schema: StructType, change: Callable[[list[_Part]], list[_Part]]
+    ) -> bool:
+        last = self._last_commit()
         if load_id in last["loads"]:
             return False
-        number = len(last["loads"]) + 1
-        part = f"load-{number}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{part}")
-        self._commit_file(number).write_json(
-            {
-                "loads": [*last["loads"], load_id],
-                "parts": [*kept_parts, part],
-                "schema": rows.schema.jsonValue(),
-            }
-        )
+        parts = change(last["parts"])
+        if len(parts) > self.max_parts:
+            parts = self._compact(parts, schema)
+        loads = [*last["loads"], load_id]
+        commit = {"loads": loads, "parts": parts, "schema": schema.jsonValue()}
+        self._commit_file(len(loads)).write_json(commit)
         return True
 
+    def _compact(self, parts: list[_Part], schema: StructType) -> list[_Part]:
+        """The large first part is rewritten only once the others have grown to half its size."""
+        base, changes = parts[:1], parts[1:]
+        if 2 * self._scan(changes, schema).count() < self._scan(base, schema).count():
+            return [*base, self._write(self._read(changes, schema), True)]
+        return [self._write(self._read(parts, schema))]
+
+    def _write(self, rows: DataFrame, overrides: bool = False) -> _Part:
+        folder = f"part-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return _Part(folder, overrides)
+
+    def _scan(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        scans = [
+            reader.parquet(f"{self.path}/{folder}").selectExpr(
+                "*", f"{number} AS _part", f"{overrides and number > 0} AS _overrides"
+            )
+            for number, (folder, overrides) in enumerate(parts)
+        ]
+        return reduce(DataFrame.union, scans)
+
+    def _read(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
+        rows = self._scan(parts, schema)
+        if any(part.overrides for part in parts[1:]):
+            rows = self._join(rows, rows.where("_overrides"), "anti", "own._part < other._part")
+        return rows.drop("_part", "_overrides")
+
+    def _join(self, own: DataFrame, other: DataFrame, how: str, *conditions: str) -> DataFrame:
+        same_key = [f"own.{key} <=> other.{key}" for key in self.keys]
+        condition = F.expr(" AND ".join([*same_key, *conditions]))
+        return own.alias("own").join(other.alias("other"), condition, how)
+
     def _last_commit(self) -> dict:
         number = self._commit_file("*").count_matches()
-        return self._commit_file(number).read_json() if number else {"loads": [], "parts": []}
+        commit = self._commit_file(number).read_json() if number else {"loads": [], "parts": []}
+        return commit | {"parts": [_Part(*part) for part in commit["parts"]]}
 
     def _commit_file(self, number: int | str) -> StoragePath:
         return StoragePath(self.spark, f"{self.path}/_commits/{number}.json")
-
-    def _latest(self, parts: list[DataFrame]) -> DataFrame:
-        if len(parts) == 1:
-            return parts[0]
-        numbered = [part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts)]
-        newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_part"))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_place", F.row_number().over(newest_first))
-            .where("_place = 1")
-            .drop("_part", "_place")
-        )
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """An anti join spares the large base a shuffle whenever the changes are small."""
-        return _null_safe_join(base, changes, self.keys, "left_anti").unionByName(changes)
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    condition = F.expr(" AND ".join(f"stored.{key} <=> arrived.{key}" for key in keys))
-    return left.alias("stored").join(right.select(*keys).alias("arrived"), condition, how)

@@ -48,7 +48,7 @@ class DormantCustomers(StreamJob):
     def __init__(self, output: OutputFolder, interval: str | None = None, min_days: int = 90):
         super().__init__(output, interval)
         self.min_days = min_days
-        self._silences = self._table("silences", [CUSTOMER, "period"])
+        self._silences = self._table("silences", [CUSTOMER])
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         spans = stream.where(F.col(EVENT_TIME).isNotNull()).selectExpr(
@@ -70,12 +70,12 @@ class DormantCustomers(StreamJob):
         )
 
     def _correct(self, spans: DataFrame, number: str) -> bool:
-        known = _merge_spans(self._silences.with_stored_matches(_merge_spans(spans), [CUSTOMER]))
-        returned_at = F.lead("active_from").over(Window.partitionBy(CUSTOMER).orderBy("period"))
-        return self._silences.upsert(known.withColumn("returned_at", returned_at), number)
+        return self._silences.merge(_link_spans(spans), number, _link_spans)
 
 
-def _merge_spans(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(CUSTOMER, "period").agg(
+def _link_spans(spans: DataFrame) -> DataFrame:
+    periods = spans.groupBy(CUSTOMER, "period").agg(
         F.min("active_from").alias("active_from"), F.max("silent_since").alias("silent_since")
     )
+    in_order = Window.partitionBy(CUSTOMER).orderBy("period")
+    return periods.withColumn("returned_at", F.lead("active_from").over(in_order))

@@ -1,15 +1,12 @@
 """Streams that bring raw feeds into the processed tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.moments import total
-from riskloom.operators.exports import accepted_records, judge_lines, rejected_lines
+from riskloom.operators.exports import IS_SKIPPED, accepted_records, judge_lines, rejected_lines
 from riskloom.schema import EVENT_TIME, PAYMENT_FIELDS
-from riskloom.session import cached, concurrently
 from riskloom.sources.export_folder import number_lines
 from riskloom.sources.tables import small_table
 from riskloom.streaming.runtime import StreamJob, first_deliveries
@@ -52,16 +49,13 @@ class ExportIngestion(StreamJob):
         return lines.groupBy("file_name").agg(*sums, F.max(EVENT_TIME).alias("last_time"))
 
     def _load(self, text: DataFrame, number: str) -> bool:
-        with cached(judge_lines(number_lines(text))) as judged:
-            skipped = judged.where("verdict = 'skipped'").groupBy("file_name")
-            tables = {
-                "payments": accepted_records(judged),
-                "quarantine": rejected_lines(judged),
-                "skipped": skipped.agg(F.count("*").alias("n_skipped")),
-            }
-            writes = [
-                partial(self.output.write, f"{name}/micro_batch={number}", rows)
-                for name, rows in tables.items()
-            ]
-            concurrently(self.output.spark, *writes)
+        lines = number_lines(text)
+        judged = judge_lines(lines)
+        skipped = lines.where(IS_SKIPPED).groupBy("file_name").agg(F.count("*").alias("n_skipped"))
+        tables = {
+            "payments": accepted_records(judged),
+            "quarantine": rejected_lines(judged),
+            "skipped": skipped,
+        }
+        self.output.write_all(**{f"{name}/micro_batch={number}": tables[name] for name in tables})
         return True

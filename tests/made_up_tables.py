@@ -72,7 +72,10 @@ def write_table(folder: Path, name: str, rows: list[dict], part: str | None = No
     if part is not None:
         path /= f"{part}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    # A running stream must never see half a file, and it skips names that start with a dot.
+    draft = path.with_name(".draft")
+    pq.write_table(pa.Table.from_pylist(rows, schema), draft)
+    draft.rename(path)
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:

@@ -33,7 +33,9 @@ class SideBySide(Estimator):
     stages in ``then`` need no fitting and come last.
     """
 
-    def __init__(self, *chains: Sequence[Estimator | Transformer], then: Sequence[Transformer] = ()):
+    def __init__(
+        self, *chains: Sequence[Estimator | Transformer], then: Sequence[Transformer] = ()
+    ):
         super().__init__()
         self.chains, self.then = chains, then
 

@@ -1,5 +1,7 @@
 """Answering scoring requests with a saved model, in a batch or a stream alike."""
 
+from collections.abc import Collection
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
@@ -30,18 +32,22 @@ def check_request_schema(model: PipelineModel, requests: DataFrame) -> None:
         raise SchemaError(f"The model cannot take these request columns: {listed}")
 
 
+def with_verdict(requests: DataFrame, features: Collection[str]) -> DataFrame:
+    """Add ``verdict``: 'rejected' if a feature is negative, which none can be, else 'scored'."""
+    negative = [f"{quote(name)} < 0" for name in numeric_columns(requests) if name in features]
+    is_impossible = " OR ".join(negative or ["false"])
+    return requests.selectExpr("*", f"if({is_impossible}, 'rejected', 'scored') AS verdict")
+
+
 def answer_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Add ``verdict``, ``probability`` and ``predicted`` to every request.
 
-    No feature can be negative, so such a request is 'rejected' and gets no score. All others are
-    'scored', even with gaps or with categories that the model has never seen.
+    Only a rejected request goes without a score; gaps and unseen categories are no obstacle.
     """
     check_request_schema(model, requests)
     vectorizer = vectorizer_of(model)
     features = {*vectorizer.getOrDefault("numericCols"), *vectorizer.getInputCols()}
-    negative = [f"{quote(name)} < 0" for name in numeric_columns(requests) if name in features]
-    verdict = f"if({' OR '.join(negative or ['false'])}, 'rejected', 'scored') AS verdict"
     return replace_columns(
-        score(model, requests.selectExpr("*", verdict)),
+        score(model, with_verdict(requests, features)),
         {name: f"if(verdict = 'scored', {name}, NULL)" for name in ("probability", "predicted")},
     )

@@ -1,6 +1,6 @@
 """Where in the customer base the risk sits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.moments import total
@@ -18,9 +18,7 @@ def risk_by_segment(payments: DataFrame, labels: DataFrame) -> DataFrame:
     customers = with_label(usual_categories(payments, segment).join(spend, CUSTOMER), labels)
     groups = customers.cube(*segment).agg(
         F.expr("array('both', 'category', 'channel', 'total')[int(grouping_id())] AS grain"),
-        F.expr("count(*) AS n_customers"),
-        F.expr(f"count_if({RISK_LABEL} IN (0, 1)) AS n_labelled"),
-        F.expr(f"count_if({RISK_LABEL} = 1) AS n_high_risk"),
+        *_label_counts(),
         F.expr("sum(spend) AS value_sum"),
         F.expr(f"sum(if({RISK_LABEL} = 1, spend, 0)) AS high_risk_value"),
     )
@@ -34,3 +32,25 @@ def risk_by_segment(payments: DataFrame, labels: DataFrame) -> DataFrame:
         "value_sum",
         "high_risk_value",
     )
+
+
+def proxy_agreement(segments: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each engagement segment's reviewed high-risk rate, and its share of all high-risk customers.
+
+    The proxy label is worth training on only if the segment that it flags stands out on both.
+    """
+    proxies = segments.withColumnRenamed(RISK_LABEL, "proxy_high_risk")
+    counts = with_label(proxies, labels).groupBy("segment", "proxy_high_risk").agg(*_label_counts())
+    return counts.selectExpr(
+        "*",
+        "try_divide(n_high_risk, n_labelled) AS high_risk_rate",
+        "try_divide(n_high_risk, sum(n_high_risk) OVER ()) AS high_risk_share",
+    )
+
+
+def _label_counts() -> list[Column]:
+    return [
+        F.expr("count(*) AS n_customers"),
+        F.expr(f"count_if({RISK_LABEL} IN (0, 1)) AS n_labelled"),
+        F.expr(f"count_if({RISK_LABEL} = 1) AS n_high_risk"),
+    ]

@@ -4,6 +4,7 @@ Each takes a fixed number of scans, however many columns the table has.
 """
 
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations_with_replacement
 
@@ -95,6 +96,36 @@ def numeric_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def outliers(df: DataFrame, columns: Sequence[str], reach: float = 1.5) -> DataFrame:
+    """How many values lie more than ``reach`` interquartile ranges outside the exact quartiles.
+
+    ``outlier_weight`` is their share of the summed absolute values: how far they drive a total.
+    """
+    fences = small_table(
+        df.sparkSession,
+        [
+            (position, name, lower - reach * (upper - lower), upper + reach * (upper - lower))
+            for position, (name, (lower, upper)) in enumerate(
+                quantiles(df, columns, [0.25, 0.75]).items()
+            )
+            if lower is not None
+        ],
+        "position int, field_name string, lower_fence double, upper_fence double",
+    )
+    outside = "sum(if(value BETWEEN lower_fence AND upper_fence, 0, abs(value)))"
+    return (
+        stack_numbers(df, columns)
+        .join(F.broadcast(fences), "position")
+        .groupBy("field_name", "lower_fence", "upper_fence")
+        .agg(
+            F.expr("count(value) AS n_values"),
+            F.expr("count_if(value < lower_fence) AS n_below"),
+            F.expr("count_if(value > upper_fence) AS n_above"),
+            F.expr(f"try_divide({outside}, sum(abs(value))) AS outlier_weight"),
+        )
+    )
+
+
 def histograms(df: DataFrame, bins: int = 30) -> DataFrame:
     """Equal-width bins from each numeric column's least to its greatest value, empty ones too.
 

@@ -29,7 +29,7 @@ FROM {PAYMENTS} WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING
 _RULES = {
     "missing_key": "transaction_id IS NULL OR customer_id IS NULL",
     "missing_time": "transaction_start_time IS NULL",
-    "repeated_id": "(SELECT count(*) FROM payments o WHERE o.transaction_id = p.transaction_id) > 1",
+    "repeated_id": "(SELECT count(*) FROM payments WHERE transaction_id = p.transaction_id) > 1",
     "value_mismatch": "abs(abs_value - abs(amount)) >= 1",
     "bad_fraud_flag": "fraud_result <> 0 AND fraud_result <> 1",
     "shared_account": """account_id IN (
@@ -41,7 +41,8 @@ _RULES = {
 }
 
 VALIDATE_PAYMENTS = "\nUNION ALL\n".join(
-    f"""SELECT '{rule}' AS rule_name, count(*) AS n_failed, (SELECT count(*) FROM payments) AS n_rows
+    f"""SELECT '{rule}' AS rule_name, count(*) AS n_failed,
+               (SELECT count(*) FROM payments) AS n_rows
         FROM {PAYMENTS} p WHERE {condition}"""
     for rule, condition in _RULES.items()
 )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.imputation import Imputer
 from riskloom.features.one_hot import OneHotEncoder
+from riskloom.features.preprocessors import SideBySide
 from riskloom.functions.columns import numeric_columns
 from riskloom.operators import customers, history
 from riskloom.schema import CUSTOMER
@@ -31,7 +32,9 @@ def store_profile(payments: DataFrame, output: OutputFolder, as_of: str | None =
     return profile
 
 
-def customer_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each customer's signed amounts and latest date, with gaps filled by column means."""
     summary = materialize(customers.amount_summary(read_table(spark, data_dir, "payments")))
     filled = Imputer(strategy="mean").fit(summary).transform(summary)
@@ -52,8 +55,9 @@ def customer_summary_encoded(
     amounts = customers.amount_summary(payments)
     numeric = numeric_columns(amounts)
     summary = materialize(amounts.join(customers.usual_categories(payments, categorical), CUSTOMER))
-    encoder = OneHotEncoder(categorical, dropFirst=True).fit(summary)
-    encoded = encoder.transform(Imputer(numeric, "mean").fit(summary).transform(summary))
+    chains = [Imputer(numeric, "mean")], [OneHotEncoder(categorical, dropFirst=True)]
+    fitted = SideBySide(*chains).fit(summary)
+    encoder, encoded = fitted.stages[-1], fitted.transform(summary)
     OutputFolder(spark, output_dir).write("encoded_summary", encoder.to_wide(encoded))
     return encoder.to_long(encoded, CUSTOMER, numeric)
 

@@ -43,7 +43,8 @@ def profile_of(payments: str) -> str:
         SELECT customer_id,
                coalesce(sum(abs_value), 0)::BIGINT AS value_sum, avg(abs_value) AS value_mean,
                stddev_samp(abs_value) AS value_std, max(abs_value) AS value_max,
-               avg(hour(t)) AS hour_mean, stddev_samp(hour(t)) AS hour_std, max(hour(t)) AS hour_max,
+               avg(hour(t)) AS hour_mean, stddev_samp(hour(t)) AS hour_std,
+               max(hour(t)) AS hour_max,
                avg(isodow(t) - 1) AS weekday_mean, max(isodow(t) - 1) AS weekday_max,
                count(transaction_id) AS frequency,
                {whole_days("max(t)", snapshot(payments))} AS recency

@@ -40,7 +40,8 @@ def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all runs with their settings and ROC-AUC, and each experiment's best finished one."""
-    board = evaluation.leaderboard(read_table(spark, data_dir, "model_runs"), _cases(spark, data_dir))
+    runs = read_table(spark, data_dir, "model_runs")
+    board = evaluation.leaderboard(runs, _cases(spark, data_dir))
     return OutputFolder(spark, output_dir).write("run_leaderboard", board)
 
 

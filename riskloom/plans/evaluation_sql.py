@@ -21,7 +21,8 @@ def roc_auc_of(cases: str, by: str) -> str:
     """The area from the mid-ranks of the bad cases, as in the Mann-Whitney test."""
     return f"""
     SELECT {by}, count(*) FILTER (outcome = 1) AS n_bad, count(*) FILTER (outcome = 0) AS n_good,
-           (sum(mid_rank * outcome) - n_bad * (n_bad + 1) / 2) / nullif(n_bad * n_good, 0) AS roc_auc,
+           (sum(mid_rank * outcome) - n_bad * (n_bad + 1) / 2)
+               / nullif(n_bad * n_good, 0) AS roc_auc,
            max(abs(bad_share - good_share)) AS ks_stat
     FROM (
         SELECT *, (rank() OVER up_to + count(*) OVER up_to) / 2 AS mid_rank,
@@ -65,6 +66,7 @@ SELECT run_id, experiment, model_name, run_status,
        coalesce(n_bad + n_good, 0) AS n_usable, roc_auc, place,
        coalesce(place = 1, false) AS is_champion
 FROM runs LEFT JOIN (
-    SELECT run_id, row_number() OVER (PARTITION BY experiment ORDER BY roc_auc DESC, run_id) AS place
+    SELECT run_id,
+           row_number() OVER (PARTITION BY experiment ORDER BY roc_auc DESC, run_id) AS place
     FROM runs WHERE run_status = 'finished' AND roc_auc IS NOT NULL
 ) USING (run_id)"""

@@ -66,7 +66,8 @@ def woe_encode_identifiers(
 def monotonic_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each numeric feature's finest quantile binning whose fraud rate moves one way."""
     payments = read_table(spark, data_dir, "payments")
-    bins = binning.bin_table(spark, binning.monotonic_bins(payments, _NUMERIC_FEATURES, FRAUD_LABEL))
+    binnings = binning.monotonic_bins(payments, _NUMERIC_FEATURES, FRAUD_LABEL)
+    bins = binning.bin_table(spark, binnings)
     return bins.withColumn("woe", risk_weight()).drop("all_goods", "all_bads")
 
 
@@ -92,7 +93,9 @@ def woe_auto_encode(
     )[0]
 
 
-def woe_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def woe_preprocessor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store customer profiles as model input: standardised numbers, and weights for text."""
     output = OutputFolder(spark, output_dir)
     profile, fitted = fit_woe_preprocessor(spark, data_dir)

@@ -47,7 +47,8 @@ def monotonic_bins_of(table: str, names: Sequence[str], label: str) -> str:
     return f"""
     WITH examples AS MATERIALIZED ({values}),
     sorted AS (
-        SELECT feature, list(x ORDER BY x) AS xs, count(*) AS n, count(DISTINCT x) <= 5 AS is_discrete
+        SELECT feature, list(x ORDER BY x) AS xs, count(*) AS n,
+               count(DISTINCT x) <= 5 AS is_discrete
         FROM examples WHERE x IS NOT NULL GROUP BY feature
     ), candidates AS MATERIALIZED (
         SELECT feature, k,
@@ -137,7 +138,9 @@ _MODEL_INPUT = f"""
 {filled_and_standardized([*PROFILE_NUMBERS, *CODED_CATEGORIES], "profile")},
 {_weights(_PROFILE_TEXTS)}"""
 
-WOE_PREPROCESSOR = f"{_FITTED_PROFILE} SELECT {_MODEL_INPUT}, customer_id, is_high_risk FROM profile"
+WOE_PREPROCESSOR = f"""
+{_FITTED_PROFILE}
+SELECT {_MODEL_INPUT}, customer_id, is_high_risk FROM profile"""
 
 PREPROCESS_REQUESTS = f"""
 {_FITTED_PROFILE}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import profiling, quality, sketches
-from riskloom.schema import ARRIVAL_TIME, CUSTOMER, FRAUD_LABEL
+from riskloom.schema import ARRIVAL_TIME, CUSTOMER, FRAUD_LABEL, MONEY_COLUMNS
 from riskloom.session import concurrently
 from riskloom.sources.storage import OutputFolder
 from riskloom.sources.tables import read_table
@@ -79,6 +79,11 @@ def numeric_histograms(
     return profiling.histograms(read_table(spark, data_dir, table), bins)
 
 
+def money_outliers(spark: SparkSession, data_dir: str, reach: float = 1.5) -> DataFrame:
+    """Count the payments outside the box-plot fences, and the share of all money that they move."""
+    return profiling.outliers(read_table(spark, data_dir, "payments"), MONEY_COLUMNS, reach)
+
+
 def value_counts(spark: SparkSession, data_dir: str, table: str = "payments") -> DataFrame:
     """Count every value of every text column, identifiers included."""
     return profiling.value_counts(read_table(spark, data_dir, table))

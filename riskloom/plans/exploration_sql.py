@@ -16,7 +16,8 @@ SELECT count(*) AS n_rows, (SELECT count(*) FROM (DESCRIBE payments)) AS n_field
 
 COLUMN_INFO = union(
     """SELECT {i}::BIGINT + 1 AS field_no, '{c}' AS field_name,
-              CASE typeof(min({c})) WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+              CASE typeof(min({c})) WHEN 'VARCHAR' THEN 'string'
+                   WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
                    ELSE lower(typeof(min({c}))) END AS data_type,
               CASE data_type WHEN 'string' THEN 'text' WHEN 'timestamp_ntz' THEN 'time'
                    ELSE 'numeric' END AS kind,
@@ -101,6 +102,16 @@ SELECT field_name, bin_no, a + bin_no * (b - a) / 30 AS lo, a + (bin_no + 1) * (
 FROM (SELECT *, unnest(range(30)) AS bin_no FROM spans) LEFT JOIN binned USING (field_name, bin_no)
 GROUP BY ALL"""
 
+MONEY_OUTLIERS = f"""
+SELECT field_name, lower_fence, upper_fence, count(*) AS n_values,
+       count(*) FILTER (x < lower_fence) AS n_below, count(*) FILTER (x > upper_fence) AS n_above,
+       sum(abs(x) * (x < lower_fence OR x > upper_fence)::INT) / nullif(sum(abs(x)), 0)
+           AS outlier_weight
+FROM ({_VALUES}) JOIN (
+    SELECT field_name, q25 - 1.5 * (q75 - q25) lower_fence, q75 + 1.5 * (q75 - q25) upper_fence
+    FROM ({NUMERIC_SUMMARY}) WHERE field_name IN ('amount', 'abs_value')
+) USING (field_name) GROUP BY 1, 2, 3"""
+
 CORRELATION_MATRIX = "\nUNION ALL\n".join(
     f"""SELECT '{x}' AS field_x, '{y}' AS field_y, count(*) AS n_pairs,
                CASE WHEN count(DISTINCT {x}) > 1 AND count(DISTINCT {y}) > 1
@@ -111,12 +122,14 @@ CORRELATION_MATRIX = "\nUNION ALL\n".join(
 )
 
 _DISTINCT_COUNTS = union(
-    f"SELECT '{{c}}' AS field_name, count(DISTINCT {{c}}) AS n_distinct FROM {PAYMENTS}", ALL_COLUMNS
+    f"SELECT '{{c}}' AS field_name, count(DISTINCT {{c}}) AS n_distinct FROM {PAYMENTS}",
+    ALL_COLUMNS,
 )
 
 DICTIONARY_ROLES = f"""
 SELECT field_name, coalesce(entries, 0) AS n_entries, meaning,
-       CASE WHEN field_name = 'customer_id' THEN 'key' WHEN field_name = 'fraud_result' THEN 'target'
+       CASE WHEN field_name = 'customer_id' THEN 'key'
+            WHEN field_name = 'fraud_result' THEN 'target'
             WHEN kind = 'numeric' THEN 'numeric' WHEN kind = 'text' THEN 'categorical'
             WHEN kind IS NULL THEN 'absent' ELSE 'passthrough' END AS feature_role,
        n_distinct

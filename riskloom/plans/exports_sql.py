@@ -24,7 +24,9 @@ def _typed(name: str) -> str:
     return text
 
 
-_TEXTS = each(f"if(fields[{{i}} + 1] IN {_NULL_TOKENS}, NULL, fields[{{i}} + 1]) {{c}}_text", FIELDS)
+_TEXTS = each(
+    f"if(fields[{{i}} + 1] IN {_NULL_TOKENS}, NULL, fields[{{i}} + 1]) AS {{c}}_text", FIELDS
+)
 _FIRST_UNFIT = each("WHEN {c} IS NULL AND {c}_text IS NOT NULL THEN '{c}'", FIELDS, " ")
 
 JUDGED_LINES = f"""

@@ -13,6 +13,7 @@ from riskloom.operators import customers
 from riskloom.operators.deduplication import latest_versions
 from riskloom.operators.splitting import loads_by_arrival
 from riskloom.schema import CUSTOMER, PROFILE_CATEGORIES, TRANSACTION
+from riskloom.session import concurrently
 from riskloom.sources.incremental_table import IncrementalTable
 from riskloom.sources.storage import OutputFolder
 from riskloom.sources.tables import read_table
@@ -49,6 +50,11 @@ def processed_payments(output: OutputFolder) -> IncrementalTable:
     return IncrementalTable(output.spark, output.path("merged_payments"), [TRANSACTION])
 
 
+def unidentified_payments(output: OutputFolder) -> IncrementalTable:
+    """The quarantine of ``merge_payment_load``."""
+    return IncrementalTable(output.spark, output.path("unidentified_payments"))
+
+
 def stored_profile(output: OutputFolder) -> IncrementalTable:
     """The table that ``refresh_profile`` keeps."""
     return IncrementalTable(output.spark, output.path("refreshed_profile"))
@@ -59,12 +65,13 @@ def merge_payment_load(load: DataFrame, load_id: str, output: OutputFolder) -> N
 
     Loads may come in any order, because a version is judged by its own time of arrival.
     """
-    table = processed_payments(output)
-    if load_id in table.loads():
-        return
     has_id = F.col(TRANSACTION).isNotNull()
-    output.write(f"unidentified_payments/load={len(table.loads()) + 1}", load.where(~has_id))
-    table.merge(latest_versions(load.where(has_id)), load_id, latest_versions)
+    versions = latest_versions(load.where(has_id))
+    concurrently(
+        output.spark,
+        lambda: processed_payments(output).merge(versions, load_id, latest_versions),
+        lambda: unidentified_payments(output).append(load.where(~has_id), load_id),
+    )
 
 
 def refresh_profile(load: DataFrame, load_id: str, output: OutputFolder) -> None:

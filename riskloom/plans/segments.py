@@ -4,7 +4,6 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.models.segmentation import (
     SegmentModel,
@@ -14,6 +13,7 @@ from riskloom.models.segmentation import (
 )
 from riskloom.operators import rfm
 from riskloom.operators.customers import customer_profile
+from riskloom.operators.portfolio import proxy_agreement
 from riskloom.operators.splitting import TRAINING_CUTOFF, arrived_before
 from riskloom.schema import CUSTOMER, RFM_MEASURES, RISK_LABEL
 from riskloom.session import concurrently
@@ -45,10 +45,12 @@ def rfm_monthly_snapshots(
     """
     snapshots = rfm.monthly_snapshots(read_table(spark, data_dir, "payments"), only)
     output = OutputFolder(spark, output_dir)
-    return output.write_partitions("rfm_snapshots", snapshots, "snapshot_date").drop("snapshot_date")
+    return output.write_partitions("rfm_snapshots", snapshots, "snapshot_date")
 
 
-def proxy_risk_label(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def proxy_risk_label(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Cluster customers into three groups by engagement, and flag the least engaged group."""
     output = OutputFolder(spark, output_dir)
     profile = customer_profile(read_table(spark, data_dir, "payments"))
@@ -77,6 +79,12 @@ def rfm_clusters_repeatable(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_repeatable_segments(measures).assigning.transform(measures)
 
 
+def proxy_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the proxy label against the reviewed labels, segment by segment."""
+    labels = read_table(spark, data_dir, "risk_labels")
+    return proxy_agreement(rfm_clusters_repeatable(spark, data_dir), labels)
+
+
 def rfm_cluster_count_sweep(
     spark: SparkSession, data_dir: str, ks: Sequence[int] = (2, 3, 4, 5, 6)
 ) -> DataFrame:
@@ -97,10 +105,11 @@ def rfm_segment_migration(
         lambda: materialize(rfm.rfm_measures(payments)),
     )
     fit = fit_repeatable_segments(then)
-    saved = SegmentModel.load(OutputFolder(spark, output_dir).save_model("segment_model", fit.moved))
+    output = OutputFolder(spark, output_dir)
+    saved = SegmentModel.load(output.save_model("segment_model", fit.moved))
 
     def assign(model: SegmentModel, measures: DataFrame, age: str) -> DataFrame:
-        segments = model.transform(measures).where(F.col("segment").isNotNull())
-        return segments.selectExpr(CUSTOMER, f"segment {age}_segment", f"{RISK_LABEL} {age}_high_risk")
+        columns = [CUSTOMER, f"segment AS {age}_segment", f"{RISK_LABEL} AS {age}_high_risk"]
+        return model.transform(measures).where("segment IS NOT NULL").selectExpr(*columns)
 
     return assign(fit.assigning, then, "old").join(assign(saved, now, "new"), CUSTOMER, "right")

@@ -57,7 +57,7 @@ RFM_MONTHLY_SNAPSHOTS = f"""
 SELECT snapshot_time, customer_id,
        {whole_days("max(transaction_start_time)", "snapshot_time")} AS recency,
        count(transaction_id) AS frequency, coalesce(sum(abs_value), 0)::BIGINT AS monetary
-FROM (SELECT DISTINCT date_trunc('month', transaction_start_time) + INTERVAL 1 MONTH AS snapshot_time
+FROM (SELECT DISTINCT date_trunc('month', transaction_start_time) + INTERVAL 1 MONTH snapshot_time
       FROM payments)
 JOIN payments ON transaction_start_time < snapshot_time AND received_at < snapshot_time
 WHERE customer_id IS NOT NULL GROUP BY snapshot_time, customer_id"""
@@ -66,6 +66,15 @@ RFM_CLUSTERS_REPEATABLE = f"""
 WITH {_repeatable_fit("payments")}
 SELECT *, (segment = (FROM riskiest))::BIGINT AS is_high_risk FROM assigned_20"""
 
+PROXY_LABEL_AGREEMENT = f"""
+SELECT segment, proxy.is_high_risk AS proxy_high_risk, count(*) AS n_customers,
+       count(*) FILTER (known.is_high_risk IN (0, 1)) AS n_labelled,
+       count(*) FILTER (known.is_high_risk = 1) AS n_high_risk,
+       n_high_risk / nullif(n_labelled, 0) AS high_risk_rate,
+       n_high_risk / nullif(sum(n_high_risk) OVER (), 0) AS high_risk_share
+FROM ({RFM_CLUSTERS_REPEATABLE}) proxy LEFT JOIN risk_labels known USING (customer_id)
+GROUP BY 1, 2"""
+
 RFM_SEGMENT_MIGRATION = f"""
 WITH {_repeatable_fit(TRAINING_PAYMENTS)}
 SELECT customer_id,

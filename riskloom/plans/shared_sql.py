@@ -53,7 +53,7 @@ def clock_as_written(text: str, pattern: str) -> str:
 
 
 def one_hot_levels(table: str, names: Iterable[str], keep: str = "true") -> str:
-    """``feature``, ``level`` and ``slot`` of the levels whose ``level`` and ``nth`` meet ``keep``."""
+    """``feature``, ``level`` and ``slot`` wherever ``level`` and ``nth`` meet ``keep``."""
     levels = union(
         f"""SELECT {{i}} AS column_no, '{{c}}' AS feature, {{c}}::VARCHAR AS level,
                    row_number() OVER (ORDER BY {{c}} NULLS LAST) AS nth

@@ -6,7 +6,7 @@ files. To keep a stream running instead, use the classes in ``riskloom.streaming
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans.training import save_serving_model
+from riskloom.plans.training import SERVING_MODEL, save_serving_model
 from riskloom.sources.export_folder import stream_export_text
 from riskloom.sources.storage import OutputFolder
 from riskloom.sources.tables import read_table, stream_table
@@ -56,7 +56,9 @@ def stream_hourly_activity(
     return job.run(stream_table(spark, data_dir, "payments"))
 
 
-def stream_woe_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_woe_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the Weight of Evidence of payment categories current, by each payer's stored label."""
     labels = read_table(spark, data_dir, "risk_labels")
     job = CategoryEvidence(OutputFolder(spark, output_dir), labels)
@@ -71,9 +73,7 @@ def stream_score_requests(
     Without a ``model_path``, the first start trains a model, and every restart keeps using it.
     """
     output = OutputFolder(spark, output_dir)
-    model_path = model_path or output.remember(
-        "serving_model_path", lambda: save_serving_model(data_dir, output)
-    )
+    model_path = model_path or output.current(SERVING_MODEL) or save_serving_model(data_dir, output)
     return RequestScoring(output, model_path).run(stream_table(spark, data_dir, "score_requests"))
 
 

@@ -22,6 +22,8 @@ from riskloom.schema import ARRIVAL_TIME, CUSTOMER, FRAUD_LABEL, RISK_LABEL, TRA
 from riskloom.sources.storage import OutputFolder, materialize
 from riskloom.sources.tables import read_table, small_table
 
+SERVING_MODEL = "serving_model"
+
 
 def labelled_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the profile of every customer labelled 0 or 1, with that label and their split."""
@@ -133,10 +135,12 @@ def batch_score_requests(
     )[0]
 
 
-def save_serving_model(data_dir: str, output: OutputFolder, name: str = "logistic_regression") -> str:
+def save_serving_model(
+    data_dir: str, output: OutputFolder, name: str = "logistic_regression"
+) -> str:
     """Train one classifier on every labelled customer, and return where it was saved."""
     examples = materialize(labelled_profiles(output.spark, data_dir))
-    return output.save_model("serving_model", train(examples, [name])[name])
+    return output.save_model(SERVING_MODEL, train(examples, [name])[name])
 
 
 def _train_and_score(

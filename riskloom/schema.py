@@ -30,6 +30,7 @@ PAYMENT_FIELDS = {
     "fraud_result": "bigint",
 }
 
+TIME_COLUMNS = (EVENT_TIME, ARRIVAL_TIME, "requested_at", "scored_at")
 MONEY_COLUMNS = ("amount", "abs_value")
 CODED_CATEGORIES = ("pricing_strategy", "country_code")
 TEXT_CATEGORIES = ("currency_code", "provider_id", "product_id", "product_category", "channel_id")

@@ -55,11 +55,17 @@ class IncrementalTable:
         """Make ``rows`` the table's whole content."""
         return self._apply(load_id, rows.schema, lambda stored: [self._write(rows)])
 
+    def append(self, rows: DataFrame, load_id: str) -> bool:
+        """Add ``rows`` to the stored ones, in a table without keys."""
+        return self._apply(load_id, rows.schema, lambda stored: [*stored, self._write(rows)])
+
     def upsert(self, rows: DataFrame, load_id: str) -> bool:
         """Put ``rows`` in place of all stored rows with the same keys, without reading those."""
         return self._apply(load_id, rows.schema, lambda stored: [*stored, self._write(rows, True)])
 
-    def merge(self, rows: DataFrame, load_id: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
+    def merge(
+        self, rows: DataFrame, load_id: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> bool:
         """Insert the rows of new keys; a known key gets ``combine`` of its stored and new rows.
 
         Known keys are found from the key columns alone, so other stored rows aren't shuffled.
@@ -94,7 +100,8 @@ class IncrementalTable:
         """The large first part is rewritten only once the others have grown to half its size."""
         base, changes = parts[:1], parts[1:]
         if 2 * self._scan(changes, schema).count() < self._scan(base, schema).count():
-            return [*base, self._write(self._read(changes, schema), True)]
+            overrides = any(part.overrides for part in changes)
+            return [*base, self._write(self._read(changes, schema), overrides)]
         return [self._write(self._read(parts, schema))]
 
     def _write(self, rows: DataFrame, overrides: bool = False) -> _Part:

@@ -4,7 +4,7 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import Any
 
@@ -15,6 +15,9 @@ from riskloom.session import concurrently
 
 log = logging.getLogger(__name__)
 
+# The file that Spark leaves in a folder once a write has run to its end.
+_COMPLETE = "_SUCCESS"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -44,8 +47,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: for wide rows of which later passes read a few columns."""
-    return OutputFolder(df.sparkSession).write("scratch", df)
+    """Like ``materialize``, but as Parquet, so that columns can be pruned and the size is known."""
+    return _write_and_read(df, scratch_folder(df.sparkSession))
 
 
 class StoragePath:
@@ -71,6 +74,10 @@ class StoragePath:
         """How many files match this path as a glob pattern."""
         return len(self._fs.globStatus(self._path) or ())
 
+    def matching_names(self) -> list[str]:
+        """The names of the files and folders that match this path as a glob pattern."""
+        return [status.getPath().getName() for status in self._fs.globStatus(self._path) or ()]
+
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
         try:
@@ -93,7 +100,8 @@ class StoragePath:
 class OutputFolder:
     """Where one job keeps its tables and models, each under a name that the job chooses.
 
-    A rerun replaces those named outputs and touches nothing else in the folder.
+    Nothing is overwritten. Every write goes to a new folder ``<name>/v<number>`` and takes the
+    place of the version before it only once it is complete, so a failed rerun harms no reader.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -103,49 +111,69 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def has_table(self, name: str) -> bool:
-        """Whether a write of the table ran to its end."""
-        return StoragePath(self.spark, self.path(f"{name}/_SUCCESS")).exists()
+    def current(self, name: str) -> str | None:
+        """The folder of the table's or model's latest complete version, if there is one."""
+        return next(self._complete_versions(name), None)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table as last written."""
+        if (folder := self.current(name)) is None:
+            raise FileNotFoundError(f"{self.path(name)} has no complete version")
+        return self.spark.read.parquet(folder)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Store ``df`` as the table's whole content, and return it as read back."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self._read_back(name, df)
+        """Make ``df`` the table's whole content, and return it as read back."""
+        folder = self._new_version(name)
+        stored = _write_and_read(df, folder)
+        log.info("Wrote %s", folder)
+        return stored
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
         """``write`` several tables side by side."""
         return concurrently(self.spark, *[partial(self.write, *entry) for entry in tables.items()])
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add ``df`` to the table, and return the whole table."""
+    def write_partitions(self, name: str, df: DataFrame, partition_by: str) -> DataFrame:
+        """Replace just the partitions for which ``df`` has rows, and return all current rows."""
+        df.write.partitionBy(partition_by).parquet(self._new_version(name))
+        reader = self.spark.read.schema(df.drop(partition_by).schema)
+        return reader.parquet(*self.current_partitions(name).values())
+
+    def current_partitions(self, name: str) -> dict[str, str]:
+        """For each partition of a table, its folder in the latest version that has it."""
+        folders = {}
+        for version in self._complete_versions(name):
+            for partition in StoragePath(self.spark, f"{version}/*=*").matching_names():
+                folders.setdefault(partition, f"{version}/{partition}")
+        return folders
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add ``df`` to a log, which is a plain Parquet folder without versions."""
         df.write.mode("append").parquet(self.path(name))
-        return self._read_back(name, df)
 
-    def write_partitions(self, name: str, df: DataFrame, partition_by: str) -> DataFrame:
-        """Replace just the partitions for which ``df`` has rows, and return the whole table."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(partition_by).parquet(self.path(name))
-        return self._read_back(name, df)
+    def read_log(self, name: str) -> DataFrame:
+        """Everything that ``append`` or a stream has added under the name."""
+        return self.spark.read.parquet(self.path(name))
 
     def save_model(self, name: str, model: MLWritable) -> str:
         """Store a fitted stage or pipeline, and return the path to load it from."""
-        model.write().overwrite().save(self.path(name))
-        log.info("Saved %s", self.path(name))
-        return self.path(name)
+        folder = self._new_version(name)
+        model.save(folder)
+        StoragePath(self.spark, f"{folder}/{_COMPLETE}").write_json({})
+        log.info("Saved %s", folder)
+        return folder
+
+    def _version_numbers(self, name: str) -> list[int]:
+        folders = StoragePath(self.spark, self.path(f"{name}/v*")).matching_names()
+        return [int(folder[1:]) for folder in folders if folder[1:].isdecimal()]
 
-    def remember(self, name: str, compute: Callable[[], Any]) -> Any:
-        """A small value that the first run computes, and that all later runs then share."""
-        note = StoragePath(self.spark, self.path(f"{name}.json"))
-        if not note.exists():
-            note.write_json(compute())
-        return note.read_json()
+    def _new_version(self, name: str) -> str:
+        return self.path(f"{name}/v{max(self._version_numbers(name), default=0) + 1}")
 
-    def _read_back(self, name: str, df: DataFrame) -> DataFrame:
-        log.info("Wrote %s", self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+    def _complete_versions(self, name: str) -> Iterator[str]:
+        for number in sorted(self._version_numbers(name), reverse=True):
+            folder = self.path(f"{name}/v{number}")
+            if StoragePath(self.spark, f"{folder}/{_COMPLETE}").exists():
+                yield folder
 
 
 class ResumableRun:
@@ -157,8 +185,13 @@ class ResumableRun:
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stage's table: read if it and all earlier stages are finished, else built anew."""
-        self._resuming = self._resuming and self._output.has_table(name)
+        self._resuming = self._resuming and self._output.current(name) is not None
         if self._resuming:
             log.info("Stage %s is already finished", name)
             return self._output.read(name)
         return self._output.write(name, build())
+
+
+def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -1,13 +1,17 @@
-"""The Parquet tables of a data folder, each a file or a folder named ``<table>.parquet``."""
+"""The tables of a data folder, each a file or a folder named ``<table>.parquet``."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.functions.columns import nan_to_null
+from riskloom.functions.columns import nan_to_null, standardize_names
+from riskloom.operators.time_features import with_typed_time
+from riskloom.schema import TIME_COLUMNS
+from riskloom.sources.csv_files import read_csv
 from riskloom.sources.storage import StoragePath
 
 # A backlog is worked off in micro-batches of about this size rather than in one huge batch.
@@ -15,8 +19,15 @@ BYTES_PER_MICRO_BATCH = 64 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The whole table. NaN becomes null here, so that operators know only one kind of gap."""
-    return nan_to_null(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    """The whole table. NaN becomes null here, so that operators know only one kind of gap.
+
+    Where there is only a ``<table>.csv``, that is read with inferred types and standard names.
+    """
+    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
+    if not StoragePath(spark, parquet).exists() and StoragePath(spark, csv).exists():
+        texts = standardize_names(read_csv(spark, csv))
+        return reduce(with_typed_time, TIME_COLUMNS, texts)
+    return nan_to_null(spark.read.parquet(parquet))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -29,7 +29,7 @@ class CustomerEngagement(StreamJob):
         return [self._upsert(customers, "customers", [CUSTOMER])]
 
     def result(self) -> DataFrame:
-        stored = self._table("customers", [CUSTOMER]).read()
+        stored = self.table("customers", [CUSTOMER]).read()
         recency = whole_days(F.col("last_time"), snapshot_time(stored, "last_time"))
         return stored.where(F.col(CUSTOMER).isNotNull()).select(
             *[CUSTOMER, "frequency", "monetary", "avg_amount", "std_amount", "last_time"],
@@ -48,7 +48,7 @@ class DormantCustomers(StreamJob):
     def __init__(self, output: OutputFolder, interval: str | None = None, min_days: int = 90):
         super().__init__(output, interval)
         self.min_days = min_days
-        self._silences = self._table("silences", [CUSTOMER])
+        self._silences = self.table("silences", [CUSTOMER])
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         spans = stream.where(F.col(EVENT_TIME).isNotNull()).selectExpr(

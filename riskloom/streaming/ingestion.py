@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.functions.moments import total
 from riskloom.operators.exports import IS_SKIPPED, accepted_records, judge_lines, rejected_lines
 from riskloom.schema import EVENT_TIME, PAYMENT_FIELDS
+from riskloom.session import concurrently
 from riskloom.sources.export_folder import number_lines
 from riskloom.sources.tables import small_table
 from riskloom.streaming.runtime import StreamJob, first_deliveries
@@ -24,27 +25,26 @@ class PaymentDeduplication(StreamJob):
         return [self._append(first_deliveries(stream.select(*PAYMENT_FIELDS)), "payments")]
 
     def result(self) -> DataFrame:
-        return self.output.read("payments")
+        return self.output.read_log("payments")
 
 
 class ExportIngestion(StreamJob):
-    """Loads the files of ``stream_export_text`` into ``payments``, with bad lines in ``quarantine``.
-
-    Each micro-batch has its own partition in every table, so a replay rewrites it and adds nothing.
-    """
+    """Appends the lines of ``stream_export_text`` to ``payments`` or, if bad, to ``quarantine``."""
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         return [self._each_batch(stream, "exports", self._load)]
 
     def result(self) -> DataFrame:
         """Every file's accepted, rejected and skipped lines, and its spend and latest time."""
-        if not self.output.has_table("skipped/micro_batch=0"):
+        tables = [self.table(name) for name in ("payments", "quarantine", "skipped")]
+        if not all(table.loads() for table in tables):
             return small_table(self.output.spark, [], _FILE_ACCOUNT)
-        accepted = self.output.read("payments").selectExpr(
-            "file_name", "1L AS n_accepted", "abs_value AS value_sum", EVENT_TIME
+        payments, quarantine, skipped = (table.read() for table in tables)
+        lines = (
+            payments.selectExpr("file_name", "1L n_accepted", "abs_value value_sum", EVENT_TIME)
+            .unionByName(quarantine.selectExpr("file_name", "1L n_rejected"), True)
+            .unionByName(skipped, True)
         )
-        rejected = self.output.read("quarantine").selectExpr("file_name", "1L AS n_rejected")
-        lines = accepted.unionByName(rejected, True).unionByName(self.output.read("skipped"), True)
         sums = [total(c).alias(c) for c in ("n_accepted", "n_rejected", "n_skipped", "value_sum")]
         return lines.groupBy("file_name").agg(*sums, F.max(EVENT_TIME).alias("last_time"))
 
@@ -52,10 +52,10 @@ class ExportIngestion(StreamJob):
         lines = number_lines(text)
         judged = judge_lines(lines)
         skipped = lines.where(IS_SKIPPED).groupBy("file_name").agg(F.count("*").alias("n_skipped"))
-        tables = {
-            "payments": accepted_records(judged),
-            "quarantine": rejected_lines(judged),
-            "skipped": skipped,
-        }
-        self.output.write_all(**{f"{name}/micro_batch={number}": tables[name] for name in tables})
-        return True
+        appended = concurrently(
+            self.output.spark,
+            lambda: self.table("payments").append(accepted_records(judged), number),
+            lambda: self.table("quarantine").append(rejected_lines(judged), number),
+            lambda: self.table("skipped").append(skipped, number),
+        )
+        return any(appended)

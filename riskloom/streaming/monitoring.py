@@ -42,7 +42,7 @@ class HourlyActivity(StreamJob):
         ]
 
     def result(self) -> DataFrame:
-        return self._table("hours", self._KEYS).read()
+        return self.table("hours", self._KEYS).read()
 
 
 class ModelMetrics(StreamJob):
@@ -60,4 +60,4 @@ class ModelMetrics(StreamJob):
         return [self._upsert(metrics, "metrics", self._KEYS)]
 
     def result(self) -> DataFrame:
-        return self._table("metrics", self._KEYS).read()
+        return self.table("metrics", self._KEYS).read()

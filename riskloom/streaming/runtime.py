@@ -45,7 +45,8 @@ class StreamJob:
                 query.stop()
         return self.result()
 
-    def _table(self, name: str, keys: Sequence[str] = ()) -> IncrementalTable:
+    def table(self, name: str, keys: Sequence[str] = ()) -> IncrementalTable:
+        """One of the tables that the job applies its micro-batches to."""
         return IncrementalTable(self.output.spark, self.output.path(name), keys)
 
     def _append(self, rows: DataFrame, name: str) -> StreamingQuery:
@@ -54,7 +55,7 @@ class StreamJob:
 
     def _upsert(self, aggregates: DataFrame, name: str, keys: Sequence[str]) -> StreamingQuery:
         """Store just the groups that each micro-batch has changed."""
-        return self._each_batch(aggregates, name, self._table(name, keys).upsert, "update")
+        return self._each_batch(aggregates, name, self.table(name, keys).upsert, "update")
 
     def _each_batch(
         self,

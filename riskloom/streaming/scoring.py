@@ -23,11 +23,12 @@ class RequestScoring(StreamJob):
         self.model = PipelineModel.load(model_path)
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        answers = answer_requests(self.model, first_deliveries(stream, REQUEST))
-        return [self._append(answers.select(REQUEST, CUSTOMER, "verdict", "probability"), "answers")]
+        answered = answer_requests(self.model, first_deliveries(stream, REQUEST))
+        answers = answered.select(REQUEST, CUSTOMER, "verdict", "probability")
+        return [self._append(answers, "answers")]
 
     def result(self) -> DataFrame:
-        return self.output.read("answers")
+        return self.output.read_log("answers")
 
 
 class CategoryEvidence(StreamJob):
@@ -40,7 +41,7 @@ class CategoryEvidence(StreamJob):
     def __init__(self, output: OutputFolder, labels: DataFrame, interval: str | None = None):
         super().__init__(output, interval)
         self.labels = labels
-        self._weights = self._table("weights")
+        self._weights = self.table("weights")
 
     def start(self, stream: DataFrame) -> list[StreamingQuery]:
         return [self._each_batch(stream.select(CUSTOMER, *HABIT_CATEGORIES), "weights", self._add)]
@@ -62,4 +63,5 @@ class CategoryEvidence(StreamJob):
         totals = counts.groupBy("feature", "category").agg(
             F.sum("goods").alias("goods"), F.sum("bads").alias("bads")
         )
-        return self._weights.replace(with_smoothed_woe(totals).select(*counts.columns, "woe"), number)
+        weights = with_smoothed_woe(totals).select(*totals.columns, "woe")
+        return self._weights.replace(weights, number)

@@ -3,11 +3,13 @@
 import os
 from collections.abc import Callable, Iterator
 from functools import cache
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from riskloom.session import build_session
+from riskloom.sources.storage import OutputFolder
 from tests.made_up_tables import awkward_tables, blank_tables, write_tables
 
 _MADE_UP = {"awkward": awkward_tables, "blank": blank_tables, "empty": dict}
@@ -58,6 +60,12 @@ def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
     return folder
 
 
+@pytest.fixture
+def output(spark: SparkSession, tmp_path: Path) -> OutputFolder:
+    """An output folder that nothing has been written to."""
+    return OutputFolder(spark, str(tmp_path / "out"))
+
+
 @pytest.fixture
 def data_dir(request: pytest.FixtureRequest, tables: Callable[[str], str]) -> str:
     """Each of the sets of tables chosen with ``--tables``."""

@@ -238,8 +238,9 @@ def _ledger(draw: random.Random) -> list[dict]:
 def _requests(draw: random.Random) -> list[dict]:
     choices = {"bigint": [None, 0, 2, 10, 30, 999], "double": [None, NAN, 0.0, 2.0, 11.5, 300.0]}
     choices["string"] = [None, "MISSING", "unheard of", "p1", "top_up", "web", "XTS"]
+    columns = COLUMNS["score_requests"]
     rows = [
-        {name: draw.choice(choices.get(kind, [START])) for name, kind in COLUMNS["score_requests"].items()}
+        {name: draw.choice(choices.get(kind, [START])) for name, kind in columns.items()}
         | {"request_id": number}
         for number in range(30)
     ]

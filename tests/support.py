@@ -53,8 +53,8 @@ def assert_same_rows(
 def area_under_curve(cases: Iterable[tuple[float, int]]) -> float:
     """The share of (bad, good) pairs in which the bad case scores higher; ties count half."""
     scores, labels = map(np.array, zip(*cases))
-    goods = scores[labels == 0]
-    return np.mean([np.mean(bad > goods) + np.mean(bad == goods) / 2 for bad in scores[labels == 1]])
+    goods, bads = scores[labels == 0], scores[labels == 1]
+    return np.mean([np.mean(bad > goods) + np.mean(bad == goods) / 2 for bad in bads])
 
 
 def physical_plan(df: DataFrame) -> str:

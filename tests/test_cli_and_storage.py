@@ -1,5 +1,6 @@
 """The command line, and where jobs put their files."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -21,8 +22,8 @@ def test_help_lists_every_job(capsys):
 
 
 def test_options_reach_the_job_in_their_types(spark, tables, tmp_path):
-    result = str(tmp_path / "result")
-    cli.main(["rfm_cluster_count_sweep", tables("awkward"), "--ks", "2", "4", "--result-dir", result])
+    job, result = ["rfm_cluster_count_sweep", tables("awkward")], str(tmp_path / "result")
+    cli.main([*job, "--ks", "2", "4", "--result-dir", result])
     assert spark.read.parquet(result).count() == 6
 
 
@@ -46,6 +47,18 @@ def test_output_defaults_to_new_folders_on_shared_storage(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_a_rerun_replaces_a_table_without_removing_any_file(spark, output):
+    foreign = Path(output.path("ids/notes.txt"))
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("not the job's")
+    first = output.write("ids", spark.range(3))
+    with pytest.raises(Exception, match="lost"):
+        output.write("ids", spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) id"))
+    assert output.read("ids").count() == 3
+    output.write("ids", spark.range(5))
+    assert (output.read("ids").count(), first.count(), foreign.exists()) == (5, 3, True)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

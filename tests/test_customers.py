@@ -38,10 +38,10 @@ def payments(spark, folder):
     return read_table(spark, folder, "payments")
 
 
-def test_profile_of_the_worked_example(spark, folder, tmp_path, caplog):
+def test_profile_of_the_worked_example(spark, folder, output, caplog):
     caplog.set_level("INFO", "riskloom")
-    jobs.customer_profile(spark, folder, str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path / "customer_profile"))
+    jobs.customer_profile(spark, folder, output.root)
+    stored = output.read("customer_profile")
     shown = "customer_id value_sum value_std hour_mean weekday_max frequency recency channel_id"
     expected = [
         ("a", 150, 35.355339, 16.5, 6, 2, 55, "ios"),
@@ -98,25 +98,21 @@ def test_profile_reads_only_its_columns_and_joins_without_a_shuffle(payments):
     assert plan.count("Exchange hashpartitioning") == 3
 
 
-def test_one_monthly_snapshot_can_be_replaced_alone(spark, folder, tmp_path):
-    def files() -> dict[str, set]:
-        return {part.name: set(part.iterdir()) for part in tmp_path.glob("*/snapshot_date=*")}
-
-    first = segments.rfm_monthly_snapshots(spark, folder, str(tmp_path)).collect()
-    before = files()
-    again = segments.rfm_monthly_snapshots(spark, folder, str(tmp_path), only=["2024-03-01"])
+def test_one_monthly_snapshot_can_be_replaced_alone(spark, folder, output):
+    first = segments.rfm_monthly_snapshots(spark, folder, output.root)
+    before = output.current_partitions("rfm_snapshots")
+    again = segments.rfm_monthly_snapshots(spark, folder, output.root, only=["2024-03-01"])
+    after = output.current_partitions("rfm_snapshots")
     assert_same_rows(again, first)
-    assert [name for name in before if before[name] != files()[name]] == ["snapshot_date=2024-03-01"]
+    assert [name for name in before if before[name] != after[name]] == ["snapshot_date=2024-03-01"]
 
 
-def test_cleaning_stores_an_encoded_copy_and_a_report(spark, tables, tmp_path):
+def test_cleaning_stores_an_encoded_copy_and_a_report(spark, tables, output):
     for _ in range(2):
-        cleaned = cleaning.clean_payments(spark, tables("awkward"), str(tmp_path))
-    encoded, codes, report = (
-        spark.read.parquet(str(tmp_path / name))
-        for name in ("encoded_payments", "category_codes", "cleaning_report")
-    )
-    report, distinct = dict(report.collect()), cleaning.distinct_payments(spark, tables("awkward"))
+        cleaned = cleaning.clean_payments(spark, tables("awkward"), output.root)
+    encoded, codes = output.read("encoded_payments"), output.read("category_codes")
+    report = dict(output.read("cleaning_report").collect())
+    distinct = cleaning.distinct_payments(spark, tables("awkward"))
     assert report["rows_read"] - report["duplicates_removed"] == cleaned.count() == distinct.count()
     assert report["filled_amount"] == distinct.where("amount IS NULL").count() > 0
     levels = {row.slot: row.category for row in codes.collect()}
@@ -124,15 +120,15 @@ def test_cleaning_stores_an_encoded_copy_and_a_report(spark, tables, tmp_path):
     assert_same_rows(decoded, cleaned.select("transaction_id", "channel_id"))
 
 
-def test_validation_stores_the_failing_rows_with_their_rules(spark, folder, tmp_path):
-    cleaning.validate_payments(spark, folder, str(tmp_path))
-    failing = spark.read.parquet(str(tmp_path / "failing_payments"))
+def test_validation_stores_the_failing_rows_with_their_rules(spark, folder, output):
+    cleaning.validate_payments(spark, folder, output.root)
+    failing = output.read("failing_payments")
     expected = {"t7": ["missing_time"], "t9": ["missing_key"]}
     assert dict(failing.select("transaction_id", "broken_rules").collect()) == expected
 
 
-def test_ledger_features_set_malformed_entries_aside(spark, tables, tmp_path, caplog):
-    ledger.ledger_features(spark, tables("awkward"), str(tmp_path))
-    assert spark.read.parquet(str(tmp_path / "dated_entries")).count() == 34
-    assert spark.read.parquet(str(tmp_path / "malformed_entries")).count() == 24
+def test_ledger_features_set_malformed_entries_aside(spark, tables, output, caplog):
+    ledger.ledger_features(spark, tables("awkward"), output.root)
+    assert output.read("dated_entries").count() == 34
+    assert output.read("malformed_entries").count() == 24
     assert "24 ledger entries have a malformed date" in caplog.text

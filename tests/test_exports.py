@@ -10,9 +10,10 @@ import pytest
 from riskloom.functions.columns import standardize_names
 from riskloom.operators.customers import amount_summary, customer_profile
 from riskloom.plans import exports
+from riskloom.schema import PAYMENT_FIELDS
 from riskloom.sources.csv_files import read_csv, read_dictionary, try_read_csv
 from riskloom.sources.export_folder import read_export_lines
-from riskloom.sources.tables import small_table
+from riskloom.sources.tables import read_table, small_table
 from tests.made_up_tables import HEADER, START, export_line
 from tests.support import area_under_curve, assert_same_rows, settings
 
@@ -37,17 +38,16 @@ def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, tmp_path)
         assert_same_rows(found, [(name, *line) for name in names for line in enumerate(lines, 1)])
 
 
-def test_folder_to_profile_quarantines_reports_and_can_be_rerun(spark, tmp_path, caplog):
-    raw, out = tmp_path / "raw", tmp_path / "out"
-    write_lines(raw / "a/1.csv", [HEADER, export_line(), "", export_line(amount="x"), export_line()])
+def test_folder_to_profile_quarantines_reports_and_can_be_rerun(spark, tmp_path, output, caplog):
+    raw, bad_line = tmp_path / "raw", export_line(amount="x")
+    write_lines(raw / "a/1.csv", [HEADER, export_line(), "", bad_line, export_line()])
     write_lines(raw / "unlisted.csv", [HEADER, export_line(customer_id="unlisted")])
-    manifest = small_table(spark, [(1, "a/1.csv"), (2, "a/2.csv")], "file_id long, file_name string")
+    manifest = small_table(spark, [(1, "a/1.csv"), (2, "2.csv")], "file_id long, file_name string")
     for _ in range(2):
-        profile = exports.profile_folder(spark, str(raw), str(out), manifest)
+        profile = exports.profile_folder(spark, str(raw), output.root, manifest)
         assert profile.select("customer_id", "frequency").collect() == [("c", 2)]
-    quarantine = spark.read.parquet(str(out / "quarantine"))
-    assert quarantine.collect() == [(1, 4, export_line(amount="x"), "bad_value", "amount")]
-    assert [row.file_id for row in spark.read.parquet(str(out / "missing_files")).collect()] == [2]
+    assert output.read("quarantine").collect() == [(1, 4, bad_line, "bad_value", "amount")]
+    assert [row.file_id for row in output.read("missing_files").collect()] == [2]
     assert "1 exports are missing" in caplog.text
 
 
@@ -57,7 +57,7 @@ def test_audit_logs_each_failed_file(spark, tables, caplog):
     assert len(caplog.records) == audit.where("load_status <> 'loaded'").count() > 0
 
 
-def test_folder_to_scores_resumes_at_the_first_unfinished_stage(spark, tmp_path, monkeypatch):
+def test_folder_to_scores_resumes_where_it_stopped(spark, tmp_path, output, monkeypatch):
     draw = random.Random(2)
     lines = [
         export_line(
@@ -71,7 +71,7 @@ def test_folder_to_scores_resumes_at_the_first_unfinished_stage(spark, tmp_path,
         for number in range(n_payments)
     ]
     write_lines(tmp_path / "raw" / "1.csv", [HEADER, *lines, *lines[:50], "cut,off"])
-    folders = str(tmp_path / "raw"), str(tmp_path / "out")
+    folders = str(tmp_path / "raw"), output.root
 
     def stop(*_):
         raise InterruptedError
@@ -91,11 +91,11 @@ def test_folder_to_scores_resumes_at_the_first_unfinished_stage(spark, tmp_path,
     }
     held_out = [(row.probability, row.is_high_risk) for row in rows if row.data_split == "test"]
     assert area_under_curve(held_out) >= 0.95
-    assert spark.read.parquet(f"{folders[1]}/quarantine").count() == 1
+    assert output.read("quarantine").count() == 1
 
 
 def test_csv_types_are_inferred_around_null_tokens_and_quotes(spark, tmp_path):
-    lines = ["n,x.y,flag,note,none", '1,NA,true,"a, ""b""",', "NULL,1e3,False, c\\ ,N/A", "-3,2,,7,"]
+    lines = ["n,x.y,ok,note,none", '1,NA,true,"a, ""b""",', "NULL,1e3,False, c\\ ,N/A", "-3,2,,7,"]
     df = read_csv(spark, write_lines(tmp_path / "a.csv", lines))
     assert [kind for _, kind in df.dtypes] == ["bigint", "double", "boolean", "string", "string"]
     assert df.collect() == [
@@ -119,10 +119,11 @@ def test_guarded_reader_logs_and_returns_nothing(spark, tmp_path, caplog, lines,
 
 def test_a_csv_with_source_headers_and_text_times_can_be_profiled(spark, tmp_path):
     header = HEADER.replace("abs_value", "value").title().replace("_", "")
-    path = write_lines(tmp_path / "a.csv", [header, export_line()])
+    path = write_lines(tmp_path / "payments.csv", [header, export_line()])
     payments = standardize_names(try_read_csv(spark, path))
     assert customer_profile(payments).select("hour_max", "weekday_max").collect() == [(10, 1)]
     assert amount_summary(payments).select("total_amount", "trans_hour").collect() == [(-12.5, 10)]
+    assert dict(read_table(spark, str(tmp_path), "payments").dtypes) == PAYMENT_FIELDS
 
 
 def test_dictionary_keeps_commas_and_odd_characters(spark, tmp_path):

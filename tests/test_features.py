@@ -119,7 +119,8 @@ def test_smoothed_weights_of_the_worked_example(spark, evidence):
 
 def test_swapping_the_labels_negates_the_weights(evidence):
     swapped = evidence.selectExpr("c", "1 - label AS label")
-    plain, negated = (WoeEncoder(["c"], "label").fit(df).transform(df) for df in (evidence, swapped))
+    encoder = WoeEncoder(["c"], "label")
+    plain, negated = (encoder.fit(df).transform(df) for df in (evidence, swapped))
     assert values(plain, "c_woe") == pytest.approx([-woe for woe in values(negated, "c_woe")])
 
 
@@ -133,7 +134,7 @@ def test_a_large_table_of_weights_gives_unseen_values_its_exact_median(spark):
 
 def test_automatic_weights_rise_with_risk_and_are_zero_without_a_bin(spark):
     df = spark.range(2000).selectExpr(
-        "double(id) AS size", "id % 3 AS plan", "string(id % 2) AS kind", "int(id * 37 % 2000 < id) y"
+        "double(id) size", "id % 3 plan", "string(id % 2) kind", "int(id * 37 % 2000 < id) y"
     )
     model = AutoWoeEncoder(labelCol="y").fit(df)
     rows = [(size, 9, "new") for size in (-1e9, 0.0, 1000.0, 1999.0, 1e9, None)]
@@ -176,7 +177,8 @@ def test_preprocessors_need_only_one_kind_of_feature(example, columns):
 
 
 def test_an_unfitted_pipeline_can_be_saved_and_fitted_later(example, tmp_path):
-    Pipeline(stages=[Imputer(strategy="median"), WoeEncoder(["c"], "label")]).save(str(tmp_path / "p"))
-    encoded = Pipeline.load(str(tmp_path / "p")).fit(example).transform(example)
+    path = str(tmp_path / "pipeline")
+    Pipeline(stages=[Imputer(strategy="median"), WoeEncoder(["c"], "label")]).save(path)
+    encoded = Pipeline.load(path).fit(example).transform(example)
     assert values(encoded, "y")[2] == 3.5
     assert encoded.columns == ["id", "x", "y", "k", "c_woe", "label"]

@@ -11,7 +11,7 @@ from riskloom.plans import incremental
 from riskloom.plans.customers_sql import CUSTOMER_PROFILE
 from riskloom.plans.incremental_sql import UPSERT_PROCESSED_PAYMENTS
 from riskloom.sources.incremental_table import IncrementalTable
-from riskloom.sources.storage import OutputFolder, StoragePath
+from riskloom.sources.storage import StoragePath
 from riskloom.sources.tables import read_table, small_table
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -53,9 +53,8 @@ def test_a_failed_load_is_invisible_and_can_be_repeated(spark, tmp_path):
 
 
 def test_payment_loads_may_stop_repeat_and_come_in_any_order(
-    spark, tables, loads, tmp_path, monkeypatch
+    spark, tables, loads, output, monkeypatch
 ):
-    output = OutputFolder(spark, str(tmp_path))
     table = incremental.processed_payments(output)
     (first_id, first), (middle_id, middle), (last_id, last) = loads
     incremental.merge_payment_load(last, last_id, output)
@@ -69,15 +68,14 @@ def test_payment_loads_may_stop_repeat_and_come_in_any_order(
         incremental.merge_payment_load(load, load_id, output)
     assert table.loads() == [last_id, first_id, middle_id]
     n_unidentified = sum(load.where("transaction_id IS NULL").count() for _, load in loads)
-    assert output.read("unidentified_payments").count() == n_unidentified
+    assert incremental.unidentified_payments(output).read().count() == n_unidentified
     incremental.merge_payment_load(middle, "sent again", output)
     assert_matches_sql(table.read(), UPSERT_PROCESSED_PAYMENTS, tables("awkward"))
 
 
 def test_a_refresh_that_stops_halfway_counts_its_load_once(
-    spark, tables, loads, tmp_path, monkeypatch
+    spark, tables, loads, output, monkeypatch
 ):
-    output = OutputFolder(spark, str(tmp_path))
     profile = incremental.stored_profile(output)
     (first_id, first), (middle_id, middle), _ = loads
     incremental.refresh_profile(first, first_id, output)

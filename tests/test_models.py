@@ -39,11 +39,11 @@ def test_metrics_of_the_worked_example(spark):
     assert classification_metrics(cases).first()[-4:] == pytest.approx((1 / 2, 1 / 2, 2 / 3, 4 / 7))
 
 
-def test_split_holds_a_fifth_of_each_class_and_never_moves_anyone(spark, data_dir, tmp_path):
-    split = training.train_test_split(spark, data_dir, str(tmp_path))
+def test_split_holds_a_fifth_of_each_class_and_never_moves_anyone(spark, data_dir, output):
+    split = training.train_test_split(spark, data_dir, output.root)
     decided = sql_rows("FROM risk_labels WHERE is_high_risk IN (0, 1)", data_dir)
     assert_same_rows(split.drop("data_split"), decided)
-    test_set = spark.read.parquet(str(tmp_path / "test"))
+    test_set = output.read("test")
     for label in (0, 1):
         n = sum(row[1] == label for row in decided)
         n_test = test_set.where(f"is_high_risk = {label}").count()
@@ -53,17 +53,17 @@ def test_split_holds_a_fifth_of_each_class_and_never_moves_anyone(spark, data_di
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
-def test_classifier_is_accurate_saved_and_blind_to_test_labels(spark, folder, tmp_path, name):
+def test_classifier_is_good_saved_and_blind_to_test_labels(spark, folder, output, tmp_path, name):
     job = getattr(training, name)
-    rows = job(spark, folder, str(tmp_path / "out")).collect()
+    rows = job(spark, folder, output.root).collect()
     expected = sql_rows(f"SELECT customer_id, is_high_risk FROM ({LABELLED_PROFILES})", folder)
     assert_same_rows([row[:2] for row in rows], expected)
-    assert all(0 <= row.probability <= 1 and row.predicted == (row.probability >= 0.5) for row in rows)
+    assert all(0 <= p <= 1 and predicted == (p >= 0.5) for *_, p, predicted in rows)
     held_out = [(row.probability, row.is_high_risk) for row in rows if row.data_split == "test"]
     assert area_under_curve(held_out) >= 0.8
 
     probabilities = [(row.customer_id, row.probability) for row in rows]
-    saved = PipelineModel.load(str(tmp_path / "out" / name))
+    saved = PipelineModel.load(output.current(name))
     rescored = score(saved, training.labelled_profiles(spark, folder))
     assert_same_rows(rescored.select("customer_id", "probability"), probabilities)
 
@@ -74,9 +74,9 @@ def test_classifier_is_accurate_saved_and_blind_to_test_labels(spark, folder, tm
     assert_same_rows(job(spark, changed).select("customer_id", "probability"), probabilities)
 
 
-def test_comparison_agrees_with_its_stored_predictions(spark, folder, tmp_path):
-    rows = training.train_and_compare_models(spark, folder, str(tmp_path)).collect()
-    cases = spark.read.parquet(*map(str, tmp_path.glob("run-*/test_predictions"))).collect()
+def test_comparison_agrees_with_its_stored_predictions(spark, folder, output):
+    rows = training.train_and_compare_models(spark, folder, output.root).collect()
+    cases = output.read(f"run-{output.read_log('runs').first().run_id}/test_predictions").collect()
     assert sorted(row.model_name for row in rows) == sorted(CLASSIFIERS)
     for row in rows:
         own = [(case.score, case.outcome) for case in cases if case.model_name == row.model_name]
@@ -87,18 +87,18 @@ def test_comparison_agrees_with_its_stored_predictions(spark, folder, tmp_path):
         assert row.is_best == (row.roc_auc == max(other.roc_auc for other in rows))
 
 
-def test_every_run_is_appended_to_the_log_even_with_nothing_to_learn(spark, tables, tmp_path):
+def test_every_run_is_appended_to_the_log_even_with_nothing_to_learn(spark, tables, output):
     for _ in range(2):
-        rows = training.train_and_compare_models(spark, tables("blank"), str(tmp_path)).collect()
+        rows = training.train_and_compare_models(spark, tables("blank"), output.root).collect()
     assert [row.model_name for row in rows if row.is_best] == ["gradient_boosting"]
-    runs = spark.read.parquet(str(tmp_path / "runs")).collect()
+    runs = output.read_log("runs").collect()
     assert (len(runs), len({run.run_id for run in runs})) == (6, 2)
     assert all(Path(run.model_path).is_dir() for run in runs)
 
 
-def test_tuning_refits_and_tests_only_each_best_trial(spark, folder, tmp_path):
-    rows = training.tune_by_cross_validation(spark, folder, str(tmp_path), n_folds=2).collect()
-    assert spark.read.parquet(str(tmp_path / "trials")).count() == len(rows) == 7
+def test_tuning_refits_and_tests_only_each_best_trial(spark, folder, output):
+    rows = training.tune_by_cross_validation(spark, folder, output.root, n_folds=2).collect()
+    assert output.read_log("trials").count() == len(rows) == 7
     for name in CLASSIFIERS:
         trials = [row for row in rows if row.model_name == name]
         (chosen,) = [trial for trial in trials if trial.is_chosen]
@@ -107,15 +107,15 @@ def test_tuning_refits_and_tests_only_each_best_trial(spark, folder, tmp_path):
         assert chosen.test_roc_auc >= 0.8
 
 
-def test_fraud_model_is_accurate_on_later_payments_and_blind_to_them(spark, folder, tmp_path):
-    scored = training.fraud_classifier(spark, folder, str(tmp_path / "out"))
+def test_fraud_model_is_good_on_later_payments_and_blind_to_them(spark, folder, output, tmp_path):
+    scored = training.fraud_classifier(spark, folder, output.root)
     payments = read_table(spark, folder, "payments")
     assert scored.where("probability BETWEEN 0 AND 1").count() == payments.count()
     later = scored.where("data_split = 'test' AND fraud_result IN (0, 1)")
     assert area_under_curve(later.select("probability", "fraud_result").collect()) >= 0.8
 
     shown = ["transaction_id", "received_at", "probability"]
-    saved = PipelineModel.load(str(tmp_path / "out" / "fraud_model"))
+    saved = PipelineModel.load(output.current("fraud_model"))
     assert_same_rows(score(saved, payments).select(shown), scored.select(shown))
     relabelled = payments.selectExpr(
         "* EXCEPT (fraud_result)", "if(received_at < '2024-07-01', fraud_result, 1) AS fraud_result"
@@ -124,8 +124,8 @@ def test_fraud_model_is_accurate_on_later_payments_and_blind_to_them(spark, fold
     assert_same_rows(training.fraud_classifier(spark, changed).select(shown), scored.select(shown))
 
 
-def test_requests_are_scored_once_and_impossible_ones_quarantined(spark, folder, tmp_path):
-    answers = training.batch_score_requests(spark, folder, str(tmp_path)).collect()
+def test_requests_are_scored_once_and_impossible_ones_quarantined(spark, folder, output):
+    answers = training.batch_score_requests(spark, folder, output.root).collect()
     verdicts = """SELECT DISTINCT request_id, customer_id,
                          if(least(*COLUMNS('value_|hour_|weekday_|ency$|strategy|country')) < 0,
                             'rejected', 'scored')
@@ -133,17 +133,18 @@ def test_requests_are_scored_once_and_impossible_ones_quarantined(spark, folder,
     assert_same_rows([row[:3] for row in answers], sql_rows(verdicts, folder))
     rejected = [row for row in answers if row.verdict == "rejected"]
     assert {row[3:] for row in rejected} == {(None, None)}
-    assert spark.read.parquet(str(tmp_path / "rejected_requests")).count() == len(rejected)
+    assert output.read("rejected_requests").count() == len(rejected)
     labels = dict(sql_rows("FROM risk_labels", folder))
     scored = [(a.probability, labels.get(a.customer_id)) for a in answers if a.verdict == "scored"]
     assert area_under_curve(scored) >= 0.8
 
-    model_path = str(tmp_path / "serving_model")
-    assert_same_rows(training.batch_score_requests(spark, folder, str(tmp_path), model_path), answers)
+    training.batch_score_requests(spark, folder, output.root, output.current("serving_model"))
+    assert_same_rows(output.read("request_scores"), answers)
 
 
 def test_any_request_with_the_right_columns_gets_an_answer_of_its_own(spark, tables):
-    (model,) = train(training.labelled_profiles(spark, tables("awkward")), ["random_forest"]).values()
+    examples = training.labelled_profiles(spark, tables("awkward"))
+    (model,) = train(examples, ["random_forest"]).values()
     requests = read_table(spark, tables("awkward"), "score_requests")
     answers = answer_requests(model, requests)
     assert {row.request_id for row in answers.where("probability IS NULL").collect()} == {0, 1, 2}

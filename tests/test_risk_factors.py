@@ -25,7 +25,8 @@ def test_welch(spark, data_dir):
 
 
 def test_coefficients_are_the_optimum_that_newtons_method_finds(spark, data_dir):
-    found = {row.feature: row for row in risk_factors.risk_driver_coefficients(spark, data_dir).collect()}
+    coefficients = risk_factors.risk_driver_coefficients(spark, data_dir)
+    found = {row.feature: row for row in coefficients.collect()}
     columns, rows = run_sql(f"FROM ({WOE_PREPROCESSOR}) WHERE is_high_risk IN (0, 1)", data_dir)
     y = np.array([row[-1] for row in rows])
     if len(set(y)) < 2:

@@ -81,8 +81,8 @@ def test_a_large_lookup_spreads_its_hot_key(spark, hot_key):
     weights = {None: -1.0} | {key: key / 2 for key in range(500)}
     lookup = Lookup(F.col("key"), small_table(spark, weights.items(), "key long, weight double"))
     with settings(spark, AS_IF_LARGE):
-        joined = attach(rows, [lookup], broadcast_bytes=0).withColumn("task", F.spark_partition_id())
-        found = joined.collect()
+        joined = attach(rows, [lookup], broadcast_bytes=0)
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
         assert "Broadcast" not in physical_plan(joined)
         assert "Broadcast" in physical_plan(attach(rows, [lookup]))
     assert sorted(row.id for row in found) == list(range(9000))
@@ -112,7 +112,7 @@ def test_trailing_stats_of_a_dense_customer_match_a_rescan(spark):
 
 
 def test_keyed_deduplication_is_repeatable_and_limits_before_its_shuffle(spark):
-    df = small_table(spark, [(1, "b"), (1, "a"), (1, "a"), (None, "z"), (None, "y")], "k int, v string")
+    df = small_table(spark, zip([1, 1, 1, None, None], "baazy"), "k int, v string")
     survivors = deduplicate(df.repartition(3), ["k"])
     assert_same_rows(survivors, [(1, "a"), (None, "y")])
     assert "Partial" in physical_plan(survivors)

@@ -22,10 +22,10 @@ def nearest(z: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((z[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
 
 
-def test_proxy_label_is_a_converged_clustering_ordered_by_risk(spark, data_dir, tmp_path):
-    rows = segments.proxy_risk_label(spark, data_dir, str(tmp_path)).collect()
+def test_proxy_label_is_a_converged_clustering_ordered_by_risk(spark, data_dir, output):
+    rows = segments.proxy_risk_label(spark, data_dir, output.root).collect()
     assert_same_rows([row[:4] for row in rows], sql_rows(RFM_METRICS, data_dir))
-    saved = SegmentModel.load(str(tmp_path / "segment_model"))
+    saved = SegmentModel.load(output.current("segment_model"))
     assert_same_rows(saved.transform(segments.rfm_metrics(spark, data_dir)), rows)
     if not rows:
         return
@@ -35,7 +35,7 @@ def test_proxy_label_is_a_converged_clustering_ordered_by_risk(spark, data_dir,
     assert np.mean(nearest(z, means) == segment) >= 0.99
     assert list(means @ RISK_SIGNS) == sorted(means @ RISK_SIGNS)
     assert all(row.is_high_risk == (row.segment == 2) for row in rows)
-    report = spark.read.parquet(str(tmp_path / "segments")).orderBy("segment").collect()
+    report = output.read("segments").orderBy("segment").collect()
     assert [row.n_customers for row in report] == list(np.bincount(segment))
 
 

@@ -75,7 +75,8 @@ def test_active_customers(spark, data_dir):
         """WITH paid AS (SELECT transaction_start_time::DATE AS day, customer_id, count(*) AS n
                          FROM payments WHERE customer_id NOTNULL AND day NOTNULL GROUP BY ALL)
            SELECT d.day, sum(n) FILTER (p.day = d.day), count(*) FILTER (p.day = d.day),
-                  count(DISTINCT customer_id) FILTER (p.day > d.day - 30), count(DISTINCT customer_id)
+                  count(DISTINCT customer_id) FILTER (p.day > d.day - 30),
+                  count(DISTINCT customer_id)
            FROM (SELECT DISTINCT day FROM paid) d JOIN paid p ON p.day BETWEEN d.day - 89 AND d.day
            GROUP BY 1 ORDER BY 1""",
         data_dir,
@@ -88,7 +89,8 @@ def test_active_customers(spark, data_dir):
 
 @pytest.mark.parametrize("name", ["amount", "abs_value"])
 def test_decile_weights(spark, data_dir, name):
-    bins = sorted(evidence.approx_quantile_woe(spark, data_dir).where(f"feature = '{name}'").collect())
+    rows = evidence.approx_quantile_woe(spark, data_dir).collect()
+    bins = sorted(row for row in rows if row.feature == name)
     examples = f"FROM {PAYMENTS} WHERE {name} NOTNULL AND fraud_result IN (0, 1)"
     x, bad = np.reshape(sql_rows(f"SELECT {name}, fraud_result {examples}", data_dir), (-1, 2)).T
     assert sum(row.goods + row.bads for row in bins) == len(x)
@@ -113,10 +115,10 @@ def test_quarterly_areas(spark, data_dir):
         assert estimate[4] == pytest.approx(truth[4], abs=0.003)
 
 
-@pytest.mark.parametrize("score", ["0.5 + noisy * 1e-9", "round(noisy / 2, 1)", "pow(noisy / 2, 40)"])
+@pytest.mark.parametrize("score", ["0.5 + x * 1e-9", "round(x / 2, 1)", "pow(x / 2, 40)"])
 def test_area_estimate_holds_for_bunched_and_tied_scores(spark, score):
     cases = spark.range(60_000).selectExpr(
-        "1 AS run_id", "int(id % 9 = 0) AS outcome", "rand(1) + int(id % 9 = 0) * 0.3 AS noisy"
+        "1 AS run_id", "int(id % 9 = 0) AS outcome", "rand(1) + int(id % 9 = 0) * 0.3 AS x"
     )
     cases = cases.selectExpr("*", f"{score} AS score")
     exact = roc_auc(cases).first().roc_auc

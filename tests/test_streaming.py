@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from riskloom.plans import streams, streams_sql, training
 from riskloom.sources.incremental_table import IncrementalTable
-from riskloom.sources.storage import OutputFolder
 from riskloom.sources.tables import stream_table
 from riskloom.streaming.monitoring import HourlyActivity
 from tests.made_up_tables import HEADER, awkward_tables, export_line, write_table
@@ -70,12 +69,12 @@ def test_requests_get_one_answer_equal_to_the_batch_answer(spark, tmp_path, monk
     for _ in deliveries(tmp_path / "in", "score_requests"):
         answers = streams.stream_score_requests(spark, source, out)
         monkeypatch.setattr(streams, "save_serving_model", lambda *_: pytest.fail("trained again"))
-    batch = training.batch_score_requests(spark, source, model_path=f"{out}/serving_model")
+    batch = training.batch_score_requests(spark, source, model_path=f"{out}/serving_model/v1")
     assert_same_rows(answers, batch.drop("predicted"))
 
 
-def test_a_running_stream_keeps_its_tables_current(spark, tmp_path):
-    source, output = str(tmp_path / "in"), OutputFolder(spark, str(tmp_path / "out"))
+def test_a_running_stream_keeps_its_tables_current(spark, tmp_path, output):
+    source = str(tmp_path / "in")
     arrivals = deliveries(tmp_path / "in", "payments")
     next(arrivals)
     job = HourlyActivity(output, interval="100 milliseconds")
@@ -89,7 +88,7 @@ def test_a_running_stream_keeps_its_tables_current(spark, tmp_path):
         for query in queries:
             query.stop()
     untimed = [row for row in TABLES["payments"] if not row.get("transaction_start_time")]
-    assert output.read("quarantine").count() == len(untimed)
+    assert output.read_log("quarantine").count() == len(untimed)
 
 
 def test_exports_are_loaded_once_as_they_land(spark, tmp_path, monkeypatch):
@@ -101,7 +100,7 @@ def test_exports_are_loaded_once_as_they_land(spark, tmp_path, monkeypatch):
     # The damaged line is made up for the test.
     (raw / "1.csv").write_text("\n".join([HEADER, export_line(), "", '"cut off', export_line()]))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(OutputFolder, "write_all", stop_after(OutputFolder.write_all))
+        patch.setattr(IncrementalTable, "_apply", stop_after(IncrementalTable._apply))
         streams.stream_ingest_folder(spark, *folders)
     (raw / "2.csv").write_text(HEADER)
     account = streams.stream_ingest_folder(spark, *folders).drop("last_time")

@@ -18,7 +18,11 @@ INTERCEPT = "intercept"
 
 
 def logistic_coefficients(
-    df: DataFrame, features: Sequence[str], label: str, penalty: float = 0.005
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    penalty: float = 0.005,
+    tolerance: float = 1e-7,
 ) -> DataFrame:
     """The logistic model with the least mean log loss plus ``penalty`` times squared coefficients.
 
@@ -34,7 +38,7 @@ def logistic_coefficients(
     if goods and bads:
         # MLlib's penalty is regParam / 2 times the squared norm.
         solver = LogisticRegression(
-            regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-7
+            regParam=2 * penalty, standardization=False, maxIter=1000, tol=tolerance
         )
         model = solver.fit(examples)
         objective = model.summary.objectiveHistory[-1]

@@ -62,7 +62,7 @@ def fit_scorecard(examples: DataFrame, features: Sequence[str], label: str) -> P
     """Bin and weigh the features, and fit a logistic model to the weights. Materialize first."""
     encoder = AutoWoeEncoder(features, label).fit(examples)
     weights = [f"{name}_woe" for name in features]
-    fitted = logistic_coefficients(encoder.transform(examples), weights, label)
+    fitted = logistic_coefficients(encoder.transform(examples), weights, label, tolerance=1e-4)
     points = {row.feature: -_POINTS_PER_LOG_ODDS * row.coefficient for row in fitted.collect()}
     scale = Points(
         inputCols=weights,

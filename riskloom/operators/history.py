@@ -44,15 +44,20 @@ def monthly_cash_flow(payments: DataFrame) -> DataFrame:
 
 
 def category_mix(payments: DataFrame, columns: Sequence[str] = HABIT_CATEGORIES) -> DataFrame:
-    """Rows, share of rows and spend for every category that a customer has used."""
+    """Rows, share of rows and spend for every category that a customer has used.
+
+    Totals are joined, not windowed, because Spark can split a skewed join but not a window.
+    """
+    known = payments.where(_HAS_CUSTOMER)
     categories = {name: as_filled_category(name) for name in columns}
-    counts = (
-        stack(payments.where(_HAS_CUSTOMER), categories, keep=[CUSTOMER, "abs_value"])
+    return (
+        stack(known, categories, keep=[CUSTOMER, "abs_value"])
         .groupBy(CUSTOMER, "feature", "category")
         .agg(F.count("*").alias("n_rows"), total("abs_value").alias("value_sum"))
+        .join(known.groupBy(CUSTOMER).count(), CUSTOMER)
+        .withColumn("row_share", F.expr("n_rows / count"))
+        .select(CUSTOMER, "feature", "category", "n_rows", "row_share", "value_sum")
     )
-    share = f"n_rows / sum(n_rows) OVER (PARTITION BY {CUSTOMER}, feature) AS row_share"
-    return counts.selectExpr(CUSTOMER, "feature", "category", "n_rows", share, "value_sum")
 
 
 def trailing_amount_stats(payments: DataFrame, window_days: int = 30) -> DataFrame:

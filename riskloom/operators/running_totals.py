@@ -24,7 +24,8 @@ def running_totals(
             "_slice", F.spark_partition_id()
         )
     )
-    if sliced.rdd.getNumPartitions() <= 1:
+    n_slices = sliced.rdd.getNumPartitions()
+    if n_slices <= 1:
         return _window_totals(sliced, group, order, amounts).drop("_slice")
 
     slice_key = [*group, "_slice"]
@@ -33,8 +34,8 @@ def running_totals(
     totals = [(f"{a}_before + _{a}_before", f"{a}_before") for a in amounts]
     totals += [(f"_{a}_total", f"{a}_total") for a in amounts]
     return (
-        _window_totals(sliced, slice_key, order, amounts)
-        .join(starts, slice_key)
+        _window_totals(sliced.repartitionById(n_slices, "_slice"), slice_key, order, amounts)
+        .join(starts.repartitionById(n_slices, "_slice"), slice_key)
         .selectExpr(*map(quote, df.columns), *[f"{value} AS {name}" for value, name in totals])
     )
 

@@ -80,7 +80,7 @@ def refresh_profile(load: DataFrame, load_id: str, output: OutputFolder) -> None
     Earlier payments are never read again. ``refresh_action`` says whether the latest load
     'inserted' or 'updated' a customer, or whether they were 'kept' with only recency moved on.
     """
-    state = IncrementalTable(output.spark, output.path("profile_state"), [CUSTOMER])
+    state = IncrementalTable(output.spark, output.path("profile_state"), [CUSTOMER, "entry"])
     state.merge(_profile_state(load, len(state.loads()) + 1), load_id, _merge_profile_state)
 
     stored, latest = state.read(), len(state.loads())
@@ -98,12 +98,16 @@ def refresh_profile(load: DataFrame, load_id: str, output: OutputFolder) -> None
 
 
 def _profile_state(load: DataFrame, number: int) -> DataFrame:
-    """Moments and category counts share one table, so that they are committed together."""
+    """Moments and category counts share one table, so that they are committed together.
+
+    ``entry`` spreads a customer's rows over many keys; it does no harm if two rows share one.
+    """
     moments = customers.payment_moments(load).selectExpr(
         "*", "true AS holds_moments", f"{number} AS first_load", f"{number} AS last_load"
     )
     tallies = customers.category_tallies(load).selectExpr("*", "false AS holds_moments")
-    return moments.unionByName(tallies, allowMissingColumns=True)
+    state = moments.unionByName(tallies, allowMissingColumns=True)
+    return state.withColumn("entry", F.hash("holds_moments", *PROFILE_CATEGORIES))
 
 
 def _merge_profile_state(states: DataFrame) -> DataFrame:
@@ -112,6 +116,6 @@ def _merge_profile_state(states: DataFrame) -> DataFrame:
         **dict.fromkeys([*customers.MOMENT_MAXIMA, "last_load"], "max"),
         "first_load": "min",
     }
-    return states.groupBy(CUSTOMER, *PROFILE_CATEGORIES, "holds_moments").agg(
+    return states.groupBy(CUSTOMER, "entry", "holds_moments", *PROFILE_CATEGORIES).agg(
         *[F.expr(f"{how}({name}) AS {name}") for name, how in merges.items()]
     )

@@ -4,9 +4,12 @@ Spark's CSV reader repairs broken quoting and takes numbers such as ``+1e3``. A
 must be refused instead of guessed at, with a reason that the sender can act on.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import array_literal
 from riskloom.functions.temporal import parse_iso_timestamp
 
 # The ways in which exports write "no value".
@@ -29,9 +32,9 @@ def split_fields(line: Column) -> Column:
     return plain.when(line.rlike(_LINE), F.split(unquoted, "\n"))
 
 
-def drop_null_token(text: str) -> Column:
-    """The text, or null if it is one of the null tokens; ``text`` is a SQL expression."""
-    return F.expr(f"if(array_contains(array{NULL_TOKENS}, {text}), NULL, {text})")
+def drop_null_token(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """The text, or null if it is one of the tokens."""
+    return F.when(~F.array_contains(array_literal(tokens, "string"), text), text)
 
 
 def parse_strictly(text: Column, data_type: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.columns import quote
 
-_MAX_ROWS_PER_TASK = 500_000
+_ROWS_PER_LARGE_TASK = 500_000
 
 
 def fixed_layout(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
@@ -16,6 +16,8 @@ def fixed_layout(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     MLlib seeds its random draws per partition, so the same seed gives the same model only on the
     same layout. Small inputs get few partitions, because a fit runs hundreds of short jobs.
     """
-    partitions = math.ceil(max(1, math.sqrt(n_rows / 4000), n_rows / _MAX_ROWS_PER_TASK))
+    wanted = max(1, math.sqrt(n_rows / 4000), n_rows / _ROWS_PER_LARGE_TASK)
+    # A power of two tends to fill whole waves of tasks.
+    partitions = 2 ** round(math.log2(wanted))
     columns = list(map(quote, keys))
     return df.repartition(partitions, *columns).sortWithinPartitions(*columns)

@@ -34,7 +34,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     'accepted'.
     """
     texts = _with_fields(lines).withColumns(
-        {name: drop_null_token(f"get(fields, {i})") for i, name in enumerate(PAYMENT_FIELDS)}
+        {name: drop_null_token(F.get("fields", i)) for i, name in enumerate(PAYMENT_FIELDS)}
     )
     typed = texts.withColumns(
         {name: parse_strictly(F.col(name), kind) for name, kind in _TYPED_FIELDS.items()}

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import quote
 from riskloom.functions.evidence import as_filled_category
 from riskloom.functions.moments import total
-from riskloom.functions.temporal import hour_start, period_start
+from riskloom.functions.temporal import period_start
 from riskloom.operators.deduplication import deduplicate
 from riskloom.operators.reshape import stack
 from riskloom.schema import CUSTOMER, EVENT_TIME, HABIT_CATEGORIES
 
 _HAS_CUSTOMER = f"{CUSTOMER} IS NOT NULL"
-_HAS_CUSTOMER_AND_TIME = f"{_HAS_CUSTOMER} AND {EVENT_TIME} IS NOT NULL"
 
 
 def latest_payments(payments: DataFrame, untimed_is_latest: bool = True) -> DataFrame:
@@ -30,7 +29,7 @@ def monthly_cash_flow(payments: DataFrame) -> DataFrame:
     The running total is taken after aggregation, over one row per month.
     """
     months = (
-        payments.where(f"{_HAS_CUSTOMER_AND_TIME} AND amount IS NOT NULL")
+        payments.where(f"{_HAS_CUSTOMER} AND {EVENT_TIME} IS NOT NULL AND amount IS NOT NULL")
         .groupBy(CUSTOMER, period_start(EVENT_TIME, "month").alias("month_start"))
         .agg(
             F.expr("count_if(amount > 0) AS n_debits"),
@@ -58,74 +57,3 @@ def category_mix(payments: DataFrame, columns: Sequence[str] = HABIT_CATEGORIES)
         .withColumn("row_share", F.expr("n_rows / count"))
         .select(CUSTOMER, "feature", "category", "n_rows", "row_share", "value_sum")
     )
-
-
-def trailing_amount_stats(payments: DataFrame, window_days: int = 30) -> DataFrame:
-    """Amount statistics over the days before each instant at which a customer paid.
-
-    The span includes its first instant and excludes its last, so nothing leaks from the payment
-    itself. A window per customer would put a reseller's whole year in one task and rescan the span
-    for every row. Here the span is the sum of three pieces, each cheap and split by the hour:
-
-    - the whole hours inside it, from a table of hourly totals;
-    - the current hour up to the instant, as a running total;
-    - the rest of the hour in which it begins, as a running total backwards over payments shifted
-      ``window_days`` ahead.
-
-    Nothing is subtracted, so a large amount leaves no rounding error behind once it has expired.
-    """
-    span = f"INTERVAL {window_days:d} DAYS"
-    instants = (
-        payments.where(_HAS_CUSTOMER_AND_TIME)
-        .groupBy(CUSTOMER, F.col(EVENT_TIME).alias("time"))
-        .agg(F.count("amount").alias("n"), total("amount").alias("amount"))
-        .withColumn("hour", hour_start("time"))
-    )
-    by_hour = f"PARTITION BY {CUSTOMER} ORDER BY hour"
-    inside = (
-        f"{by_hour} RANGE BETWEEN INTERVAL {24 * window_days - 1} HOURS PRECEDING"
-        " AND INTERVAL 1 HOURS PRECEDING"
-    )
-    whole_hours = (
-        instants.groupBy(CUSTOMER, "hour")
-        .agg(*map(F.expr, ["sum(n) AS n", "sum(amount) AS amount", "max(time) AS last_time"]))
-        .selectExpr(
-            CUSTOMER,
-            "hour",
-            f"sum(n) OVER ({inside}) AS n",
-            f"sum(amount) OVER ({inside}) AS amount",
-            f"lag(last_time) OVER ({by_hour}) AS seen",
-        )
-    )
-    current = instants.selectExpr("*", "time AS seen", "true AS is_payment")
-    shifted = instants.where("n > 0").selectExpr(
-        CUSTOMER,
-        f"hour + {span} AS hour",
-        f"time + {span} AS time",
-        "n AS old_n",
-        "amount AS old_amount",
-    )
-    pieces = current.unionByName(whole_hours, True).unionByName(shifted, True)
-
-    # The row for the whole hours has no time, so it sorts before every payment of its hour.
-    in_hour = f"PARTITION BY {CUSTOMER}, hour ORDER BY time"
-    earlier = f"{in_hour} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    def over_span(name: str) -> str:
-        unexpired = f"sum(old_{name}) OVER ({in_hour} DESC)"
-        return f"coalesce(sum({name}) OVER ({earlier}), 0) + coalesce({unexpired}, 0)"
-
-    totals = pieces.selectExpr(
-        "*",
-        f"{over_span('n')} AS transaction_count",
-        f"{over_span('amount')} AS total_amount",
-        f"max(seen) OVER ({earlier}) AS previous_time",
-    )
-    return totals.where("is_payment").selectExpr(
-        CUSTOMER,
-        f"time AS {EVENT_TIME}",
-        "transaction_count",
-        "total_amount",
-        "try_divide(total_amount, transaction_count) AS avg_amount",
-        "previous_time",
-    )

@@ -66,7 +66,7 @@ def payments_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     payments = distinct_payments(spark, data_dir)
     path = OutputFolder(spark, output_dir).path("payments_csv")
     write_csv(payments, path)
-    return read_csv(spark, path, payments.schema, multi_line=True)
+    return read_csv(spark, path, payments.schema, multi_line=True, null_tokens=[""])
 
 
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:

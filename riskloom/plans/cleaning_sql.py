@@ -5,9 +5,8 @@ from riskloom.schema import CODED_CATEGORIES, MONEY_COLUMNS, TEXT_CATEGORIES
 
 DISTINCT_PAYMENTS = f"SELECT DISTINCT * EXCLUDE (received_at) FROM {PAYMENTS}"
 
-CSV_TEXTS = each("if({c} IN ('', 'NA', 'N/A', 'NaN', 'NULL'), NULL, {c}) AS {c}", TEXT_FIELDS)
-
-PAYMENTS_TO_CSV = f"SELECT * REPLACE ({CSV_TEXTS}) FROM ({DISTINCT_PAYMENTS})"
+PAYMENTS_TO_CSV = f"""
+SELECT * REPLACE ({each("nullif({c}, '') AS {c}", TEXT_FIELDS)}) FROM ({DISTINCT_PAYMENTS})"""
 
 CLEAN_PAYMENTS = f"""
 WITH kept AS MATERIALIZED ({DISTINCT_PAYMENTS})

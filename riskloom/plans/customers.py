@@ -9,7 +9,7 @@ from riskloom.features.imputation import Imputer
 from riskloom.features.one_hot import OneHotEncoder
 from riskloom.features.preprocessors import SideBySide
 from riskloom.functions.columns import numeric_columns
-from riskloom.operators import customers, history
+from riskloom.operators import customers, history, trailing
 from riskloom.schema import CUSTOMER
 from riskloom.sources.storage import OutputFolder, materialize
 from riskloom.sources.tables import read_table
@@ -101,4 +101,4 @@ def customer_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_amount_stats(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:
     """Give the customer's amount statistics over the days before each of their payments."""
-    return history.trailing_amount_stats(read_table(spark, data_dir, "payments"), window_days)
+    return trailing.trailing_amount_stats(read_table(spark, data_dir, "payments"), window_days)

@@ -1,6 +1,7 @@
 """Reading and writing ordinary CSV files that have a header."""
 
 import logging
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -8,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.functions.columns import SchemaError, column, quote
-from riskloom.functions.csv_text import drop_null_token
+from riskloom.functions.columns import SchemaError, column
+from riskloom.functions.csv_text import NULL_TOKENS, drop_null_token
 
 log = logging.getLogger(__name__)
 
+# The ways in which spreadsheets, databases and data frame libraries write "no value".
+COMMON_NULL_TOKENS = (*NULL_TOKENS, "#N/A", "<NA>", "None", "n/a", "nan", "null")
+
 # Quotes inside a field are doubled, and white space belongs to the value.
 _DIALECT = {
     "header": True,
@@ -34,17 +38,25 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     multi_line: bool = False,
+    null_tokens: Sequence[str] = COMMON_NULL_TOKENS,
 ) -> DataFrame:
-    """Read CSV files, taking empty fields, ``NA``, ``N/A``, ``NaN`` and ``NULL`` as null.
+    """Read CSV files. Short rows are filled up with nulls; a row with too many fields is an error.
 
     ``schema`` picks and types columns by header name. Without it, one pass over all values infers
     the types; Spark's own inference knows a single null token and would make most columns text.
     ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
     """
-    raw = spark.read.options(**_DIALECT, multiLine=multi_line, mode="FAILFAST").csv(path)
-    if not raw.columns:
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    header = reader.csv(path).schema
+    if not (names := header.fieldNames()):
         raise SchemaError(f"{path} has no header")
-    texts = raw.select([drop_null_token(quote(name)).alias(name) for name in raw.columns])
+    fits = F.assert_true(F.col("_surplus").isNull(), f"{path} has a row with too many fields")
+    texts = (
+        reader.schema(header.add("_surplus", "string"))
+        .csv(path)
+        .where(fits.isNull())
+        .select([drop_null_token(column(name), null_tokens).alias(name) for name in names])
+    )
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     types = {field.name: field.dataType for field in schema} if schema else _infer_types(texts)

@@ -95,7 +95,7 @@ def test_folder_to_scores_resumes_where_it_stopped(spark, tmp_path, output, monk
 
 
 def test_csv_types_are_inferred_around_null_tokens_and_quotes(spark, tmp_path):
-    lines = ["n,x.y,ok,note,none", '1,NA,true,"a, ""b""",', "NULL,1e3,False, c\\ ,N/A", "-3,2,,7,"]
+    lines = ["n,x.y,ok,note,none", '1,NA,true,"a, ""b""",', "NULL,1e3,False, c\\ ,N/A", "-3,2,,7"]
     df = read_csv(spark, write_lines(tmp_path / "a.csv", lines))
     assert [kind for _, kind in df.dtypes] == ["bigint", "double", "boolean", "string", "string"]
     assert df.collect() == [

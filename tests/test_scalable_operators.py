@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.deduplication import deduplicate
-from riskloom.operators.history import trailing_amount_stats
 from riskloom.operators.joins import Lookup, attach
 from riskloom.operators.order_statistics import RankedColumns, quantiles
 from riskloom.operators.running_totals import running_totals
-from riskloom.plans import evaluation, evaluation_sql
-from riskloom.sources.tables import small_table
+from riskloom.operators.trailing import trailing_amount_stats
+from riskloom.plans import customers_sql, evaluation, evaluation_sql
+from riskloom.sources.tables import read_table, small_table
 from tests.made_up_tables import START
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, settings
 
@@ -62,8 +62,9 @@ def test_running_totals_carry_across_slices(spark):
         for g, x, n in rows
         for own in [[row for row in rows if row[0] == g]]
     ]
+    df = small_table(spark, rows, "g string, x int, n long")
     with settings(spark, AS_IF_LARGE):
-        totals = running_totals(small_table(spark, rows, "g string, x int, n long"), "g", "x", "n")
+        totals = running_totals(df, ["g"], ["x"], ["n"])
         assert_same_rows(totals, expected)
         assert "_slice" in physical_plan(totals).split("Scan")[0]
 
@@ -90,7 +91,8 @@ def test_a_large_lookup_spreads_its_hot_key(spark, hot_key):
     assert max(Counter(row.task for row in found).values()) < 9000 / 3
 
 
-def test_trailing_stats_of_a_dense_customer_match_a_rescan(spark):
+@pytest.mark.parametrize("heavy_from", [1, 10_000], ids=["by_hour", "by_customer"])
+def test_trailing_stats_of_a_dense_customer_match_a_rescan(spark, heavy_from):
     draw = random.Random(3)
     paid = [
         (START + timedelta(minutes=10 * draw.randrange(600)), draw.choice([None, 0.1, -3.0, 7.25]))
@@ -108,7 +110,12 @@ def test_trailing_stats_of_a_dense_customer_match_a_rescan(spark):
         mean = sum(amounts) / len(amounts) if amounts else None
         previous = max((time for time, _ in paid if time < now), default=None)
         expected.append(("hot", now, len(amounts), float(sum(amounts)), mean, previous))
-    assert_same_rows(trailing_amount_stats(df, window_days=2), expected)
+    assert_same_rows(trailing_amount_stats(df, window_days=2, heavy_from=heavy_from), expected)
+
+
+def test_trailing_stats_are_whole_when_customers_take_different_paths(spark, data_dir):
+    stats = trailing_amount_stats(read_table(spark, data_dir, "payments"), heavy_from=8)
+    assert_matches_sql(stats, customers_sql.TRAILING_AMOUNT_STATS, data_dir)
 
 
 def test_keyed_deduplication_is_repeatable_and_limits_before_its_shuffle(spark):

@@ -108,9 +108,9 @@ class OneHotModel(FeatureModel):
         parts = [f"CAST(array({numbers}) AS ARRAY<DOUBLE>)"]
         widths = self.getOrDefault("widths")
         for name, width, end in zip(map(quote, self.slot_columns), widths, accumulate(widths)):
-            before, after = f"int({name}) - {end - width}", f"{end - 1} - int({name})"
-            hot = f"concat(array_repeat(0D, {before}), array(1D), array_repeat(0D, {after}))"
-            parts.append(f"if({name} IS NULL, array_repeat(0D, {width}), {hot})")
+            # Each pattern of indicators is a slice of one constant; the first slice is all zeros.
+            ruler = f"concat(array_repeat(0D, {width}), array(1D), array_repeat(0D, {width}))"
+            parts.append(f"slice({ruler}, int(coalesce({end + 1} - {name}, 1)), {width})")
         return F.expr(f"concat({', '.join(parts)})")
 
     def to_sparse(self, encoded: DataFrame) -> DataFrame:

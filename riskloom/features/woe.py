@@ -21,6 +21,7 @@ from riskloom.functions.evidence import (
 from riskloom.operators.binning import NULL_BIN, bin_table, monotonic_bins
 from riskloom.operators.evidence import class_counts, sum_by_feature, with_class_totals, woe_table
 from riskloom.operators.order_statistics import medians
+from riskloom.operators.reshape import pile
 from riskloom.schema import RISK_LABEL
 from riskloom.session import concurrently
 from riskloom.sources.storage import materialize
@@ -114,7 +115,7 @@ class AutoWoeModel(FeatureModel):
         """Every bin and category with its counts, weight and part of the Information Value."""
         bins = [one.values() for one in self.getOrDefault("bins")]
         numeric = small_table(self.table.rows.sparkSession, bins, _BIN_SCHEMA)
-        return numeric.unionByName(self.table.rows, True)
+        return pile(numeric, self.table.rows)
 
     def information_values(self) -> DataFrame:
         """Each feature's number of bins and Information Value."""

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.models.classifiers import CLASSIFIERS, DECISION_THRESHOLD, score
 from riskloom.operators.evaluation import confusion_counts, roc_auc, with_rates
+from riskloom.operators.reshape import pile
 from riskloom.schema import CUSTOMER, RISK_LABEL
 from riskloom.session import concurrently
 from riskloom.sources.storage import OutputFolder
@@ -23,7 +24,7 @@ def held_out_cases(models: Mapping[str, PipelineModel], examples: DataFrame) ->
         score(model, examples).selectExpr(*columns).select(F.lit(name).alias("model_name"), "*")
         for name, model in models.items()
     ]
-    return reduce(DataFrame.unionByName, cases)
+    return pile(*cases)
 
 
 def compare(cases: DataFrame, names: list[str]) -> DataFrame:

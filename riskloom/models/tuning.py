@@ -52,7 +52,7 @@ def tune(
         rows = data.rows.withColumn("fold", fold_of(CUSTOMER, n_folds))
         folds = rows.groupBy("fold").agg(*count_classes("label"))
         if folds.where("goods > 0 AND bads > 0").count() < n_folds:
-            untuned = [Trial("", None, None, True)]
+            untuned = [Trial("", None, None, is_chosen=True)]
             return {name: Search(untuned, data.fit(new_classifier(name))) for name in grids}
         searches = [partial(_search, data, rows, n_folds, *entry) for entry in grids.items()]
         return dict(zip(grids, concurrently(examples.sparkSession, *searches)))

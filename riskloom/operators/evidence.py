@@ -24,7 +24,7 @@ from riskloom.operators.binning import (
     quantile_cuts,
     round_features,
 )
-from riskloom.operators.reshape import stack
+from riskloom.operators.reshape import pile, stack
 from riskloom.operators.sketches import quantile_sketch_sql
 from riskloom.sources.storage import materialize
 from riskloom.sources.tables import small_table
@@ -106,7 +106,7 @@ def information_value(
     )
     categories = with_class_totals(class_counts(examples, categorical, label, as_category))
     bins = bin_table(df.sparkSession, monotonic_bins(examples, numeric, label))
-    parts = bins.unionByName(categories, True).withColumn("iv_part", information_part())
+    parts = pile(bins, categories).withColumn("iv_part", information_part())
     return sum_by_feature(parts, [*numeric, *categorical], "iv")
 
 
@@ -128,20 +128,16 @@ def stability_index(
 
     before = materialize(side(baseline, 0))
     both = before.unionByName(side(current, 1))
-    counts = count_bins(both, quantile_cuts(before, numeric, n_bins), "_side").unionByName(
-        class_counts(both, categorical, "_side"), True
-    )
+    cuts = quantile_cuts(before, numeric, n_bins)
+    counts = pile(count_bins(both, cuts, "_side"), class_counts(both, categorical, "_side"))
     return sum_by_feature(with_smoothed_woe(counts), features, "stability_index")
 
 
 def sum_by_feature(bins: DataFrame, features: Sequence[str], name: str) -> DataFrame:
     """``n_bins`` and the sum of ``iv_part`` for each of ``features``, with or without bins."""
-    every_feature = small_table(
-        bins.sparkSession, [(feature, None) for feature in features], "feature string, part double"
-    )
+    every_feature = small_table(bins.sparkSession, zip(features), "feature string")
     return (
-        bins.select("feature", "iv_part")
-        .union(every_feature)
+        pile(bins, every_feature)
         .groupBy("feature")
         .agg(F.expr("count(iv_part) AS n_bins"), F.expr(f"coalesce(sum(iv_part), 0) AS {name}"))
     )

@@ -5,7 +5,6 @@ Each takes a fixed number of scans, however many columns the table has.
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
@@ -22,7 +21,7 @@ from riskloom.functions.columns import (
 )
 from riskloom.functions.moments import sample_deviation
 from riskloom.operators.order_statistics import quantiles
-from riskloom.operators.reshape import stack, stack_numbers
+from riskloom.operators.reshape import pile, stack, stack_numbers
 from riskloom.sources.tables import small_table
 
 _FIELD_AND_VALUE = ("field_name", "field_value")
@@ -68,14 +67,10 @@ def columns_with_missing(df: DataFrame) -> DataFrame:
 def numeric_summary(df: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
     columns = numeric_columns(df)
+    found = quantiles(df, columns, [0.25, 0.5, 0.75])
     quartiles = small_table(
         df.sparkSession,
-        [
-            (position, name, *values)
-            for position, (name, values) in enumerate(
-                quantiles(df, columns, [0.25, 0.5, 0.75]).items()
-            )
-        ],
+        [(position, name, *found[name]) for position, name in enumerate(columns)],
         "position int, field_name string, q25 double, q50 double, q75 double",
     )
     moments = (
@@ -89,10 +84,9 @@ def numeric_summary(df: DataFrame) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
+    statistics = ["mean_value", "std_value", "min_value", "q25", "q50", "q75", "max_value"]
     return quartiles.join(moments, "position", "left").selectExpr(
-        "field_name",
-        "coalesce(n_values, 0) AS n_values",
-        *["mean_value", "std_value", "min_value", "q25", "q50", "q75", "max_value"],
+        "field_name", "coalesce(n_values, 0) AS n_values", *statistics
     )
 
 
@@ -101,13 +95,12 @@ def outliers(df: DataFrame, columns: Sequence[str], reach: float = 1.5) -> DataF
 
     ``outlier_weight`` is their share of the summed absolute values: how far they drive a total.
     """
+    quartiles = quantiles(df, columns, [0.25, 0.75])
     fences = small_table(
         df.sparkSession,
         [
             (position, name, lower - reach * (upper - lower), upper + reach * (upper - lower))
-            for position, (name, (lower, upper)) in enumerate(
-                quantiles(df, columns, [0.25, 0.75]).items()
-            )
+            for position, (name, (lower, upper)) in enumerate(quartiles.items())
             if lower is not None
         ],
         "position int, field_name string, lower_fence double, upper_fence double",
@@ -199,7 +192,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
         .agg(F.count_distinct("field_value").alias("n_distinct"))
         for columns in by_type.values()
     ]
-    return reduce(DataFrame.union, counts)
+    return pile(*counts)
 
 
 def correlation_matrix(df: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Turning columns into rows, so that one scan and one shuffle serve any number of columns."""
+"""Making long tables, so that one scan and one shuffle serve any number of columns or inputs."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,5 +47,10 @@ def staggered_text(columns: Sequence[str]) -> Column:
     return F.expr(f"coalesce({', '.join([*texts, 'string(NULL)'])})")
 
 
+def pile(*tables: DataFrame) -> DataFrame:
+    """The rows of all the tables, matched by column name; a column that one lacks is null."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+
+
 def _no_text_pairs() -> Column:
     return F.lit(None).cast("map<string,string>")

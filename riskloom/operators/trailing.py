@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.moments import total
 from riskloom.functions.temporal import hour_start
 from riskloom.operators.joins import Lookup, attach
+from riskloom.operators.reshape import pile
 from riskloom.schema import CUSTOMER, EVENT_TIME
 from riskloom.sources.storage import materialize
 
@@ -86,7 +87,7 @@ def _by_hour(instants: DataFrame, window_days: int) -> DataFrame:
         "n AS old_n",
         "amount AS old_amount",
     )
-    pieces = current.unionByName(whole_hours, True).unionByName(shifted, True)
+    pieces = pile(current, whole_hours, shifted)
 
     # The row for the whole hours has no time, so it sorts before every payment of its hour.
     in_hour = f"PARTITION BY {CUSTOMER}, hour ORDER BY time"

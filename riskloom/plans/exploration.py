@@ -1,11 +1,10 @@
 """Exploring the input feeds: exactly, or by sketches where exact answers cost too much."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import profiling, quality, sketches
+from riskloom.operators.reshape import pile
 from riskloom.schema import ARRIVAL_TIME, CUSTOMER, FRAUD_LABEL, MONEY_COLUMNS
 from riskloom.session import concurrently
 from riskloom.sources.storage import OutputFolder
@@ -36,7 +35,7 @@ def exploration_report(
     )
     summary = columns.selectExpr(
         "field_name", "kind", "n_rows", f"{len(df.columns)}L AS n_fields", "n_present", "n_missing"
-    ).join(numbers.drop("n_values").unionByName(texts, True), "field_name", "left")
+    ).join(pile(numbers.drop("n_values"), texts), "field_name", "left")
     gaps = columns.where("n_missing > 0").select("field_name", "n_missing")
     return output.write_all(summary=summary, columns_with_missing=gaps)[0]
 
@@ -64,7 +63,7 @@ def columns_with_missing(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for table in _INPUT_FEEDS
     ]
-    return reduce(DataFrame.union, gaps)
+    return pile(*gaps)
 
 
 def preview_rows(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:

@@ -82,10 +82,9 @@ def score_folder(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     def score_with_best() -> DataFrame:
         best = metrics.where("is_best").first()
-        return score(PipelineModel.load(best.model_path), examples).select(
-            *[CUSTOMER, *RFM_MEASURES, "segment", RISK_LABEL, SPLIT],
-            F.lit(best.model_name).alias("model_name"),
-            "probability",
+        scored = score(PipelineModel.load(best.model_path), examples)
+        return scored.withColumn("model_name", F.lit(best.model_name)).select(
+            CUSTOMER, *RFM_MEASURES, "segment", RISK_LABEL, SPLIT, "model_name", "probability"
         )
 
     payments = run.stage("processed_payments", clean)

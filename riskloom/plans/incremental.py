@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import customers
 from riskloom.operators.deduplication import latest_versions
+from riskloom.operators.reshape import pile
 from riskloom.operators.splitting import loads_by_arrival
 from riskloom.schema import CUSTOMER, PROFILE_CATEGORIES, TRANSACTION
 from riskloom.session import concurrently
@@ -106,8 +107,7 @@ def _profile_state(load: DataFrame, number: int) -> DataFrame:
         "*", "true AS holds_moments", f"{number} AS first_load", f"{number} AS last_load"
     )
     tallies = customers.category_tallies(load).selectExpr("*", "false AS holds_moments")
-    state = moments.unionByName(tallies, allowMissingColumns=True)
-    return state.withColumn("entry", F.hash("holds_moments", *PROFILE_CATEGORIES))
+    return pile(moments, tallies).withColumn("entry", F.hash("holds_moments", *PROFILE_CATEGORIES))
 
 
 def _merge_profile_state(states: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.temporal import date_parts
+from riskloom.functions.temporal import CALENDAR_PARTS, date_parts
 from riskloom.operators import customers
 from riskloom.operators.time_features import add_date_parts, parse_times
 from riskloom.schema import CUSTOMER
@@ -23,9 +23,9 @@ def standardize_ledger_dates(spark: SparkSession, data_dir: str, strict: bool =
 
     With ``strict``, a malformed text fails the job instead.
     """
-    leading = f"{CUSTOMER}, {_DATE}, date_status"
+    parts = [f"transaction_{part}" for part in CALENDAR_PARTS]
     dated = _dated_entries(spark, data_dir, strict)
-    return dated.selectExpr(*leading.split(", "), f"* EXCEPT ({leading}, {_AMOUNT})")
+    return dated.select(CUSTOMER, _DATE, "date_status", "parsed_time", *parts)
 
 
 def ledger_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +54,10 @@ def ledger_stats_with_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach recency from the payment log to the ledger's customers, keeping those it lacks."""
     payments = read_table(spark, data_dir, "payments")
     stats = ledger_amount_stats(spark, data_dir)
-    return customers.with_recency(stats, customers.recency(payments)).select(
-        *[CUSTOMER, "transaction_count", f"total_{_AMOUNT}", "recency"],
-        customers.snapshot_time(payments).alias("snapshot_time"),
+    return (
+        customers.with_recency(stats, customers.recency(payments))
+        .select(CUSTOMER, "transaction_count", f"total_{_AMOUNT}", "recency")
+        .withColumn("snapshot_time", customers.snapshot_time(payments))
     )
 
 

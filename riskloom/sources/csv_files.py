@@ -50,6 +50,7 @@ def read_csv(
     header = reader.csv(path).schema
     if not (names := header.fieldNames()):
         raise SchemaError(f"{path} has no header")
+    # One column more than the header has catches surplus fields; Spark logs that as a mismatch.
     fits = F.assert_true(F.col("_surplus").isNull(), f"{path} has a row with too many fields")
     texts = (
         reader.schema(header.add("_surplus", "string"))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import broadcast_if_small
-from riskloom.sources.storage import StoragePath, materialize
-from riskloom.sources.tables import BYTES_PER_MICRO_BATCH
+from riskloom.sources.storage import StoragePath, materialize, scratch_table
+from riskloom.sources.tables import FILE_STREAM_OPTIONS
 
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]{,.gz,.bz2}"}
 
@@ -33,7 +33,7 @@ def list_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_export_text(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they land in the folder; ``number_lines`` numbers each micro-batch."""
-    reader = spark.readStream.options(**_CSV_FILES, maxBytesPerTrigger=BYTES_PER_MICRO_BATCH)
+    reader = spark.readStream.options(**_CSV_FILES, **FILE_STREAM_OPTIONS)
     return _with_origin(reader.text(folder), folder)
 
 
@@ -41,10 +41,11 @@ def number_lines(text: DataFrame, manifest: DataFrame | None = None) -> DataFram
     """Number the lines of a file scan, without gathering any file in one task.
 
     A large file is read in splits. Lines get consecutive ids within a split, and a table with one
-    row per split says how many lines of the file come before it.
+    row per split says how many lines of the file come before it. The scan is stored first,
+    because the next one could be split differently if executors have come or gone.
     """
     split = ["file_name", "split_start"]
-    scanned = text.withColumn("scan_id", F.monotonically_increasing_id())
+    scanned = scratch_table(text.withColumn("scan_id", F.monotonically_increasing_id()))
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = (
         scanned.groupBy(split)

@@ -61,7 +61,9 @@ class IncrementalTable:
 
     def upsert(self, rows: DataFrame, load_id: str) -> bool:
         """Put ``rows`` in place of all stored rows with the same keys, without reading those."""
-        return self._apply(load_id, rows.schema, lambda stored: [*stored, self._write(rows, True)])
+        return self._apply(
+            load_id, rows.schema, lambda stored: [*stored, self._write(rows, overrides=True)]
+        )
 
     def merge(
         self, rows: DataFrame, load_id: str, combine: Callable[[DataFrame], DataFrame]
@@ -78,7 +80,7 @@ class IncrementalTable:
             new_keys = self._scan(parts[-1:], rows.schema).select(self.keys)
             known = self._join(new_keys, self._scan(stored, rows.schema), "semi").distinct()
             both = self._join(self._read(parts, rows.schema), scratch_table(known), "semi")
-            return [*parts, self._write(combine(both), True)]
+            return [*parts, self._write(combine(both), overrides=True)]
 
         return self._apply(load_id, rows.schema, add_parts)
 

@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 
 # The file that Spark leaves in a folder once a write has run to its end.
 _COMPLETE = "_SUCCESS"
+_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -134,7 +135,8 @@ class OutputFolder:
 
     def write_partitions(self, name: str, df: DataFrame, partition_by: str) -> DataFrame:
         """Replace just the partitions for which ``df`` has rows, and return all current rows."""
-        df.write.partitionBy(partition_by).parquet(self._new_version(name))
+        writer = df.write.options(**_MARK_COMPLETE).partitionBy(partition_by)
+        writer.parquet(self._new_version(name))
         reader = self.spark.read.schema(df.drop(partition_by).schema)
         return reader.parquet(*self.current_partitions(name).values())
 
@@ -193,5 +195,5 @@ class ResumableRun:
 
 
 def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+    (df.coalesce(1) if df.isLocal() else df).write.options(**_MARK_COMPLETE).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -14,8 +14,12 @@ from riskloom.schema import TIME_COLUMNS
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.storage import StoragePath
 
-# A backlog is worked off in micro-batches of about this size rather than in one huge batch.
-BYTES_PER_MICRO_BATCH = 64 << 30
+FILE_STREAM_OPTIONS = {
+    # A backlog is worked off in micro-batches of about this size rather than in one huge batch.
+    "maxBytesPerTrigger": 64 << 30,
+    # By default, a file that looks a week older than the newest one is skipped without a word.
+    "maxFileAge": "36500d",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,8 +41,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if StoragePath(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not the plain path of a file.
         path = f"{data_dir}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
-    return nan_to_null(reader.parquet(path))
+    return nan_to_null(spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(path))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

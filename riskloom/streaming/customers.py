@@ -31,9 +31,10 @@ class CustomerEngagement(StreamJob):
     def result(self) -> DataFrame:
         stored = self.table("customers", [CUSTOMER]).read()
         recency = whole_days(F.col("last_time"), snapshot_time(stored, "last_time"))
-        return stored.where(F.col(CUSTOMER).isNotNull()).select(
-            *[CUSTOMER, "frequency", "monetary", "avg_amount", "std_amount", "last_time"],
-            recency.alias("recency"),
+        return (
+            stored.where(F.col(CUSTOMER).isNotNull())
+            .select(CUSTOMER, "frequency", "monetary", "avg_amount", "std_amount", "last_time")
+            .withColumn("recency", recency)
         )
 
 

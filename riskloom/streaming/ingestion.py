@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.moments import total
 from riskloom.operators.exports import IS_SKIPPED, accepted_records, judge_lines, rejected_lines
+from riskloom.operators.reshape import pile
 from riskloom.schema import EVENT_TIME, PAYMENT_FIELDS
 from riskloom.session import concurrently
 from riskloom.sources.export_folder import number_lines
@@ -40,10 +41,10 @@ class ExportIngestion(StreamJob):
         if not all(table.loads() for table in tables):
             return small_table(self.output.spark, [], _FILE_ACCOUNT)
         payments, quarantine, skipped = (table.read() for table in tables)
-        lines = (
-            payments.selectExpr("file_name", "1L n_accepted", "abs_value value_sum", EVENT_TIME)
-            .unionByName(quarantine.selectExpr("file_name", "1L n_rejected"), True)
-            .unionByName(skipped, True)
+        lines = pile(
+            payments.selectExpr("file_name", "1L n_accepted", "abs_value value_sum", EVENT_TIME),
+            quarantine.selectExpr("file_name", "1L n_rejected"),
+            skipped,
         )
         sums = [total(c).alias(c) for c in ("n_accepted", "n_rejected", "n_skipped", "value_sum")]
         return lines.groupBy("file_name").agg(*sums, F.max(EVENT_TIME).alias("last_time"))

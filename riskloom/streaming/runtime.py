@@ -38,8 +38,10 @@ class StreamJob:
         """Process ``stream`` to its end and return the result."""
         queries = self.start(stream)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                # Waiting on each in turn raises the error of whichever fails first.
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()

@@ -33,9 +33,10 @@ def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, tmp_path)
     write_lines(folder / "notes.txt", lines)
     (folder / names[2]).write_bytes(gzip.compress("\n".join(lines).encode()))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert spark.read.text(str(folder / names[0])).rdd.getNumPartitions() > 5
         found = read_export_lines(spark, str(folder))
-        assert found.rdd.getNumPartitions() > 10
-        assert_same_rows(found, [(name, *line) for name in names for line in enumerate(lines, 1)])
+    # By now files would be split differently, as they are after a cluster has lost executors.
+    assert_same_rows(found, [(name, *line) for name in names for line in enumerate(lines, 1)])
 
 
 def test_folder_to_profile_quarantines_reports_and_can_be_rerun(spark, tmp_path, output, caplog):

@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the arrival order, the batches and the restarts."""
 
+import os
 import random
 from collections.abc import Iterator
 from pathlib import Path
@@ -25,6 +26,11 @@ STORED_BY_BATCH = {
 }
 
 
+def backdate(path: Path) -> None:
+    """Make a file look years old, as a late one does that was copied in with its own time."""
+    os.utime(path, (10**9, 10**9))
+
+
 def deliveries(folder: Path, feed: str) -> Iterator[int]:
     """Store the other tables, then let the feed's rows arrive shuffled, a third at each step."""
     for name in TABLES.keys() - {feed}:
@@ -32,6 +38,8 @@ def deliveries(folder: Path, feed: str) -> Iterator[int]:
     rows = random.Random(1).sample(TABLES[feed], len(TABLES[feed]))
     for number in range(3):
         write_table(folder, feed, rows[number::3], part=str(number))
+        if number == 2:
+            backdate(folder / f"{feed}.parquet" / "2.parquet")
         yield number
 
 
@@ -103,5 +111,6 @@ def test_exports_are_loaded_once_as_they_land(spark, tmp_path, monkeypatch):
         patch.setattr(IncrementalTable, "_apply", stop_after(IncrementalTable._apply))
         streams.stream_ingest_folder(spark, *folders)
     (raw / "2.csv").write_text(HEADER)
+    backdate(raw / "2.csv")
     account = streams.stream_ingest_folder(spark, *folders).drop("last_time")
     assert_same_rows(account, [("1.csv", 2, 1, 2, 24), ("2.csv", 0, 0, 1, 0)])

@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 # Each kind of classifier with its default settings.
 CLASSIFIERS = {
-    "logistic_regression": (LogisticRegression, {"regParam": 0.01, "maxIter": 50, "tol": 1e-4}),
+    "logistic_regression": (LogisticRegression, {"regParam": 0.01, "maxIter": 20, "tol": 1e-4}),
     "random_forest": (
         RandomForestClassifier,
         {"numTrees": 40, "maxDepth": 7, "minInstancesPerNode": 10, "seed": 42},

@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="riskloom-")
     if not context.getCheckpointDir():
@@ -47,9 +47,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def scratch_table(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, so that columns can be pruned and the size is known."""
-    return _write_and_read(df, scratch_folder(df.sparkSession))
+def scratch_table(df: DataFrame, **options: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that columns can be pruned and the size is known.
+
+    The options go to the Parquet writer.
+    """
+    return _write_and_read(df, scratch_folder(df.sparkSession), **options)
 
 
 class StoragePath:
@@ -87,11 +90,14 @@ class StoragePath:
             stream.close()
 
     def write_json(self, content: Any) -> None:
+        self.write_bytes(json.dumps(content).encode("ascii"))
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file in one step, so that no reader sees half of it. It must be new."""
         draft = self._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), f".{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(json.dumps(content), "ascii"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
@@ -194,6 +200,7 @@ class ResumableRun:
         return self._output.write(name, build())
 
 
-def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
-    (df.coalesce(1) if df.isLocal() else df).write.options(**_MARK_COMPLETE).parquet(folder)
+def _write_and_read(df: DataFrame, folder: str, **options: str) -> DataFrame:
+    writer = (df.coalesce(1) if df.isLocal() else df).write
+    writer.options(**_MARK_COMPLETE, **options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -145,7 +145,8 @@ def ngram_features(texts: pa.StringArray) -> Iterator[np.ndarray]:
     """Each text's hashed 1- to 3-grams as a unit vector of root counts, a few texts at a time."""
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         lowered = pc.utf8_lower(texts[first : first + _TEXTS_AT_ONCE])
-        raw = Ragged.from_arrow(pc.binary_join_element_wise(" ", lowered, "  ", ""))
+        margin = " " * (_LONGEST_GRAM - 1)
+        raw = Ragged.from_arrow(pc.binary_join_element_wise(margin, lowered, margin, ""))
         letters = np.frombuffer(raw.values.tobytes().translate(_LETTERS_ONLY), np.uint8)
         characters = code_points(Ragged(letters, raw.offsets))
         counts = np.zeros(len(characters) * _N_FEATURES, np.int64)

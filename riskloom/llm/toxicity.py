@@ -28,7 +28,7 @@ _STEM_BYTES = np.array([4, 5, 6, 7, 8, 10, 12])
 _WORDS_AT_HALF_STRENGTH = 1000
 
 _SLICE_BYTES = 2 << 20
-_STEPS = 1000
+_TOLERANCE = 0.02
 
 
 class _Strengths(NamedTuple):
@@ -178,25 +178,32 @@ def _cue_rows(cues: np.ndarray, texts: pa.StringArray) -> pa.StructArray:
 def _fit(
     matrix: _Strengths, n_cues: int, targets: np.ndarray, importance: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """Non-negative lasso weights and the intercept, by accelerated projected gradient steps."""
+    """Non-negative lasso weights and the intercept, by Newton steps on one weight at a time."""
     # One imagined text without cues keeps the intercept finite whatever the labels are.
     targets, importance = np.append(targets, 0.25), np.append(importance, 1)
-    rows = np.concatenate([matrix.texts, np.arange(len(targets))])
-    columns = np.concatenate([matrix.cues, np.full(len(targets), n_cues)])
-    values = np.concatenate([matrix.values, np.ones(len(targets))])
+    order = np.argsort(matrix.cues, kind="stable")
+    n_texts = np.append(np.bincount(matrix.cues, minlength=n_cues), len(targets))
+    rows = Ragged.from_lengths(np.append(matrix.texts[order], np.arange(len(targets))), n_texts)
+    values = Ragged(np.append(matrix.values[order], np.ones(len(targets))), rows.offsets)
     prices = np.append(np.full(n_cues, penalty), 0)
     floors = np.append(np.zeros(n_cues), -np.inf)
-    # A diagonal bound on the curvature gives each weight a safe step size of its own.
-    row_bounds = importance * np.bincount(rows, values) / 4
-    curvatures = np.bincount(columns, values * row_bounds[rows])
-
-    weights = ahead = np.zeros(n_cues + 1)
-    for step in range(_STEPS):
-        errors = importance * (_logistic(np.bincount(rows, values * ahead[columns])) - targets)
-        gradient = np.bincount(columns, values * errors[rows]) + prices
-        previous, weights = weights, np.maximum(ahead - gradient / curvatures, floors)
-        ahead = weights + step / (step + 3) * (weights - previous)
-    return weights[:-1], float(weights[-1])
+
+    weights, log_odds, columns = np.zeros(n_cues + 1), np.zeros(len(targets)), rows.owners()
+    while True:
+        errors = importance * (_logistic(log_odds) - targets)
+        slopes = np.bincount(columns, values.values * errors[rows.values]) + prices
+        unsettled = np.flatnonzero(np.where(weights > floors, abs(slopes), -slopes) > _TOLERANCE)
+        if not len(unsettled):
+            return weights[:-1], float(weights[-1])
+        for cue in unsettled[np.argsort(-abs(slopes[unsettled]), kind="stable")]:
+            own, strength = rows.row(cue), values.row(cue)
+            chances, weighted = _logistic(log_odds[own]), importance[own] * strength
+            slope = (weighted * (chances - targets[own])).sum() + prices[cue]
+            curvature = (weighted * strength * chances * (1 - chances)).sum()
+            # Within a step of at most 1 the curvature changes too little for it to overshoot.
+            step = max(-slope / max(curvature, abs(slope), 1e-12), floors[cue] - weights[cue])
+            weights[cue] += step
+            log_odds[own] += step * strength
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -87,7 +87,8 @@ def _rare_word_index(templates: Sequence[Template], idf: Mapping[str, int]) -> d
     index = defaultdict(list)
     for number, template in enumerate(templates):
         words = _words_of(template.text)
-        by_rarity = sorted(set(words), key=lambda word: (-idf[word], word))
+        # A word that the template repeats doesn't tell where it starts, and is the last choice.
+        by_rarity = sorted(set(words), key=lambda word: (words.count(word) > 1, -idf[word], word))
         anchors = by_rarity[: max(3, len(by_rarity) // 3)]
         for place, word in enumerate(words):
             if word in anchors:
@@ -96,7 +97,7 @@ def _rare_word_index(templates: Sequence[Template], idf: Mapping[str, int]) -> d
 
 
 def _candidates(words: Column, hits: Column, index: Mapping[str, list]) -> Column:
-    """(template, start) for each run of two or more postings that agree on about that start."""
+    """The (template, start) on which two postings agree, give or take the slack, in order."""
     kind = "map<string, array<struct<template int, place int>>>"
     postings = F.from_json(F.lit(json.dumps(index)), kind)
 
@@ -106,16 +107,13 @@ def _candidates(words: Column, hits: Column, index: Mapping[str, list]) -> Colum
             lambda p: F.struct(p.template.alias("template"), (at - p.place).alias("start")),
         )
 
-    def agree(earlier: Column, later: Column) -> Column:
-        close = (earlier.template == later.template) & (later.start - earlier.start <= SLACK)
-        return close.eqNullSafe(True)
+    def agree(vote: Column, following: Column) -> Column:
+        return (vote.template == following.template) & (following.start - vote.start <= SLACK)
 
-    def first_of_runs(votes: Column) -> Column:
-        return F.filter(
-            votes, lambda v, i: agree(v, F.get(votes, i + 1)) & ~agree(F.get(votes, i - 1), v)
-        )
+    def seconded(votes: Column) -> Column:
+        return F.array_distinct(F.filter(votes, lambda vote, i: agree(vote, F.get(votes, i + 1))))
 
-    return let(F.sort_array(F.flatten(F.array_compact(F.transform(hits, votes_at)))), first_of_runs)
+    return let(F.sort_array(F.flatten(F.array_compact(F.transform(hits, votes_at)))), seconded)
 
 
 def _verified(
@@ -158,7 +156,23 @@ def _verified(
     judged = F.transform(
         candidates, lambda c: let(catalogue[c.template], lambda template: judge(template, c.start))
     )
-    return F.array_distinct(F.filter(judged, lambda notice: notice.score >= min_score))
+    passed = F.sort_array(F.filter(judged, lambda notice: notice.score >= min_score))
+    return let(passed, _without_echoes)
+
+
+def _without_echoes(notices: Column) -> Column:
+    """Of neighbouring notices of one label at about the same place, the best or else the first."""
+
+    def is_echo(notice: Column, other: Column, outranked: Column) -> Column:
+        nearby = F.abs(notice.first_word - other.first_word) <= SLACK
+        return ((notice.label == other.label) & nearby & outranked).eqNullSafe(True)
+
+    def stays(notice: Column, i: Column) -> Column:
+        before, after = F.get(notices, i - 1), F.get(notices, i + 1)
+        follows_one = is_echo(notice, before, before.score >= notice.score)
+        return ~follows_one & ~is_echo(notice, after, after.score > notice.score)
+
+    return F.filter(notices, stays)
 
 
 def _base_places(words: Column, hits: Column, base_phrases: Mapping[str, str]) -> Column:

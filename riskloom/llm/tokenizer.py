@@ -6,7 +6,7 @@ lot, so the library encodes each distinct one once and a bounded cache serves th
 
 import os
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain, product
@@ -17,12 +17,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from riskloom.llm.arrays import Ragged, balanced_slices, offsets_of
+from riskloom.llm.words import hash_spans
 
 # Text per pass over the cache, and per call of the tokenizer library.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 _CALL_BYTES = 16 << 10
 
-_CACHE_BYTES = 32 << 20
+_CACHE_BYTES = 48 << 20
+_CACHE_SLOTS = 1 << 22
+_ID_LISTS = pa.list_(pa.uint32())
 
 
 class _Boundary(NamedTuple):
@@ -84,19 +87,19 @@ class Encoder:
         for boundary in _BOUNDARIES:
             if self._is_safe([*self.boundaries, boundary]):
                 self.boundaries.append(boundary)
-        self._forget()
+        self._cache = _Cache()
 
     def count(self, texts: pa.StringArray) -> np.ndarray:
         """The number of tokens of each text. No text's ids are ever put together."""
         pieces, first_pieces = self._cut(texts, self.boundaries)
-        counts = [self._ids.value_lengths().take(slots) for slots in self._look_up(pieces)]
+        counts = [ids.value_lengths().take(entries) for ids, entries in self._look_up(pieces)]
         return Ragged(pa.chunked_array(counts, pa.int32()).to_numpy(), first_pieces).sums()
 
     def encode(self, texts: pa.StringArray, end_id: int | None = None) -> Ragged:
         """The ids of each text as unsigned 32-bit integers, followed by ``end_id`` if given."""
         pieces, first_pieces = self._cut(texts, self.boundaries)
-        found = [self._ids.take(slots) for slots in self._look_up(pieces)]
-        by_piece = Ragged.from_arrow(pa.chunked_array(found, self._ids.type))
+        found = [ids.take(entries) for ids, entries in self._look_up(pieces)]
+        by_piece = Ragged.from_arrow(pa.chunked_array(found, _ID_LISTS))
         ids = Ragged(by_piece.values, by_piece.offsets[first_pieces])
         if end_id is None:
             return ids
@@ -120,22 +123,19 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         return Ragged(whole.values, cuts).to_blobs(), np.searchsorted(cuts, whole.offsets)
 
-    def _look_up(self, pieces: pa.BinaryArray) -> Iterator[pa.Array]:
-        """The pieces' places in the cache, a batch at a time; each lasts until the next batch."""
+    def _look_up(self, pieces: pa.BinaryArray) -> Iterator[tuple[pa.ListArray, np.ndarray]]:
+        """For one batch of pieces after another: lists of ids, and which of them each piece has."""
         for batch in balanced_slices(pc.binary_length(pieces).to_numpy(), BATCH_BYTES):
-            if self._known.nbytes + self._ids.nbytes > _CACHE_BYTES:
-                self._forget()
-            n_known = len(self._known)
-            numbered = pa.concat_arrays([self._known, pieces[batch]]).dictionary_encode()
-            new = numbered.dictionary[n_known:].cast(pa.string())
-            calls = balanced_slices(pc.binary_length(new).to_numpy(), _CALL_BYTES)
-            encode = self._library.encode_pieces if self.boundaries else self._library.encode_texts
-            new_ids = [encode(new[call].to_pylist()).to_lists() for call in calls]
-            self._known, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *new_ids])
-            yield numbered.indices[n_known:]
-
-    def _forget(self) -> None:
-        self._known, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+            if self._cache.pieces.nbytes + self._cache.ids.nbytes > _CACHE_BYTES:
+                self._cache = _Cache()
+            entries = self._cache.entries(pieces[batch], self._encode_new)
+            yield self._cache.ids, entries
+
+    def _encode_new(self, pieces: pa.BinaryArray) -> list[pa.ListArray]:
+        encode = self._library.encode_pieces if self.boundaries else self._library.encode_texts
+        calls = balanced_slices(pc.binary_length(pieces).to_numpy(), _CALL_BYTES)
+        texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        return [encode(texts[call]).to_lists() for call in calls]
 
     def _is_safe(self, boundaries: Sequence[_Boundary]) -> bool:
         texts = [f"{a}{b}{a}" for a, b in product(_PROBES, repeat=2)]
@@ -151,6 +151,47 @@ class Encoder:
 _encoder_for = lru_cache(maxsize=1)(Encoder)
 
 
+class _Cache:
+    """Pieces with their ids, under two hash tables. A hit is confirmed by comparing the bytes."""
+
+    def __init__(self):
+        # Unused slots point at the empty piece, which never occurs.
+        self.pieces, self.ids = pa.array([b""]), pa.array([[]], _ID_LISTS)
+        self._tables = np.zeros((2, _CACHE_SLOTS), np.int32)
+
+    def entries(
+        self, pieces: pa.BinaryArray, encode: Callable[[pa.BinaryArray], list[pa.ListArray]]
+    ) -> np.ndarray:
+        """Each piece's entry, after those that have none have been encoded once and added."""
+        first, second = self._tables
+        first_slots, second_slots = self._slots(pieces)
+        entries = first[first_slots]
+        missed = self._mismatches(entries, pieces)
+        entries[missed] = second[second_slots[missed]]
+        missed = missed[self._mismatches(entries[missed], pieces.take(missed))]
+
+        new = pieces.take(missed).dictionary_encode()
+        numbers = len(self.pieces) + np.arange(len(new.dictionary))
+        entries[missed] = numbers[new.indices.to_numpy()]
+        first_slots, second_slots = self._slots(new.dictionary)
+        is_free = first[first_slots] == 0
+        first[first_slots[is_free]] = numbers[is_free]
+        left_over = first[first_slots] != numbers
+        second[second_slots[left_over]] = numbers[left_over]
+        self.pieces = pa.concat_arrays([self.pieces, new.dictionary])
+        self.ids = pa.concat_arrays([self.ids, *encode(new.dictionary)])
+        return entries
+
+    def _mismatches(self, entries: np.ndarray, pieces: pa.BinaryArray) -> np.ndarray:
+        return np.flatnonzero(pc.not_equal(self.pieces.take(entries), pieces))
+
+    @staticmethod
+    def _slots(pieces: pa.BinaryArray) -> np.ndarray:
+        data = Ragged.from_arrow(pieces)
+        hashes = hash_spans(data.values, data.offsets[:-1], data.offsets[1:])
+        return (hashes.view(np.uint32) & (_CACHE_SLOTS - 1)).reshape(-1, 2).T
+
+
 class _Tokenizers:
     implied_start = ""
 

@@ -20,6 +20,7 @@ from riskloom.llm.columns import with_fields
 from riskloom.llm.labels import class_sizes, sample_per_class
 from riskloom.llm.words import code_points
 from riskloom.llm.workers import over_texts, ship_library
+from riskloom.sources.storage import scratch_table
 from riskloom.sources.tables import small_table
 
 UNDETERMINED = "und"
@@ -77,12 +78,18 @@ class Contest:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
+    """The contest of the families, one within each of them, and the letters of the examples."""
+
     families: Contest
     languages: tuple[Contest, ...]
+    letters: str
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``family``, ``lang_pred`` and ``score`` (0 to 1), from each whole ``text`` alone.
 
+        The score multiplies the winners' chances and the share of the text's letters that the
+        examples had, so a text in a foreign script gets a learned language but a score near 0.
+
         A text that is null or has no letter gets 'und' and the score 0, as do all texts if nothing
         was learned. Each row is judged by itself, and columns of the same names are replaced.
         """
@@ -127,9 +134,9 @@ def fit_language_identifier(
         weights = _train_machine(batches, cost)
         yield pa.record_batch({"machine": pa.array([key[0]]), "weights": [weights.tobytes()]})
 
+    sample = scratch_table(sample_per_class(examples, sizes, max_examples))
     trained = (
-        sample_per_class(examples, sizes, max_examples)
-        .join(roles, "label")
+        sample.join(roles, "label")
         .where("rank <= room")
         .groupBy("machine")
         .applyInArrow(train, "machine int, weights binary")
@@ -138,7 +145,7 @@ def fit_language_identifier(
     ends = np.cumsum([len(classes) * (len(classes) - 1) // 2 for classes in contests])
     names = map(tuple, [members, *members.values()])
     between, *within = map(Contest, names, np.split(weights.reshape(-1, _N_FEATURES), ends[:-1]))
-    return LanguageIdentifier(between, tuple(within))
+    return LanguageIdentifier(between, tuple(within), _letters_of(sample))
 
 
 def ngram_features(texts: pa.StringArray) -> Iterator[np.ndarray]:
@@ -187,6 +194,20 @@ def _by_family(languages: list[str], families: Mapping[str, str]) -> dict[str, l
     return dict(sorted(members.items()))
 
 
+def _letters_of(sample: DataFrame) -> str:
+    characters = F.explode(F.array_distinct(F.split(F.lower("text"), ""))).alias("character")
+    found = sample.select(characters).agg(F.collect_set("character")).first()[0]
+    return "".join(sorted(filter(str.isalpha, found)))
+
+
+def _familiar_shares(letters: str, texts: pa.StringArray) -> np.ndarray:
+    lowered = pc.utf8_lower(texts)
+    n_foreign = pc.count_substring_regex(lowered, rf"[^\PL{letters}]").to_numpy()
+    shares, mixed = np.ones(len(texts)), np.flatnonzero(n_foreign)
+    shares[mixed] -= n_foreign[mixed] / pc.count_substring_regex(lowered.take(mixed), r"\pL")
+    return shares
+
+
 def _gram_cells(characters: Ragged, start: int) -> np.ndarray:
     """Row and feature, as one number, of the grams that begin in a stretch of the characters."""
     stretch = characters.values[start : start + _CHARACTERS_AT_ONCE + _LONGEST_GRAM - 1] - 32
@@ -224,5 +245,6 @@ def _identify(model: LanguageIdentifier, texts: pa.StringArray) -> pa.StructArra
             winners, chances = contest.decide(features[own])
             families[rows[own]] = model.families.classes[family]
             languages[rows[own]] = np.array(contest.classes, object)[winners]
-            scores[rows[own]] = (family_chances[own] * chances).round(4)
+            scores[rows[own]] = family_chances[own] * chances
+    scores = (scores * _familiar_shares(model.letters, texts)).round(4)
     return struct_of(family=pa.array(families), lang_pred=pa.array(languages), score=scores)

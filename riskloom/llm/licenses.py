@@ -24,6 +24,7 @@ SLACK = 4
 
 _SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_VOTE = "struct<template int, start int, place int>"
 _TEMPLATE = "struct<label string, words array<string>, weights array<long>, phrases array<string>>"
 
 
@@ -97,23 +98,29 @@ def _rare_word_index(templates: Sequence[Template], idf: Mapping[str, int]) -> d
 
 
 def _candidates(words: Column, hits: Column, index: Mapping[str, list]) -> Column:
-    """The (template, start) on which two postings agree, give or take the slack, in order."""
+    """The (template, start) on which two words agree, give or take the slack, in order."""
     kind = "map<string, array<struct<template int, place int>>>"
     postings = F.from_json(F.lit(json.dumps(index)), kind)
 
     def votes_at(at: Column) -> Column:
         return F.transform(
             postings[words[at]],
-            lambda p: F.struct(p.template.alias("template"), (at - p.place).alias("start")),
+            lambda p: F.struct(p.template, at - p.place, p.place).cast(_VOTE),
         )
 
-    def agree(vote: Column, following: Column) -> Column:
-        return (vote.template == following.template) & (following.start - vote.start <= SLACK)
+    def agree(a: Column, b: Column) -> Column:
+        return (a.template == b.template) & (a.place != b.place) & (b.start - a.start <= SLACK)
 
     def seconded(votes: Column) -> Column:
-        return F.array_distinct(F.filter(votes, lambda vote, i: agree(vote, F.get(votes, i + 1))))
+        agreed = F.filter(votes, lambda vote, i: agree(vote, F.get(votes, i + 1)))
+        return F.transform(agreed, lambda vote: vote.dropFields("place"))
 
-    return let(F.sort_array(F.flatten(F.array_compact(F.transform(hits, votes_at)))), seconded)
+    def distinct(ordered: Column) -> Column:
+        # On structs, ``array_distinct`` would compare all pairs.
+        return F.filter(ordered, lambda entry, i: ~entry.eqNullSafe(F.get(ordered, i - 1)))
+
+    votes = F.sort_array(F.flatten(F.array_compact(F.transform(hits, votes_at))))
+    return let(let(votes, seconded), distinct)
 
 
 def _verified(

@@ -28,7 +28,7 @@ _STEM_BYTES = np.array([4, 5, 6, 7, 8, 10, 12])
 _WORDS_AT_HALF_STRENGTH = 1000
 
 _SLICE_BYTES = 2 << 20
-_TOLERANCE = 0.02
+_TOLERANCE = 0.01
 
 
 class _Strengths(NamedTuple):
@@ -65,15 +65,16 @@ def fit_toxicity(
     label_column: str = "toxic",
     max_examples: int = 10_000,
     max_cues: int = 1000,
-    penalty: float = 0.3,
+    penalty: float = 1.5,
 ) -> ToxicityModel:
     """Count the language model on all texts, and fit the scorer on the labelled ones.
 
     The scorer learns from at most ``max_examples`` documents of each label, weighted back to the
     labels' true shares. The ``max_cues`` cues that lean most clearly towards label 1 enter a
     logistic regression whose weights can't be negative, so padding a text with harmless words
-    doesn't offset an insult; ``penalty`` is the price of a unit of weight. With one label only,
-    all texts get about that label, and with none they get 0.25.
+    doesn't offset an insult. A unit of weight costs ``penalty`` over the cue's log-likelihood ratio
+    (an adaptive lasso), so a sure cue suffices alone even if it was seen only beside others. With
+    one label only, all texts get about that label, and with none they get about 0.25.
     """
     characters = fit_character_model(docs)
     marked = binary_labels(labels, label_column)
@@ -88,9 +89,9 @@ def fit_toxicity(
     )
     restored = characters.restore(labelled).selectExpr("label", "rank", "restored AS text")
     examples = scratch_table(restored)
-    cues = _select_cues(examples, max_cues)
+    cues, significance = _select_cues(examples, max_cues)
 
-    kind = "struct<cues array<short>, strengths array<float>>"
+    kind = "struct<cues array<int>, strengths array<float>>"
     rows = with_fields(examples, over_texts(docs.sparkSession, _cue_rows, cues, kind))
     table = rows.drop("text").toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
     columns, values = (Ragged.from_arrow(table[name]) for name in ("cues", "strengths"))
@@ -98,7 +99,8 @@ def fit_toxicity(
     targets = table["label"].to_numpy()
     stands_for = np.array([max(1, sizes.get(label, 0) / max_examples) for label in (0, 1)])
     importance = (stands_for / stands_for.min())[targets]
-    return ToxicityModel(characters, cues, *_fit(matrix, len(cues), targets, importance, penalty))
+    weights, intercept = _fit(matrix, targets, importance, penalty / significance)
+    return ToxicityModel(characters, cues, weights, intercept)
 
 
 def _strengths(texts: pa.StringArray, cues: np.ndarray | None) -> tuple[np.ndarray, _Strengths]:
@@ -141,11 +143,11 @@ def _tally_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             labels = labels[len(texts) :]
 
 
-def _select_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The most significant of the cues that are at least four times as strong in toxic texts."""
+def _select_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The surest cues among those four times as strong in toxic texts, and how sure each is."""
     sizes = class_sizes(examples)
     if len(sizes) < 2:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0)
     share = sizes[1] / (sizes[0] + sizes[1])
     toxic, clean = F.sum("toxic") / 1000, F.sum("clean") / 1000
 
@@ -163,29 +165,30 @@ def _select_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
         .where("leans")
         .orderBy(F.desc("log_likelihood_ratio"), "cue")
     )
-    return np.sort(np.array([row.cue for row in ranked.take(max_cues)], np.int64))
+    best = ranked.limit(max_cues).toArrow().sort_by("cue")
+    return best["cue"].to_numpy(), best["log_likelihood_ratio"].to_numpy()
 
 
 def _cue_rows(cues: np.ndarray, texts: pa.StringArray) -> pa.StructArray:
     _, matrix = _strengths(texts, cues)
     offsets = np.searchsorted(matrix.texts, np.arange(len(texts) + 1))
     return struct_of(
-        cues=Ragged(matrix.cues.astype(np.int16), offsets).to_lists(),
+        cues=Ragged(matrix.cues.astype(np.int32), offsets).to_lists(),
         strengths=Ragged(matrix.values.astype(np.float32), offsets).to_lists(),
     )
 
 
 def _fit(
-    matrix: _Strengths, n_cues: int, targets: np.ndarray, importance: np.ndarray, penalty: float
+    matrix: _Strengths, targets: np.ndarray, importance: np.ndarray, prices: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Non-negative lasso weights and the intercept, by Newton steps on one weight at a time."""
     # One imagined text without cues keeps the intercept finite whatever the labels are.
     targets, importance = np.append(targets, 0.25), np.append(importance, 1)
-    order = np.argsort(matrix.cues, kind="stable")
+    n_cues, order = len(prices), np.argsort(matrix.cues, kind="stable")
     n_texts = np.append(np.bincount(matrix.cues, minlength=n_cues), len(targets))
     rows = Ragged.from_lengths(np.append(matrix.texts[order], np.arange(len(targets))), n_texts)
     values = Ragged(np.append(matrix.values[order], np.ones(len(targets))), rows.offsets)
-    prices = np.append(np.full(n_cues, penalty), 0)
+    prices = np.append(prices, 0)
     floors = np.append(np.zeros(n_cues), -np.inf)
 
     weights, log_odds, columns = np.zeros(n_cues + 1), np.zeros(len(targets)), rows.owners()

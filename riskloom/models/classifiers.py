@@ -5,8 +5,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer, feature
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -24,9 +25,15 @@ from riskloom.session import cached, concurrently
 
 log = logging.getLogger(__name__)
 
+# As a solver's ``maxIter``, this leaves it to the tolerance to end the fit.
+UNTIL_CONVERGED = 2**31 - 1
+
 # Each kind of classifier with its default settings.
 CLASSIFIERS = {
-    "logistic_regression": (LogisticRegression, {"regParam": 0.01, "maxIter": 20, "tol": 1e-4}),
+    "logistic_regression": (
+        LogisticRegression,
+        {"regParam": 0.01, "maxIter": UNTIL_CONVERGED, "tol": 1e-4},
+    ),
     "random_forest": (
         RandomForestClassifier,
         {"numTrees": 40, "maxDepth": 7, "minInstancesPerNode": 10, "seed": 42},
@@ -39,10 +46,6 @@ CLASSIFIERS = {
 
 DECISION_THRESHOLD = 0.5
 
-# A level that is too rare to learn from is treated like an unseen one. This also bounds the width
-# of the feature vector, whatever a category column holds.
-_MIN_LEVEL_SHARE = 0.002
-
 
 @dataclass(frozen=True)
 class Problem:
@@ -66,7 +69,7 @@ CUSTOMER_RISK = Problem(
 
 
 class Vectorizer(OneHotModel):
-    """Adds ``features``: a vector of ``numericCols`` followed by the indicators."""
+    """Adds ``features``: a sparse vector of ``numericCols``, then an indicator per level."""
 
     numericCols = param("numericCols", "the centred columns that come first; null is their mean")
 
@@ -76,9 +79,26 @@ class Vectorizer(OneHotModel):
         return [*self.getOrDefault("numericCols"), *(c for c, n in widths for _ in range(n))]
 
     def _apply(self, df: DataFrame) -> DataFrame:
-        vector = array_to_vector(self.as_array(self.getOrDefault("numericCols")))
-        sized = vector.alias("features", metadata={"ml_attr": {"num_attrs": len(self.sources())}})
-        return super()._apply(df).select("*", sized).drop(*self.slot_columns)
+        numeric, widths = self.getOrDefault("numericCols"), self.getOrDefault("widths")
+        numbers = {f"_x{i}": F.expr(f"coalesce({quote(c)}, 0D)") for i, c in enumerate(numeric)}
+        # An unseen value gets the code after the last level, which MLlib's encoder leaves out.
+        codes = {
+            f"_code{first}": F.expr(f"coalesce({quote(slot)} - {first}, {width})").alias(
+                f"_code{first}", metadata={"ml_attr": {"type": "nominal", "num_vals": width + 1}}
+            )
+            for slot, width, first in zip(self.slot_columns, widths, accumulate([0, *widths]))
+            if width
+        }
+        indicators = [f"{name}_vector" for name in codes]
+        parts = super()._apply(df).withColumns(numbers).select("*", *codes.values())
+        if codes:
+            # The fit takes the sizes from the metadata and reads no rows.
+            encoder = feature.OneHotEncoder(inputCols=list(codes), outputCols=indicators)
+            parts = encoder.fit(parts).transform(parts)
+        assembler = feature.VectorAssembler(inputCols=[*numbers, *indicators], outputCol="_vector")
+        size = {"ml_attr": {"num_attrs": len(numbers) + self.n_slots}}
+        vector = F.col("_vector").alias("features", metadata=size)
+        return assembler.transform(parts).select(*map(quote, df.columns), vector)
 
 
 class BaseRate(FeatureModel):
@@ -129,7 +149,7 @@ def training_set(examples: DataFrame, problem: Problem = CUSTOMER_RISK) -> Itera
     examples = examples.where(is_labelled(problem.label))
     stages = SideBySide(
         [SignedLog(inputCols=problem.heavy_tailed), Standardizer(problem.numeric)],
-        [OneHotEncoder(problem.categorical, minShare=_MIN_LEVEL_SHARE)],
+        [OneHotEncoder(problem.categorical)],
     )
     fitted, (goods, bads) = concurrently(
         examples.sparkSession,

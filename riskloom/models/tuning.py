@@ -67,7 +67,7 @@ def _search(data: TrainingSet, rows: DataFrame, n_folds: int, name: str, grid: G
     fitted = CrossValidator(
         estimator=classifier,
         estimatorParamMaps=candidates,
-        evaluator=BinaryClassificationEvaluator(),
+        evaluator=BinaryClassificationEvaluator(numBins=0),
         numFolds=n_folds,
         foldCol="fold",
         parallelism=len(candidates),

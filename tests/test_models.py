@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from riskloom.functions.columns import SchemaError
-from riskloom.models.classifiers import CLASSIFIERS, score, train
+from riskloom.models.classifiers import CLASSIFIERS, Problem, score, train, vectorizer_of
 from riskloom.models.serving import answer_requests
 from riskloom.operators.evaluation import classification_metrics, roc_auc
 from riskloom.operators.splitting import split_by_key
@@ -52,6 +52,18 @@ def test_split_holds_a_fifth_of_each_class_and_never_moves_anyone(spark, data_di
     assert alone.where("data_split = 'train'").isEmpty()
 
 
+def test_a_thousand_rare_levels_all_reach_the_classifier(spark):
+    rows = spark.range(12_000).selectExpr(
+        "id", "string(id % 1000) provider", "double(id % 7) noise", "pmod(hash(id % 1000), 2) bad"
+    )
+    problem = Problem("bad", numeric=["noise"], categorical=["provider"], keys=["id"])
+    (model,) = train(rows.where("id < 10000"), ["logistic_regression"], problem).values()
+    assert vectorizer_of(model).sources() == ["noise"] + ["provider"] * 1000
+    assert len(model.transform(rows).first().features.indices) <= 2
+    held_out = score(model, rows.where("id >= 10000")).select("probability", "bad")
+    assert area_under_curve(held_out.collect()) > 0.99
+
+
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_classifier_is_good_saved_and_blind_to_test_labels(spark, folder, output, tmp_path, name):
     job = getattr(training, name)

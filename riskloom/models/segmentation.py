@@ -5,7 +5,6 @@ high risk. Distances are between z values; a measure that is constant adds nothi
 MLlib's K-Means takes no starting centres, so each of Lloyd's iterations is an aggregation here.
 """
 
-import logging
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -24,15 +23,13 @@ from riskloom.operators.running_totals import running_totals
 from riskloom.schema import RFM_MEASURES, RISK_LABEL
 from riskloom.session import cached, concurrently
 
-log = logging.getLogger(__name__)
-
 # A point is (recency, frequency, monetary), in their own units.
 Point = Sequence[float]
 
 # Long silence raises risk; frequent and large payments lower it.
 _RISK_SIGNS = (1, -1, -1)
 
-_MAX_ITERATIONS = 200
+_MAX_ITERATIONS = 1000
 
 # Clusters have settled when none would gain and lose more than this share of its customers.
 _SETTLED_SHARE = 0.003
@@ -76,7 +73,7 @@ def fit_segments(
     """
     with _points(measures) as points:
         grid = GridSummary(points.df, points.z_sql())
-        starts = [[points.from_z(z) for z in grid.best_centres(k, seed)] for k in ks]
+        starts = [[points.from_z(z) for z in centres] for centres in grid.best_centres(ks, seed)]
         fits = [partial(points.settle, start, k) for start, k in zip(starts, ks)]
         return concurrently(measures.sparkSession, *fits)
 
@@ -195,8 +192,7 @@ class _Points:
                 break
             centres, means = means, list(step.means.values())
         else:
-            log.warning("The %d clusters have not settled", k)
-            centres = means
+            raise RuntimeError(f"{k} clusters have not settled in {_MAX_ITERATIONS} iterations")
         order = sorted(range(len(centres)), key=lambda number: self.risk(means[number]))
         return self.model([centres[number] for number in order], len(order) - 1)
 

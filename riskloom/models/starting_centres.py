@@ -2,65 +2,101 @@
 
 Spend and frequency are so heavy-tailed that a single random start often ends with two tiny
 clusters of big spenders and everybody else in the third, which would label nearly all customers
-high risk. Restarts on the full data would cost hundreds of scans. So one aggregation condenses
-the customers into grid cells, the restarts run on those, and the best is refined on the full data.
+high risk. Restarts on the customers themselves would cost hundreds of scans. So one aggregation
+condenses all of them into weighted grid cells, the restarts run on every one of those cells, and
+the best is refined on the full data. All restarts advance together, in one aggregation per round.
 """
 
+import math
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import array_literal
+from riskloom.sources.storage import scratch_table
+
+Centres = list[list[float]]
+
 _CELLS_PER_DEVIATION = 16
-_MAX_CELLS = 5000
+_CELLS_PER_TASK = 10_000
 _RESTARTS = 12
-_ITERATIONS = 100
+
+# A restart has converged when a round lowers its cost by less than this share.
+_TOLERANCE = 1e-3
 
 
 class GridSummary:
-    """The weight and mean z values of the grid cells that matter most to the K-Means cost."""
+    """``cells`` has the ``weight`` and the ``mean`` z values of each grid cell with a customer."""
 
     def __init__(self, df: DataFrame, z_values: Sequence[str]):
         # Cells widen away from the mean, so that long tails need few of them.
         cell = [F.expr(f"floor({_CELLS_PER_DEVIATION} * asinh({z}))") for z in z_values]
         means = ", ".join(f"round(avg({z}), 12)" for z in z_values)
-        pull = " + ".join(f"pow(mean[{axis}], 2)" for axis in range(len(z_values)))
-        cells = (
-            df.groupBy(cell)
-            .agg(F.expr("count(*) AS weight"), F.expr(f"array({means}) AS mean"))
-            .orderBy(F.expr(f"-weight * (1 + {pull})"), "mean")
-            .take(_MAX_CELLS)
+        cells = scratch_table(
+            df.groupBy(F.array(cell).alias("cell")).agg(
+                F.expr("count(*) AS weight"), F.expr(f"array({means}) AS mean")
+            )
         )
-        self._weights = np.array([cell.weight for cell in cells], dtype=float)
-        self._means = np.array([cell["mean"] for cell in cells])
+        n_tasks = math.ceil(cells.count() / _CELLS_PER_TASK)
+        self.cells = cells.repartition(n_tasks, "cell") if n_tasks > 1 else cells.coalesce(1)
+        self._axes = range(len(z_values))
 
-    def best_centres(self, k: int, seed: int) -> list[list[float]]:
-        """Up to ``k`` centres, as z values: the cheapest outcome of several k-means++ starts."""
-        if not self._weights.size:
-            return []
-        random = np.random.default_rng(seed)
-        outcomes = [self._converge(self._spread(k, random)) for _ in range(_RESTARTS)]
-        return min(outcomes, key=lambda centres: self._costs(centres).sum()).tolist()
+    def best_centres(self, ks: Sequence[int], seed: int) -> list[Centres]:
+        """For each k, up to k centres as z values: the cheapest of several k-means++ starts."""
+        wanted = [k for k in ks for _ in range(_RESTARTS)]
+        outcomes = self._converge(self._spread(wanted, seed))
+        return [
+            min((o for run, o in outcomes.items() if wanted[run] == k), default=(0, []))[1]
+            for k in ks
+        ]
 
-    def _spread(self, k: int, random: np.random.Generator) -> np.ndarray:
-        chosen, odds = [], self._weights
-        while len(chosen) < k and odds.any():
-            chosen.append(random.choice(len(odds), p=odds / odds.sum()))
-            odds = self._costs(self._means[chosen])
-        return self._means[chosen]
+    def _spread(self, wanted: Sequence[int], seed: int) -> dict[int, Centres]:
+        """Draw each run's centres in turn, with odds of weight times squared distance."""
+        runs = {run: [] for run in range(len(wanted))}
+        for step in range(max(wanted, default=0)):
+            uniform = f"(pmod(xxhash64({seed:d}, run, {step}, cell), {1 << 40}) + 1) / {1 << 40}"
+            # The first of exponential clocks to ring is each cell with odds equal to its rate.
+            clock = f"-ln({uniform}) / (weight * coalesce(nearest.distance, 1))"
+            draws = (
+                self._assigned({run: runs[run] for run in runs if step < wanted[run]})
+                .where("nearest IS NULL OR nearest.distance > 0")
+                .groupBy("run")
+                .agg(F.expr(f"min_by(mean, {clock})"))
+            )
+            for run, centre in draws.collect():
+                runs[run].append(centre)
+        return runs
 
-    def _converge(self, centres: np.ndarray) -> np.ndarray:
-        for _ in range(_ITERATIONS):
-            nearest = self._distances(centres).argmin(axis=0)
-            members = (nearest == np.unique(nearest)[:, None]) * self._weights
-            previous, centres = centres, members @ self._means / members.sum(axis=1)[:, None]
-            if np.array_equal(previous, centres):
-                break
-        return centres
+    def _converge(self, moving: dict[int, Centres]) -> dict[int, tuple[float, Centres]]:
+        """Each run's cost and centres after Lloyd's rounds."""
+        centre = ", ".join(f"sum(weight * mean[{axis}]) / sum(weight)" for axis in self._axes)
+        outcomes = {}
+        while moving:
+            totals = (
+                self._assigned(moving)
+                .groupBy("run", "nearest.number")
+                .agg(F.expr("sum(weight * nearest.distance)"), F.expr(f"array({centre})"))
+            )
+            costs, moved = Counter(), defaultdict(list)
+            for run, _, cost, mean in sorted(totals.collect()):
+                costs[run] += cost
+                moved[run].append(mean)
+            moving = {
+                run: centres
+                for run, centres in moved.items()
+                if run not in outcomes or costs[run] < (1 - _TOLERANCE) * outcomes[run][0]
+            }
+            outcomes |= {run: (costs[run], centres) for run, centres in moved.items()}
+        return outcomes
 
-    def _costs(self, centres: np.ndarray) -> np.ndarray:
-        return self._weights * self._distances(centres).min(axis=0)
-
-    def _distances(self, centres: np.ndarray) -> np.ndarray:
-        return sum((axis[:, None] - cells) ** 2 for axis, cells in zip(centres.T, self._means.T))
+    def _assigned(self, runs: dict[int, Centres]) -> DataFrame:
+        """Each cell once per run, with ``number`` and ``distance`` of the ``nearest`` centre."""
+        entries = [{"run": run, "centres": centres} for run, centres in runs.items()]
+        constants = array_literal(entries, "struct<run int, centres array<array<double>>>")
+        distance = " + ".join(f"pow(mean[{axis}] - c[{axis}], 2)" for axis in self._axes)
+        options = f"transform(centres, (c, i) -> struct({distance} AS distance, i AS number))"
+        return self.cells.select("*", F.inline(constants)).selectExpr(
+            "* EXCEPT (centres)", f"array_min({options}) AS nearest"
+        )

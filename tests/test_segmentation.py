@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from riskloom.models import segmentation
 from riskloom.models.segmentation import SegmentModel, fit_repeatable_segments, fit_segments
+from riskloom.models.starting_centres import GridSummary
 from riskloom.plans import segments
 from riskloom.plans.segments_sql import RFM_METRICS
 from riskloom.sources.tables import small_table
@@ -39,11 +41,27 @@ def test_proxy_label_is_a_converged_clustering_ordered_by_risk(spark, data_dir,
     assert [row.n_customers for row in report] == list(np.bincount(segment))
 
 
-def test_heavy_tails_do_not_make_most_customers_high_risk(spark, tables):
-    labelled = segments.proxy_risk_label(spark, tables("sf0.1"))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_heavy_tails_do_not_make_most_customers_high_risk(spark, tables, scale):
+    labelled = segments.proxy_risk_label(spark, tables(scale))
     assert 0.1 < labelled.selectExpr("avg(is_high_risk)").first()[0] < 0.5
 
 
+def test_every_grid_cell_counts_towards_the_starting_centres(spark):
+    axes = [f"sinh((id DIV {30**axis} % 30 + 0.5) / 16)" for axis in range(3)]
+    customers = spark.range(27_000).union(spark.range(900))
+    grid = GridSummary(customers, axes)
+    assert grid.cells.selectExpr("count(*)", "sum(weight)").first() == (27_000, 27_900)
+    ((centre,),) = grid.best_centres([1], seed=1)
+    assert centre == pytest.approx(list(customers.selectExpr(*map("avg({})".format, axes)).first()))
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(segmentation, "_MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_segments(small_table(spark, [(r, 1, 1) for r in range(9)], MEASURES))
+
+
 def test_sweep_describes_converged_clusterings(spark, data_dir):
     rows = sorted(segments.rfm_cluster_count_sweep(spark, data_dir).collect())
     points = np.array([row[1:] for row in sql_rows(RFM_METRICS, data_dir)])

@@ -6,12 +6,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import quote
 from riskloom.functions.evidence import count_classes, is_labelled
-from riskloom.models.classifiers import vectorizer_of
+from riskloom.models.classifiers import UNTIL_CONVERGED, vectorizer_of
 from riskloom.sources.tables import small_table
 
 INTERCEPT = "intercept"
@@ -23,11 +24,13 @@ def logistic_coefficients(
     label: str,
     penalty: float = 0.005,
     tolerance: float = 1e-7,
+    non_negative: bool = False,
 ) -> DataFrame:
     """The logistic model with the least mean log loss plus ``penalty`` times squared coefficients.
 
     Features enter as they are, with null as 0, so standardised ones compare directly. The
-    intercept isn't penalised. Without both classes there is no optimum, and no rows.
+    intercept isn't penalised, and ``non_negative`` bounds only the coefficients. Without both
+    classes there is no optimum, and no rows.
     """
     vector = F.expr(f"array({', '.join(f'coalesce({quote(c)}, 0D)' for c in features)})")
     examples = df.where(is_labelled(label)).select(
@@ -38,8 +41,10 @@ def logistic_coefficients(
     if goods and bads:
         # MLlib's penalty is regParam / 2 times the squared norm.
         solver = LogisticRegression(
-            regParam=2 * penalty, standardization=False, maxIter=1000, tol=tolerance
+            regParam=2 * penalty, standardization=False, maxIter=UNTIL_CONVERGED, tol=tolerance
         )
+        if non_negative:
+            solver.setLowerBoundsOnCoefficients(DenseMatrix(1, len(features), [0] * len(features)))
         model = solver.fit(examples)
         objective = model.summary.objectiveHistory[-1]
         coefficients = zip([*features, INTERCEPT], [*model.coefficients.toArray(), model.intercept])

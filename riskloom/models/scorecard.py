@@ -59,10 +59,15 @@ class Points(FeatureModel):
 
 
 def fit_scorecard(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Bin and weigh the features, and fit a logistic model to the weights. Materialize first."""
+    """Bin and weigh the features, and fit a logistic model to the weights. Materialize first.
+
+    No coefficient may be negative. Among correlated features an unbounded fit reverses some, which
+    would reward riskier bins and give customers their safe traits as reasons.
+    """
     encoder = AutoWoeEncoder(features, label).fit(examples)
     weights = [f"{name}_woe" for name in features]
-    fitted = logistic_coefficients(encoder.transform(examples), weights, label, tolerance=1e-4)
+    weighed = encoder.transform(examples)
+    fitted = logistic_coefficients(weighed, weights, label, tolerance=1e-4, non_negative=True)
     points = {row.feature: -_POINTS_PER_LOG_ODDS * row.coefficient for row in fitted.collect()}
     scale = Points(
         inputCols=weights,

@@ -1,6 +1,7 @@
 """The scorecard's scores can be added up by hand from its table, and they predict risk."""
 
 import math
+from itertools import pairwise
 
 import pytest
 
@@ -39,6 +40,23 @@ def test_scores_and_reasons_follow_from_the_points_table(spark, tables, output):
         assert reasons == [*costly, None, None, None][:3]
 
 
+def test_riskier_bins_never_earn_more_and_safe_ones_are_never_a_reason(spark, tables, output):
+    table = scorecard.credit_scorecard(spark, tables("sf0.1"), output.root).collect()
+    bins = {name: [row for row in table if row.feature == name] for name, *_ in table}
+    for own in bins.values():
+        average = sum(row.bads for row in own) / sum(row.goods for row in own)
+        by_odds = sorted((row.bads / row.goods, -row.points) for row in own if row.goods * row.bads)
+        assert all(safer[1] <= riskier[1] + 1e-9 for safer, riskier in pairwise(by_odds))
+        assert all(row.points >= 0 for row in own if row.bads < average * row.goods)
+
+    model = output.current("scorecard")
+    answers = scorecard.score_reason_codes(spark, tables("sf0.01"), model_path=model)
+    requests = read_table(spark, tables("sf0.01"), "score_requests")
+    for row in answers.join(requests, "request_id").collect():
+        for reason in filter(None, (row.reason_1, row.reason_2, row.reason_3)):
+            assert points_by_hand(bins[reason], row[reason]) < 0
+
+
 def test_scores_separate_new_customers(spark, tables):
     answers = scorecard.score_reason_codes(spark, tables("sf0.01"))
     judged = answers.join(read_table(spark, tables("sf0.01"), "risk_labels"), "customer_id")

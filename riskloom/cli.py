@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from importlib import import_module
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -15,14 +15,15 @@ from riskloom import plans
 from riskloom.session import build_session
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``riskloom.plans`` that go from a data folder to a DataFrame."""
+def find_jobs(modules: Iterable[str] | None = None) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions from a data folder to a DataFrame, by default in ``riskloom.plans``."""
     jobs = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+    in_plans = [found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+    for module in modules or in_plans:
+        for name, function in inspect.getmembers(import_module(module), inspect.isfunction):
             signature = inspect.signature(function)
             if (
-                function.__module__ == module.name
+                function.__module__ == module
                 and not name.startswith("_")
                 and list(signature.parameters)[:2] == ["spark", "data_dir"]
                 and signature.return_annotation is DataFrame
@@ -31,14 +32,16 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Iterable[str] | None = None) -> None:
     """Run one job, and show the first rows of its result or store all of them."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(find_jobs(modules)).parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
 
     spark = build_session(f"riskloom {job.__name__}")
+    for setting in options.pop("conf"):
+        spark.conf.set(*setting.split("=", 1))
     for name, parameter in inspect.signature(job).parameters.items():
         if _plain_type(parameter) is DataFrame and options[name]:
             options[name] = spark.read.parquet(options[name])
@@ -49,15 +52,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskloom", description="Credit-risk jobs on Spark.")
+def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="riskloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input")
         command.add_argument("--result-dir", help="a new folder for the result, as Parquet")
+        command.add_argument("--conf", action="append", default=[], help="a setting, as key=value")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser

@@ -35,6 +35,13 @@ def parse_date_or_timestamp(text: Column) -> Column:
     return F.replace(clock, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
 
 
+def parse_formatted(text: Column, date_format: str) -> Column:
+    """The clock as written in a Spark pattern such as ``dd/MM/yyyy HH:mm``; null if malformed."""
+    # ``try_to_timestamp`` would go through the session's zone, and move a time in a skipped hour.
+    record = F.to_json(F.struct(text.alias("time")))
+    return F.from_json(record, "time timestamp_ntz", {"timestampNTZFormat": date_format}).time
+
+
 def instant(text: str) -> Column:
     """A constant wall-clock time, given as an ISO date or date and time."""
     return F.lit(text).cast("timestamp_ntz")

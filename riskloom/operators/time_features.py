@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column, text_columns
-from riskloom.functions.temporal import CALENDAR_PARTS, date_parts, parse_date_or_timestamp
+from riskloom.functions.temporal import (
+    CALENDAR_PARTS,
+    date_parts,
+    parse_date_or_timestamp,
+    parse_formatted,
+)
 from riskloom.schema import EVENT_TIME
 
 
-def parse_times(df: DataFrame, name: str, strict: bool = False) -> DataFrame:
+def parse_times(
+    df: DataFrame, name: str, strict: bool = False, date_format: str | None = None
+) -> DataFrame:
     """Add ``date_status`` ('ok', 'missing' or 'malformed') and ``parsed_time`` for a text column.
 
+    The text must follow ``date_format``, a Spark datetime pattern, or else have its year first.
     With ``strict``, malformed text fails the job instead, and the error quotes it.
     """
     text = column(name)
-    parsed = parse_date_or_timestamp(text)
+    parsed = parse_formatted(text, date_format) if date_format else parse_date_or_timestamp(text)
     if strict:
         failure = F.raise_error(F.concat(F.lit(f"Malformed time in {name}: "), text))
         parsed = F.coalesce(parsed, F.when(text.isNotNull(), failure))
@@ -28,11 +36,13 @@ def parse_times(df: DataFrame, name: str, strict: bool = False) -> DataFrame:
     return df.withColumn("parsed_time", parsed).withColumn("date_status", status)
 
 
-def with_typed_time(df: DataFrame, time: str = EVENT_TIME) -> DataFrame:
+def with_typed_time(
+    df: DataFrame, time: str = EVENT_TIME, date_format: str | None = None
+) -> DataFrame:
     """Strictly parse a time that is held as text, as after reading CSV, in its place."""
     if time not in text_columns(df):
         return df
-    parsed = parse_times(df, time, strict=True)
+    parsed = parse_times(df, time, strict=True, date_format=date_format)
     return parsed.withColumn(time, F.col("parsed_time")).drop("parsed_time", "date_status")
 
 
@@ -41,9 +51,11 @@ def add_date_parts(
     time: str = EVENT_TIME,
     prefix: str = "trans",
     parts: Sequence[str] = CALENDAR_PARTS,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Add ``<prefix>_<part>`` columns. A time held as text is first parsed strictly, in place."""
-    return with_typed_time(df, time).withColumns(date_parts(column(time), prefix, parts))
+    typed = with_typed_time(df, time, date_format)
+    return typed.withColumns(date_parts(column(time), prefix, parts))
 
 
 def payment_time_features(payments: DataFrame) -> DataFrame:

@@ -18,13 +18,16 @@ _AMOUNT = "transaction_amount"
 _DATE = "transaction_date"
 
 
-def standardize_ledger_dates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def standardize_ledger_dates(
+    spark: SparkSession, data_dir: str, strict: bool = False, date_format: str | None = None
+) -> DataFrame:
     """Turn the ledger's date texts into timestamps and date parts, flagging malformed ones.
 
+    ``date_format`` is a pattern such as ``dd/MM/yyyy`` for texts that don't start with the year.
     With ``strict``, a malformed text fails the job instead.
     """
     parts = [f"transaction_{part}" for part in CALENDAR_PARTS]
-    dated = _dated_entries(spark, data_dir, strict)
+    dated = _dated_entries(spark, data_dir, date_format, strict)
     return dated.select(CUSTOMER, _DATE, "date_status", "parsed_time", *parts)
 
 
@@ -33,13 +36,18 @@ def ledger_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.amount_stats(read_table(spark, data_dir, "ledger_entries"), _AMOUNT)
 
 
-def ledger_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ledger_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    date_format: str | None = None,
+) -> DataFrame:
     """Amount statistics and the parts of the latest valid date, per ledger customer.
 
     Also stores every entry with its date parts, and the entries whose date is malformed.
     """
     output = OutputFolder(spark, output_dir)
-    entries = output.write("dated_entries", _dated_entries(spark, data_dir))
+    entries = output.write("dated_entries", _dated_entries(spark, data_dir, date_format))
     stats = customers.amount_stats(entries, _AMOUNT, extra=[F.max("parsed_time").alias("latest")])
     features, malformed = output.write_all(
         ledger_features=stats.withColumns(date_parts("latest", "transaction")).drop("latest"),
@@ -61,6 +69,8 @@ def ledger_stats_with_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _dated_entries(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    parsed = parse_times(read_table(spark, data_dir, "ledger_entries"), _DATE, strict)
+def _dated_entries(
+    spark: SparkSession, data_dir: str, date_format: str | None, strict: bool = False
+) -> DataFrame:
+    parsed = parse_times(read_table(spark, data_dir, "ledger_entries"), _DATE, strict, date_format)
     return add_date_parts(parsed, "parsed_time", "transaction")

@@ -1,7 +1,7 @@
 """Reading and writing ordinary CSV files that have a header."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -40,36 +40,63 @@ def read_csv(
     multi_line: bool = False,
     null_tokens: Sequence[str] = COMMON_NULL_TOKENS,
 ) -> DataFrame:
-    """Read CSV files. Short rows are filled up with nulls; a row with too many fields is an error.
+    """Read CSV files as ``read_csv_texts`` does, and type their columns.
 
     ``schema`` picks and types columns by header name. Without it, one pass over all values infers
     the types; Spark's own inference knows a single null token and would make most columns text.
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    """
+    texts = read_csv_texts(spark, path, multi_line, null_tokens)
+    if not schema:
+        return with_types(texts, {})
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return texts.select([column(f.name).cast(f.dataType).alias(f.name) for f in fields])
+
+
+def read_csv_texts(
+    spark: SparkSession,
+    path: str,
+    multi_line: bool = False,
+    null_tokens: Sequence[str] = COMMON_NULL_TOKENS,
+) -> DataFrame:
+    """The fields of CSV files as text. Short rows are filled up with nulls.
+
+    Files whose headers differ, if only in order, and rows with too many fields are errors. So is a
+    line break inside quotes, unless ``multi_line`` allows it at the price of one task per file.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multi_line)
     header = reader.csv(path).schema
     if not (names := header.fieldNames()):
         raise SchemaError(f"{path} has no header")
-    # One column more than the header has catches surplus fields; Spark logs that as a mismatch.
-    fits = F.assert_true(F.col("_surplus").isNull(), f"{path} has a row with too many fields")
-    texts = (
-        reader.schema(header.add("_surplus", "string"))
+    # Spark checks each file's header, and hands over the text of any row of another width.
+    reader.options(enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord="_uneven")
+    uneven = F.col("_uneven")
+    one_more = ", ".join(f"_{number} string" for number in range(len(names) + 1))
+    surplus = F.from_csv(uneven, one_more, {"escape": _DIALECT["escape"]})[f"_{len(names)}"]
+    fault = F.when(surplus.isNotNull(), "too many fields")
+    if not multi_line:
+        fault = fault.when(F.regexp_count(uneven, F.lit('"')) % 2 == 1, "an unclosed quote")
+    message = F.format_string("%s has %s in the row of %s", F.lit(path), fault, column(names[0]))
+    return (
+        reader.schema(header.add("_uneven", "string"))
         .csv(path)
-        .where(fits.isNull())
+        .where(F.assert_true(fault.isNull(), message).isNull())
         .select([drop_null_token(column(name), null_tokens).alias(name) for name in names])
     )
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    types = {field.name: field.dataType for field in schema} if schema else _infer_types(texts)
-    return texts.select([column(name).cast(kind).alias(name) for name, kind in types.items()])
+
+
+def with_types(texts: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    """Give text columns their declared types, and the others the narrowest that fits all values."""
+    undeclared = texts.drop(*declared)
+    types = {**declared, **(_infer_types(undeclared) if undeclared.columns else {})}
+    return texts.select([column(name).cast(types[name]).alias(name) for name in texts.columns])
 
 
 def try_read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
 ) -> DataFrame | None:
     """Like ``read_csv``, but log the cause and return None for a missing or unreadable file."""
     try:
-        df = read_csv(spark, path, schema)
+        df = read_csv(spark, path, schema, multi_line)
         if schema:
             # Nothing has been parsed yet, so a bad row would otherwise fail the caller's job.
             df.write.format("noop").mode("append").save()

@@ -1,7 +1,7 @@
 """The tables of a data folder, each a file or a folder named ``<table>.parquet``."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,18 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.columns import nan_to_null, standardize_names
 from riskloom.operators.time_features import with_typed_time
-from riskloom.schema import TIME_COLUMNS
-from riskloom.sources.csv_files import read_csv
+from riskloom.schema import PAYMENT_FIELDS, TIME_COLUMNS
+from riskloom.sources.csv_files import read_csv_texts, with_types
 from riskloom.sources.storage import StoragePath
 
+# Session settings for tables held as CSV: the pattern of their times if it isn't year first, and
+# whether their quoted fields may hold line breaks.
+CSV_DATE_FORMAT = "spark.riskloom.csv.dateFormat"
+CSV_MULTI_LINE = "spark.riskloom.csv.multiLine"
+
+# Times stay text until they are parsed.
+_CSV_TYPES = PAYMENT_FIELDS | dict.fromkeys([*TIME_COLUMNS, "transaction_date"], "string")
+
 FILE_STREAM_OPTIONS = {
     # A backlog is worked off in micro-batches of about this size rather than in one huge batch.
     "maxBytesPerTrigger": 64 << 30,
@@ -22,15 +30,24 @@ FILE_STREAM_OPTIONS = {
 }
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``read_table`` would find the table."""
+    paths = [StoragePath(spark, f"{data_dir}/{name}.{ending}") for ending in ("parquet", "csv")]
+    return any(path.exists() for path in paths)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole table. NaN becomes null here, so that operators know only one kind of gap.
 
-    Where there is only a ``<table>.csv``, that is read with inferred types and standard names.
+    Where there is only a ``<table>.csv``, that is read with standard names. Known columns get their
+    declared types, so the ids 007 and 7 stay apart, and the types of the others are inferred.
     """
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if not StoragePath(spark, parquet).exists() and StoragePath(spark, csv).exists():
-        texts = standardize_names(read_csv(spark, csv))
-        return reduce(with_typed_time, TIME_COLUMNS, texts)
+        multi_line = spark.conf.get(CSV_MULTI_LINE, "false").lower() == "true"
+        typed = with_types(standardize_names(read_csv_texts(spark, csv, multi_line)), _CSV_TYPES)
+        parse = partial(with_typed_time, date_format=spark.conf.get(CSV_DATE_FORMAT, None))
+        return reduce(parse, TIME_COLUMNS, typed)
     return nan_to_null(spark.read.parquet(parquet))
 
 

@@ -65,21 +65,19 @@ def customer_profile(payments: DataFrame, as_of: str | None = None) -> DataFrame
     )
 
 
-def payment_moments(payments: DataFrame) -> DataFrame:
-    """Counts, sums and maxima per customer, with one row for the payments that have none."""
+def payment_moments(payments: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """Counts, sums, maxima and ``extra`` aggregates per customer, and for payments without one."""
     whole = dict(payments.dtypes)["abs_value"].endswith("int")
-    measured = with_typed_time(payments).selectExpr(
-        CUSTOMER,
-        TRANSACTION,
-        EVENT_TIME,
-        "abs_value",
-        f"CAST(abs_value AS {'DECIMAL(19, 0)' if whole else 'DOUBLE'}) AS wide_value",
-        f"hour({EVENT_TIME}) AS hour",
-        f"weekday({EVENT_TIME}) AS weekday",
+    measured = with_typed_time(payments).withColumns(
+        {
+            "wide_value": F.col("abs_value").cast("decimal(19, 0)" if whole else "double"),
+            "hour": F.hour(EVENT_TIME),
+            "weekday": F.weekday(EVENT_TIME),
+        }
     )
     moments = MOMENT_SUMS | MOMENT_MAXIMA
     return measured.groupBy(CUSTOMER).agg(
-        *[F.expr(f"{aggregate} AS {name}") for name, aggregate in moments.items()]
+        *[F.expr(f"{aggregate} AS {name}") for name, aggregate in moments.items()], *extra
     )
 
 

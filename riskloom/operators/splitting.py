@@ -1,6 +1,7 @@
 """Dividing rows into training and test data, by key or by time of arrival."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ IS_TEST = f"{SPLIT} = 'test'"
 TRAINING_CUTOFF = "2024-07-01"
 
 _RESOLUTION = 1 << 32
+_BEGINNING = datetime.min
 
 
 def split_by_key(
@@ -46,15 +48,32 @@ def arrived_before(df: DataFrame, cutoff: str) -> DataFrame:
     return df.where(F.col(ARRIVAL_TIME) < instant(cutoff))
 
 
-def loads_by_arrival(df: DataFrame, cutoffs: Sequence[str]) -> dict[str, DataFrame]:
-    """The rows before, between and after the cutoffs, each part named for its span of arrival."""
-    loads = {}
-    for start, end in pairwise(["", *sorted(cutoffs), ""]):
-        rows = arrived_before(df, end) if end else df
-        if start:
-            rows = rows.where(F.col(ARRIVAL_TIME) >= instant(start))
-        loads[f"{start}..{end}"] = rows
-    return loads
+def training_rows(df: DataFrame, cutoff: str | None) -> DataFrame:
+    """The rows known at ``cutoff``; all rows if it is empty or the table has no time of arrival."""
+    return arrived_before(df, cutoff) if cutoff and ARRIVAL_TIME in df.columns else df
+
+
+def loads_by_arrival(
+    df: DataFrame, cutoffs: Sequence[str], begun: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """A log's loads in order, each named for the span of arrival that it really covers.
+
+    First come the loads that earlier runs have ``begun``, unchanged, so that applying one again is
+    recognized. The rows that have arrived since are cut at the cutoffs, and their last load ends
+    just after the newest. The log must grow in order of arrival.
+    """
+    ends = sorted({datetime.fromisoformat(name.partition("..")[2]) for name in begun})
+    covered = max(ends, default=_BEGINNING)
+    arrival = F.col(ARRIVAL_TIME)
+    newest = df.where(arrival >= instant(str(covered))).select(F.max(arrival)).first()[0]
+    if newest is not None:
+        times = sorted(set(map(datetime.fromisoformat, cutoffs)))
+        ends += [time for time in times if covered < time <= newest]
+        ends.append(newest + datetime.resolution)
+    return {
+        f"{start}..{end}": arrived_before(df, end).where(arrival >= instant(start))
+        for start, end in pairwise(map(str, [_BEGINNING, *(ends or [_BEGINNING])]))
+    }
 
 
 def _draw(purpose: str, key: str, seed: int, outcomes: int) -> Column:

@@ -5,20 +5,24 @@ stop at any point leaves the previous table readable.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.temporal import instant
 from riskloom.operators import customers
 from riskloom.operators.deduplication import latest_versions
 from riskloom.operators.reshape import pile
 from riskloom.operators.splitting import loads_by_arrival
-from riskloom.schema import CUSTOMER, PROFILE_CATEGORIES, TRANSACTION
+from riskloom.schema import ARRIVAL_TIME, CUSTOMER, PROFILE_CATEGORIES, TRANSACTION
 from riskloom.session import concurrently
 from riskloom.sources.incremental_table import IncrementalTable
 from riskloom.sources.storage import OutputFolder
 from riskloom.sources.tables import read_table
 
+ARRIVALS = {"first_arrival": "min", "last_arrival": "max"}
+
 
 def upsert_processed_payments(
     spark: SparkSession,
@@ -26,9 +30,13 @@ def upsert_processed_payments(
     output_dir: str | None = None,
     cutoffs: Sequence[str] = ("2024-04-01", "2024-08-01"),
 ) -> DataFrame:
-    """Merge the log, load by load, into a table with the latest version of every payment."""
+    """Merge the log, load by load, into a table with the latest version of every payment.
+
+    Run again on the same ``output_dir``, with any cutoffs, it merges just what has arrived since.
+    """
     output = OutputFolder(spark, output_dir)
-    for load_id, load in loads_by_arrival(read_table(spark, data_dir, "payments"), cutoffs).items():
+    tables = processed_payments(output), unidentified_payments(output)
+    for load_id, load in _open_loads(read_table(spark, data_dir, "payments"), cutoffs, tables):
         merge_payment_load(load, load_id, output)
     return processed_payments(output).read()
 
@@ -39,11 +47,23 @@ def refresh_customer_profile(
     output_dir: str | None = None,
     cutoffs: Sequence[str] = ("2024-09-01",),
 ) -> DataFrame:
-    """Build the stored customer profile from the log's first load, and refresh it with the rest."""
+    """Build the stored customer profile from the log's first load, and refresh it with the rest.
+
+    Run again on the same ``output_dir``, with any cutoffs, it adds just what has arrived since.
+    ``refresh_action`` says whether the payments from the last cutoff on 'inserted' or 'updated' a
+    customer, or whether they were 'kept' with only recency moved on.
+    """
     output = OutputFolder(spark, output_dir)
-    for load_id, load in loads_by_arrival(read_table(spark, data_dir, "payments"), cutoffs).items():
+    tables = _stored_state(output), stored_profile(output)
+    for load_id, load in _open_loads(read_table(spark, data_dir, "payments"), cutoffs, tables):
         refresh_profile(load, load_id, output)
-    return stored_profile(output).read()
+    since = instant(str(max(map(datetime.fromisoformat, cutoffs), default=datetime.min)))
+    action = (
+        F.when(F.col("first_arrival") >= since, "inserted")
+        .when(F.col("last_arrival") >= since, "updated")
+        .otherwise("kept")
+    )
+    return stored_profile(output).read().withColumn("refresh_action", action).drop(*ARRIVALS)
 
 
 def processed_payments(output: OutputFolder) -> IncrementalTable:
@@ -78,34 +98,42 @@ def merge_payment_load(load: DataFrame, load_id: str, output: OutputFolder) -> N
 def refresh_profile(load: DataFrame, load_id: str, output: OutputFolder) -> None:
     """Add a load to the stored sums and category counts, and publish the profile from those.
 
-    Earlier payments are never read again. ``refresh_action`` says whether the latest load
-    'inserted' or 'updated' a customer, or whether they were 'kept' with only recency moved on.
+    Earlier payments are never read again. The profile also has each customer's ``ARRIVALS``.
     """
-    state = IncrementalTable(output.spark, output.path("profile_state"), [CUSTOMER, "entry"])
-    state.merge(_profile_state(load, len(state.loads()) + 1), load_id, _merge_profile_state)
+    state = _stored_state(output)
+    state.merge(_profile_state(load), load_id, _merge_profile_state)
 
-    stored, latest = state.read(), len(state.loads())
+    stored = state.read()
     moments = stored.where("holds_moments")
-    action = f"""CASE {latest} WHEN first_load THEN 'inserted' WHEN last_load THEN 'updated'
-                               ELSE 'kept' END AS refresh_action"""
     profile = customers.profile_from_counts(
         moments,
         stored.where("NOT holds_moments"),
         customers.snapshot_time(moments, "last_time"),
-        extra=[F.expr(action)],
+        extra=list(map(F.col, ARRIVALS)),
     )
-    ordered = profile.selectExpr("* EXCEPT (refresh_action)", "refresh_action")
-    stored_profile(output).replace(ordered, load_id)
+    stored_profile(output).replace(profile, load_id)
 
 
-def _profile_state(load: DataFrame, number: int) -> DataFrame:
+def _stored_state(output: OutputFolder) -> IncrementalTable:
+    return IncrementalTable(output.spark, output.path("profile_state"), [CUSTOMER, "entry"])
+
+
+def _open_loads(
+    payments: DataFrame, cutoffs: Sequence[str], tables: Sequence[IncrementalTable]
+) -> list[tuple[str, DataFrame]]:
+    """The loads that some table lacks: one that an earlier run stopped in, and the new ones."""
+    applied = [set(table.loads()) for table in tables]
+    loads = loads_by_arrival(payments, cutoffs, set.union(*applied))
+    return [load for load in loads.items() if not all(load[0] in ids for ids in applied)]
+
+
+def _profile_state(load: DataFrame) -> DataFrame:
     """Moments and category counts share one table, so that they are committed together.
 
     ``entry`` spreads a customer's rows over many keys; it does no harm if two rows share one.
     """
-    moments = customers.payment_moments(load).selectExpr(
-        "*", "true AS holds_moments", f"{number} AS first_load", f"{number} AS last_load"
-    )
+    arrivals = [F.expr(f"{how}({ARRIVAL_TIME}) AS {name}") for name, how in ARRIVALS.items()]
+    moments = customers.payment_moments(load, arrivals).selectExpr("*", "true AS holds_moments")
     tallies = customers.category_tallies(load).selectExpr("*", "false AS holds_moments")
     return pile(moments, tallies).withColumn("entry", F.hash("holds_moments", *PROFILE_CATEGORIES))
 
@@ -113,8 +141,8 @@ def _profile_state(load: DataFrame, number: int) -> DataFrame:
 def _merge_profile_state(states: DataFrame) -> DataFrame:
     merges = {
         **dict.fromkeys([*customers.MOMENT_SUMS, "n_rows"], "sum"),
-        **dict.fromkeys([*customers.MOMENT_MAXIMA, "last_load"], "max"),
-        "first_load": "min",
+        **dict.fromkeys(customers.MOMENT_MAXIMA, "max"),
+        **ARRIVALS,
     }
     return states.groupBy(CUSTOMER, "entry", "holds_moments", *PROFILE_CATEGORIES).agg(
         *[F.expr(f"{how}({name}) AS {name}") for name, how in merges.items()]

@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.operators.joins import broadcast_if_small
 from riskloom.sources.storage import StoragePath, scratch_table
 
+# Files are sorted by a hash bucket of the key, so that Parquet's page indexes can skip buckets.
+_N_BUCKETS = 4096
+
 
 class _Part(NamedTuple):
     """A folder of rows. If it ``overrides``, earlier parts' rows with its keys no longer count."""
@@ -70,16 +74,23 @@ class IncrementalTable:
     ) -> bool:
         """Insert the rows of new keys; a known key gets ``combine`` of its stored and new rows.
 
-        Known keys are found from the key columns alone, so other stored rows aren't shuffled.
+        Only the load's buckets are read. Their key columns are probed with the load's keys, and
+        only the rows of the keys found are fetched, so untouched rows stay where they are as long
+        as those keys, by their measured size, fit a broadcast.
         """
 
         def add_parts(stored: list[_Part]) -> list[_Part]:
             parts = [*stored, self._write(rows)]
             if not stored:
                 return parts
-            new_keys = self._scan(parts[-1:], rows.schema).select(self.keys)
-            known = self._join(new_keys, self._scan(stored, rows.schema), "semi").distinct()
-            both = self._join(self._read(parts, rows.schema), scratch_table(known), "semi")
+            load = self._scan(parts[-1:], rows.schema)
+            buckets = ", ".join(map(str, [-1, *load.agg(F.collect_set("_bucket")).first()[0]]))
+            in_buckets = f"_bucket IN ({buckets}) OR _bucket IS NULL"
+            nearby = self._scan(parts, rows.schema).where(in_buckets)
+            stored_keys = nearby.where(f"_part < {len(stored)}").select(self.keys)
+            found = self._join(stored_keys, broadcast_if_small(load.select(self.keys)), "semi")
+            known = broadcast_if_small(scratch_table(found.distinct()))
+            both = self._current(self._join(nearby, known, "semi"), parts)
             return [*parts, self._write(combine(both), overrides=True)]
 
         return self._apply(load_id, rows.schema, add_parts)
@@ -108,11 +119,14 @@ class IncrementalTable:
 
     def _write(self, rows: DataFrame, overrides: bool = False) -> _Part:
         folder = f"part-{uuid.uuid4().hex}"
+        if self.keys:
+            bucket = F.pmod(F.hash(*[F.col(key).cast("string") for key in self.keys]), _N_BUCKETS)
+            rows = rows.withColumn("_bucket", bucket).sortWithinPartitions("_bucket")
         rows.write.parquet(f"{self.path}/{folder}")
         return _Part(folder, overrides)
 
     def _scan(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
+        reader = self.spark.read.schema(StructType([*schema]).add("_bucket", "integer"))
         scans = [
             reader.parquet(f"{self.path}/{folder}").selectExpr(
                 "*", f"{number} AS _part", f"{overrides and number > 0} AS _overrides"
@@ -122,10 +136,13 @@ class IncrementalTable:
         return reduce(DataFrame.union, scans)
 
     def _read(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
-        rows = self._scan(parts, schema)
+        return self._current(self._scan(parts, schema), parts)
+
+    def _current(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+        """Of scanned rows, those that no later part overrides."""
         if any(part.overrides for part in parts[1:]):
             rows = self._join(rows, rows.where("_overrides"), "anti", "own._part < other._part")
-        return rows.drop("_part", "_overrides")
+        return rows.drop("_part", "_overrides", "_bucket")
 
     def _join(self, own: DataFrame, other: DataFrame, how: str, *conditions: str) -> DataFrame:
         same_key = [f"own.{key} <=> other.{key}" for key in self.keys]

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {
@@ -57,10 +58,33 @@ def area_under_curve(cases: Iterable[tuple[float, int]]) -> float:
     return np.mean([np.mean(bad > goods) + np.mean(bad == goods) / 2 for bad in bads])
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stored_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gathers the physical plan of everything that is written or checkpointed within a block."""
+    frame_type, plans = type(spark.range(0)), []
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
+
+    def noted(df: DataFrame) -> DataFrame:
+        plans.append(physical_plan(df))
+        return df
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(lambda df: write(noted(df))))
+        patch.setattr(frame_type, "checkpoint", lambda df: checkpoint(noted(df)))
+        yield plans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -13,7 +13,7 @@ from riskloom.plans.incremental_sql import UPSERT_PROCESSED_PAYMENTS
 from riskloom.sources.incremental_table import IncrementalTable
 from riskloom.sources.storage import StoragePath
 from riskloom.sources.tables import read_table, small_table
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, settings, shuffled_bytes
 
 
 def stop(*_):
@@ -88,4 +88,43 @@ def test_a_refresh_that_stops_halfway_counts_its_load_once(
     unreadable = first.where("isnull(raise_error('an old load was read again'))")
     for load_id, load in [(first_id, unreadable), *loads[1:]]:
         incremental.refresh_profile(load, load_id, output)
-    assert_matches_sql(profile.read().drop("refresh_action"), CUSTOMER_PROFILE, tables("awkward"))
+    refreshed = profile.read().drop(*incremental.ARRIVALS)
+    assert_matches_sql(refreshed, CUSTOMER_PROFILE, tables("awkward"))
+
+
+@pytest.mark.parametrize(
+    "job", [incremental.upsert_processed_payments, incremental.refresh_customer_profile]
+)
+def test_reruns_over_a_growing_log_equal_a_fresh_run(spark, tables, tmp_path, output, job):
+    payments = read_table(spark, tables("sf0.001"), "payments")
+    for arrivals, cutoffs in [
+        ("received_at < '2024-09-15'", ["2024-09-01"]),
+        ("received_at >= '2024-09-15'", ["2024-09-01"]),
+        ("false", ["2024-09-01", "2024-09-15"]),
+    ]:
+        payments.where(arrivals).write.mode("append").parquet(str(tmp_path / "payments.parquet"))
+        fresh = job(spark, str(tmp_path), cutoffs=cutoffs[-1:])
+        assert_same_rows(job(spark, str(tmp_path), output.root, cutoffs), fresh)
+
+
+def test_a_begun_load_keeps_its_rows_when_the_log_grows(spark):
+    log = spark.range(1, 10).selectExpr("make_timestamp_ntz(2024, 1, id, 0, 0, 0) received_at")
+    begun = loads_by_arrival(log.where("day(received_at) <= 4"), ["2024-01-03", "2024-02-01"])
+    later = loads_by_arrival(log, ["2024-01-02", "2024-01-08"], begun)
+    assert list(later)[:2] == list(begun)
+    assert [load.count() for load in later.values()] == [2, 2, 3, 2]
+
+
+def test_a_small_load_does_not_shuffle_the_untouched_rows(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("k").sum("v").toDF("k", "v")
+
+    table = IncrementalTable(spark, str(tmp_path), ["k"])
+    table.merge(spark.range(300_000).selectExpr("md5(string(id)) k", "1L v"), "base", add_up)
+    small = spark.range(299_990, 300_010).selectExpr("md5(string(id)) k", "1L v")
+    before = shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for load_id in ("first", "second"):
+            table.merge(small, load_id, add_up)
+    assert 0 < shuffled_bytes(spark) - before < 100_000
+    assert dict(table.read().groupBy("v").count().collect()) == {1: 299_990, 2: 10, 3: 10}

@@ -1,6 +1,5 @@
 """One-hot encoding with sorted levels, for any number of levels."""
 
-import logging
 from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
@@ -17,10 +16,8 @@ from riskloom.operators.running_totals import running_totals
 from riskloom.sources.storage import materialize
 from riskloom.sources.tables import small_table
 
-log = logging.getLogger(__name__)
-
-# Beyond this many levels, a column per level would swamp the planner and the file footers.
-MAX_INDICATOR_COLUMNS = 1000
+# A column per level, or a list of slots per row, which suits thousands of levels and more.
+LAYOUTS = ("wide", "sparse")
 
 # How the level of nulls appears in an indicator's name.
 _NULL_LEVEL_NAME = "nan"
@@ -35,22 +32,17 @@ class OneHotEncoder(FeatureEstimator):
 
     dropFirst = param("dropFirst", "whether each column's first level goes without a slot")
     nullLevel = param("nullLevel", "whether null, where it occurs, is a level")
-    minShare = param("minShare", "the share of rows that a value needs to be a level")
-
-    def __init__(
-        self,
-        inputCols: Sequence[str],
-        dropFirst: bool = False,
-        nullLevel: bool = True,
-        minShare: float = 0.0,
-    ):
-        super().__init__(
-            inputCols=inputCols, dropFirst=dropFirst, nullLevel=nullLevel, minShare=minShare
-        )
+
+    def __init__(self, inputCols: Sequence[str], dropFirst: bool = False, nullLevel: bool = True):
+        super().__init__(inputCols=inputCols, dropFirst=dropFirst, nullLevel=nullLevel)
 
     def _learn(self, df: DataFrame) -> "OneHotModel":
+        return self.fit_staggered(stagger(df, self.getInputCols()))
+
+    def fit_staggered(self, values: DataFrame) -> "OneHotModel":
+        """Fit on values in the form that ``stagger`` gives, such as a tally that already exists."""
         columns = self.getInputCols()
-        ranked, sizes = _rank_levels(self._levels(df), columns)
+        ranked, sizes = _rank_levels(self._levels(values), columns)
         dropped = int(self.getOrDefault("dropFirst"))
         widths = [max(sizes.get(position, 0) - dropped, 0) for position in range(len(columns))]
         first_slots = array_literal(accumulate(widths, initial=-dropped), "bigint")
@@ -61,17 +53,14 @@ class OneHotEncoder(FeatureEstimator):
         )
         return OneHotModel(CategoryTable(slots), inputCols=columns, widths=widths)
 
-    def _levels(self, df: DataFrame) -> DataFrame:
+    def _levels(self, values: DataFrame) -> DataFrame:
         columns = self.getInputCols()
         levels = (
-            stagger(df, columns)
-            .groupBy("_position", *map(quote, columns))
-            .agg(F.expr("count(*) AS _rows"))
+            values.select("_position", *map(quote, columns))
+            .distinct()
             .withColumn("_category", staggered_text(columns))
             .selectExpr("*", "_category IS NULL AS _is_null", "1L AS _level")
         )
-        if min_share := self.getOrDefault("minShare"):
-            levels = levels.where(F.col("_rows") >= df.select(F.count("*") * min_share).scalar())
         return levels if self.getOrDefault("nullLevel") else levels.where("NOT _is_null")
 
 
@@ -113,6 +102,14 @@ class OneHotModel(FeatureModel):
             parts.append(f"slice({ruler}, int(coalesce({end + 1} - {name}, 1)), {width})")
         return F.expr(f"concat({', '.join(parts)})")
 
+    def to_tables(self, name: str, encoded: DataFrame, layout: str) -> dict[str, DataFrame]:
+        """Transformed rows as a table in one of ``LAYOUTS``; if sparse, also ``<name>_slots``."""
+        if layout not in LAYOUTS:
+            raise ValueError(f"Unknown layout {layout!r}; choose from {', '.join(LAYOUTS)}")
+        if layout == "wide":
+            return {name: self.to_wide(encoded)}
+        return {name: self.to_sparse(encoded), f"{name}_slots": self.slot_names()}
+
     def to_sparse(self, encoded: DataFrame) -> DataFrame:
         """Transformed rows with ``active_slots`` and ``n_slots`` in place of the input columns."""
         present = [f"if({s} IS NULL, array(), array({s}))" for s in map(quote, self.slot_columns)]
@@ -124,11 +121,7 @@ class OneHotModel(FeatureModel):
         """Transformed rows with a 0/1 column per slot in place of the input columns.
 
         Spark ignores case in names, so a name that is already taken gets its slot appended.
-        With too many slots for a table, the same matrix comes in the form of ``to_sparse``.
         """
-        if self.n_slots > MAX_INDICATOR_COLUMNS:
-            log.warning("%d indicators are too many columns; using the sparse form", self.n_slots)
-            return self.to_sparse(encoded)
         replaced = {*self.getInputCols(), *self.slot_columns}
         names = [name for name in encoded.columns if name not in replaced]
         values = list(map(quote, names))

@@ -18,8 +18,6 @@ from riskloom.functions.csv_text import (
 )
 from riskloom.schema import PAYMENT_FIELDS
 
-IS_SKIPPED = "line_no = 1 OR raw_line = ''"
-
 _TYPED_FIELDS = {name: kind for name, kind in PAYMENT_FIELDS.items() if kind != "string"}
 
 # From the narrowest to the widest.
@@ -31,8 +29,18 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
     Headers (line 1) and empty lines are 'skipped'. A line is 'rejected' for the first reason that
     applies: 'quoting', 'field_count', or 'bad_value' in the field ``field_name``. The rest are
-    'accepted'.
+    'accepted'. Only rejected lines keep their ``raw_line``.
     """
+    return skip_headers(parse_lines(lines))
+
+
+def skip_headers(parsed: DataFrame) -> DataFrame:
+    """The part of ``judge_lines`` that needs ``line_no``."""
+    return parsed.withColumn("verdict", F.expr("if(line_no = 1, 'skipped', verdict)"))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The part of ``judge_lines`` that needs only ``raw_line``."""
     texts = _with_fields(lines).withColumns(
         {name: drop_null_token(F.get("fields", i)) for i, name in enumerate(PAYMENT_FIELDS)}
     )
@@ -41,13 +49,14 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         | {f"has_{name}": F.expr(f"{name} IS NOT NULL") for name in _TYPED_FIELDS}
     )
     first_unfit = " ".join(f"WHEN has_{c} AND {c} IS NULL THEN '{c}'" for c in _TYPED_FIELDS)
-    finding = f"""CASE WHEN {IS_SKIPPED} THEN 'skipped'
+    finding = f"""CASE WHEN raw_line = '' THEN 'skipped'
                        WHEN fields IS NULL THEN 'quoting'
                        WHEN array_size(fields) <> {len(PAYMENT_FIELDS)} THEN 'field_count'
                        {first_unfit} ELSE 'accepted' END"""
     is_fine, is_field = "finding IN ('accepted', 'skipped')", f"finding IN {tuple(_TYPED_FIELDS)}"
     return typed.withColumn("finding", _computed_once(F.expr(finding))).selectExpr(
-        *lines.columns,
+        *lines.drop("raw_line").columns,
+        f"if({is_fine}, NULL, raw_line) AS raw_line",
         *PAYMENT_FIELDS,
         f"CASE WHEN {is_field} THEN 'bad_value' WHEN NOT {is_fine} THEN finding END AS reason",
         f"if({is_field}, finding, NULL) AS field_name",

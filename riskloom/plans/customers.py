@@ -12,24 +12,45 @@ from riskloom.functions.columns import numeric_columns
 from riskloom.operators import customers, history, trailing
 from riskloom.schema import CUSTOMER
 from riskloom.sources.storage import OutputFolder, materialize
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import has_table, read_table
 
 log = logging.getLogger(__name__)
 
 
 def customer_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: str | None = None,
+    recency: DataFrame | None = None,
 ) -> DataFrame:
-    """Store one row per customer: spend, timing, frequency, recency and usual categories."""
+    """Store one row per customer: spend, timing, frequency, recency and usual categories.
+
+    Given a table of ``customer_id`` and ``recency``, that is used instead of the payments' own.
+    """
     payments = read_table(spark, data_dir, "payments")
-    return store_profile(payments, OutputFolder(spark, output_dir), as_of)
+    if recency is None:
+        profile = customers.customer_profile(payments, as_of)
+    else:
+        profile = customers.customer_features(payments, recency.select(CUSTOMER, "recency"))
+    return store_profile(profile, OutputFolder(spark, output_dir))
+
+
+def current_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the folder's table ``customer_profile``, or else build the profile from the payments.
+
+    Every job that starts from profiles calls this, so storing that table spares them all the log.
+    """
+    if has_table(spark, data_dir, "customer_profile"):
+        return read_table(spark, data_dir, "customer_profile")
+    return customers.customer_profile(read_table(spark, data_dir, "payments"))
 
 
-def store_profile(payments: DataFrame, output: OutputFolder, as_of: str | None = None) -> DataFrame:
-    """Write the profile of these payments' customers, and report how many there are."""
-    profile = output.write("customer_profile", customers.customer_profile(payments, as_of))
-    log.info("Profiled %d customers", profile.count())
-    return profile
+def store_profile(profile: DataFrame, output: OutputFolder) -> DataFrame:
+    """Write a profile, and report how many customers it has."""
+    stored = output.write("customer_profile", profile)
+    log.info("Profiled %d customers", stored.count())
+    return stored
 
 
 def customer_summary(
@@ -46,10 +67,11 @@ def customer_summary_encoded(
     data_dir: str,
     output_dir: str | None = None,
     categorical: Sequence[str] = ("product_category", "channel_id"),
+    layout: str = "wide",
 ) -> DataFrame:
     """Extend the filled summary with drop-first indicators of each customer's usual categories.
 
-    Stores the matrix with one row per customer, and returns its cells as rows.
+    Stores the matrix with one row per customer, 'wide' or 'sparse', and returns its cells as rows.
     """
     payments = read_table(spark, data_dir, "payments")
     amounts = customers.amount_summary(payments)
@@ -58,7 +80,8 @@ def customer_summary_encoded(
     chains = [Imputer(numeric, "mean")], [OneHotEncoder(categorical, dropFirst=True)]
     fitted = SideBySide(*chains).fit(summary)
     encoder, encoded = fitted.stages[-1], fitted.transform(summary)
-    OutputFolder(spark, output_dir).write("encoded_summary", encoder.to_wide(encoded))
+    tables = encoder.to_tables("encoded_summary", encoded, layout)
+    OutputFolder(spark, output_dir).write_all(**tables)
     return encoder.to_long(encoded, CUSTOMER, numeric)
 
 

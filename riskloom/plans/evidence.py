@@ -10,8 +10,9 @@ from riskloom.features.woe import AutoWoeEncoder, WoeEncoder, WoeModel
 from riskloom.functions.evidence import risk_weight
 from riskloom.models.serving import REQUEST
 from riskloom.operators import binning, evidence
-from riskloom.operators.customers import customer_profile, with_label
-from riskloom.operators.splitting import TRAINING_CUTOFF, arrived_before
+from riskloom.operators.customers import with_label
+from riskloom.operators.splitting import TRAINING_CUTOFF, training_rows
+from riskloom.plans.customers import current_profile
 from riskloom.schema import (
     CODED_CATEGORIES,
     CUSTOMER,
@@ -39,7 +40,7 @@ def woe_encode(
 ) -> DataFrame:
     """Replace all payments' categories by the training period's weights; unseen get the median."""
     payments = read_table(spark, data_dir, "payments")
-    fitted = WoeEncoder(PROFILE_CATEGORIES, FRAUD_LABEL).fit(arrived_before(payments, cutoff))
+    fitted = WoeEncoder(PROFILE_CATEGORIES, FRAUD_LABEL).fit(training_rows(payments, cutoff))
     saved = WoeModel.load(OutputFolder(spark, output_dir).save_model("woe_encoder", fitted))
     return saved.transform(payments.select(TRANSACTION, *PROFILE_CATEGORIES, FRAUD_LABEL))
 
@@ -53,7 +54,7 @@ def woe_encode_identifiers(
 ) -> DataFrame:
     """Weigh accounts and subscriptions, whose table of weights grows with the customer base."""
     payments = read_table(spark, data_dir, "payments")
-    fitted = WoeEncoder(identifiers, FRAUD_LABEL).fit(arrived_before(payments, cutoff))
+    fitted = WoeEncoder(identifiers, FRAUD_LABEL).fit(training_rows(payments, cutoff))
     originals = f"struct({', '.join([TRANSACTION, *identifiers])}) AS original"
     encoded, _ = concurrently(
         spark,
@@ -123,6 +124,6 @@ def preprocess_requests(
 
 def fit_woe_preprocessor(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel]:
     """Every customer's profile and label, and the preprocessor fitted on them."""
-    profile = customer_profile(read_table(spark, data_dir, "payments"))
+    profile = current_profile(spark, data_dir)
     profile = materialize(with_label(profile, read_table(spark, data_dir, "risk_labels")))
     return profile, preprocessors.woe_preprocessor(profile).fit(profile)

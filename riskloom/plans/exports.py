@@ -19,7 +19,7 @@ from riskloom.plans.customers import store_profile
 from riskloom.plans.segments import label_profile
 from riskloom.schema import CUSTOMER, PAYMENT_FIELDS, RFM_MEASURES, RISK_LABEL
 from riskloom.session import concurrently
-from riskloom.sources.export_folder import list_export_files, read_export_lines
+from riskloom.sources.export_folder import list_export_files, number_lines, read_export_text
 from riskloom.sources.storage import OutputFolder, ResumableRun
 from riskloom.sources.tables import read_table
 
@@ -38,8 +38,8 @@ def ingest_folder(
     that never came are reported in ``missing_files``. A rerun replaces the tables.
     """
     output = OutputFolder(spark, output_dir)
-    judged = exports.judge_lines(read_export_lines(spark, data_dir, manifest))
-    # Each write parses the lines itself, which costs less than caching them in between.
+    parsed = exports.parse_lines(read_export_text(spark, data_dir))
+    judged = exports.skip_headers(number_lines(parsed, manifest))
     steps = [
         lambda: output.write("payments", exports.accepted_records(judged)),
         lambda: output.write("quarantine", exports.rejected_lines(judged)),
@@ -57,7 +57,8 @@ def profile_folder(
 ) -> DataFrame:
     """Go from a folder of CSV exports to the stored customer profile."""
     output = OutputFolder(spark, output_dir)
-    return store_profile(ingest_folder(spark, data_dir, output.root, manifest), output)
+    payments = ingest_folder(spark, data_dir, output.root, manifest)
+    return store_profile(customers.customer_profile(payments), output)
 
 
 def score_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,8 +9,9 @@ from riskloom.features.one_hot import OneHotEncoder, OneHotModel
 from riskloom.features.preprocessors import SideBySide, one_hot_preprocessor
 from riskloom.features.scaling import Standardizer, StandardizerModel
 from riskloom.functions.columns import numeric_columns
-from riskloom.operators.customers import customer_profile, labelled
-from riskloom.operators.splitting import TRAINING_CUTOFF, arrived_before
+from riskloom.operators.customers import labelled
+from riskloom.operators.splitting import TRAINING_CUTOFF, training_rows
+from riskloom.plans.customers import current_profile
 from riskloom.schema import (
     CODED_CATEGORIES,
     CUSTOMER,
@@ -39,7 +40,7 @@ def impute_median(
 ) -> DataFrame:
     """Fill all payments' money columns with the training period's medians, and flag the fills."""
     payments = read_table(spark, data_dir, "payments")
-    fitted = Imputer(MONEY_COLUMNS, "median").fit(arrived_before(payments, cutoff))
+    fitted = Imputer(MONEY_COLUMNS, "median").fit(training_rows(payments, cutoff))
     saved = ImputerModel.load(OutputFolder(spark, output_dir).save_model("imputer", fitted))
     flags = [f"{name} IS NULL AS {name}_missing" for name in MONEY_COLUMNS]
     return saved.transform(payments.selectExpr(TRANSACTION, *MONEY_COLUMNS, *flags))
@@ -64,7 +65,7 @@ def standard_scale(
     """Standardise all payments' numeric features by the training period's means and deviations."""
     features = [*MONEY_COLUMNS, *CODED_CATEGORIES]
     payments = read_table(spark, data_dir, "payments")
-    fitted = Standardizer(features).fit(arrived_before(payments, cutoff))
+    fitted = Standardizer(features).fit(training_rows(payments, cutoff))
     saved = StandardizerModel.load(OutputFolder(spark, output_dir).save_model("scaler", fitted))
     return saved.transform(payments).selectExpr(TRANSACTION, *[f"{c} AS {c}_z" for c in features])
 
@@ -74,15 +75,18 @@ def one_hot_drop_first(
     data_dir: str,
     output_dir: str | None = None,
     categorical: Sequence[str] = (*HABIT_CATEGORIES, "pricing_strategy"),
+    layout: str = "wide",
 ) -> DataFrame:
     """Store payments with indicator columns for all but each category's first level.
 
+    The ``layout`` 'sparse' stores a list of slots per payment instead, and a table of their names.
     Returns the same encoding in its compact form, as each payment's slots.
     """
     payments = read_table(spark, data_dir, "payments")
     encoder = OneHotEncoder(categorical, dropFirst=True).fit(payments)
     encoded = encoder.transform(payments)
-    OutputFolder(spark, output_dir).write("one_hot_payments", encoder.to_wide(encoded))
+    tables = encoder.to_tables("one_hot_payments", encoded, layout)
+    OutputFolder(spark, output_dir).write_all(**tables)
     return _slots(encoder, encoded)
 
 
@@ -99,10 +103,10 @@ def one_hot_ignore_unknown(
     """
     output = OutputFolder(spark, output_dir)
     payments = read_table(spark, data_dir, "payments")
-    fitted = OneHotEncoder(categorical).fit(arrived_before(payments, cutoff))
+    fitted = OneHotEncoder(categorical).fit(training_rows(payments, cutoff))
     saved = OneHotModel.load(output.save_model("one_hot_encoder", fitted))
     encoded = saved.transform(payments.select(TRANSACTION, *categorical))
-    output.write("indicator_matrix", saved.to_sparse(encoded))
+    output.write_all(**saved.to_tables("indicator_matrix", encoded, "sparse"))
     return _slots(saved, encoded)
 
 
@@ -112,26 +116,27 @@ def onehot_preprocessor(
     output_dir: str | None = None,
     numeric: Sequence[str] = PROFILE_NUMBERS,
     categorical: Sequence[str] = PROFILE_CATEGORIES,
+    layout: str = "wide",
 ) -> DataFrame:
     """Turn customer profiles into filled, standardised numbers and one-hot categories.
 
-    Stores the fitted pipeline and the matrix with one row per customer; returns its cells as rows.
+    Stores the fitted pipeline and the matrix, 'wide' or 'sparse'; returns its cells as rows.
     """
     output = OutputFolder(spark, output_dir)
-    profile = materialize(customer_profile(read_table(spark, data_dir, "payments")))
+    profile = materialize(current_profile(spark, data_dir))
     fitted = one_hot_preprocessor(numeric, categorical, keep=[CUSTOMER]).fit(profile)
     encoder, encoded = fitted.stages[-1], fitted.transform(profile)
     concurrently(
         spark,
         lambda: output.save_model("one_hot_preprocessor", fitted),
-        lambda: output.write("one_hot_profile", encoder.to_wide(encoded)),
+        lambda: output.write_all(**encoder.to_tables("one_hot_profile", encoded, layout)),
     )
     return encoder.to_long(encoded, CUSTOMER, numeric)
 
 
 def model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the labelled training table, one feature list per customer, and its entries' names."""
-    profile = customer_profile(read_table(spark, data_dir, "payments"))
+    profile = current_profile(spark, data_dir)
     examples = materialize(labelled(profile, read_table(spark, data_dir, "risk_labels")))
     chains = [Imputer(PROFILE_NUMBERS, "median")], [OneHotEncoder(PROFILE_CATEGORIES)]
     fitted = SideBySide(*chains).fit(examples)

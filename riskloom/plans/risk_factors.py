@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.models.classifiers import train
 from riskloom.models.interpretation import feature_importance, logistic_coefficients
 from riskloom.operators import customers, evidence, portfolio, significance
+from riskloom.plans.customers import current_profile
 from riskloom.plans.evidence import fit_woe_preprocessor
 from riskloom.plans.training import labelled_profiles
 from riskloom.schema import PROFILE_CATEGORIES, PROFILE_NUMBERS, RISK_LABEL
@@ -55,6 +56,6 @@ def risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the customers sent for scoring have drifted from the existing ones."""
-    profile = customers.customer_profile(read_table(spark, data_dir, "payments"))
+    profile = current_profile(spark, data_dir)
     requests = read_table(spark, data_dir, "score_requests").distinct()
     return evidence.stability_index(profile, requests, PROFILE_NUMBERS, PROFILE_CATEGORIES)

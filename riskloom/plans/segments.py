@@ -12,9 +12,9 @@ from riskloom.models.segmentation import (
     fit_segments,
 )
 from riskloom.operators import rfm
-from riskloom.operators.customers import customer_profile
 from riskloom.operators.portfolio import proxy_agreement
 from riskloom.operators.splitting import TRAINING_CUTOFF, arrived_before
+from riskloom.plans.customers import current_profile
 from riskloom.schema import CUSTOMER, RFM_MEASURES, RISK_LABEL
 from riskloom.session import concurrently
 from riskloom.sources.storage import OutputFolder, materialize
@@ -53,7 +53,7 @@ def proxy_risk_label(
 ) -> DataFrame:
     """Cluster customers into three groups by engagement, and flag the least engaged group."""
     output = OutputFolder(spark, output_dir)
-    profile = customer_profile(read_table(spark, data_dir, "payments"))
+    profile = current_profile(spark, data_dir)
     labelled = output.write("labelled_profile", label_profile(profile, output))
     return labelled.where("segment IS NOT NULL").select(
         CUSTOMER, *RFM_MEASURES, "segment", RISK_LABEL

@@ -9,7 +9,7 @@ from riskloom.models.comparison import record_run
 from riskloom.models.fraud import train_fraud_model
 from riskloom.models.serving import REQUEST, answer_requests
 from riskloom.models.tuning import tune
-from riskloom.operators.customers import customer_profile, labelled
+from riskloom.operators.customers import labelled
 from riskloom.operators.splitting import (
     IS_TEST,
     IS_TRAIN,
@@ -18,17 +18,31 @@ from riskloom.operators.splitting import (
     split_by_arrival,
     split_by_key,
 )
+from riskloom.plans.customers import current_profile
+from riskloom.plans.segments import label_profile
 from riskloom.schema import ARRIVAL_TIME, CUSTOMER, FRAUD_LABEL, RISK_LABEL, TRANSACTION
 from riskloom.sources.storage import OutputFolder, materialize
 from riskloom.sources.tables import read_table, small_table
 
 SERVING_MODEL = "serving_model"
+LABEL_SOURCES = ("reviewed", "proxy")
 
 
-def labelled_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the profile of every customer labelled 0 or 1, with that label and their split."""
-    profile = customer_profile(read_table(spark, data_dir, "payments"))
-    return split_by_key(labelled(profile, read_table(spark, data_dir, "risk_labels")))
+def labelled_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, labels: str = "reviewed"
+) -> DataFrame:
+    """Give the profile of every customer labelled 0 or 1, with that label and their split.
+
+    The ``labels`` are the 'reviewed' ones of ``risk_labels``, or the 'proxy' that K-Means derives
+    from the payments alone, whose segments are then saved too.
+    """
+    if labels not in LABEL_SOURCES:
+        raise ValueError(f"Unknown labels {labels!r}; choose from {', '.join(LABEL_SOURCES)}")
+    profile = current_profile(spark, data_dir)
+    if labels == "reviewed":
+        return split_by_key(labelled(profile, read_table(spark, data_dir, "risk_labels")))
+    judged = label_profile(profile, OutputFolder(spark, output_dir)).where(is_labelled(RISK_LABEL))
+    return split_by_key(judged.select(*profile.columns, RISK_LABEL))
 
 
 def train_test_split(
@@ -48,29 +62,31 @@ def train_test_split(
 
 
 def logistic_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, labels: str = "reviewed"
 ) -> DataFrame:
     """Train and save a logistic regression, and score every labelled customer with it."""
-    return _train_and_score("logistic_regression", spark, data_dir, output_dir)
+    return _train_and_score("logistic_regression", spark, data_dir, output_dir, labels)
 
 
-def random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def random_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, labels: str = "reviewed"
+) -> DataFrame:
     """Train and save a random forest, and score every labelled customer with it."""
-    return _train_and_score("random_forest", spark, data_dir, output_dir)
+    return _train_and_score("random_forest", spark, data_dir, output_dir, labels)
 
 
 def gradient_boosting(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, labels: str = "reviewed"
 ) -> DataFrame:
     """Train and save gradient-boosted trees, and score every labelled customer with them."""
-    return _train_and_score("gradient_boosting", spark, data_dir, output_dir)
+    return _train_and_score("gradient_boosting", spark, data_dir, output_dir, labels)
 
 
 def train_and_compare_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, labels: str = "reviewed"
 ) -> DataFrame:
     """Train the three classifiers on one split, evaluate them, and log models and metrics."""
-    examples = materialize(labelled_profiles(spark, data_dir))
+    examples = materialize(labelled_profiles(spark, data_dir, output_dir, labels))
     models = train(examples.where(IS_TRAIN))
     metrics = record_run(models, examples.where(IS_TEST), OutputFolder(spark, output_dir))
     return metrics.selectExpr(
@@ -82,14 +98,18 @@ def train_and_compare_models(
 
 
 def tune_by_cross_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_folds: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_folds: int = 3,
+    labels: str = "reviewed",
 ) -> DataFrame:
     """Search the three classifiers' settings on the train set, refit the best and log each trial.
 
     ``test_roc_auc`` is measured only for the chosen settings, on customers that no fold has seen.
     """
     output = OutputFolder(spark, output_dir)
-    examples = materialize(labelled_profiles(spark, data_dir))
+    examples = materialize(labelled_profiles(spark, data_dir, output_dir, labels))
     searches = tune(examples.where(IS_TRAIN), n_folds=n_folds)
     models = {name: search.model for name, search in searches.items()}
     refits = record_run(models, examples.where(IS_TEST), output).collect()
@@ -144,9 +164,9 @@ def save_serving_model(
 
 
 def _train_and_score(
-    name: str, spark: SparkSession, data_dir: str, output_dir: str | None
+    name: str, spark: SparkSession, data_dir: str, output_dir: str | None, labels: str
 ) -> DataFrame:
-    examples = materialize(labelled_profiles(spark, data_dir))
+    examples = materialize(labelled_profiles(spark, data_dir, output_dir, labels))
     model = train(examples.where(IS_TRAIN), [name])[name]
     OutputFolder(spark, output_dir).save_model(name, model)
     return score(model, examples).select(CUSTOMER, RISK_LABEL, SPLIT, "probability", "predicted")

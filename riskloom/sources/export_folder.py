@@ -1,4 +1,8 @@
-"""A folder of raw exports as numbered lines, so that a fault can be traced to file and line."""
+"""A folder of raw exports as numbered lines, so that a fault can be traced to file and line.
+
+A large export ``day.csv`` may come in parts that are named for their first line, such as
+``day.from-line-1.csv`` and ``day.from-line-500001.csv``, so that many writers can produce it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,20 +13,15 @@ from riskloom.sources.tables import FILE_STREAM_OPTIONS
 
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]{,.gz,.bz2}"}
 
+_PART = r"\.from-line-(\d+)(?=\.[^/]*$)"
+
 # Room for a million splits, or some 100 TB of text, before the lines would have to be shuffled.
 _BROADCAST_BYTES = 128 << 20
 
 
-def read_export_lines(
-    spark: SparkSession, folder: str, manifest: DataFrame | None = None
-) -> DataFrame:
-    """``file_name`` (relative to the folder), ``line_no`` (from 1) and ``raw_line``.
-
-    Given a ``manifest`` of ``file_id`` and ``file_name``, only the listed files count, and their
-    lines carry the id in place of the name.
-    """
-    text = _with_origin(spark.read.options(**_CSV_FILES).text(folder), folder)
-    return number_lines(text, manifest)
+def read_export_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``raw_line`` with its ``file_name``, relative to the folder, for ``number_lines``."""
+    return _with_origin(spark.read.options(**_CSV_FILES).text(folder), folder)
 
 
 def list_export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,36 +37,48 @@ def stream_export_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def number_lines(text: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
-    """Number the lines of a file scan, without gathering any file in one task.
+    """Add ``line_no``, from 1, to a scan of lines, without gathering any file in one task.
 
     A large file is read in splits. Lines get consecutive ids within a split, and a table with one
-    row per split says how many lines of the file come before it. The scan is stored first,
-    because the next one could be split differently if executors have come or gone.
+    row per split says how many lines of the file come before it. The scan is stored first, because
+    the next one could be split differently if executors have come or gone. So parse the lines
+    before this, keeping every row, and that work is stored along with them.
+
+    Given a ``manifest`` of ``file_id`` and ``file_name``, only the listed files count, and their
+    lines carry the id in place of the name.
     """
-    split = ["file_name", "split_start"]
+    part = ["file_name", "part_start"]
+    split = [*part, "split_start"]
     scanned = scratch_table(text.withColumn("scan_id", F.monotonically_increasing_id()))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy(part).orderBy("split_start"))
     shifts = (
         scanned.groupBy(split)
         .agg(F.count("*").alias("n_lines"), F.max("scan_id").alias("last_id"))
-        .select(*split, (lines_so_far - F.col("last_id")).alias("shift"))
+        .select(*split, (lines_so_far + F.expr("part_start - 1 - last_id")).alias("shift"))
     )
     if manifest is not None:
         ids = manifest.groupBy("file_name").agg(F.min("file_id").alias("file_id"))
         shifts = shifts.join(ids, "file_name")
     shifts = broadcast_if_small(materialize(shifts), _BROADCAST_BYTES)
     return scanned.join(shifts, split).selectExpr(
-        "file_name" if manifest is None else "file_id", "scan_id + shift AS line_no", "raw_line"
+        "file_name" if manifest is None else "file_id",
+        "scan_id + shift AS line_no",
+        *text.drop(*split).columns,
     )
 
 
 def _with_origin(text: DataFrame, folder: str) -> DataFrame:
-    file_name = _file_name_sql(text.sparkSession, folder)
-    return text.selectExpr(file_name, "_metadata.file_block_start split_start", "value raw_line")
+    first_line = f"try_cast(regexp_extract(_metadata.file_path, r'{_PART}', 1) AS BIGINT)"
+    return text.selectExpr(
+        _file_name_sql(text.sparkSession, folder),
+        f"coalesce({first_line}, 1) AS part_start",
+        "_metadata.file_block_start AS split_start",
+        "value AS raw_line",
+    )
 
 
 def _file_name_sql(spark: SparkSession, folder: str) -> str:
     prefix = StoragePath(spark, folder).uri().rstrip("/") + "/"
     # url_decode would read a plus sign as a space, which in a path it is not.
     relative = f"replace(substr(_metadata.file_path, {len(prefix) + 1}), '+', '%2B')"
-    return f"url_decode({relative}) AS file_name"
+    return f"url_decode(regexp_replace({relative}, r'{_PART}', '')) AS file_name"

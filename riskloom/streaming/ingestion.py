@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.moments import total
-from riskloom.operators.exports import IS_SKIPPED, accepted_records, judge_lines, rejected_lines
+from riskloom.operators.exports import accepted_records, parse_lines, rejected_lines, skip_headers
 from riskloom.operators.reshape import pile
 from riskloom.schema import EVENT_TIME, PAYMENT_FIELDS
 from riskloom.session import concurrently
@@ -50,9 +50,9 @@ class ExportIngestion(StreamJob):
         return lines.groupBy("file_name").agg(*sums, F.max(EVENT_TIME).alias("last_time"))
 
     def _load(self, text: DataFrame, number: str) -> bool:
-        lines = number_lines(text)
-        judged = judge_lines(lines)
-        skipped = lines.where(IS_SKIPPED).groupBy("file_name").agg(F.count("*").alias("n_skipped"))
+        judged = skip_headers(number_lines(parse_lines(text)))
+        by_file = judged.where("verdict = 'skipped'").groupBy("file_name")
+        skipped = by_file.agg(F.count("*").alias("n_skipped"))
         appended = concurrently(
             self.output.spark,
             lambda: self.table("payments").append(accepted_records(judged), number),

@@ -105,7 +105,7 @@ def test_a_large_vocabulary_is_numbered_and_joined_in_full(spark):
         model = OneHotEncoder(["code", "side"], dropFirst=True).fit(df)
     assert model.table.inline_rows is None
     expected = [(i, [1498 - i] * (i < 1499) + [1499] * (i % 2), 1500) for i in range(1500)]
-    assert_same_rows(model.to_wide(model.transform(df)), expected)
+    assert_same_rows(model.to_sparse(model.transform(df)), expected)
 
 
 def test_smoothed_weights_of_the_worked_example(spark, evidence):

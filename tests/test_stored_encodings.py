@@ -1,5 +1,7 @@
 """What the encoding jobs store says the same as what they return."""
 
+from functools import partial
+
 import pytest
 
 from riskloom.plans import customers, evidence, preprocessing
@@ -27,6 +29,24 @@ def test_indicator_columns_match_the_returned_slots(spark, folder, output):
     assert_same_rows(stored, active_slots(result))
 
 
+def test_the_layout_is_the_callers_choice_however_many_levels_there_are(spark, tmp_path, output):
+    payments = spark.range(1501).selectExpr("string(id) transaction_id", "10000 + id provider_id")
+    payments.coalesce(1).write.parquet(str(tmp_path / "payments.parquet"))
+    folders = str(tmp_path), output.root
+    job = partial(preprocessing.one_hot_drop_first, spark, *folders, ["provider_id"])
+
+    job()
+    row = output.read("one_hot_payments").where("transaction_id = '1234'").first().asDict()
+    assert list(row) == ["transaction_id", *(f"provider_id_{n}" for n in range(10001, 11501))]
+    assert {name: flag for name, flag in row.items() if flag == 1} == {"provider_id_11234": 1}
+
+    job(layout="sparse")
+    (slot,) = output.read("one_hot_payments").where("transaction_id = '1234'").first().active_slots
+    assert dict(output.read("one_hot_payments_slots").collect())[slot] == "provider_id_11234"
+    with pytest.raises(ValueError, match="layout"):
+        job(layout="tall")
+
+
 def test_sparse_matrix_matches_the_returned_slots(spark, folder, output):
     result = preprocessing.one_hot_ignore_unknown(spark, folder, output.root)
     stored = [(row[0], *row.active_slots) for row in output.read("indicator_matrix").collect()]

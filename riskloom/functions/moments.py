@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import quote
+from riskloom.functions.columns import column, quote
 
 
 def total(name: str) -> Column:
@@ -11,13 +11,13 @@ def total(name: str) -> Column:
     return F.expr(f"coalesce(sum({quote(name)}), 0)")
 
 
-def sample_deviation(name: str) -> Column:
+def sample_deviation(values: str | Column) -> Column:
     """The sample deviation: null below two values, and exactly 0 if all values are equal.
 
     Merging partial results can leave a trace such as 1e-13 in place of that 0.
     """
-    value = quote(name)
-    return F.expr(f"stddev_samp({value}) * if(min({value}) = max({value}), 0, 1)")
+    value = column(values) if isinstance(values, str) else values
+    return F.stddev_samp(value) * F.when(F.min(value) == F.max(value), 0).otherwise(1)
 
 
 def deviation_from_sums(count: str, value_sum: str, square_sum: str, whole: bool = True) -> Column:

@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import (
@@ -25,6 +25,7 @@ from riskloom.operators.reshape import pile, stack, stack_numbers
 from riskloom.sources.tables import small_table
 
 _FIELD_AND_VALUE = ("field_name", "field_value")
+_MOMENTS = "n_values long, mean_value double, std_value double, min_value double, max_value double"
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -32,10 +33,28 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.selectExpr("count(*) AS n_rows", f"{len(df.columns)}L AS n_fields")
 
 
-def column_info(df: DataFrame) -> DataFrame:
+def measure(df: DataFrame) -> DataFrame:
+    """One row, from one scan: ``n_rows``, and lists of ``present``, ``moments`` and ``pairs``.
+
+    Each description below computes just the part that it needs. To share the scan between several,
+    materialize this row and pass it to them as ``measured``.
+    """
+    numbers = [F.expr(f"double({quote(name)})") for name in numeric_columns(df)]
+    moments = [
+        F.struct(F.count(x), F.avg(x), sample_deviation(x), F.min(x), F.max(x)) for x in numbers
+    ]
+    pairs = [_correlation(x, y) for x, y in combinations_with_replacement(numbers, 2)]
+    return df.select(
+        F.count("*").alias("n_rows"),
+        F.array([F.count(column(name)) for name in df.columns]).alias("present"),
+        F.array(moments).cast(f"array<struct<{_MOMENTS}>>").alias("moments"),
+        F.array(pairs).cast("array<struct<n_pairs bigint, pearson_r double>>").alias("pairs"),
+    )
+
+
+def column_info(df: DataFrame, measured: DataFrame | None = None) -> DataFrame:
     """Every column's position, type and kind, and how many of its values are present or missing."""
-    present = ", ".join(f"count({quote(name)})" for name in df.columns)
-    counts = df.selectExpr("count(*) AS n_rows", f"array({present}) AS present").selectExpr(
+    counts = (measured or measure(df)).selectExpr(
         "n_rows", "posexplode(present) AS (position, n_present)"
     )
     facts = {
@@ -64,29 +83,16 @@ def columns_with_missing(df: DataFrame) -> DataFrame:
     return missing_counts(df).where("n_missing > 0")
 
 
-def numeric_summary(df: DataFrame) -> DataFrame:
+def numeric_summary(df: DataFrame, measured: DataFrame | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
     columns = numeric_columns(df)
-    found = quantiles(df, columns, [0.25, 0.5, 0.75])
-    quartiles = small_table(
-        df.sparkSession,
-        [(position, name, *found[name]) for position, name in enumerate(columns)],
-        "position int, field_name string, q25 double, q50 double, q75 double",
-    )
-    moments = (
-        stack_numbers(df, columns)
-        .groupBy("position")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.avg("value").alias("mean_value"),
-            sample_deviation("value").alias("std_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-    )
-    statistics = ["mean_value", "std_value", "min_value", "q25", "q50", "q75", "max_value"]
-    return quartiles.join(moments, "position", "left").selectExpr(
-        "field_name", "coalesce(n_values, 0) AS n_values", *statistics
+    found = array_literal(quantiles(df, columns, [0.25, 0.5, 0.75]).values(), "array<double>")
+    position = F.col("position")
+    return _listed(measured or measure(df), "moments").select(
+        array_literal(columns, "string")[position].alias("field_name"),
+        *["n_values", "mean_value", "std_value", "min_value"],
+        *[found[position][i].alias(name) for i, name in enumerate(["q25", "q50", "q75"])],
+        "max_value",
     )
 
 
@@ -119,18 +125,18 @@ def outliers(df: DataFrame, columns: Sequence[str], reach: float = 1.5) -> DataF
     )
 
 
-def histograms(df: DataFrame, bins: int = 30) -> DataFrame:
+def histograms(df: DataFrame, bins: int = 30, measured: DataFrame | None = None) -> DataFrame:
     """Equal-width bins from each numeric column's least to its greatest value, empty ones too.
 
     A value on an edge goes up, except the greatest. A constant column spans its value ± 0.5.
     """
     columns = numeric_columns(df)
     values = stack_numbers(df, columns).where("value IS NOT NULL")
+    (moments,) = (measured or measure(df)).select("moments").first()
     spans = {
         position: (least, greatest) if least < greatest else (least - 0.5, least + 0.5)
-        for position, least, greatest in (
-            values.groupBy("position").agg(F.min("value"), F.max("value")).collect()
-        )
+        for position, (n_values, *_, least, greatest) in enumerate(moments)
+        if n_values
     }
     grid = small_table(
         df.sparkSession,
@@ -195,35 +201,18 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return pile(*counts)
 
 
-def correlation_matrix(df: DataFrame) -> DataFrame:
+def correlation_matrix(df: DataFrame, measured: DataFrame | None = None) -> DataFrame:
     """Pearson's r for every ordered pair of numeric columns, over the rows that have both.
 
     It is null where a column is constant on those rows. Constancy is told from the extremes,
     because a variance that should be 0 can come out as a tiny positive number.
     """
-    columns = numeric_columns(df)
-    pairs = list(combinations_with_replacement(columns, 2))
-    matrix = small_table(
-        df.sparkSession,
-        sorted({(i, *side) for i, pair in enumerate(pairs) for side in (pair, pair[::-1])}),
-        "pair int, field_x string, field_y string",
-    )
-    if not pairs:
-        return matrix.selectExpr("field_x", "field_y", "0L n_pairs", "double(NULL) pearson_r")
-    sides = [f"{i}, double({quote(x)}), double({quote(y)})" for i, (x, y) in enumerate(pairs)]
-    ratio = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    varying = "min(x) < max(x) AND min(y) < max(y)"
-    measured = (
-        df.selectExpr(f"stack({len(pairs)}, {', '.join(sides)}) AS (pair, x, y)")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("pair")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.expr(f"if({varying}, greatest(-1, least(1, {ratio})), NULL) AS pearson_r"),
-        )
-    )
-    return matrix.join(measured, "pair", "left").selectExpr(
-        "field_x", "field_y", "coalesce(n_pairs, 0) AS n_pairs", "pearson_r"
+    pairs = combinations_with_replacement(numeric_columns(df), 2)
+    names = array_literal([sorted({pair, pair[::-1]}) for pair in pairs], "array<array<string>>")
+    return (
+        _listed(measured or measure(df), "pairs")
+        .withColumn("names", F.explode(names[F.col("position")]))
+        .selectExpr("names[0] AS field_x", "names[1] AS field_y", "n_pairs", "pearson_r")
     )
 
 
@@ -235,6 +224,18 @@ def preview(df: DataFrame, first_by: str, limit: int = 10) -> DataFrame:
     return first_rows.select(row_no.alias("row_no"), "*")
 
 
+def _correlation(x: Column, y: Column) -> Column:
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    varying = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.struct(F.count(x), F.when(varying, F.greatest(F.lit(-1), F.least(F.lit(1), ratio))))
+
+
+def _listed(measured: DataFrame, name: str) -> DataFrame:
+    entries = measured.selectExpr(f"posexplode({name}) AS (position, entry)")
+    return entries.select("position", "entry.*")
+
+
 def _count_values(df: DataFrame) -> DataFrame:
     present = text_values(df).where("field_value IS NOT NULL")
     return present.groupBy(*_FIELD_AND_VALUE).agg(F.count("*").alias("n_rows"))

@@ -5,10 +5,12 @@ import logging
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.imputation import Imputer
+from riskloom.features.imputation import Imputer, ImputerModel
 from riskloom.features.one_hot import OneHotEncoder
 from riskloom.operators import deduplication, quality, time_features
-from riskloom.operators.profiling import missing_counts
+from riskloom.operators.modes import modes_of
+from riskloom.operators.profiling import column_info
+from riskloom.operators.reshape import stagger
 from riskloom.schema import CODED_CATEGORIES, MONEY_COLUMNS, PAYMENT_FIELDS, TEXT_CATEGORIES
 from riskloom.session import concurrently
 from riskloom.sources.csv_files import read_csv, write_csv
@@ -17,6 +19,8 @@ from riskloom.sources.tables import read_table, small_table
 
 log = logging.getLogger(__name__)
 
+_CATEGORIES = (*TEXT_CATEGORIES, *CODED_CATEGORIES)
+
 
 def distinct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment once, whenever its copies arrived. A corrected version is no copy."""
@@ -33,15 +37,15 @@ def clean_payments(spark: SparkSession, data_dir: str, output_dir: str | None =
     output = OutputFolder(spark, output_dir)
     payments = read_table(spark, data_dir, "payments")
     distinct = scratch_table(deduplication.deduplicate(payments.select(*PAYMENT_FIELDS)))
-    *imputers, gaps, n_read, n_distinct = concurrently(
+    medians, (tally, modes), columns, n_read = concurrently(
         spark,
         lambda: Imputer(MONEY_COLUMNS, "median").fit(distinct),
-        lambda: Imputer(CODED_CATEGORIES, "most_frequent").fit(distinct),
-        lambda: Imputer(TEXT_CATEGORIES, "constant").fit(distinct),
-        lambda: dict(missing_counts(distinct).select("field_name", "n_missing").collect()),
+        lambda: _tally_categories(distinct),
+        column_info(distinct.select(*MONEY_COLUMNS, *_CATEGORIES)).collect,
         payments.count,
-        distinct.count,
     )
+    imputers = [medians, modes, Imputer(TEXT_CATEGORIES, "constant").fit(distinct)]
+    n_distinct, gaps = columns[0].n_rows, {c.field_name: c.n_missing for c in columns}
     report = {"rows_read": n_read, "duplicates_removed": n_read - n_distinct}
     for imputer in imputers:
         report |= {f"filled_{name}": gaps[name] for name in imputer.fillable_columns()}
@@ -53,7 +57,7 @@ def clean_payments(spark: SparkSession, data_dir: str, output_dir: str | None =
     return concurrently(
         spark,
         lambda: output.write("processed_payments", cleaned),
-        lambda: _store_encoded(cleaned, output),
+        lambda: _store_encoded(cleaned, PipelineModel(imputers[1:]).transform(tally), output),
         lambda: output.write("cleaning_report", counts),
     )[0]
 
@@ -64,7 +68,7 @@ def payments_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     CSV has no way to tell empty text from null, so it comes back as null.
     """
     payments = distinct_payments(spark, data_dir)
-    path = OutputFolder(spark, output_dir).path("payments_csv")
+    path = OutputFolder(spark, output_dir).new_version("payments_csv")
     write_csv(payments, path)
     return read_csv(spark, path, payments.schema, multi_line=True, null_tokens=[""])
 
@@ -89,11 +93,20 @@ def payment_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_features.payment_time_features(read_table(spark, data_dir, "payments"))
 
 
-def _store_encoded(cleaned: DataFrame, output: OutputFolder) -> None:
-    categories = [*TEXT_CATEGORIES, *CODED_CATEGORIES]
-    encoder = OneHotEncoder(categories).fit(cleaned)
-    codes = encoder.transform(cleaned).drop(*categories)
-    encoded = codes.withColumnsRenamed(dict(zip(encoder.slot_columns, categories)))
+def _tally_categories(payments: DataFrame) -> tuple[DataFrame, ImputerModel]:
+    """One count of all category values, from which both the modes and the levels are taken."""
+    counts = stagger(payments, _CATEGORIES).groupBy("_position", *_CATEGORIES).count()
+    tally = scratch_table(counts.withColumnRenamed("count", "n_rows"))
+    fills = list(modes_of(tally, CODED_CATEGORIES).first())
+    return tally, ImputerModel(inputCols=CODED_CATEGORIES, fills=fills, toDouble=False)
+
+
+def _store_encoded(cleaned: DataFrame, filled_tally: DataFrame, output: OutputFolder) -> None:
+    own_values = [f"if(_position = {i}, {c}, NULL) AS {c}" for i, c in enumerate(_CATEGORIES)]
+    levels = filled_tally.selectExpr("_position", *own_values)
+    encoder = OneHotEncoder(_CATEGORIES).fit_staggered(levels)
+    codes = encoder.transform(cleaned).drop(*_CATEGORIES)
+    encoded = codes.withColumnsRenamed(dict(zip(encoder.slot_columns, _CATEGORIES)))
     output.write_all(
         encoded_payments=encoded.select(cleaned.columns), category_codes=encoder.table.rows
     )

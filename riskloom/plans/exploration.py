@@ -7,7 +7,8 @@ from riskloom.operators import profiling, quality, sketches
 from riskloom.operators.reshape import pile
 from riskloom.schema import ARRIVAL_TIME, CUSTOMER, FRAUD_LABEL, MONEY_COLUMNS
 from riskloom.session import concurrently
-from riskloom.sources.storage import OutputFolder
+from riskloom.sources.csv_files import read_dictionary
+from riskloom.sources.storage import OutputFolder, scratch_table
 from riskloom.sources.tables import read_table
 
 _INPUT_FEEDS = ("payments", "ledger_entries", "score_requests")
@@ -22,13 +23,14 @@ def exploration_report(
     """
     df = read_table(spark, data_dir, table)
     output = OutputFolder(spark, output_dir)
+    measured = scratch_table(profiling.measure(df))
     columns, numbers, top_values, *_ = concurrently(
         spark,
-        lambda: output.write("column_info", profiling.column_info(df)),
-        lambda: output.write("numeric_summary", profiling.numeric_summary(df)),
+        lambda: output.write("column_info", profiling.column_info(df, measured)),
+        lambda: output.write("numeric_summary", profiling.numeric_summary(df, measured)),
         lambda: output.write("top_values", profiling.top_values(df)),
-        lambda: output.write("histograms", profiling.histograms(df)),
-        lambda: output.write("correlations", profiling.correlation_matrix(df)),
+        lambda: output.write("histograms", profiling.histograms(df, measured=measured)),
+        lambda: output.write("correlations", profiling.correlation_matrix(df, measured)),
     )
     texts = top_values.where("place = 1").selectExpr(
         "field_name", "field_value AS top_value", "n_rows AS top_count"
@@ -100,10 +102,18 @@ def correlation_matrix(spark: SparkSession, data_dir: str, table: str = "payment
     return profiling.correlation_matrix(read_table(spark, data_dir, table))
 
 
-def dictionary_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the data dictionary to the payment log, with each column's role and distinct values."""
+def dictionary_roles(
+    spark: SparkSession, data_dir: str, dictionary_csv: str | None = None
+) -> DataFrame:
+    """Match the data dictionary to the payment log, with each column's role and distinct values.
+
+    The dictionary is the two-column file ``dictionary_csv``, or else ``field_definitions``.
+    """
     payments = read_table(spark, data_dir, "payments")
-    dictionary = read_table(spark, data_dir, "field_definitions")
+    if dictionary_csv:
+        dictionary = read_dictionary(spark, dictionary_csv)
+    else:
+        dictionary = read_table(spark, data_dir, "field_definitions")
     return quality.match_dictionary(payments, dictionary, key=CUSTOMER, target=FRAUD_LABEL)
 
 

@@ -122,6 +122,10 @@ class OutputFolder:
         """The folder of the table's or model's latest complete version, if there is one."""
         return next(self._complete_versions(name), None)
 
+    def new_version(self, name: str) -> str:
+        """The folder for the next version, which doesn't exist yet."""
+        return self.path(f"{name}/v{max(self._version_numbers(name), default=0) + 1}")
+
     def read(self, name: str) -> DataFrame:
         """The table as last written."""
         if (folder := self.current(name)) is None:
@@ -130,7 +134,7 @@ class OutputFolder:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the table's whole content, and return it as read back."""
-        folder = self._new_version(name)
+        folder = self.new_version(name)
         stored = _write_and_read(df, folder)
         log.info("Wrote %s", folder)
         return stored
@@ -142,7 +146,7 @@ class OutputFolder:
     def write_partitions(self, name: str, df: DataFrame, partition_by: str) -> DataFrame:
         """Replace just the partitions for which ``df`` has rows, and return all current rows."""
         writer = df.write.options(**_MARK_COMPLETE).partitionBy(partition_by)
-        writer.parquet(self._new_version(name))
+        writer.parquet(self.new_version(name))
         reader = self.spark.read.schema(df.drop(partition_by).schema)
         return reader.parquet(*self.current_partitions(name).values())
 
@@ -164,7 +168,7 @@ class OutputFolder:
 
     def save_model(self, name: str, model: MLWritable) -> str:
         """Store a fitted stage or pipeline, and return the path to load it from."""
-        folder = self._new_version(name)
+        folder = self.new_version(name)
         model.save(folder)
         StoragePath(self.spark, f"{folder}/{_COMPLETE}").write_json({})
         log.info("Saved %s", folder)
@@ -174,9 +178,6 @@ class OutputFolder:
         folders = StoragePath(self.spark, self.path(f"{name}/v*")).matching_names()
         return [int(folder[1:]) for folder in folders if folder[1:].isdecimal()]
 
-    def _new_version(self, name: str) -> str:
-        return self.path(f"{name}/v{max(self._version_numbers(name), default=0) + 1}")
-
     def _complete_versions(self, name: str) -> Iterator[str]:
         for number in sorted(self._version_numbers(name), reverse=True):
             folder = self.path(f"{name}/v{number}")

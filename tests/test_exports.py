@@ -9,10 +9,10 @@ import pytest
 
 from riskloom.functions.columns import standardize_names
 from riskloom.operators.customers import amount_summary, customer_profile
-from riskloom.plans import exports
+from riskloom.plans import cleaning, exports
 from riskloom.schema import PAYMENT_FIELDS
 from riskloom.sources.csv_files import read_csv, read_dictionary, try_read_csv
-from riskloom.sources.export_folder import read_export_lines
+from riskloom.sources.export_folder import number_lines, read_export_text
 from riskloom.sources.tables import read_table, small_table
 from tests.made_up_tables import HEADER, START, export_line
 from tests.support import area_under_curve, assert_same_rows, settings
@@ -34,11 +34,19 @@ def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, tmp_path)
     (folder / names[2]).write_bytes(gzip.compress("\n".join(lines).encode()))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert spark.read.text(str(folder / names[0])).rdd.getNumPartitions() > 5
-        found = read_export_lines(spark, str(folder))
+        found = number_lines(read_export_text(spark, str(folder)))
     # By now files would be split differently, as they are after a cluster has lost executors.
     assert_same_rows(found, [(name, *line) for name in names for line in enumerate(lines, 1)])
 
 
+def test_the_parts_of_an_export_are_one_file_with_one_header(spark, tmp_path, output):
+    write_lines(tmp_path / "raw/day.from-line-1.csv", [HEADER, export_line()])
+    write_lines(tmp_path / "raw/day.from-line-3.csv", [export_line(), "cut,off"])
+    loaded = exports.ingest_folder(spark, str(tmp_path / "raw"), output.root)
+    assert_same_rows(loaded.select("file_name", "line_no"), [("day.csv", 2), ("day.csv", 3)])
+    assert output.read("quarantine").first()[:3] == ("day.csv", 4, "cut,off")
+
+
 def test_folder_to_profile_quarantines_reports_and_can_be_rerun(spark, tmp_path, output, caplog):
     raw, bad_line = tmp_path / "raw", export_line(amount="x")
     write_lines(raw / "a/1.csv", [HEADER, export_line(), "", bad_line, export_line()])
@@ -118,6 +126,36 @@ def test_guarded_reader_logs_and_returns_nothing(spark, tmp_path, caplog, lines,
     assert "Cannot load" in caplog.text
 
 
+def test_files_with_reordered_headers_are_refused_rather_than_mixed_up(spark, tmp_path, caplog):
+    write_lines(tmp_path / "1.csv", ["customer_id,account_id", "c1,a1"])
+    write_lines(tmp_path / "2.csv", ["account_id,customer_id", "a2,c2"])
+    assert try_read_csv(spark, str(tmp_path)) is None
+    assert "Cannot load" in caplog.text
+
+
+@pytest.mark.parametrize("record", ['"x\ny",b,c', 'a,"x\ny",c', 'a,b,"x\ny"'])
+def test_a_quoted_line_break_is_one_record_or_an_error(spark, tmp_path, caplog, record):
+    path = write_lines(tmp_path / "a.csv", ["a,b,c", record])
+    assert try_read_csv(spark, path) is None
+    assert "unclosed quote" in caplog.text
+    expected = tuple(record.replace('"', "").split(","))
+    assert try_read_csv(spark, path, multi_line=True).collect() == [expected]
+
+
+def test_identifiers_that_look_like_numbers_stay_text(spark, tmp_path):
+    lines = [HEADER, export_line(customer_id="007"), export_line(customer_id="7")]
+    write_lines(tmp_path / "payments.csv", lines)
+    payments = read_table(spark, str(tmp_path), "payments")
+    assert payments.count() == 2
+    assert_same_rows(customer_profile(payments).select("customer_id"), [("007",), ("7",)])
+
+
+def test_handing_over_as_csv_can_be_repeated(spark, tables, output):
+    first, second = (cleaning.payments_to_csv(spark, tables("awkward"), output.root) for _ in "12")
+    assert_same_rows(first, second)
+    assert output.current("payments_csv").endswith("v2")
+
+
 def test_a_csv_with_source_headers_and_text_times_can_be_profiled(spark, tmp_path):
     header = HEADER.replace("abs_value", "value").title().replace("_", "")
     path = write_lines(tmp_path / "payments.csv", [header, export_line()])

@@ -55,6 +55,8 @@ def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
     def folder(name: str) -> str:
         if name in _MADE_UP:
             return write_tables(tmp_path_factory.mktemp(name), _MADE_UP[name]())
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
         return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
     return folder

@@ -6,7 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from riskloom.cli import find_jobs
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, stored_plans
 
 
 def _sql_of(job) -> str | None:
@@ -19,10 +19,11 @@ JOBS = {name: job for name, job in find_jobs().items() if _sql_of(job)}
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
+    with stored_plans(spark) as plans:
+        result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, _sql_of(JOBS[name]), data_dir)
     for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert operator not in physical_plan(result)
+        assert not any(operator in plan for plan in [*plans, physical_plan(result)])
 
 
 def test_no_job_has_lost_its_sql():

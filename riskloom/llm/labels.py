@@ -39,8 +39,9 @@ def class_sizes(examples: DataFrame) -> dict:
 def sample_per_class(examples: DataFrame, sizes: dict, bound: int) -> DataFrame:
     """At most ``bound`` distinct rows of each ``label``, the same ones in any row order.
 
-    They come with their ``rank`` from 1, so any smaller sample is a filter away. The rows' hashes
-    first thin each class to a little over the bound, which keeps the shuffle and its tasks small.
+    They come with their ``rank`` from 1, so any smaller sample is a filter away. ``sizes`` counts
+    each class's distinct rows; by it, the rows' hashes first thin a class to a little over the
+    bound, which keeps the shuffle and its tasks small.
     """
     limits = [
         F.lit(value)

@@ -113,7 +113,7 @@ def fit_language_identifier(
     examples = docs.select(F.col("lang").cast("string").alias("label"), "text").where(
         (F.col("label") != UNDETERMINED) & F.col("text").rlike(r"\p{L}")
     )
-    sizes = class_sizes(examples)
+    sizes = class_sizes(examples.select("label", F.xxhash64("text")).distinct())
     members = _by_family(list(sizes), families)
     # Each contest is a list of classes, and each class a list of languages.
     contests = [list(members.values()), *[[[name] for name in ns] for ns in members.values()]]

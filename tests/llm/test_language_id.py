@@ -47,7 +47,7 @@ def test_the_whole_text_decides_and_no_letters_mean_no_language(spark, identifie
 
 def test_the_fit_ignores_row_order_and_copies(spark, identifier):
     rows = labelled(spark, 1, 80)
-    again = fit_language_identifier(rows.union(rows.limit(9)).repartition(5), max_examples=60)
+    again = fit_language_identifier(rows.union(rows).union(rows).repartition(5), max_examples=60)
     assert np.array_equal(again.families.weights, identifier.families.weights)
 
 

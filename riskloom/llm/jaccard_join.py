@@ -4,26 +4,21 @@
    Most texts end here, since nobody shares a shingle of their prefix.
 2. Equal sets become one node, and the nodes are cut into blocks of bounded size, similar ones
    mostly together.
-3. The blocks are joined on their prefix shingles. Two blocks that meet form a tile, to which each
-   sends just the sets concerned, so that a pair of sets meets in exactly one tile.
+3. The blocks are joined on their prefix shingles, and two that meet form a tile (``tiles``).
 4. A tile applies the length, positional and suffix filters and verifies what is left
-   (``prefix_filter``). It reports link counts and a spanning forest, never the pairs.
-5. The forests are merged into connected components (``components``).
+   (``prefix_filter``).
+5. The tiles' links are merged into connected components (``components``).
 """
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
-from riskloom.llm.arrays import Ragged
-from riskloom.llm.components import smallest_reachable
-from riskloom.llm.prefix_filter import similar_pairs
 from riskloom.llm.shingle_sets import rare_first_sets, text_id
+from riskloom.llm.tiles import find_all_links, find_components
+from riskloom.operators.reshape import pile
 from riskloom.operators.running_totals import running_totals
 from riskloom.sources.storage import scratch_table
 
@@ -32,7 +27,11 @@ _SHINGLES_PER_SLOT = 1024
 
 
 def jaccard_classes(
-    docs: DataFrame, shingle_size: int = 5, threshold: float = 0.8, block_size: int = 512
+    docs: DataFrame,
+    shingle_size: int = 5,
+    threshold: float = 0.8,
+    block_size: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -40,13 +39,14 @@ def jaccard_classes(
     ``shingle_size`` words, or its whole sequence if it has fewer. Two rows link if their sets'
     Jaccard similarity is ``threshold`` or more. ``n_links`` counts the other rows that a row links
     with, and ``component_id`` is the smallest ``doc_id`` that links reach, its own included.
+    Without ``count_links`` there is no ``n_links``, and huge families of near copies cost far less.
 
     A null or wordless text has the empty set and links with nothing. Rows are told apart by text,
     so a repeated row links with its twin, and sharing an id links nothing. A null id takes part but
     names no component. Other columns are ignored, and an empty table gives an empty result.
     """
-    rows = _classified_rows(docs, shingle_size, threshold, block_size)
-    return rows.select("doc_id", "n_shingles", "component_id", "n_links")
+    rows = _classified_rows(docs, shingle_size, threshold, block_size, count_links)
+    return rows.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(
@@ -57,9 +57,9 @@ def drop_near_duplicates(
     It is the one with the smallest ``doc_id``; null ids come last, and hashes of the content settle
     ties. Rows without words link with nothing, so they all stay.
     """
-    rows = _classified_rows(docs, shingle_size, threshold, block_size)
+    rows = _classified_rows(docs, shingle_size, threshold, block_size, count_links=False)
     verdicts = scratch_table(
-        rows.where("n_links > 0")
+        rows.where("root IS NOT NULL")
         .groupBy(F.struct("doc_id", "text_id").alias("key"))
         .agg(F.count_if(F.expr("node = root")).alias("n_first"))
     )
@@ -75,7 +75,7 @@ def drop_near_duplicates(
 
 
 def _classified_rows(
-    docs: DataFrame, shingle_size: int, threshold: float, block_size: int
+    docs: DataFrame, shingle_size: int, threshold: float, block_size: int, count_links: bool
 ) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -94,20 +94,10 @@ def _classified_rows(
         .where("n_rows > 1 OR set_id != node.text_id")
     )
 
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, exact)
-
-    node = sets.schema["node"].dataType.simpleString()
-    forests = scratch_table(
-        _tiles(_blocks(sets, texts, block_size), exact)
-        .groupBy("low_block", "high_block")
-        .applyInArrow(link, f"node {node}, root {node}, n_links long")
-    )
-    roots = smallest_reachable(forests.select("node", "root"))
+    join = find_all_links if count_links else find_components
+    alone = sets.selectExpr("set_id", "node", "node AS root", "n_rows - 1 AS n_links")
     outcomes = scratch_table(
-        sets.selectExpr("set_id", "node", "node AS root", "n_rows - 1 AS n_links")
-        .unionByName(forests, allowMissingColumns=True)
-        .unionByName(roots, allowMissingColumns=True)
+        pile(alone, join(_blocks(sets, texts, block_size), exact))
         .groupBy("node")
         .agg(
             F.max("set_id").alias("set_id"),
@@ -135,57 +125,3 @@ def _blocks(sets: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
         .withColumn("block", F.expr(f"slot DIV {block_size:d}"))
         .drop("text_id")
     )
-
-
-def _tiles(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set, once for every tile in which it shares a prefix shingle with the other block.
-
-    Postings are gathered by block before the join, so a shingle in the prefixes of a great many
-    sets joins their blocks rather than the sets.
-    """
-    needed = f"(n_shingles * {threshold.numerator} - 1) DIV {threshold.denominator} + 1"
-    prefix = F.expr(f"slice(shared, 1, int(size(shared) - ({needed}) + 1))")
-    postings = (
-        blocks.select(F.explode(prefix).alias("shingle"), "block", "slot", "n_shingles")
-        .groupBy("shingle", "block")
-        .agg(
-            F.collect_list("slot").alias("slots"),
-            F.min(F.expr(needed)).alias("least_needed"),
-            F.max("n_shingles").alias("largest"),
-        )
-    )
-    meet = (
-        "a.shingle = b.shingle AND a.block < b.block"
-        " AND a.largest >= b.least_needed AND b.largest >= a.least_needed"
-    )
-    visits = (
-        postings.alias("a")
-        .join(postings.alias("b"), F.expr(meet))
-        .selectExpr("explode(concat(a.slots, b.slots))", "a.block", "b.block")
-        .toDF("slot", "low_block", "high_block")
-        .distinct()
-    )
-    return visits.union(blocks.select("slot", "block", "block")).join(blocks, "slot")
-
-
-def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each set with a link in the tile: one set of its component here, and the rows linked."""
-    tile = tile.sort_by("slot")
-    numbers = np.arange(len(tile))
-    n_low = np.count_nonzero(tile["block"].to_numpy() < tile["high_block"][0].as_py())
-    n_partners = np.where(numbers < n_low, 0, n_low) if n_low else numbers
-    sets, sizes = Ragged.from_arrow(tile["shared"]), tile["n_shingles"].to_numpy()
-    x, y = similar_pairs(sets, sizes, n_partners, threshold)
-
-    sources, targets = np.concatenate([x, y]), np.concatenate([y, x])
-    n_links = np.zeros(len(tile), np.int64)
-    np.add.at(n_links, sources, tile["n_rows"].to_numpy()[targets])
-    # Each tree hangs from its smallest node, so a component within one tile is already finished.
-    nodes = tile["node"].combine_chunks()
-    by_node = pc.sort_indices(nodes, [(field.name, "ascending") for field in nodes.type]).to_numpy()
-    labels = np.argsort(by_node)
-    while (labels[sources] != labels[targets]).any():
-        np.minimum.at(labels, sources, labels[targets])
-        labels = labels[by_node[labels]]
-    forest = pa.table({"node": nodes, "root": nodes.take(by_node[labels]), "n_links": n_links})
-    return forest.filter(n_links > 0)

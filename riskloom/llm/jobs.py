@@ -36,10 +36,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5)
 
 
 def near_duplicate_classes(
-    spark: SparkSession, data_dir: str, shingle_size: int = 5, threshold: float = 0.8
+    spark: SparkSession,
+    data_dir: str,
+    shingle_size: int = 5,
+    threshold: float = 0.8,
+    classes_only: bool = False,
 ) -> DataFrame:
     """Each document's class of near copies and number of links, by exact Jaccard similarity."""
-    return jaccard_classes(read_table(spark, data_dir, "documents"), shingle_size, threshold)
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_classes(docs, shingle_size, threshold, count_links=not classes_only)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:

@@ -25,6 +25,9 @@ from riskloom.llm.workers import ship_library
 
 CHUNK_BYTES = 8 << 20
 
+# Beyond this many chunks, a task works off several of them in turn.
+_MAX_TASKS = 100_000
+
 # A shingle's key is its frequency class above this many bits of its hash, so keys sort rare-first.
 _HASH_BITS = 56
 
@@ -52,6 +55,7 @@ def rare_first_sets(
     texts = docs.select(text_or_empty().alias("text"))
     n_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     n_chunks = max(math.ceil(n_bytes / chunk_bytes), spark.sparkContext.defaultParallelism)
+    n_tasks = min(n_chunks, _MAX_TASKS)
 
     def tally(chunk: pa.Table) -> pa.Table:
         return _tally_chunk(chunk, shingle_size, n_chunks)
@@ -63,16 +67,16 @@ def rare_first_sets(
     chunks = (
         texts.mapInArrow(_distinct_in_batches, texts.schema)
         .withColumn("chunk", F.pmod(F.hash("text"), n_chunks))
-        .repartitionById(n_chunks, "chunk")
+        .repartitionById(n_tasks, "chunk")
         .distinct()
     )
     replies = (
         chunks.groupBy("chunk")
         .applyInArrow(tally, _TALLY)
-        .repartitionById(n_chunks, "bucket")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_add_up_bucket, _REPLY)
-        .repartitionById(n_chunks, "chunk")
+        .repartitionById(n_tasks, "chunk")
     )
     return chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(order, _SETS)
 

@@ -16,7 +16,7 @@ from riskloom.llm.prefix_filter import similar_pairs
 from riskloom.llm.shingle_sets import rare_first_sets
 from riskloom.sources.tables import read_table, small_table
 from tests.llm.made_up_corpus import ODD_TEXTS, by_id, documents, prose, words, write_corpus
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, shuffled_bytes, sql_rows
 
 
 def drifting_copies(seed: int) -> list[str | None]:
@@ -71,6 +71,17 @@ def test_exactly_the_threshold_links_also_in_very_long_texts(spark):
     assert found == [(0, 80_000, 0, 1), (1, 100_000, 0, 1), (2, 125_001, 2, 0)]
 
 
+def test_a_large_family_is_connected_without_comparing_its_members(spark):
+    original = [f"w{number}" for number in range(100)]
+    variants = [[*original[: n % 100], f"own{n}", *original[n % 100 + 1 :]] for n in range(3000)]
+    docs = documents(spark, map(" ".join, [*variants, original]))
+    before = shuffled_bytes(spark)
+    classes = jaccard_classes(docs, block_size=16, count_links=False)
+    assert classes.groupBy("component_id").count().collect() == [(0, 3001)]
+    # Sending each set to every block would take several hundred megabytes.
+    assert shuffled_bytes(spark) - before < 20 << 20
+
+
 def test_a_common_passage_makes_no_text_a_candidate(spark):
     draw = random.Random(2)
     passage = prose(draw, 60)

@@ -40,7 +40,11 @@ def student_two_tails(statistic: float, dof: float) -> float:
     """P(|T| >= |statistic|) for Student's t; ``dof`` needn't be whole."""
     if dof >= _NORMAL_FROM:
         return 2 * _normal_tail(abs(statistic))
-    return _incomplete_beta(dof / (dof + statistic * statistic), dof / 2, 0.5)
+    square = statistic * statistic
+    if square < 1:
+        # Near 0, ``dof / (dof + square)`` would round most of the statistic away.
+        return 1 - _incomplete_beta(square / (dof + square), 0.5, dof / 2)
+    return _incomplete_beta(dof / (dof + square), dof / 2, 0.5)
 
 
 def _normal_tail(z: float) -> float:

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
@@ -114,6 +114,7 @@ def test_chi_square_tail_matches_the_integrated_density(statistic, dof):
 
 @hypothesis_settings(deadline=None, database=None, derandomize=True)
 @given(st.floats(-15, 15), st.floats(1, 1e5))
+@example(1e-4, 47331.0)
 def test_student_tails_match_the_integrated_density(statistic, dof):
     scale = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(dof * math.pi)
     inner = _integral(lambda t: scale * (1 + t * t / dof) ** (-(dof + 1) / 2), abs(statistic))

@@ -9,6 +9,7 @@ All lattices of a batch advance in step, as arrays.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,9 @@ LEETSPEAK = {
 # What gets put between the letters of a word to break it up.
 FILLERS = "*,-./_~\N{SOFT HYPHEN}\N{MIDDLE DOT}\N{ZERO WIDTH SPACE}"
 
+# A word with this many runs that could be read in several ways is taken to be disguised.
+DISGUISED_FROM = 3
+
 # The model's symbols: 0 ends a word, 1 to 26 are a to z, and all other letters share the rest.
 N_SYMBOLS = 40
 ORDER = 4
@@ -103,23 +107,34 @@ def count_grams(texts: pa.StringArray) -> np.ndarray:
     return counts
 
 
-def readings(character: str, repeats: int) -> list[Reading]:
-    """The lattice's arcs for a run of one character; more than three count as three."""
+def readings(character: str, repeats: int, disguised: bool = False) -> list[Reading]:
+    """The lattice's arcs for a run of one character; more than three count as three.
+
+    In a plain word, a double letter or a dot is most likely meant. In one that looks ``disguised``,
+    by having ``DISGUISED_FROM`` doubtful runs, it most likely isn't.
+    """
+
+    def arc(letter: int, copies: int, cost: float) -> Reading:
+        return Reading(letter, copies, int(_UNIT * cost))
 
     def as_letter(letter: int, cost: float) -> list[Reading]:
-        by_copies = {1: {1: 0}, 2: {2: 0, 1: 4}, 3: {1: 0, 2: 0.5}}[min(repeats, 3)]
-        return [Reading(letter, n, int(_UNIT * (cost + extra))) for n, extra in by_copies.items()]
+        by_copies = {1: {1: 0}, 2: {2: 0, 1: 0 if disguised else 8}, 3: {1: 0, 2: 0.5}}
+        return [arc(letter, n, cost + extra) for n, extra in by_copies[min(repeats, 3)].items()]
 
     if character.isalpha():
         return as_letter(0, 0)
     if character == " ":
         # Among spaced-out letters, a single space is probably filling and a wider one a real gap.
-        kept, dropped = (2, 0) if repeats == 1 else (0, 2)
-        return [Reading(0, _AS_WRITTEN, _UNIT * kept), Reading(0, 0, _UNIT * dropped)]
-    arcs = [Reading(0, _AS_WRITTEN, _UNIT * (6 if character in "0123456789$@" else 1))]
-    for letter in LEETSPEAK.get(character, ""):
-        arcs += as_letter(ord(letter), 2)
-    return arcs + [Reading(0, 0, _UNIT * 3)] * (character in FILLERS)
+        kept, dropped = (1, 0) if repeats == 1 else (0, 2)
+        return [arc(0, _AS_WRITTEN, kept), arc(0, 0, dropped)]
+    if character in "0123456789$@":
+        arcs = [arc(0, _AS_WRITTEN, 6 * min(repeats, 2))]
+    elif character in FILLERS:
+        kept, dropped = (5, 0) if disguised else (1, 3)
+        arcs = [arc(0, _AS_WRITTEN, kept), arc(0, 0, dropped)]
+    else:
+        arcs = [arc(0, _AS_WRITTEN, 1)]
+    return arcs + [a for letter in LEETSPEAK.get(character, "") for a in as_letter(ord(letter), 2)]
 
 
 def restore(model: CharacterModel, texts: pa.StringArray) -> pa.StringArray:
@@ -135,7 +150,7 @@ def restore(model: CharacterModel, texts: pa.StringArray) -> pa.StringArray:
 
 
 class _Alphabet(NamedTuple):
-    """Symbols and kinds by code point, and the arcs of each kind for runs of 1, 2 and more."""
+    """Symbols and kinds by code point, and the ``readings`` of each kind as flat arrays."""
 
     symbols: np.ndarray
     kinds: np.ndarray
@@ -153,7 +168,8 @@ def _alphabet() -> _Alphabet:
     symbols[ord("a") : ord("z") + 1] = np.arange(1, 27)
     kinds = np.where(is_letter, _LETTER, _OTHER).astype(np.uint8)
     kinds[[*map(ord, _SPECIAL)]] = _SPACE + np.arange(len(_SPECIAL))
-    arcs = [readings(character, n) for character in f"?a{_SPECIAL}" for n in (1, 2, 3)]
+    cases = product(f"?a{_SPECIAL}", (False, True), (1, 2, 3))
+    arcs = [readings(character, repeats, disguised) for character, disguised, repeats in cases]
     fields = np.array([arc for row in arcs for arc in row]).T.copy()
     return _Alphabet(symbols, kinds, offsets_of([*map(len, arcs)]), *fields)
 
@@ -179,21 +195,22 @@ def _continues_spacing(words: Words) -> np.ndarray:
 
 
 def _decode(model: CharacterModel, stretches: Ragged) -> Ragged:
-    """The best reading of each stretch of characters, which ends in white space."""
+    """The best reading of each stretch. Its closing white space, and a stop before that, stay."""
     alphabet = _alphabet()
     is_first = run_starts(stretches.values)
     is_first[stretches.offsets[:-1]] = True
     runs = stretches.where(is_first)
     repeats = np.diff(np.flatnonzero(is_first), append=len(is_first))
     kinds = alphabet.kinds[runs.values]
-    kinds[runs.offsets[1:] - 1] = _OTHER
-    rows = 3 * kinds + np.minimum(repeats, 3) - 1
-    arcs, n_arcs = alphabet.first_arcs[rows], np.diff(alphabet.first_arcs)[rows]
-
-    def anywhere(marked: np.ndarray) -> np.ndarray:
-        return np.logical_or.reduceat(marked, runs.offsets[:-1])
-
-    in_doubt = np.flatnonzero(anywhere(n_arcs > 1) & anywhere(kinds == _LETTER))
+    lasts = runs.offsets[1:] - 1
+    kinds[lasts] = _OTHER
+    kinds[lasts[np.isin(runs.values[lasts - 1], [*b",."])] - 1] = _OTHER
+    rows = 6 * kinds.astype(np.int64) + np.minimum(repeats, 3) - 1
+    n_arcs = np.diff(alphabet.first_arcs)[rows]
+    n_doubtful, n_letters = (Ragged(m, runs.offsets).sums() for m in (n_arcs > 1, kinds == _LETTER))
+    arcs = alphabet.first_arcs[rows + np.repeat(3 * (n_doubtful >= DISGUISED_FROM), runs.lengths)]
+
+    in_doubt = np.flatnonzero((n_doubtful > 0) & (n_letters > 0))
     n_parts = -(-runs.lengths[in_doubt] // _MAX_STEPS)
     starts = np.repeat(runs.offsets[in_doubt], n_parts) + _MAX_STEPS * ranges(0, n_parts)
     ends = np.minimum(starts + _MAX_STEPS, np.repeat(runs.offsets[in_doubt + 1], n_parts))

@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +48,13 @@ class ToxicityModel:
     intercept: float
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Add ``score`` (0 to 1), ``was_altered`` by the decoder, and ``predicted``.
+        """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` up.
 
         Only the whole ``text`` is used. A null or empty one has the score of any text without cues.
         Each row is scored by itself, and columns of the same names are replaced.
         """
-        kind = "struct<score double, was_altered boolean>"
-        scored = with_fields(docs, over_texts(docs.sparkSession, _score, self, kind, _SLICE_BYTES))
+        score = over_texts(docs.sparkSession, _score, self, "double", _SLICE_BYTES)
+        scored = with_fields(docs, F.struct(score.alias("score")))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -213,11 +212,7 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _score(model: ToxicityModel, texts: pa.StringArray) -> pa.StructArray:
-    restored = restore(model.characters, texts)
-    _, matrix = _strengths(restored, model.cues)
+def _score(model: ToxicityModel, texts: pa.StringArray) -> pa.Array:
+    _, matrix = _strengths(restore(model.characters, texts), model.cues)
     evidence = np.bincount(matrix.texts, matrix.values * model.weights[matrix.cues], len(texts))
-    return struct_of(
-        score=_logistic(model.intercept + evidence),
-        was_altered=pc.not_equal(restored, pc.utf8_lower(texts)),
-    )
+    return pa.array(_logistic(model.intercept + evidence))

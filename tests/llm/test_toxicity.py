@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.llm.deobfuscation import (
+    DISGUISED_FROM,
     N_SYMBOLS,
     CharacterModel,
     count_grams,
@@ -54,6 +55,7 @@ def model(spark):
         ("y o u  a r e", "you  are"),
         ("s-i-m-p-l-e-t-o-n, s*lly", "simpleton, silly"),
         ("loooook at thiiiis niitwit", "look at this nitwit"),
+        ("nniittwwiitt, n.i.t.w.i.t.", "nitwit, nitwit."),
         ("a good book, well-known in 2014.\n", "a good book, well-known in 2014.\n"),
     ],
 )
@@ -64,9 +66,9 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(characters, written,
 @settings(deadline=None)
 @given(st.text("ilost10$.!", max_size=6))
 def test_viterbi_finds_a_cheapest_path(characters, rest):
-    runs = [(character, len(list(run))) for character, run in groupby(f"s{rest}")]
-    costs = {}
-    for path in product(*(readings(*run) for run in runs)):
+    runs = [(character, len(list(run))) for character, run in groupby(f"s{rest}t")]
+    disguised, costs = sum(len(readings(*run)) > 1 for run in runs) >= DISGUISED_FROM, {}
+    for path in product(*(readings(*run, disguised) for run in runs)):
         text = "".join(
             (chr(arc.letter) if arc.letter else character) * (n if arc.copies < 0 else arc.copies)
             for arc, (character, n) in zip(path, runs)
@@ -77,7 +79,7 @@ def test_viterbi_finds_a_cheapest_path(characters, rest):
             cost += int(characters.costs[state * N_SYMBOLS + symbol])
             state = symbol and (state * N_SYMBOLS + symbol) % N_SYMBOLS**3
         costs[text] = min(cost, costs.get(text, cost))
-    (decoded,) = restore(characters, pa.array([f"s{rest}"])).to_pylist()
+    (decoded,) = restore(characters, pa.array([f"s{rest}t"])).to_pylist()
     assert costs[decoded] == min(costs.values())
 
 

@@ -30,9 +30,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     """
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return model.score(docs, threshold).select(
-        "doc_id", held_out.alias("held_out"), "score", "predicted", "was_altered"
-    )
+    scored = model.score(docs, threshold)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def near_duplicate_classes(

@@ -1,75 +1,76 @@
 """DuckDB SQL that states the exact parts of the corpus jobs' results, for the tests."""
 
-_ASCII_LOWER = (
-    "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-)
-_WORD = r"[^\x20\x09-\x0D]+"
+_LOWERED = "translate(body, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_NOT_SPACE = r"[^\x20\x09-\x0D]+"
+_NOT_PUNCTUATION = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-NEAR_DUPLICATE_CLASSES = f"""
-WITH RECURSIVE docs AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all({_ASCII_LOWER}, '{_WORD}') w
+
+def _runs_of_words(text: str, word: str, size: int) -> str:
+    """The tables ``docs``, and ``runs`` with up to ``size`` words from each ``start``."""
+    return f"""
+docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
+        regexp_extract_all({text}, '{word}') AS w
     FROM documents
-), sets AS MATERIALIZED (
-    SELECT row_no, doc_id, list_distinct(
-        [array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 4, sign(len(w))) + 1)]
-    ) AS shingles
-    FROM docs
-), postings AS (
-    SELECT row_no, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), runs AS (
+    SELECT row_no, start, list(word) OVER (
+        PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING
+    ) AS run
+    FROM (SELECT row_no, unnest(range(len(w))) AS start, unnest(w) AS word FROM docs)
+)"""
+
+
+NEAR_DUPLICATE_CLASSES = f"""
+WITH RECURSIVE {_runs_of_words(_LOWERED, _NOT_SPACE, 5)}, postings AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY row_no) AS size
+    FROM (SELECT DISTINCT row_no, run FROM runs WHERE len(run) = 5 OR start = 0)
 ), links AS MATERIALIZED (
     SELECT a.row_no, b.row_no AS other
-    FROM postings a JOIN postings b ON a.shingle = b.shingle AND a.row_no <> b.row_no
+    FROM postings a JOIN postings b ON a.run = b.run AND a.row_no <> b.row_no
     GROUP BY a.row_no, b.row_no, a.size, b.size
     HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
 ), reached(row_no, doc_id) AS (
-    SELECT row_no, doc_id FROM sets
+    SELECT row_no, doc_id FROM docs
     UNION
     SELECT links.other, reached.doc_id FROM reached JOIN links USING (row_no)
 )
-SELECT doc_id, len(shingles) AS n_shingles,
-    (SELECT min(doc_id) FROM reached WHERE reached.row_no = sets.row_no) AS component_id,
-    (SELECT count(*) FROM links WHERE links.row_no = sets.row_no) AS n_links
-FROM sets
+SELECT doc_id,
+    (SELECT count(*) FROM postings WHERE postings.row_no = docs.row_no) AS n_shingles,
+    (SELECT min(doc_id) FROM reached WHERE reached.row_no = docs.row_no) AS component_id,
+    (SELECT count(*) FROM links WHERE links.row_no = docs.row_no) AS n_links
+FROM docs
 """
 
 BASE_QUALITY_COUNTS = f"""
-WITH docs AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
-        regexp_extract_all(body, '{_WORD}') AS w,
-        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '{_WORD}')] AS lines
-    FROM documents
-), windows AS (
-    SELECT row_no, unnest(range(1, len(w) - 6)) AS start,
-        unnest([array_to_string(w[i:i + 7], ' ') FOR i IN range(1, len(w) - 6)]) AS words
-    FROM docs
-), repeated AS (
-    SELECT row_no, start FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, words) > 1
+WITH {_runs_of_words("body", _NOT_SPACE, 8)}, repeated AS (
+    SELECT * FROM runs WHERE len(run) = 8 QUALIFY count(*) OVER (PARTITION BY row_no, run) > 1
 ), covered AS (
     SELECT row_no, count(DISTINCT place) AS n
     FROM (SELECT row_no, unnest(range(start, start + 8)) AS place FROM repeated) GROUP BY row_no
+), duplicates AS (
+    SELECT row_no, count(*) - count(DISTINCT line) AS n
+    FROM (SELECT row_no, unnest(string_split(body, chr(10))) AS line FROM docs)
+    WHERE regexp_matches(line, '{_NOT_SPACE}') GROUP BY row_no
 )
 SELECT doc_id, len(w) AS n_words,
     coalesce(length(array_to_string(w, '')), 0) AS word_chars,
     len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
-    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(duplicates.n, 0) AS n_dup_lines,
     coalesce(covered.n, 0) AS n_repeat_words,
     n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
-FROM docs LEFT JOIN covered USING (row_no)
+FROM docs LEFT JOIN covered USING (row_no) LEFT JOIN duplicates USING (row_no)
 """
 
-BASE_LICENSE_PHRASES = rf"""
-WITH docs AS (
-    SELECT doc_id, regexp_extract_all({_ASCII_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w,
-        [CASE WHEN w[i:i + 1] = ['cc', 'by'] THEN 'cc-by'
-              WHEN w[i:i + 2] = ['general', 'public', 'license'] THEN 'gpl'
-              WHEN w[i:i + 2] = ['all', 'rights', 'reserved'] THEN 'reserved' END
-         FOR i IN range(1, len(w) + 1)] AS labels
-    FROM documents
-), found AS (
-    SELECT *, [i - 1 FOR i IN range(1, len(w) + 1) IF labels[i] IS NOT NULL] AS starts FROM docs
+BASE_LICENSE_PHRASES = f"""
+WITH {_runs_of_words(_LOWERED, _NOT_PUNCTUATION, 3)}, places AS (
+    SELECT row_no, start,
+        CASE WHEN run[1:2] = ['cc', 'by'] THEN 'cc-by'
+             WHEN run = ['general', 'public', 'license'] THEN 'gpl'
+             WHEN run = ['all', 'rights', 'reserved'] THEN 'reserved' END AS label
+    FROM runs WHERE label IS NOT NULL
 )
-SELECT doc_id, len(w) AS n_words, len(starts) AS n_base,
-    list_min(starts) AS first_word, list_max(starts) AS last_word,
-    coalesce(array_to_string(list_sort(list_distinct(labels)), ','), '') AS base_labels
-FROM found
+SELECT doc_id, len(w) AS n_words, count(start) AS n_base,
+    min(start) AS first_word, max(start) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM docs LEFT JOIN places USING (row_no) GROUP BY row_no, doc_id, n_words
 """

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
-from riskloom.llm.shingle_sets import rare_first_sets, text_id
+from riskloom.llm.removal import text_id, without
+from riskloom.llm.shingle_sets import rare_first_sets
 from riskloom.llm.tiles import find_all_links, find_components
 from riskloom.operators.reshape import pile
 from riskloom.operators.running_totals import running_totals
@@ -63,15 +64,16 @@ def drop_near_duplicates(
         .groupBy(F.struct("doc_id", "text_id").alias("key"))
         .agg(F.count_if(F.expr("node = root")).alias("n_first"))
     )
-    whole = F.struct(*map(column, docs.columns))
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_id().alias("text_id"))
-    keyed = docs.select(key.alias("key"), whole.alias("row"))
-    kept = keyed.join(verdicts.where("n_first != 1"), "key", "anti")
+    kept = without(docs, key, verdicts.where("n_first != 1"))
     repeated = verdicts.where("n_first > 1")
-    if not repeated.isEmpty():
-        one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-        kept = kept.union(keyed.join(repeated, "key", "semi").groupBy("key").agg(one_row))
-    return kept.select("row.*")
+    if repeated.isEmpty():
+        return kept
+    # Where several rows share the winning id and text, all were removed and one comes back.
+    keyed = docs.select(key.alias("key"), F.struct(*map(column, docs.columns)).alias("row"))
+    one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    winners = keyed.join(repeated, "key", "semi").groupBy("key").agg(one_row)
+    return kept.union(winners.select("row.*"))
 
 
 def _classified_rows(

@@ -14,7 +14,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Ragged, find, offsets_of, run_starts, text_slices
@@ -24,6 +24,7 @@ from riskloom.llm.words import NOT_SPACE, mix, shingles, split_words
 from riskloom.llm.workers import ship_library
 
 CHUNK_BYTES = 8 << 20
+_SLICE_BYTES = 1 << 20
 
 # Beyond this many chunks, a task works off several of them in turn.
 _MAX_TASKS = 100_000
@@ -36,11 +37,6 @@ _REPLY = "chunk int, bucket int, residues binary, classes binary"
 _SETS = "text_id binary, n_shingles long, set_id binary, locality long, shared array<long>"
 
 
-def text_id() -> Column:
-    """128 bits that identify the content of ``text``."""
-    return F.unhex(F.md5(text_or_empty()))
-
-
 def rare_first_sets(
     docs: DataFrame, shingle_size: int, threshold: Fraction, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -102,7 +98,7 @@ def _addresses(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
 
 
 def _tally_chunk(chunk: pa.Table, shingle_size: int, n_buckets: int) -> pa.Table:
-    parts = text_slices(chunk["text"].combine_chunks())
+    parts = text_slices(chunk["text"].combine_chunks(), _SLICE_BYTES)
     found = [_addresses(_sets(texts, shingle_size).values, n_buckets) for texts in parts]
     addresses, counts = np.unique(np.concatenate(found), return_counts=True)
     firsts = np.flatnonzero(run_starts(addresses >> 32))
@@ -147,7 +143,7 @@ def _order_chunk(
     classes = np.append(Ragged.from_arrow(replies["classes"]).values, 0).astype(np.int64)
 
     tables = []
-    for texts in text_slices(chunk["text"].combine_chunks()):
+    for texts in text_slices(chunk["text"].combine_chunks(), _SLICE_BYTES):
         sets = _sets(texts, shingle_size)
         own_classes = classes[find(repeated, _addresses(sets.values, n_buckets))]
         keys = Ragged(own_classes << _HASH_BITS | sets.values, sets.offsets).where(own_classes > 0)

@@ -28,7 +28,7 @@ def find_all_links(blocks: DataFrame, threshold: Fraction) -> DataFrame:
 
     Every candidate pair is looked at once, so a family of near copies costs the square of its size.
     """
-    postings = _postings(blocks.withColumn("family", F.lit(0)), threshold)
+    postings = _postings(_prefixes(blocks, threshold))
     visits = _visits(postings, postings, "a.block < b.block").union(_own_tiles(blocks))
     forests = _link(visits, blocks, threshold)
     return pile(forests, smallest_reachable(forests.select("node", "root")))
@@ -41,58 +41,53 @@ def find_components(blocks: DataFrame, threshold: Fraction) -> DataFrame:
     a family of near copies at a cost in proportion to its size. Then only the sets that are still
     apart from a shingle's leader meet the others that have that shingle.
     """
-    postings = _with_leaders(_postings(blocks.withColumn("family", F.lit(0)), threshold))
-    to_leaders = postings.where("block != leader.block").selectExpr(
-        "explode(array_append(slots, leader.slot))",
+    prefixes = _prefixes(blocks, threshold)
+    spread = prefixes.groupBy("shingle").agg(F.expr("min(block) < max(block) AS crosses"))
+    # Every side of a join on shingles is stored first, so that adaptive execution can split it.
+    prefixes = scratch_table(prefixes.join(scratch_table(spread.where("crosses")), "shingle"))
+    most_typical = F.max(F.struct("typical", "slot", "block")).alias("leader")
+    leaders = scratch_table(prefixes.groupBy("shingle").agg(most_typical))
+    led = scratch_table(prefixes.join(leaders, "shingle"))
+    to_leaders = led.where("block != leader.block").selectExpr(
+        "explode(array(slot, leader.slot))",
         "least(block, leader.block)",
         "greatest(block, leader.block)",
     )
     forests = _link(_own_tiles(blocks).union(to_leaders.distinct()), blocks, threshold)
     roots = smallest_reachable(forests.select("node", "root"))
 
-    family = F.xxhash64(F.coalesce("root", "node"))
-    related = blocks.join(roots, "node", "left").withColumn("family", family)
-    postings = scratch_table(_with_leaders(_postings(related, threshold)))
-
-    def only(condition: str) -> DataFrame:
-        slots = F.expr(f"filter(members, member -> {condition}).slot")
-        return postings.withColumn("slots", slots).where("size(slots) > 0")
-
-    apart, others = only("member.family != leader.family"), only("member.slot != leader.slot")
-    more = _link(_visits(apart, others, "a.block != b.block"), blocks, threshold)
+    families = blocks.join(roots, "node", "left").selectExpr("slot", "xxhash64(nvl(root, node))")
+    followers = scratch_table(
+        led.where("slot != leader.slot")
+        .join(families.toDF("slot", "family"), "slot")
+        .join(families.toDF("leading_slot", "leading_family"), F.expr("leader.slot = leading_slot"))
+    )
+    apart = _postings(followers.where("family != leading_family"))
+    more = _link(_visits(apart, _postings(followers), "a.block != b.block"), blocks, threshold)
     return roots if more.isEmpty() else smallest_reachable(roots.union(more.drop("n_links")))
 
 
-def _postings(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each prefix shingle and block, the sets that have it and the range of their sizes."""
+def _prefixes(blocks: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each set and each shared shingle of its prefix."""
     needed = f"(n_shingles * {threshold.numerator} - 1) DIV {threshold.denominator} + 1"
-    prefix = F.expr(f"slice(shared, 1, int(size(shared) - ({needed}) + 1))")
-    # The original of a family has no shingles of its own, and even its rarest is common.
-    typical = F.expr("struct(size(shared) - n_shingles AS own, shared[0] AS rarest)")
-    return (
-        blocks.withColumn("typical", typical)
-        .withColumn("shingle", F.explode(prefix))
-        .groupBy("shingle", "block")
-        .agg(
-            F.collect_list(F.struct("slot", "family")).alias("members"),
-            F.max(F.struct("typical", "slot", "block", "family")).alias("most_typical"),
-            F.min(F.expr(needed)).alias("least_needed"),
-            F.max("n_shingles").alias("largest"),
-        )
-        .withColumn("slots", F.col("members.slot"))
+    return blocks.selectExpr(
+        "slot",
+        "block",
+        "n_shingles",
+        f"{needed} AS n_needed",
+        # The original of a family has no shingles of its own, and even its rarest is common.
+        "struct(size(shared) - n_shingles AS own, shared[0] AS rarest) AS typical",
+        f"explode(slice(shared, 1, int(size(shared) - ({needed}) + 1))) AS shingle",
     )
 
 
-def _with_leaders(postings: DataFrame) -> DataFrame:
-    """The postings of shingles that several blocks have, each with its most typical set of all."""
-    # Joined as stored tables, so that adaptive execution can split the postings of a hot shingle.
-    postings = scratch_table(postings)
-    leaders = scratch_table(
-        postings.groupBy("shingle")
-        .agg(F.max("most_typical").alias("leader"), F.count("*").alias("n_blocks"))
-        .where("n_blocks > 1")
+def _postings(prefixes: DataFrame) -> DataFrame:
+    """For each shingle and block, the sets that have it and the range of their sizes."""
+    return prefixes.groupBy("shingle", "block").agg(
+        F.collect_list("slot").alias("slots"),
+        F.min("n_needed").alias("least_needed"),
+        F.max("n_shingles").alias("largest"),
     )
-    return postings.join(leaders, "shingle").drop("most_typical", "n_blocks")
 
 
 def _own_tiles(blocks: DataFrame) -> DataFrame:

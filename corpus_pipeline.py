@@ -17,7 +17,8 @@ from riskloom.llm.jobs import WORD_VOCABULARY
 from riskloom.llm.language_id import fit_language_identifier
 from riskloom.llm.packing import pack
 from riskloom.llm.quality_rules import learn_decision_list
-from riskloom.llm.text_statistics import with_statistics
+from riskloom.llm.removal import text_id, without
+from riskloom.llm.text_statistics import COUNTS, with_statistics
 from riskloom.llm.tokenizer import Vocabulary
 from riskloom.sources.storage import OutputFolder, ResumableRun, scratch_table
 from riskloom.sources.tables import read_table
@@ -31,9 +32,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null, empty and very short texts go. Without labels, the base rule alone decides.
     """
-    statistics = scratch_table(with_statistics(_with_original(docs)).drop("text"))
+    measured = with_statistics(docs).select("doc_id", text_id().alias("key"), *COUNTS)
+    statistics = scratch_table(measured)
     rules = learn_decision_list(statistics, read_table(spark, sf_dir, "labels"))
-    return rules.apply(statistics).where("kept").select("original.*")
+    rejected = rules.apply(statistics).where("NOT kept").select("key").distinct()
+    return without(docs, text_id(), scratch_table(rejected))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

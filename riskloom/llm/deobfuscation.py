@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from riskloom.llm.arrays import Ragged, offsets_of, ranges, run_starts, text_slices
+from riskloom.llm.arrays import Ragged, balanced_slices, offsets_of, ranges, run_starts, text_slices
 from riskloom.llm.columns import text_or_empty
 from riskloom.llm.words import NOT_SPACE, Words, code_points, split_words, utf8_bytes
 from riskloom.llm.workers import over_texts, ship_library
@@ -42,8 +42,10 @@ _N_STATES = N_SYMBOLS ** (ORDER - 1)
 # Costs are negative log-probabilities in hundredths, so that sums are exact and ties stable.
 _UNIT = 100
 
-# No word has more runs than this. Longer stretches are decoded in parts, to bound the steps.
-_MAX_STEPS = 128
+# No word is longer than the first, so longer stretches are decoded in parts. The second bounds the
+# paths in memory even if every character is doubtful.
+_LONGEST_STRETCH = 512
+_BYTES_AT_ONCE = 1 << 17
 
 _SPECIAL = "".join(dict.fromkeys([" ", *LEETSPEAK, *FILLERS]))
 _OTHER, _LETTER, _SPACE = 0, 1, 2
@@ -139,12 +141,17 @@ def readings(character: str, repeats: int, disguised: bool = False) -> list[Read
 
 def restore(model: CharacterModel, texts: pa.StringArray) -> pa.StringArray:
     """Decode a batch of texts; each distinct stretch of it is decoded once."""
-    words = split_words(pc.utf8_lower(texts), NOT_SPACE)
-    text_starts = offsets_of(pc.binary_length(pc.utf8_lower(texts)).to_numpy() + 1)
-    cuts = np.union1d(words.starts[~_continues_spacing(words)], text_starts)
+    lowered = pc.utf8_lower(texts)
+    words = split_words(lowered, NOT_SPACE)
+    text_starts = offsets_of(pc.binary_length(lowered).to_numpy() + 1)
+    cuts = _stretch_starts(words, text_starts)
     stretches = Ragged(words.data, cuts).to_blobs().dictionary_encode()
-    decoded = _decode(model, code_points(Ragged.from_arrow(stretches.dictionary)))
-    joined = Ragged.from_arrow(utf8_bytes(decoded).to_blobs().take(stretches.indices))
+    distinct = stretches.dictionary
+    decoded = [
+        utf8_bytes(_decode(model, code_points(Ragged.from_arrow(distinct[part])))).to_blobs()
+        for part in balanced_slices(pc.binary_length(distinct).to_numpy(), _BYTES_AT_ONCE)
+    ]
+    joined = Ragged.from_arrow(pa.concat_arrays(decoded).take(stretches.indices))
     spaced = Ragged(joined.values, joined.offsets[np.searchsorted(cuts, text_starts)]).to_blobs()
     return pc.binary_slice(spaced, 0, -1).cast(pa.string())
 
@@ -182,6 +189,18 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
+def _stretch_starts(words: Words, text_starts: np.ndarray) -> np.ndarray:
+    """Where each word or spaced-out word starts, and where an overlong one is cut."""
+    is_cut = np.zeros(len(words.data) + 1, bool)
+    is_cut[words.starts[~_continues_spacing(words)]] = is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    n_more = (np.diff(cuts) - 1) // _LONGEST_STRETCH
+    more = np.repeat(cuts[:-1], n_more) + _LONGEST_STRETCH * ranges(1, n_more)
+    while (within_character := words.data[more] >> 6 == 0b10).any():
+        more -= within_character
+    return np.insert(cuts, np.searchsorted(cuts, more), more)
+
+
 def _continues_spacing(words: Words) -> np.ndarray:
     """Marks all but the first of three or more characters that stand alone, as in "b a d!"."""
     data, starts, ends = words.data, words.starts, words.ends
@@ -211,9 +230,7 @@ def _decode(model: CharacterModel, stretches: Ragged) -> Ragged:
     arcs = alphabet.first_arcs[rows + np.repeat(3 * (n_doubtful >= DISGUISED_FROM), runs.lengths)]
 
     in_doubt = np.flatnonzero((n_doubtful > 0) & (n_letters > 0))
-    n_parts = -(-runs.lengths[in_doubt] // _MAX_STEPS)
-    starts = np.repeat(runs.offsets[in_doubt], n_parts) + _MAX_STEPS * ranges(0, n_parts)
-    ends = np.minimum(starts + _MAX_STEPS, np.repeat(runs.offsets[in_doubt + 1], n_parts))
+    starts, ends = runs.offsets[in_doubt], runs.offsets[in_doubt + 1]
     for at, best in _viterbi(model, runs.values, arcs.copy(), n_arcs, starts, ends):
         arcs[at] = best
 
@@ -250,7 +267,7 @@ def _viterbi(
 
         # Of the paths that meet in a state, or at the lattice's end, the cheapest goes on.
         meeting = at * _N_STATES + np.where(at + 1 < ends, state, 0)
-        order = np.argsort(meeting << 20 | cost, kind="stable")
+        order = np.argsort(meeting << 24 | cost, kind="stable")
         best = order[run_starts(meeting[order])]
         at, ends, state, cost = at[best], ends[best], state[best], cost[best]
         steps.append((at, arcs[best], before[best], np.flatnonzero(at + 1 == ends)))

@@ -1,6 +1,7 @@
 """Decoding and scoring. The insults and their disguises are made up for the tests."""
 
 import random
+import tracemalloc
 from itertools import groupby, product
 
 import numpy as np
@@ -63,7 +64,7 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(characters, written,
     assert restore(characters, pa.array([" ", written, ""])).to_pylist() == [" ", meant, ""]
 
 
-@settings(deadline=None)
+@settings(deadline=None, database=None, derandomize=True)
 @given(st.text("ilost10$.!", max_size=6))
 def test_viterbi_finds_a_cheapest_path(characters, rest):
     runs = [(character, len(list(run))) for character, run in groupby(f"s{rest}t")]
@@ -83,6 +84,15 @@ def test_viterbi_finds_a_cheapest_path(characters, rest):
     assert costs[decoded] == min(costs.values())
 
 
+def test_a_text_of_nothing_but_doubtful_characters_is_decoded_in_bounded_memory(characters):
+    texts = pa.array(["a1*" * 200_000 + " n1tw1t", "語" * 1000 + "é" * 1000])
+    tracemalloc.start()
+    soup, _ = restore(characters, texts).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert soup.endswith(" nitwit") and peak < 150 << 20
+
+
 def test_the_language_model_counts_every_document(spark):
     texts = [*ODD_TEXTS, SENTENCES, "a1" * 40_000]
     docs = documents(spark, texts)

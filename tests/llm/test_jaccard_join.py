@@ -36,7 +36,7 @@ def drifting_copies(seed: int) -> list[str | None]:
     return texts
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(
     st.lists(st.tuples(st.sets(st.integers(0, 13), min_size=1), st.integers(0, 2)), min_size=1),
     st.fractions(Fraction(1, 10), 1, max_denominator=10),

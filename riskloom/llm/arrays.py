@@ -78,11 +78,10 @@ class Ragged:
 
     def to_blobs(self) -> pa.BinaryArray:
         """Each row as its raw bytes, which Spark moves without looking at the elements."""
-        buffers = [self.offsets * self.values.itemsize, np.ascontiguousarray(self.values)]
-        blobs = pa.Array.from_buffers(
-            pa.large_binary(), len(self), [None, *map(pa.py_buffer, buffers)]
-        )
-        return blobs.cast(pa.binary())
+        width = self.values.itemsize
+        offsets = pa.array(self.offsets * width if width > 1 else self.offsets, pa.int32())
+        data = pa.py_buffer(np.ascontiguousarray(self.values))
+        return pa.Array.from_buffers(pa.binary(), len(self), [None, offsets.buffers()[1], data])
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -99,16 +99,16 @@ class TokenStore:
 def _write_shard(
     batches: Iterator[pa.RecordBatch], folder_uri: str, vocabulary: Vocabulary, end_id: int
 ) -> pa.RecordBatch:
-    encoder, shard = vocabulary.encoder(), TaskContext.get().partitionId()
+    shard = TaskContext.get().partitionId()
     name = f"{shard:06d}-{uuid.uuid4().hex}.tokens"
     storage, folder = FileSystem.from_uri(folder_uri)
     storage.create_dir(folder)
     with storage.open_output_stream(f"{folder}/{name}") as file:
-        writer = ShardWriter(file, bits_for(max(encoder.n_ids, end_id + 1)))
+        writer = ShardWriter(file, bits_for(max(vocabulary.encoder().n_ids, end_id + 1)))
         for batch in batches:
             doc_ids = batch["doc_id"]
             for texts in text_slices(batch["text"], BATCH_BYTES):
-                writer.append(doc_ids[: len(texts)], encoder.encode(texts, end_id))
+                writer.append(doc_ids[: len(texts)], vocabulary.encoder().encode(texts, end_id))
                 doc_ids = doc_ids[len(texts) :]
         doc_ids, n_tokens = writer.finish()
     return pa.record_batch(

@@ -8,8 +8,8 @@ import os
 import string
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import chain, product
+from threading import Timer
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +20,12 @@ from riskloom.llm.arrays import Ragged, balanced_slices, offsets_of
 from riskloom.llm.words import hash_spans
 
 # Text per pass over the cache, and per call of the tokenizer library.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 _CALL_BYTES = 16 << 10
 
+_IDLE_SECONDS = 5
 _CACHE_BYTES = 48 << 20
-_CACHE_SLOTS = 1 << 22
+_CACHE_SLOTS = 1 << 21
 _ID_LISTS = pa.list_(pa.uint32())
 
 
@@ -72,8 +73,8 @@ class Vocabulary:
             return cls(os.path.basename(name), file.read())
 
     def encoder(self) -> "Encoder":
-        """This process's encoder, whose cache lasts from task to task."""
-        return _encoder_for(self)
+        """This process's encoder, whose cache lasts as long as it keeps being asked for."""
+        return _KEEPER.get(self)
 
 
 class Encoder:
@@ -92,13 +93,13 @@ class Encoder:
     def count(self, texts: pa.StringArray) -> np.ndarray:
         """The number of tokens of each text. No text's ids are ever put together."""
         pieces, first_pieces = self._cut(texts, self.boundaries)
-        counts = [ids.value_lengths().take(entries) for ids, entries in self._look_up(pieces)]
+        counts = [ids.offsets[at + 1] - ids.offsets[at] for ids, at in self._look_up(pieces)]
         return Ragged(pa.chunked_array(counts, pa.int32()).to_numpy(), first_pieces).sums()
 
     def encode(self, texts: pa.StringArray, end_id: int | None = None) -> Ragged:
         """The ids of each text as unsigned 32-bit integers, followed by ``end_id`` if given."""
         pieces, first_pieces = self._cut(texts, self.boundaries)
-        found = [ids.take(entries) for ids, entries in self._look_up(pieces)]
+        found = [ids.to_lists().take(at) for ids, at in self._look_up(pieces)]
         by_piece = Ragged.from_arrow(pa.chunked_array(found, _ID_LISTS))
         ids = Ragged(by_piece.values, by_piece.offsets[first_pieces])
         if end_id is None:
@@ -123,19 +124,19 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         return Ragged(whole.values, cuts).to_blobs(), np.searchsorted(cuts, whole.offsets)
 
-    def _look_up(self, pieces: pa.BinaryArray) -> Iterator[tuple[pa.ListArray, np.ndarray]]:
+    def _look_up(self, pieces: pa.BinaryArray) -> Iterator[tuple[Ragged, np.ndarray]]:
         """For one batch of pieces after another: lists of ids, and which of them each piece has."""
         for batch in balanced_slices(pc.binary_length(pieces).to_numpy(), BATCH_BYTES):
             if self._cache.pieces.nbytes + self._cache.ids.nbytes > _CACHE_BYTES:
                 self._cache = _Cache()
             entries = self._cache.entries(pieces[batch], self._encode_new)
-            yield self._cache.ids, entries
+            yield self._cache.ids.rows(), entries
 
-    def _encode_new(self, pieces: pa.BinaryArray) -> list[pa.ListArray]:
+    def _encode_new(self, pieces: pa.BinaryArray) -> list[Ragged]:
         encode = self._library.encode_pieces if self.boundaries else self._library.encode_texts
         calls = balanced_slices(pc.binary_length(pieces).to_numpy(), _CALL_BYTES)
         texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        return [encode(texts[call]).to_lists() for call in calls]
+        return [encode(texts[call]) for call in calls]
 
     def _is_safe(self, boundaries: Sequence[_Boundary]) -> bool:
         texts = [f"{a}{b}{a}" for a, b in product(_PROBES, repeat=2)]
@@ -148,7 +149,59 @@ class Encoder:
         )
 
 
-_encoder_for = lru_cache(maxsize=1)(Encoder)
+class _Keeper:
+    """Holds one encoder from task to task, and frees it for other stages once it lies idle."""
+
+    def __init__(self):
+        self._held: dict[Vocabulary, Encoder] = {}
+        self._timer = Timer(_IDLE_SECONDS, self._release)
+
+    def get(self, vocabulary: Vocabulary) -> Encoder:
+        self._timer.cancel()
+        if (encoder := self._held.get(vocabulary)) is None:
+            self._release()
+            encoder = self._held[vocabulary] = Encoder(vocabulary)
+        self._timer = Timer(_IDLE_SECONDS, self._release)
+        self._timer.daemon = True
+        self._timer.start()
+        return encoder
+
+    def _release(self) -> None:
+        self._held.clear()
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
+_KEEPER = _Keeper()
+
+
+class _GrowingRows:
+    """Rows in arrays with room to spare, so that adding some doesn't copy the others."""
+
+    def __init__(self, dtype: type):
+        # Row 0 is empty. Memory that is reserved but not yet written costs nothing.
+        self._values = np.empty(_CACHE_BYTES // np.dtype(dtype).itemsize, dtype)
+        self._offsets, self.n_rows = np.zeros(_CACHE_SLOTS, np.int32), 1
+
+    @property
+    def nbytes(self) -> int:
+        return self.rows().values.nbytes + self.rows().offsets.nbytes
+
+    def rows(self) -> Ragged:
+        return Ragged(self._values[: self._offsets[self.n_rows]], self._offsets[: self.n_rows + 1])
+
+    def extend(self, rows: Ragged) -> None:
+        end = int(self._offsets[self.n_rows])
+        self._values = self._written(self._values, end, rows.values)
+        self._offsets = self._written(self._offsets, self.n_rows, end + rows.offsets)
+        self.n_rows += len(rows)
+
+    @staticmethod
+    def _written(array: np.ndarray, at: int, content: np.ndarray) -> np.ndarray:
+        if at + len(content) > len(array):
+            array = np.resize(array, 2 * (at + len(content)))
+        array[at : at + len(content)] = content
+        return array
 
 
 class _Cache:
@@ -156,11 +209,11 @@ class _Cache:
 
     def __init__(self):
         # Unused slots point at the empty piece, which never occurs.
-        self.pieces, self.ids = pa.array([b""]), pa.array([[]], _ID_LISTS)
+        self.pieces, self.ids = _GrowingRows(np.uint8), _GrowingRows(np.uint32)
         self._tables = np.zeros((2, _CACHE_SLOTS), np.int32)
 
     def entries(
-        self, pieces: pa.BinaryArray, encode: Callable[[pa.BinaryArray], list[pa.ListArray]]
+        self, pieces: pa.BinaryArray, encode: Callable[[pa.BinaryArray], list[Ragged]]
     ) -> np.ndarray:
         """Each piece's entry, after those that have none have been encoded once and added."""
         first, second = self._tables
@@ -171,19 +224,20 @@ class _Cache:
         missed = missed[self._mismatches(entries[missed], pieces.take(missed))]
 
         new = pieces.take(missed).dictionary_encode()
-        numbers = len(self.pieces) + np.arange(len(new.dictionary))
+        numbers = self.pieces.n_rows + np.arange(len(new.dictionary))
         entries[missed] = numbers[new.indices.to_numpy()]
+        for ids in encode(new.dictionary):
+            self.ids.extend(ids)
+        self.pieces.extend(Ragged.from_arrow(new.dictionary))
         first_slots, second_slots = self._slots(new.dictionary)
         is_free = first[first_slots] == 0
         first[first_slots[is_free]] = numbers[is_free]
         left_over = first[first_slots] != numbers
         second[second_slots[left_over]] = numbers[left_over]
-        self.pieces = pa.concat_arrays([self.pieces, new.dictionary])
-        self.ids = pa.concat_arrays([self.ids, *encode(new.dictionary)])
         return entries
 
     def _mismatches(self, entries: np.ndarray, pieces: pa.BinaryArray) -> np.ndarray:
-        return np.flatnonzero(pc.not_equal(self.pieces.take(entries), pieces))
+        return np.flatnonzero(pc.not_equal(self.pieces.rows().to_blobs().take(entries), pieces))
 
     @staticmethod
     def _slots(pieces: pa.BinaryArray) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 import json
 import random
+import threading
+import weakref
 from collections import defaultdict
 from functools import cache
 from pathlib import Path
@@ -54,7 +56,7 @@ def ids_of(row) -> list[int]:
 
 
 @pytest.mark.parametrize("name", FILES)
-@settings(deadline=None, max_examples=200)
+@settings(deadline=None, database=None, derandomize=True, max_examples=200)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text()))
 def test_cutting_at_safe_boundaries_changes_no_id(name, texts):
     expected, batch = list(map(whole_text_encoder(name), texts)), pa.array(texts, pa.string())
@@ -70,6 +72,16 @@ def test_a_text_longer_than_batches_and_cache_is_encoded_whole(monkeypatch):
     assert as_lists(found) == [[*whole_text_encoder(BYTES)(text), 2] for text in TEXTS[-2:]]
 
 
+def test_an_encoder_is_kept_while_in_use_and_freed_when_idle(monkeypatch):
+    vocabulary = Vocabulary.load(PIECES)
+    kept = weakref.ref(vocabulary.encoder())
+    assert vocabulary.encoder() is kept()
+    monkeypatch.setattr(tokenizer, "_IDLE_SECONDS", 0.01)
+    freed = threading.Event()
+    weakref.finalize(vocabulary.encoder(), freed.set)
+    assert freed.wait(timeout=30)
+
+
 def test_a_vocabulary_that_marks_the_start_of_a_text_is_not_cut_up():
     settings = json.loads(Vocabulary.load(BYTES).content)
     settings["normalizer"] = {"type": "Prepend", "prepend": "#"}

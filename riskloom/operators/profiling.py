@@ -39,9 +39,10 @@ def measure(df: DataFrame) -> DataFrame:
     Each description below computes just the part that it needs. To share the scan between several,
     materialize this row and pass it to them as ``measured``.
     """
-    numbers = [F.expr(f"double({quote(name)})") for name in numeric_columns(df)]
+    numbers = [f"double({quote(name)})" for name in numeric_columns(df)]
     moments = [
-        F.struct(F.count(x), F.avg(x), sample_deviation(x), F.min(x), F.max(x)) for x in numbers
+        F.struct(F.count(x), F.avg(x), sample_deviation(x), F.min(x), F.max(x))
+        for x in map(F.expr, numbers)
     ]
     pairs = [_correlation(x, y) for x, y in combinations_with_replacement(numbers, 2)]
     return df.select(
@@ -83,10 +84,17 @@ def columns_with_missing(df: DataFrame) -> DataFrame:
     return missing_counts(df).where("n_missing > 0")
 
 
-def numeric_summary(df: DataFrame, measured: DataFrame | None = None) -> DataFrame:
+def numeric_quartiles(df: DataFrame) -> list[list[float | None]]:
+    """The exact quartiles of each numeric column."""
+    return list(quantiles(df, numeric_columns(df), [0.25, 0.5, 0.75]).values())
+
+
+def numeric_summary(
+    df: DataFrame, measured: DataFrame | None = None, quartiles: Sequence | None = None
+) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
     columns = numeric_columns(df)
-    found = array_literal(quantiles(df, columns, [0.25, 0.5, 0.75]).values(), "array<double>")
+    found = array_literal(quartiles or numeric_quartiles(df), "array<double>")
     position = F.col("position")
     return _listed(measured or measure(df), "moments").select(
         array_literal(columns, "string")[position].alias("field_name"),
@@ -224,11 +232,13 @@ def preview(df: DataFrame, first_by: str, limit: int = 10) -> DataFrame:
     return first_rows.select(row_no.alias("row_no"), "*")
 
 
-def _correlation(x: Column, y: Column) -> Column:
-    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    varying = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return F.struct(F.count(x), F.when(varying, F.greatest(F.lit(-1), F.least(F.lit(1), ratio))))
+def _correlation(x: str, y: str) -> Column:
+    if x == y:
+        return F.expr(f"struct(count({x}), if(min({x}) < max({x}), 1D, NULL))")
+    x, y = f"nvl2({y}, {x}, NULL)", f"nvl2({x}, {y}, NULL)"
+    ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    varying = f"min({x}) < max({x}) AND min({y}) < max({y})"
+    return F.expr(f"struct(count({x}), if({varying}, greatest(-1, least(1, {ratio})), NULL))")
 
 
 def _listed(measured: DataFrame, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from riskloom.operators.reshape import pile
 from riskloom.schema import ARRIVAL_TIME, CUSTOMER, FRAUD_LABEL, MONEY_COLUMNS
 from riskloom.session import concurrently
 from riskloom.sources.csv_files import read_dictionary
-from riskloom.sources.storage import OutputFolder, scratch_table
+from riskloom.sources.storage import OutputFolder
 from riskloom.sources.tables import read_table
 
 _INPUT_FEEDS = ("payments", "ledger_entries", "score_requests")
@@ -23,15 +23,14 @@ def exploration_report(
     """
     df = read_table(spark, data_dir, table)
     output = OutputFolder(spark, output_dir)
-    measured = scratch_table(profiling.measure(df))
-    columns, numbers, top_values, *_ = concurrently(
+    measured, quartiles, top_values = concurrently(
         spark,
-        lambda: output.write("column_info", profiling.column_info(df, measured)),
-        lambda: output.write("numeric_summary", profiling.numeric_summary(df, measured)),
+        lambda: spark.createDataFrame(profiling.measure(df).toArrow()),
+        lambda: profiling.numeric_quartiles(df),
         lambda: output.write("top_values", profiling.top_values(df)),
-        lambda: output.write("histograms", profiling.histograms(df, measured=measured)),
-        lambda: output.write("correlations", profiling.correlation_matrix(df, measured)),
     )
+    columns = profiling.column_info(df, measured)
+    numbers = profiling.numeric_summary(df, measured, quartiles)
     texts = top_values.where("place = 1").selectExpr(
         "field_name", "field_value AS top_value", "n_rows AS top_count"
     )
@@ -39,7 +38,14 @@ def exploration_report(
         "field_name", "kind", "n_rows", f"{len(df.columns)}L AS n_fields", "n_present", "n_missing"
     ).join(pile(numbers.drop("n_values"), texts), "field_name", "left")
     gaps = columns.where("n_missing > 0").select("field_name", "n_missing")
-    return output.write_all(summary=summary, columns_with_missing=gaps)[0]
+    return output.write_all(
+        summary=summary,
+        column_info=columns,
+        columns_with_missing=gaps,
+        numeric_summary=numbers,
+        correlations=profiling.correlation_matrix(df, measured),
+        histograms=profiling.histograms(df, measured=measured),
+    )[0]
 
 
 def table_shape(spark: SparkSession, data_dir: str, table: str = "payments") -> DataFrame:

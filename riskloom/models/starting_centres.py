@@ -26,6 +26,9 @@ _RESTARTS = 12
 # A restart has converged when a round lowers its cost by less than this share.
 _TOLERANCE = 1e-3
 
+# It is given up when, at its current pace, it would need more rounds than this to reach the best.
+_PATIENCE = 10
+
 
 class GridSummary:
     """``cells`` has the ``weight`` and the ``mean`` z values of each grid cell with a customer."""
@@ -46,7 +49,7 @@ class GridSummary:
     def best_centres(self, ks: Sequence[int], seed: int) -> list[Centres]:
         """For each k, up to k centres as z values: the cheapest of several k-means++ starts."""
         wanted = [k for k in ks for _ in range(_RESTARTS)]
-        outcomes = self._converge(self._spread(wanted, seed))
+        outcomes = self._converge(self._spread(wanted, seed), wanted)
         return [
             min((o for run, o in outcomes.items() if wanted[run] == k), default=(0, []))[1]
             for k in ks
@@ -69,10 +72,12 @@ class GridSummary:
                 runs[run].append(centre)
         return runs
 
-    def _converge(self, moving: dict[int, Centres]) -> dict[int, tuple[float, Centres]]:
-        """Each run's cost and centres after Lloyd's rounds."""
+    def _converge(
+        self, moving: dict[int, Centres], wanted: Sequence[int]
+    ) -> dict[int, tuple[float, Centres]]:
+        """Each run's cost and centres after Lloyd's rounds; runs with the same k compete."""
         centre = ", ".join(f"sum(weight * mean[{axis}]) / sum(weight)" for axis in self._axes)
-        outcomes = {}
+        outcomes, least = {}, dict.fromkeys(wanted, math.inf)
         while moving:
             totals = (
                 self._assigned(moving)
@@ -83,12 +88,16 @@ class GridSummary:
             for run, _, cost, mean in sorted(totals.collect()):
                 costs[run] += cost
                 moved[run].append(mean)
+            gains = {run: outcomes.get(run, [math.inf])[0] - costs[run] for run in moved}
+            outcomes |= {run: (costs[run], centres) for run, centres in moved.items()}
+            for run in moved:
+                least[wanted[run]] = min(least[wanted[run]], costs[run])
+            lags = {run: costs[run] - least[wanted[run]] for run in moved}
             moving = {
                 run: centres
                 for run, centres in moved.items()
-                if run not in outcomes or costs[run] < (1 - _TOLERANCE) * outcomes[run][0]
+                if gains[run] > max(_TOLERANCE * costs[run], lags[run] / _PATIENCE)
             }
-            outcomes |= {run: (costs[run], centres) for run, centres in moved.items()}
         return outcomes
 
     def _assigned(self, runs: dict[int, Centres]) -> DataFrame:

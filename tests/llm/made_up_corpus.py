@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "one",
     "12 34 !!",
     "Two  Words\n\nTwo  Words\r\nTwo  Words\n",
-    "\x00 nul\x1c \xa0wide   spaces\x85 　",
+    "\x00 nul\x1c \xa0wide \u2003 spaces\x85 \u3000",
     "İSTANBUL \N{KELVIN SIGN} ΟΔΟΣ e\N{COMBINING ACUTE ACCENT} 🙂🙂 日本語の文章です。",
     "<|endoftext|> it's <|startoftext|>.<s> we'll",
     "x" * 3000,

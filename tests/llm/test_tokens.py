@@ -29,7 +29,7 @@ from tests.llm.made_up_corpus import ODD_TEXTS, by_id, documents, prose
 
 WORDS, BYTES, PIECES = FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 TEXTS = [*ODD_TEXTS, *(prose(random.Random(n), n, "fr") for n in (3, 40, 700, 20_000))]
-FRAGMENTS = [*" \n\t\r.,'!$<|>aAsé1語\xa0 \x85\x1ć▁", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'!$<|>aAsé1語\xa0\u2028\x85\x1c\u0301▁", "  ", "'ll", "<|endoftext|>"]
 
 
 @cache

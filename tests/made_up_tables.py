@@ -61,7 +61,7 @@ _CUSTOMERS = ["hot"] * 20 + [f"c{i}" for i in range(36)] + ["C1", "c1 ", "", Non
 _CATEGORIES = [
     *["top_up"] * 5,
     *["Top_Up", "a.b", "a`b", 'x, "y"', "it's", "${x}", "back\\slash", "", "MISSING", "nan", "ALL"],
-    *["café", "café", "�", "\U0001f3ae", None],
+    *["café", "cafe\u0301", "�", "\U0001f3ae", None],
 ]
 
 
@@ -154,7 +154,7 @@ def export_texts() -> dict[int, list[str | None]]:
         *["2024-03-05 10:00:60", "2024-03-05 10:00:00.1234567", "2024-03-05 10:00:00+3"],
     ]
     good_times = ["2024-02-29 23:59:59.5-04:30", '"2024-03-10T02:30:00.000001"', "N/A"]
-    texts = ['"a,b"', '"say ""hi"""', '""""', '""', '"NA"', "na", " x ", "\\", "#", "x ", "\0"]
+    texts = ['"a,b"', '"say ""hi"""', '""""', '""', '"NA"', "na", " x ", "\\", "#", "x\u2028", "\0"]
     broken = ['"open', 'mid"dle', '"a"b', ' "a"', '"a" ', '"""']
     numbers = ["+1", "1.", ".5", "1e3", " 1", "1" * 19, "١", "-", "1\u0085", "nan", "-0", "007"]
     return {

@@ -9,11 +9,15 @@ _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _CLOCK = rf"[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?"
 _ZONE = rf"(?:Z|[+-]{_HOUR_MINUTE})?"
 _YEAR = r"(?!0000)\d{4}"
+_LONG_YEAR = r"(?<![\d ])\+\d{5}"
 
 # In both patterns, group 1 is the text without its zone.
 _ISO_TIMESTAMP = rf"\A({_YEAR}-\d\d-\d\d{_CLOCK}){_ZONE}\z"
 _DATE_OR_TIMESTAMP = rf"\A({_YEAR}([-/])\d\d\2\d\d(?:{_CLOCK}|\z)){_ZONE}\z"
 
+# In a list of date formats, this stands for all that ``parse_date_or_timestamp`` reads.
+YEAR_FIRST = "year-first"
+
 _PART_FUNCTIONS = {
     "hour": F.hour,
     "weekday": F.weekday,
@@ -39,7 +43,19 @@ def parse_formatted(text: Column, date_format: str) -> Column:
     """The clock as written in a Spark pattern such as ``dd/MM/yyyy HH:mm``; null if malformed."""
     # ``try_to_timestamp`` would go through the session's zone, and move a time in a skipped hour.
     record = F.to_json(F.struct(text.alias("time")))
-    return F.from_json(record, "time timestamp_ntz", {"timestampNTZFormat": date_format}).time
+    time = F.from_json(record, "time timestamp_ntz", {"timestampNTZFormat": date_format}).time
+    # Spark's ``yyyy`` also takes the year 0, negative years and longer ones after a plus sign.
+    return F.when((F.year(time) > 0) & ~text.rlike(_LONG_YEAR), time)
+
+
+def parse_first_fitting(text: Column, date_formats: Sequence[str]) -> Column:
+    """The clock by the first format that fits the whole text: a Spark pattern or ``YEAR_FIRST``."""
+    return F.coalesce(
+        *[
+            parse_date_or_timestamp(text) if form == YEAR_FIRST else parse_formatted(text, form)
+            for form in date_formats
+        ]
+    )
 
 
 def instant(text: str) -> Column:

@@ -6,25 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column, text_columns
-from riskloom.functions.temporal import (
-    CALENDAR_PARTS,
-    date_parts,
-    parse_date_or_timestamp,
-    parse_formatted,
-)
+from riskloom.functions.temporal import CALENDAR_PARTS, YEAR_FIRST, date_parts, parse_first_fitting
 from riskloom.schema import EVENT_TIME
 
 
 def parse_times(
-    df: DataFrame, name: str, strict: bool = False, date_format: str | None = None
+    df: DataFrame, name: str, strict: bool = False, date_format: str | Sequence[str] | None = None
 ) -> DataFrame:
     """Add ``date_status`` ('ok', 'missing' or 'malformed') and ``parsed_time`` for a text column.
 
     The text must follow ``date_format``, a Spark datetime pattern, or else have its year first.
-    With ``strict``, malformed text fails the job instead, and the error quotes it.
+    Of a list of formats, the first that fits wins. With ``strict``, malformed text fails the job
+    instead, and the error quotes it.
     """
     text = column(name)
-    parsed = parse_formatted(text, date_format) if date_format else parse_date_or_timestamp(text)
+    formats = date_format or YEAR_FIRST
+    parsed = parse_first_fitting(text, [formats] if isinstance(formats, str) else formats)
     if strict:
         failure = F.raise_error(F.concat(F.lit(f"Malformed time in {name}: "), text))
         parsed = F.coalesce(parsed, F.when(text.isNotNull(), failure))

@@ -3,7 +3,7 @@
 from riskloom.plans.customers_sql import CUSTOMER_RECENCY
 from riskloom.plans.shared_sql import CLOCK, clock_as_written, each, snapshot
 
-_PARSED = clock_as_written("transaction_date", rf"\d{{4}}(-\d\d-|/\d\d/)\d\d({CLOCK})?")
+YEAR_FIRST_TIME = clock_as_written("transaction_date", rf"\d{{4}}(-\d\d-|/\d\d/)\d\d({CLOCK})?")
 _PARTS = each("{c}(parsed_time) AS transaction_{c}", ["hour", "day", "month", "year"])
 
 STANDARDIZE_LEDGER_DATES = f"""
@@ -11,7 +11,7 @@ SELECT customer_id, transaction_date,
        CASE WHEN transaction_date IS NULL THEN 'missing' WHEN parsed_time IS NULL THEN 'malformed'
             ELSE 'ok' END AS date_status,
        parsed_time, {_PARTS}
-FROM (SELECT *, {_PARSED} AS parsed_time FROM ledger_entries)"""
+FROM (SELECT *, {YEAR_FIRST_TIME} AS parsed_time FROM ledger_entries)"""
 
 LEDGER_AMOUNT_STATS = """
 SELECT customer_id, coalesce(sum(amount), 0) AS total_transaction_amount,
@@ -23,8 +23,8 @@ WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 LEDGER_FEATURES = f"""
 SELECT * EXCLUDE (parsed_time), {_PARTS}
 FROM ({LEDGER_AMOUNT_STATS})
-JOIN (SELECT customer_id, max({_PARSED}) AS parsed_time FROM ledger_entries GROUP BY customer_id)
-USING (customer_id)"""
+JOIN (SELECT customer_id, max({YEAR_FIRST_TIME}) AS parsed_time
+      FROM ledger_entries GROUP BY customer_id) USING (customer_id)"""
 
 LEDGER_STATS_WITH_RECENCY = f"""
 SELECT customer_id, transaction_count, total_transaction_amount, recency,

@@ -27,4 +27,4 @@ def test_job_matches_its_sql(spark, data_dir, name):
 
 
 def test_no_job_has_lost_its_sql():
-    assert len(JOBS) >= 74
+    assert len(JOBS) >= 76

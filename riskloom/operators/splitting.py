@@ -33,9 +33,9 @@ def split_by_key(
     return df.withColumn(SPLIT, _side(draw < int(test_fraction * _RESOLUTION)))
 
 
-def split_by_arrival(df: DataFrame, test_from: str) -> DataFrame:
+def split_by_arrival(df: DataFrame, test_from: str, arrival: str = ARRIVAL_TIME) -> DataFrame:
     """Add ``data_split``: rows that arrived at or after ``test_from`` are the test."""
-    return df.withColumn(SPLIT, _side(F.col(ARRIVAL_TIME) >= instant(test_from)))
+    return df.withColumn(SPLIT, _side(column(arrival) >= instant(test_from)))
 
 
 def fold_of(key: str, n_folds: int, seed: int = 42) -> Column:

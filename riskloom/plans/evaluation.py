@@ -6,8 +6,10 @@ A prediction counts if its score lies in [0, 1] and its outcome is known, and it
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.temporal import period_start
+from riskloom.models.calibration import calibrate, fit_calibration
 from riskloom.operators import evaluation
-from riskloom.sources.storage import OutputFolder
+from riskloom.operators.splitting import IS_TRAIN, SPLIT, TRAINING_CUTOFF, split_by_arrival
+from riskloom.sources.storage import OutputFolder, scratch_table
 from riskloom.sources.tables import read_table
 
 
@@ -45,5 +47,28 @@ def run_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None =
     return OutputFolder(spark, output_dir).write("run_leaderboard", board)
 
 
+def calibrate_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: str = TRAINING_CUTOFF,
+    calibration: DataFrame | None = None,
+) -> DataFrame:
+    """Turn each run's scores into chances that match its outcomes from before ``cutoff``.
+
+    Every prediction with a valid score gets one, whether or not its outcome is known; it is null
+    only if the run had nothing to learn from. The mapping is stored as ``calibration``, and given
+    that table, a later run applies it without fitting.
+    """
+    log = read_table(spark, data_dir, "prediction_log").where("score BETWEEN 0 AND 1")
+    split = split_by_arrival(log, cutoff, "scored_at")
+    predictions = split.select("prediction_id", "run_id", "score", "outcome", SPLIT).distinct()
+    if calibration is None:
+        predictions = scratch_table(predictions)
+        fitted = fit_calibration(predictions.where(IS_TRAIN))
+        calibration = OutputFolder(spark, output_dir).write("calibration", fitted)
+    return calibrate(predictions, calibration)
+
+
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.usable_predictions(read_table(spark, data_dir, "prediction_log"))

@@ -17,6 +17,7 @@ from riskloom.functions.evidence import (
     information_part,
     is_labelled,
     risk_weight,
+    smoothed_share,
 )
 from riskloom.operators.binning import NULL_BIN, bin_table, monotonic_bins
 from riskloom.operators.evidence import class_counts, sum_by_feature, with_class_totals, woe_table
@@ -82,8 +83,15 @@ class AutoWoeEncoder(FeatureEstimator, HasLabelCol):
     own. Here positive means riskier, as on a scorecard of risk points.
     """
 
-    def __init__(self, inputCols: Sequence[str] | None = None, labelCol: str = RISK_LABEL):
-        super().__init__(inputCols=inputCols, labelCol=labelCol)
+    smoothed = param("smoothed", "whether bins are weighed as by WoeEncoder, with positive safer")
+
+    def __init__(
+        self,
+        inputCols: Sequence[str] | None = None,
+        labelCol: str = RISK_LABEL,
+        smoothed: bool = False,
+    ):
+        super().__init__(inputCols=inputCols, labelCol=labelCol, smoothed=smoothed)
 
     def _learn(self, df: DataFrame) -> "AutoWoeModel":
         spark, label = df.sparkSession, self.getLabelCol()
@@ -94,9 +102,9 @@ class AutoWoeEncoder(FeatureEstimator, HasLabelCol):
         binnings, categories = concurrently(
             spark,
             lambda: monotonic_bins(df, numeric, label),
-            lambda: materialize(_with_risk_weights(with_class_totals(counts))),
+            lambda: materialize(self._with_weights(with_class_totals(counts))),
         )
-        bins = _with_risk_weights(bin_table(spark, binnings)).collect()
+        bins = self._with_weights(bin_table(spark, binnings)).collect()
         return AutoWoeModel(
             CategoryTable(categories),
             inputCols=columns,
@@ -104,6 +112,12 @@ class AutoWoeEncoder(FeatureEstimator, HasLabelCol):
             byValue={name: binning.by_value for name, binning in binnings.items()},
         )
 
+    def _with_weights(self, counts: DataFrame) -> DataFrame:
+        safety = F.log(smoothed_share("goods", "all_goods") / smoothed_share("bads", "all_bads"))
+        weight = safety if self.getOrDefault("smoothed") else risk_weight()
+        weighted = counts.withColumns({"woe": weight, "iv_part": information_part()})
+        return weighted.drop("all_goods", "all_bads")
+
 
 class AutoWoeModel(FeatureModel):
     """Replaces each input column by ``<column>_woe``; a value without a fitted bin weighs 0."""
@@ -153,11 +167,6 @@ def _median_weights(table: CategoryTable, columns: Sequence[str]) -> list[float
     return list(medians(side_by_side, columns).values())
 
 
-def _with_risk_weights(counts: DataFrame) -> DataFrame:
-    weighted = counts.withColumns({"woe": risk_weight(), "iv_part": information_part()})
-    return weighted.drop("all_goods", "all_bads")
-
-
 def _replace_by_weights(
     df: DataFrame, columns: Sequence[str], weights: Mapping[str, str]
 ) -> DataFrame:

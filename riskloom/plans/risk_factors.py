@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.features.selection import select_features
 from riskloom.models.classifiers import train
 from riskloom.models.interpretation import feature_importance, logistic_coefficients
 from riskloom.operators import customers, evidence, portfolio, significance
+from riskloom.operators.splitting import SPLIT
 from riskloom.plans.customers import current_profile
 from riskloom.plans.evidence import fit_woe_preprocessor
 from riskloom.plans.training import labelled_profiles
 from riskloom.schema import PROFILE_CATEGORIES, PROFILE_NUMBERS, RISK_LABEL
-from riskloom.sources.storage import materialize
+from riskloom.sources.storage import OutputFolder, materialize
 from riskloom.sources.tables import read_table
 
 
@@ -19,6 +21,25 @@ def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.information_value(examples, PROFILE_NUMBERS, PROFILE_CATEGORIES, RISK_LABEL)
 
 
+def select_risk_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_iv: float = 0.02,
+    max_correlation: float = 0.7,
+) -> DataFrame:
+    """Pick the key risk drivers, dropping weak features and those that repeat a stronger one.
+
+    Returns the verdicts, and stores each customer's label and weights for the features kept.
+    """
+    examples = labelled_profiles(spark, data_dir).drop(SPLIT)
+    report, reduced = select_features(
+        examples, PROFILE_NUMBERS, PROFILE_CATEGORIES, RISK_LABEL, min_iv, max_correlation
+    )
+    output = OutputFolder(spark, output_dir)
+    return output.write_all(feature_verdicts=report, training_table=reduced)[0]
+
+
 def risk_driver_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether risk depends on each of a customer's usual categories."""
     usual = customers.usual_categories(read_table(spark, data_dir, "payments"))

@@ -26,6 +26,20 @@ FROM {_FEATURES} LEFT JOIN (
     FROM counts
 ) USING (feature) GROUP BY feature"""
 
+_OWN_BIN = """SELECT customer_id, is_high_risk, feature, bin_no::VARCHAR AS bin
+    FROM rounded JOIN bins ON feature = '{c}' AND if({c} IS NULL, bin_no < 0, {c} BETWEEN lo AND hi)
+"""
+_OWN_CATEGORY = "SELECT customer_id, is_high_risk, '{c}', {c}::VARCHAR FROM rounded"
+
+CUSTOMER_WEIGHTS = f"""
+WITH rounded AS MATERIALIZED (SELECT * REPLACE ({_ROUNDED}) FROM ({LABELLED_PROFILES})),
+bins AS MATERIALIZED ({monotonic_bins_of("rounded", PROFILE_NUMBERS, "is_high_risk")})
+SELECT customer_id, feature,
+       ln((sum(1 - is_high_risk) OVER own + 0.5) / (sum(1 - is_high_risk) OVER whole + 0.5))
+       - ln((sum(is_high_risk) OVER own + 0.5) / (sum(is_high_risk) OVER whole + 0.5)) AS woe
+FROM ({union(_OWN_BIN, PROFILE_NUMBERS)} UNION ALL {union(_OWN_CATEGORY, PROFILE_CATEGORIES)})
+WINDOW own AS (PARTITION BY feature, bin), whole AS (PARTITION BY feature)"""
+
 _DECILE_BINS = union(
     """SELECT '{c}' AS feature, is_request,
               if({c} IS NULL, NULL, len([cut FOR cut IN cuts IF cut < {c}]))::VARCHAR AS bin

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
@@ -58,6 +58,12 @@ class Problem:
     heavy_tailed: Sequence[str] = ()
     weight: str | None = None
 
+    def without(self, *features: str) -> "Problem":
+        """The same problem for a model that mustn't see these features."""
+        roles = ("numeric", "categorical", "heavy_tailed")
+        left = {role: [c for c in getattr(self, role) if c not in features] for role in roles}
+        return replace(self, **left)
+
 
 CUSTOMER_RISK = Problem(
     label=RISK_LABEL,

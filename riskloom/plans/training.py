@@ -1,15 +1,20 @@
 """Training, comparing, tuning and applying the risk classifiers."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.evidence import is_labelled
-from riskloom.models.classifiers import score, train
+from riskloom.models.classifiers import CUSTOMER_RISK, Problem, score, train
 from riskloom.models.comparison import record_run
 from riskloom.models.fraud import train_fraud_model
 from riskloom.models.serving import REQUEST, answer_requests
 from riskloom.models.tuning import tune
 from riskloom.operators.customers import labelled
+from riskloom.operators.reshape import pile
+from riskloom.operators.rfm import with_monetary
 from riskloom.operators.splitting import (
     IS_TEST,
     IS_TRAIN,
@@ -20,7 +25,15 @@ from riskloom.operators.splitting import (
 )
 from riskloom.plans.customers import current_profile
 from riskloom.plans.segments import label_profile
-from riskloom.schema import ARRIVAL_TIME, CUSTOMER, FRAUD_LABEL, RISK_LABEL, TRANSACTION
+from riskloom.schema import (
+    ARRIVAL_TIME,
+    CUSTOMER,
+    FRAUD_LABEL,
+    RFM_MEASURES,
+    RISK_LABEL,
+    TRANSACTION,
+)
+from riskloom.session import concurrently
 from riskloom.sources.storage import OutputFolder, materialize
 from riskloom.sources.tables import read_table, small_table
 
@@ -36,13 +49,7 @@ def labelled_profiles(
     The ``labels`` are the 'reviewed' ones of ``risk_labels``, or the 'proxy' that K-Means derives
     from the payments alone, whose segments are then saved too.
     """
-    if labels not in LABEL_SOURCES:
-        raise ValueError(f"Unknown labels {labels!r}; choose from {', '.join(LABEL_SOURCES)}")
-    profile = current_profile(spark, data_dir)
-    if labels == "reviewed":
-        return split_by_key(labelled(profile, read_table(spark, data_dir, "risk_labels")))
-    judged = label_profile(profile, OutputFolder(spark, output_dir)).where(is_labelled(RISK_LABEL))
-    return split_by_key(judged.select(*profile.columns, RISK_LABEL))
+    return _examples(spark, data_dir, output_dir, labels).drop("monetary", "segment")
 
 
 def train_test_split(
@@ -97,6 +104,38 @@ def train_and_compare_models(
     )
 
 
+def train_on_proxy_label(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, labels: str = "proxy"
+) -> DataFrame:
+    """Go from payments alone to three classifiers, with and without the label's own measures.
+
+    The proxy label is made from recency, frequency and spend, so ``probability`` mostly reproduces
+    it. ``probability_without_rfm`` shows what the other features know. The models and run logs of
+    the two feature sets go to the subfolders ``all_features`` and ``without_rfm``. With 'reviewed'
+    ``labels``, ``segment`` is null.
+    """
+    output = OutputFolder(spark, output_dir)
+    examples = output.write("labelled_profile", _examples(spark, data_dir, output.root, labels))
+
+    def fit(folder: str, problem: Problem) -> dict[str, PipelineModel]:
+        models = train(examples.where(IS_TRAIN), problem=problem)
+        record_run(models, examples.where(IS_TEST), OutputFolder(spark, output.path(folder)))
+        return models
+
+    def score_twice(name: str) -> DataFrame:
+        once = score(reduced[name], examples).drop("predicted")
+        twice = score(full[name], once.withColumnRenamed("probability", "probability_without_rfm"))
+        return twice.withColumn("model_name", F.lit(name))
+
+    full, reduced = concurrently(
+        spark,
+        partial(fit, "all_features", CUSTOMER_RISK),
+        partial(fit, "without_rfm", CUSTOMER_RISK.without("recency", "frequency", "value_sum")),
+    )
+    facts = [CUSTOMER, "model_name", *RFM_MEASURES, "segment", RISK_LABEL, SPLIT]
+    return pile(*map(score_twice, full)).select(*facts, "probability", "probability_without_rfm")
+
+
 def tune_by_cross_validation(
     spark: SparkSession,
     data_dir: str,
@@ -163,6 +202,17 @@ def save_serving_model(
     return output.save_model(SERVING_MODEL, train(examples, [name])[name])
 
 
+def _examples(spark: SparkSession, data_dir: str, output_dir: str | None, labels: str) -> DataFrame:
+    if labels not in LABEL_SOURCES:
+        raise ValueError(f"Unknown labels {labels!r}; choose from {', '.join(LABEL_SOURCES)}")
+    profile = current_profile(spark, data_dir)
+    if labels == "reviewed":
+        unsegmented = with_monetary(profile).withColumn("segment", F.expr("bigint(NULL)"))
+        return split_by_key(labelled(unsegmented, read_table(spark, data_dir, "risk_labels")))
+    judged = label_profile(profile, OutputFolder(spark, output_dir))
+    return split_by_key(judged.where(is_labelled(RISK_LABEL)))
+
+
 def _train_and_score(
     name: str, spark: SparkSession, data_dir: str, output_dir: str | None, labels: str
 ) -> DataFrame:

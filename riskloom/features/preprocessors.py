@@ -60,6 +60,23 @@ def one_hot_preprocessor(
     )
 
 
+def mixed_preprocessor(
+    scaled: Sequence[str], weighted: Sequence[str], one_hot: Sequence[str], label: str
+) -> SideBySide:
+    """Like ``one_hot_preprocessor``, with Weight of Evidence for the ``weighted`` categories.
+
+    A column may be in only one of the lists. The others pass through.
+    """
+    listed = [*scaled, *weighted, *one_hot, label]
+    if repeated := sorted({name for name in listed if listed.count(name) > 1}):
+        raise ValueError(f"These columns have more than one role: {', '.join(repeated)}")
+    return SideBySide(
+        [Imputer(scaled, "median"), Standardizer(scaled)],
+        [WoeEncoder(weighted, label)],
+        [Imputer(one_hot, "most_frequent"), OneHotEncoder(one_hot, nullLevel=False)],
+    )
+
+
 def woe_preprocessor(
     df: DataFrame, label: str = RISK_LABEL, key: str = CUSTOMER, categorical: Iterable[str] = ()
 ) -> SideBySide:

@@ -140,6 +140,43 @@ def infer_field_types(lines: DataFrame, file_key: str = "file_id") -> DataFrame:
     )
 
 
+def check_headers(lines: DataFrame, dictionary: DataFrame, file_key: str = "file_id") -> DataFrame:
+    """For each file, whether each name is 'documented', 'undocumented' or 'absent' from line 1.
+
+    Names match exactly, and a header that is missing or wrongly quoted has none. ``field_no`` is a
+    name's first position from 1, and ``n_records`` counts the file's other non-empty lines. The
+    ``dictionary`` of ``field_name`` and ``meaning`` is reduced to one entry per name, about the
+    size of a header, and handed to every task.
+    """
+    meanings = (
+        dictionary.where("field_name IS NOT NULL")
+        .groupBy("field_name")
+        .agg(F.min("meaning").alias("meaning"))
+        .selectExpr("map_from_entries(collect_list(struct(field_name, meaning)))")
+    )
+    n_records = F.expr("count_if(line_no <> 1 AND raw_line <> '') AS n_records")
+    headers = _with_fields(lines.where("line_no = 1")).select(file_key, "fields")
+    names = "array_union(array_remove(coalesce(fields, array()), ''), map_keys(meanings))"
+    return (
+        lines.groupBy(file_key)
+        .agg(n_records)
+        .join(headers, file_key, "left")
+        .withColumn("meanings", meanings.scalar())
+        .withColumn("field_name", F.explode(F.expr(names)))
+        .withColumn("field_no", F.expr("nullif(array_position(fields, field_name), 0)"))
+        .selectExpr(
+            file_key,
+            "field_name",
+            """CASE WHEN field_no IS NULL THEN 'absent'
+                    WHEN map_contains_key(meanings, field_name) THEN 'documented'
+                    ELSE 'undocumented' END AS field_status""",
+            "field_no",
+            "try_element_at(meanings, field_name) AS meaning",
+            "n_records",
+        )
+    )
+
+
 def _computed_once(value: Column) -> Column:
     """Exploding a one-element array keeps Catalyst from copying ``value`` into later filters."""
     return F.explode(F.array(value))

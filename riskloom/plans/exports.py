@@ -5,11 +5,13 @@ announced files) and ``export_lines`` (their text), for feeds that are archived
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.features.preprocessors import mixed_preprocessor
 from riskloom.models.classifiers import score, train
 from riskloom.models.comparison import record_run
 from riskloom.operators import customers, exports
@@ -17,8 +19,17 @@ from riskloom.operators.deduplication import deduplicate
 from riskloom.operators.splitting import IS_TEST, IS_TRAIN, SPLIT, split_by_key
 from riskloom.plans.customers import store_profile
 from riskloom.plans.segments import label_profile
-from riskloom.schema import CUSTOMER, PAYMENT_FIELDS, RFM_MEASURES, RISK_LABEL
+from riskloom.schema import (
+    CUSTOMER,
+    EVENT_TIME,
+    FRAUD_LABEL,
+    MONEY_COLUMNS,
+    PAYMENT_FIELDS,
+    RFM_MEASURES,
+    RISK_LABEL,
+)
 from riskloom.session import concurrently
+from riskloom.sources.csv_files import read_dictionary
 from riskloom.sources.export_folder import list_export_files, number_lines, read_export_text
 from riskloom.sources.storage import OutputFolder, ResumableRun
 from riskloom.sources.tables import read_table
@@ -61,6 +72,42 @@ def profile_folder(
     return store_profile(customers.customer_profile(payments), output)
 
 
+def encode_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    manifest: DataFrame | None = None,
+    target: str = FRAUD_LABEL,
+    scaled: Sequence[str] = (*MONEY_COLUMNS, "hour", "weekday"),
+    weighted: Sequence[str] = ("provider_id", "product_id", "product_category"),
+    one_hot: Sequence[str] = ("channel_id", "pricing_strategy"),
+    model_path: str | None = None,
+) -> DataFrame:
+    """Go from a folder of CSV exports to model input, with one row per accepted line.
+
+    Filling, scaling, Weight of Evidence against ``target`` and one-hot slots are fitted on all
+    records, whose ``hour`` and ``weekday`` may be listed too. The state is saved as
+    ``preprocessor``; given its ``model_path`` and the same lists, a run applies it without fitting.
+    """
+    output = OutputFolder(spark, output_dir)
+    payments = ingest_folder(spark, data_dir, output.root, manifest)
+    records = payments.withColumns({"hour": F.hour(EVENT_TIME), "weekday": F.weekday(EVENT_TIME)})
+    if model_path is None:
+        fitted = mixed_preprocessor(scaled, weighted, one_hot, target).fit(records)
+        output.save_model("preprocessor", fitted)
+    else:
+        fitted = PipelineModel.load(model_path)
+    encoder = fitted.stages[-1]
+    encoded = fitted.transform(records).selectExpr(
+        *payments.drop(*PAYMENT_FIELDS).columns,
+        *[f"{name} AS {name}_z" for name in scaled],
+        *[f"{name}_woe" for name in weighted],
+        *encoder.slot_columns,
+        target,
+    )
+    return output.write_all(model_input=encoded, slot_names=encoder.slot_names())[0]
+
+
 def score_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from a folder of CSV exports to a risk score per customer, without any outside label.
 
@@ -118,6 +165,22 @@ def export_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.infer_field_types(read_table(spark, data_dir, "export_lines"))
 
 
+def exports_against_dictionary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dictionary_csv: str | None = None,
+) -> DataFrame:
+    """Check every export's header against the data dictionary, for absent and unknown columns.
+
+    The dictionary is a CSV file of names and meanings under any header, by default the folder's
+    ``field_definitions.csv``. Each finding says how many records it affects.
+    """
+    dictionary = read_dictionary(spark, dictionary_csv or f"{data_dir}/field_definitions.csv")
+    findings = exports.check_headers(read_table(spark, data_dir, "export_lines"), dictionary)
+    return OutputFolder(spark, output_dir).write("header_findings", findings)
+
+
 def _report_missing_files(manifest: DataFrame, folder: str, output: OutputFolder) -> None:
     arrived = list_export_files(output.spark, folder)
     missing = output.write("missing_files", manifest.join(arrived, "file_name", "left_anti"))

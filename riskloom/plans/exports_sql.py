@@ -7,7 +7,7 @@ _FIELD = '("([^"]|"")*"|[^",]*)'
 _NULL_TOKENS = "('', 'NA', 'N/A', 'NaN', 'NULL')"
 _NUMBERS = {"bigint": r"-?[0-9]{1,18}", "double": r"-?[0-9]{1,18}(\.[0-9]+)?"}
 
-_SPLIT_LINES = f"""
+SPLIT_LINES = f"""
 SELECT *, CASE WHEN regexp_full_match(raw_line, '{_FIELD}(,{_FIELD})*') THEN [
     CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END
     FOR f IN regexp_extract_all(raw_line || ',', '{_FIELD},', 1)
@@ -35,7 +35,7 @@ SELECT *, CASE WHEN len(fields) = 16 THEN CASE {_FIRST_UNFIT} END END AS field_n
             WHEN field_name IS NOT NULL THEN 'bad_value' END AS reason
 FROM (
     SELECT *, {", ".join(f"{_typed(name)} AS {name}" for name in FIELDS)}
-    FROM (SELECT *, {_TEXTS} FROM ({_SPLIT_LINES}) WHERE line_no <> 1)
+    FROM (SELECT *, {_TEXTS} FROM ({SPLIT_LINES}) WHERE line_no <> 1)
 )"""
 
 EXPORT_REJECTS = f"""
@@ -44,7 +44,7 @@ WHERE reason IS NOT NULL"""
 
 _WITH_HEADER = f"""
 SELECT *, first_value(fields) OVER in_file AS header, row_number() OVER in_file = 1 AS is_header
-FROM ({_SPLIT_LINES}) WINDOW in_file AS (PARTITION BY file_id ORDER BY line_no)"""
+FROM ({SPLIT_LINES}) WINDOW in_file AS (PARTITION BY file_id ORDER BY line_no)"""
 
 EXPORT_LOAD_AUDIT = f"""
 SELECT file_id, file_name,

@@ -42,6 +42,9 @@ _N_STATES = N_SYMBOLS ** (ORDER - 1)
 # Costs are negative log-probabilities in hundredths, so that sums are exact and ties stable.
 _UNIT = 100
 
+# What the channel charges for a single space inside a word: about one in 20,000 has one.
+_STRAY_SPACE_COST = 10 * _UNIT
+
 # No word is longer than the first, so longer stretches are decoded in parts. The second bounds the
 # paths in memory even if every character is doubtful.
 _LONGEST_STRETCH = 512
@@ -144,7 +147,7 @@ def restore(model: CharacterModel, texts: pa.StringArray) -> pa.StringArray:
     lowered = pc.utf8_lower(texts)
     words = split_words(lowered, NOT_SPACE)
     text_starts = offsets_of(pc.binary_length(lowered).to_numpy() + 1)
-    cuts = _stretch_starts(words, text_starts)
+    cuts = _stretch_starts(model, words, text_starts)
     stretches = Ragged(words.data, cuts).to_blobs().dictionary_encode()
     distinct = stretches.dictionary
     decoded = [
@@ -189,10 +192,11 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def _stretch_starts(words: Words, text_starts: np.ndarray) -> np.ndarray:
+def _stretch_starts(model: CharacterModel, words: Words, text_starts: np.ndarray) -> np.ndarray:
     """Where each word or spaced-out word starts, and where an overlong one is cut."""
     is_cut = np.zeros(len(words.data) + 1, bool)
-    is_cut[words.starts[~_continues_spacing(words)]] = is_cut[text_starts] = True
+    continues = _continues_spacing(words) | _follows_stray_space(model, words)
+    is_cut[words.starts[~continues]] = is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     n_more = (np.diff(cuts) - 1) // _LONGEST_STRETCH
     more = np.repeat(cuts[:-1], n_more) + _LONGEST_STRETCH * ranges(1, n_more)
@@ -213,6 +217,31 @@ def _continues_spacing(words: Words) -> np.ndarray:
     return follows[:-1] & (follows[1:] | np.roll(follows, 1)[:-1])
 
 
+def _follows_stray_space(model: CharacterModel, words: Words) -> np.ndarray:
+    """Marks the rest of a word that a space has split, as in "stu pid".
+
+    A space changes the model's costs only for the three symbols after it. So it enters the lattice
+    only where leaving it out gains more on those than the channel charges.
+    """
+    characters = code_points(Ragged(words.data, np.append(words.starts, len(words.data))))
+    symbols = np.pad(_alphabet().symbols[characters.values], ORDER)
+    around = {at: symbols[ORDER + at :][characters.offsets[:-1]] for at in range(-ORDER, ORDER - 1)}
+
+    def walk(state: np.ndarray, places: range) -> tuple[np.ndarray, np.ndarray]:
+        cost = np.zeros_like(state)
+        for at in places:
+            cells = state * N_SYMBOLS + around[at]
+            state, cost = cells % _N_STATES * (around[at] > 0), cost + model.costs[cells]
+        return state, cost
+
+    context, _ = walk(np.zeros(len(words.starts), np.int32), range(-ORDER, -1))
+    (_, apart), (_, joined) = walk(context, range(-1, ORDER - 1)), walk(context, range(ORDER - 1))
+    between_letters = (around[-2] > 0) & (around[0] > 0) & (words.data[words.starts - 1] == 32)
+    follows = np.append(between_letters & (apart - joined > _STRAY_SPACE_COST), False)
+    follows[words.offsets] = False
+    return follows[:-1]
+
+
 def _decode(model: CharacterModel, stretches: Ragged) -> Ragged:
     """The best reading of each stretch. Its closing white space, and a stop before that, stay."""
     alphabet = _alphabet()

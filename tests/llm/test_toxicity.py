@@ -25,6 +25,7 @@ from tests.llm.made_up_corpus import ODD_TEXTS, by_id, documents, prose, words
 
 INSULTS = ["nitwit", "blockhead", "simpleton"]
 DISGUISED = ["n1tw1t", "bl0ckh3@d", "$imp1eton", "n i t w i t", "b.l.o.c.k.h.e.a.d", "NIIIITWIIIT"]
+DISGUISED += ["ni twit", "blo ckhead", "sim ple ton"]
 SENTENCES = "you are a silly nitwit and a simpleton. look at this good book, it is well known. "
 
 
@@ -54,6 +55,8 @@ def model(spark):
         ("Y0u 4re a $i11y N1TW!T!", "you are a silly nitwit!"),
         ("you n i t w i t.", "you nitwit."),
         ("y o u  a r e", "you  are"),
+        ("é, a sil ly nit wit and sim ple ton", "é, a silly nitwit and simpleton"),
+        ("a nit\nwit, a nit  wit", "a nit\nwit, a nit  wit"),
         ("s-i-m-p-l-e-t-o-n, s*lly", "simpleton, silly"),
         ("loooook at thiiiis niitwit", "look at this nitwit"),
         ("nniittwwiitt, n.i.t.w.i.t.", "nitwit, nitwit."),
@@ -64,6 +67,10 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(characters, written,
     assert restore(characters, pa.array([" ", written, ""])).to_pylist() == [" ", meant, ""]
 
 
+def test_a_split_word_is_not_joined_across_texts(characters):
+    assert restore(characters, pa.array(["a nit", "wit"])).to_pylist() == ["a nit", "wit"]
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.text("ilost10$.!", max_size=6))
 def test_viterbi_finds_a_cheapest_path(characters, rest):

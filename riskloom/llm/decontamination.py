@@ -1,8 +1,8 @@
 """Finding benchmark items inside training documents.
 
-Windows about the size of each item slide over every document, one word at a time. A window whose
-SimHash is within a Hamming radius of an item's is a candidate, and the exact weighted overlap of
-their shingles decides. The corpus is read once and never shuffled.
+Every shingle of every document is looked up among the benchmark's. A document with one of an item's
+rarest shingles is a candidate, and the exact weighted overlap decides. Enough of them are indexed
+that a document without any can't reach the threshold. The corpus is read once and never shuffled.
 """
 
 import math
@@ -15,9 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import Ragged, balanced_slices, find, ranges, run_starts, struct_of
+from riskloom.llm.arrays import (
+    Ragged,
+    balanced_slices,
+    find,
+    offsets_of,
+    ranges,
+    run_starts,
+    struct_of,
+)
 from riskloom.llm.columns import with_fields
-from riskloom.llm.simhash import HammingIndex, window_fingerprints
+from riskloom.llm.simhash import window_fingerprints
 from riskloom.llm.words import folded_words, mix, shingles
 from riskloom.llm.workers import over_texts
 from riskloom.sources.storage import scratch_table
@@ -25,32 +33,39 @@ from riskloom.sources.storage import scratch_table
 _LEAK = "struct<item_id long, first_word long, n_words long, similarity double, distance long>"
 _LEAKS = f"array<{_LEAK}>"
 
-# Sorting by these fields puts the best passage of each text and item first.
-_MATCH_FIELDS = ("text", "item", "missing", "distance", "first_word", "n_words")
-_MATCH = np.dtype([(name, np.int64) for name in _MATCH_FIELDS])
+_WHOLE_FIELDS = ("text", "item", "first_word", "n_words", "distance")
+_MATCH = np.dtype([*((name, np.int64) for name in _WHOLE_FIELDS), ("similarity", np.float64)])
 
 _SLICE_BYTES = 2 << 20
-_WORDS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 18
+_INDEX_BYTES_PER_WORD = 56
 
+# Two numbers are packed as ``high << 32 | low``, to be sorted and searched as one.
+_LOW = 0xFFFFFFFF
 
-class _SizeClass(NamedTuple):
-    """The fingerprints of one window size, each with its item and its first word's place there."""
 
-    size: int
-    index: HammingIndex
-    items: np.ndarray
-    places: np.ndarray
+class _Hits(NamedTuple):
+    """The benchmark's shingles in texts: ascending (text, shingle) pairs, and each one's places."""
+
+    cells: np.ndarray
+    places: Ragged
 
 
 @dataclass(frozen=True)
 class _Benchmark:
-    """Items ready for search. ``keys`` holds each item's shingles, salted with its number."""
+    """Items ready for search. A shingle's number is its place in the ascending ``hashes``.
+
+    ``occupied`` marks the low bits of the hashes, which spares most look-ups. ``sets`` holds each
+    item's shingles, and ``leads`` the items for which each shingle makes a text a candidate.
+    """
 
     item_ids: pa.Array
-    n_words: np.ndarray
-    classes: list[_SizeClass]
-    keys: np.ndarray
+    words: Ragged
+    hashes: np.ndarray
+    occupied: np.ndarray
     weights: np.ndarray
+    sets: Ragged
+    leads: Ragged
     total_weights: np.ndarray
     shingle_size: int
     threshold: float
@@ -61,22 +76,21 @@ def find_leaks(
     benchmark: DataFrame,
     shingle_size: int = 5,
     threshold: float = 0.8,
-    radius: int = 7,
     index_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Add ``leaks``: the items of ``benchmark`` (``item_id``, ``text``) that each text contains.
 
-    A leak gives the item, its best passage (``first_word`` from 0, ``n_words``), the Hamming
-    ``distance`` that found it, and the ``similarity``: the share of the item's shingle weight that
-    the passage has, at least ``threshold``. A shingle weighs ``ln(1 + items / items with it)``,
-    so a stock phrase of the benchmark counts for little. Case and punctuation are ignored. A copy
-    of an item's words is always found; an edited one if a fingerprint stays within ``radius``.
+    A leak gives the item, its best passage (``first_word`` from 0, ``n_words``), the ``distance``
+    between their SimHash windows, and the ``similarity``: the share of the item's shingle weight
+    that the passage has. Every passage that reaches ``threshold`` is found, whatever its distance.
+    A shingle weighs ``ln(1 + items / items with it)``, so a stock phrase of the benchmark counts
+    for little. Case and punctuation are ignored.
 
     The benchmark is measured and broadcast in parts of about ``index_bytes``, one pass each.
 
     Null and empty texts have no leaks, and items shorter than a shingle match nothing. Repeated
-    documents are judged alike; repeated items count once. Of equally good passages the closest,
-    then the first, is given. An input column ``leaks`` is replaced.
+    documents are judged alike; repeated items count once. Of equally good passages the first
+    is given. An input column ``leaks`` is replaced.
     """
     spark = docs.sparkSession
     kind = "struct<words array<long>, shingles array<long>>"
@@ -86,7 +100,7 @@ def find_leaks(
         .where(F.size("words") >= shingle_size)
         .select("item_id", "words", "shingles", F.xxhash64("item_id", "text").alias("draw"))
     )
-    item_bytes = 24 * F.size("words") + 3 * HammingIndex.bytes_per_fingerprint(radius)
+    item_bytes = _INDEX_BYTES_PER_WORD * F.size("words").cast("long")
     n_items, n_bytes = items.select(F.count("*"), F.sum(item_bytes)).first()
     n_parts = math.ceil((n_bytes or 0) / index_bytes)
     uses = items.select(F.explode("shingles").alias("shingle"), "draw")
@@ -97,7 +111,7 @@ def find_leaks(
         tally = uses.groupBy("shingle").agg(F.count("*").alias("n"), F.max(in_part).alias("needed"))
         own = items.where(in_part).toArrow()
         stock = tally.where("needed AND n > 1").toArrow().sort_by("shingle")
-        prepared = _prepare(own, stock, n_items, shingle_size, threshold, radius)
+        prepared = _prepare(own, stock, n_items, shingle_size, threshold)
         found = over_texts(spark, _search, prepared, _LEAKS, _SLICE_BYTES)
         # Storing the result so far keeps a task from holding two parts at once.
         result = scratch_table(result) if part else result
@@ -127,92 +141,128 @@ def _hash_items(shingle_size: int, texts: pa.StringArray) -> pa.StructArray:
 
 
 def _prepare(
-    items: pa.Table, stock: pa.Table, n_items: int, shingle_size: int, threshold: float, radius: int
+    items: pa.Table, stock: pa.Table, n_items: int, shingle_size: int, threshold: float
 ) -> _Benchmark:
     words, sets = Ragged.from_arrow(items["words"]), Ragged.from_arrow(items["shingles"])
-    frequencies = np.append(stock["n"], 1)[find(stock["shingle"].to_numpy(), sets.values)]
+    hashes, numbers = np.unique(sets.values, return_inverse=True)
+    sets = Ragged(numbers.astype(np.int32), sets.offsets)
+    occupied = np.zeros(8 << len(hashes).bit_length(), bool)
+    occupied[hashes & (len(occupied) - 1)] = True
+    frequencies = np.append(stock["n"], 1)[find(stock["shingle"].to_numpy(), hashes)]
     # Whole numbers, so that a share of exactly the threshold isn't lost to rounding.
     weights = np.round(1000 * np.log1p(n_items / frequencies)).astype(np.int64)
-    keys = _salted(sets.values.view(np.uint64), sets.owners())
-    order = np.argsort(keys)
-    sizes = np.array([window_size(n) for n in words.lengths])
-    classes = [
-        _size_class(words, np.flatnonzero(sizes == size), size, radius)
-        for size in np.unique(sizes).tolist()
-    ]
     return _Benchmark(
         items["item_id"].combine_chunks(),
-        words.lengths,
-        classes,
-        keys[order],
-        weights[order],
-        Ragged(weights, sets.offsets).sums(),
+        Ragged(words.values.view(np.uint64), words.offsets),
+        hashes,
+        occupied,
+        weights,
+        sets,
+        _leads(sets, weights, threshold),
+        Ragged(weights[sets.values], sets.offsets).sums(),
         shingle_size,
         threshold,
     )
 
 
-def _size_class(words: Ragged, items: np.ndarray, size: int, radius: int) -> _SizeClass:
-    """Index each item's first, middle and last window."""
-    own = words.take(items)
-    places = Ragged.from_lengths(
-        ((own.lengths - size)[:, None] * np.arange(3) // 2).ravel(), np.full(len(own), 3)
-    ).sorted_distinct()
-    (prints,) = window_fingerprints(own.values.view(np.uint64), [size])
-    index = HammingIndex.build(prints[own.offsets[places.owners()] + places.values], radius)
-    return _SizeClass(size, index, items[places.owners()], places.values)
-
-
-def _salted(shingle_hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
-    return shingle_hashes ^ mix(items.astype(np.uint64))
+def _leads(sets: Ragged, weights: np.ndarray, threshold: float) -> Ragged:
+    """File each item under its heaviest shingles, until the rest fall short of the threshold."""
+    items = sets.owners()
+    numbers = sets.values[np.lexsort((-weights[sets.values], items))]
+    running = offsets_of(weights[numbers])
+    starts, ends = running[sets.offsets[items]], running[sets.offsets[items + 1]]
+    needed = (ends - running[:-1]) / (ends - starts) >= threshold
+    items, numbers = items[needed], numbers[needed]
+    n_items = np.bincount(numbers, minlength=len(weights))
+    return Ragged.from_lengths(items[np.argsort(numbers)], n_items)
 
 
 def _search(benchmark: _Benchmark, texts: pa.StringArray) -> pa.ListArray:
     words = folded_words(texts).hashes()
-    best = np.empty(0, _MATCH)
-    for candidates in _candidates(benchmark, words):
-        for part in balanced_slices(candidates["n_words"], _WORDS_AT_ONCE):
-            best = np.concatenate([best, _verify(benchmark, words, candidates[part])])
-            best = best[np.lexsort([best[name] for name in reversed(_MATCH_FIELDS)])]
-            best = best[run_starts(best["text"]) | run_starts(best["item"])]
+    hits = _hits(benchmark, words)
+    batches = [np.empty(0, _MATCH)]
+    for candidates in _candidates(benchmark, hits):
+        for matches in _verify(benchmark, hits, candidates):
+            matches["distance"] = _distances(benchmark, words, matches)
+            batches.append(matches)
+    found = np.concatenate(batches)
     leaks = struct_of(
-        item_id=benchmark.item_ids.take(best["item"]),
-        first_word=best["first_word"],
-        n_words=best["n_words"],
-        similarity=_similarity(benchmark, best),
-        distance=best["distance"],
+        item_id=benchmark.item_ids.take(found["item"]),
+        first_word=found["first_word"],
+        n_words=found["n_words"],
+        similarity=found["similarity"],
+        distance=found["distance"],
     )
-    offsets = np.searchsorted(best["text"], np.arange(len(texts) + 1))
+    offsets = np.searchsorted(found["text"], np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), leaks)
 
 
-def _candidates(benchmark: _Benchmark, words: Ragged) -> Iterator[np.ndarray]:
-    """For each close fingerprint, the passage that the item would fill if aligned with it."""
-    sizes = [size_class.size for size_class in benchmark.classes]
-    for size_class, prints in zip(benchmark.classes, window_fingerprints(words.values, sizes)):
-        for windows, entries, distances in size_class.index.search(prints):
-            texts = np.searchsorted(words.offsets, windows, "right") - 1
-            text_starts, text_ends = words.offsets[texts], words.offsets[texts + 1]
-            items, starts = size_class.items[entries], windows - size_class.places[entries]
-            ends = np.minimum(starts + benchmark.n_words[items], text_ends)
-            starts = np.maximum(starts, text_starts)
-            found = np.zeros(len(windows), _MATCH)
-            found["text"], found["item"], found["distance"] = texts, items, distances
-            found["first_word"], found["n_words"] = starts - text_starts, ends - starts
-            yield found[windows + size_class.size <= text_ends]
-
-
-def _verify(benchmark: _Benchmark, words: Ragged, candidates: np.ndarray) -> np.ndarray:
-    starts = words.offsets[candidates["text"]] + candidates["first_word"]
-    lengths, items = candidates["n_words"], candidates["item"]
-    passages = Ragged.from_lengths(words.values[ranges(starts, lengths)], lengths)
-    sets = shingles(passages, benchmark.shingle_size).sorted_distinct()
-    at = find(benchmark.keys, _salted(sets.values, items[sets.owners()]))
-    shared = Ragged(np.where(at >= 0, benchmark.weights[at], 0), sets.offsets).sums()
-    candidates["missing"] = benchmark.total_weights[items] - shared
-    return candidates[_similarity(benchmark, candidates) >= benchmark.threshold]
-
-
-def _similarity(benchmark: _Benchmark, matches: np.ndarray) -> np.ndarray:
-    totals = benchmark.total_weights[matches["item"]]
-    return (totals - matches["missing"]) / totals
+def _hits(benchmark: _Benchmark, words: Ragged) -> _Hits:
+    cells, places = _uses(benchmark, shingles(words, benchmark.shingle_size))
+    order = np.argsort(cells, kind="stable")
+    firsts = np.flatnonzero(run_starts(cells[order]))
+    return _Hits(cells[order[firsts]], Ragged(places[order], np.append(firsts, len(cells))))
+
+
+def _uses(benchmark: _Benchmark, sequences: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The (text, shingle) pair and the place of every shingle that the benchmark has too."""
+    hashes = sequences.values.view(np.int64)
+    at = np.flatnonzero(benchmark.occupied[hashes & (len(benchmark.occupied) - 1)])
+    numbers = find(benchmark.hashes, hashes[at])
+    at, numbers = at[numbers >= 0], numbers[numbers >= 0]
+    texts = np.searchsorted(sequences.offsets, at, "right") - 1
+    return texts << 32 | numbers, at - sequences.offsets[texts]
+
+
+def _candidates(benchmark: _Benchmark, hits: _Hits) -> Iterator[np.ndarray]:
+    """Batches that hold, once and in order, every text and item that could reach the threshold."""
+    texts, numbers = hits.cells >> 32, hits.cells & _LOW
+    bounds = np.append(np.flatnonzero(run_starts(texts)), len(texts))
+    n_leads = benchmark.leads.offsets[numbers + 1] - benchmark.leads.offsets[numbers]
+    for part in balanced_slices(Ragged(n_leads, bounds).sums(), _WORDS_AT_ONCE):
+        own = slice(bounds[part.start], bounds[part.stop])
+        leads = benchmark.leads.take(numbers[own])
+        pairs = np.unique(texts[own][leads.owners()] << 32 | leads.values)
+        found = np.zeros(len(pairs), _MATCH)
+        found["text"], found["item"] = pairs >> 32, pairs & _LOW
+        for batch in balanced_slices(benchmark.words.lengths[found["item"]], _WORDS_AT_ONCE):
+            yield found[batch]
+
+
+def _verify(benchmark: _Benchmark, hits: _Hits, candidates: np.ndarray) -> Iterator[np.ndarray]:
+    """Batches of the candidates that reach the threshold, with their similarity and passage."""
+    n_words = benchmark.words.lengths
+    for match in candidates:
+        at = find(hits.cells, match["text"] << 32 | benchmark.sets.row(match["item"]))
+        uses = hits.places.take(at[at >= 0])
+        weights = benchmark.weights[hits.cells[at[at >= 0]] & _LOW]
+        reach = n_words[match["item"]] - benchmark.shingle_size
+        for start in np.sort(uses.values):
+            inside = uses.where((uses.values >= start) & (uses.values <= start + reach))
+            share = weights[inside.lengths > 0].sum() / benchmark.total_weights[match["item"]]
+            if share > match["similarity"]:
+                match["similarity"], match["first_word"] = share, start
+                match["n_words"] = inside.values.max() - start + benchmark.shingle_size
+    yield candidates[candidates["similarity"] >= benchmark.threshold]
+
+
+def _distances(benchmark: _Benchmark, words: Ragged, matches: np.ndarray) -> np.ndarray:
+    """The least Hamming distance between the first, middle or last windows of item and passage."""
+    items = benchmark.words.take(matches["item"])
+    starts, lengths = words.offsets[matches["text"]] + matches["first_word"], matches["n_words"]
+    sizes = np.array([window_size(n) for n in np.minimum(lengths, items.lengths).tolist()])
+    distances = np.zeros(len(matches), np.int64)
+    for size in np.unique(sizes).tolist():
+        own = np.flatnonzero(sizes == size)
+        found = _fingerprints(words.values, starts[own], lengths[own], size)
+        wanted = _fingerprints(items.values, items.offsets[own], items.lengths[own], size)
+        distances[own] = np.bitwise_count(found ^ wanted).min(axis=1)
+    return distances
+
+
+def _fingerprints(
+    words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, size: int
+) -> np.ndarray:
+    places = (starts[:, None] + (lengths - size)[:, None] * np.arange(3) // 2).ravel()
+    (prints,) = window_fingerprints(words[ranges(places, np.full(len(places), size))], [size])
+    return prints[::size].reshape(-1, 3)

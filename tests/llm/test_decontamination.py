@@ -91,3 +91,39 @@ def test_edited_items_are_found_and_scored_exactly(spark):
         assert (leak.item_id, leak.similarity) == (number, pytest.approx(shares[number], abs=1e-3))
     assert len(found) >= 0.9 * sum(share >= 0.8 for share in shares) > 100
     assert not stock_only.leaks
+
+
+def exact_shares(items: list[list[str]], texts: list[list[str]], threshold: float) -> dict:
+    """The share of each item's shingle weight in each text, where it reaches the threshold."""
+    sets = [shingle_set(item) for item in items]
+    uses = Counter(shingle for own in sets for shingle in own)
+    weights = {shingle: round(1000 * math.log1p(len(items) / n)) for shingle, n in uses.items()}
+    shares = {
+        (doc_id, item_id): sum(map(weights.get, own & present)) / sum(map(weights.get, own))
+        for doc_id, present in enumerate(map(shingle_set, texts))
+        for item_id, own in enumerate(sets)
+    }
+    return {pair: share for pair, share in shares.items() if share >= threshold}
+
+
+def leaks_by_pair(spark, items: list[list[str]], texts: list[list[str]], **options) -> dict:
+    docs, benchmark = documents(spark, map(" ".join, texts)), items_of(spark, map(" ".join, items))
+    rows = find_leaks(docs, benchmark, **options).collect()
+    return {(row.doc_id, leak.item_id): leak for row in rows for leak in row.leaks}
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_no_cut_off_or_reworded_item_above_the_threshold_is_missed(spark, threshold):
+    # The items and their damaged copies are made up for the test.
+    draw = random.Random(6)
+    stock = words(draw, 8)
+    items = [stock + words(draw, n) for n in range(6, 70)]
+    copies = []
+    for item in items:
+        kept, at = math.ceil(0.85 * len(item)), draw.randrange(len(item) - 2)
+        copies += [item[:kept], item[-kept:], item[:at] + words(draw, 3, "de") + item[at + 3 :]]
+    texts = [*copies, *(words(draw, 20, "fr") + copy + words(draw, 20, "fr") for copy in copies)]
+    expected = exact_shares(items, texts, threshold)
+    found = leaks_by_pair(spark, items, texts, threshold=threshold)
+    assert len(expected) > 250
+    assert {pair: leak.similarity for pair, leak in found.items()} == expected

@@ -80,16 +80,16 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the items of ``benchmark`` (``item_id``, ``text``) that each text contains.
 
-    A leak gives the item, its best passage (``first_word`` from 0, ``n_words``), the ``distance``
-    between their SimHash windows, and the ``similarity``: the share of the item's shingle weight
-    that the passage has. Every passage that reaches ``threshold`` is found, whatever its distance.
-    A shingle weighs ``ln(1 + items / items with it)``, so a stock phrase of the benchmark counts
-    for little. Case and punctuation are ignored.
+    A leak's ``similarity`` is the share of the item's shingle weight that the text has, however
+    many other words stand between the shingles. Every item that reaches ``threshold`` is found. A
+    shingle weighs ``ln(1 + items / items with it)``, so a stock phrase of the benchmark counts for
+    little. Case and punctuation are ignored. A leak also gives the shortest passage with all shared
+    shingles (``first_word`` from 0, ``n_words``) and its SimHash ``distance`` from the item.
 
     The benchmark is measured and broadcast in parts of about ``index_bytes``, one pass each.
 
     Null and empty texts have no leaks, and items shorter than a shingle match nothing. Repeated
-    documents are judged alike; repeated items count once. Of equally good passages the first
+    documents are judged alike; repeated items count once. Of equally short passages the first
     is given. An input column ``leaks`` is replaced.
     """
     spark = docs.sparkSession
@@ -231,19 +231,34 @@ def _candidates(benchmark: _Benchmark, hits: _Hits) -> Iterator[np.ndarray]:
 
 def _verify(benchmark: _Benchmark, hits: _Hits, candidates: np.ndarray) -> Iterator[np.ndarray]:
     """Batches of the candidates that reach the threshold, with their similarity and passage."""
-    n_words = benchmark.words.lengths
-    for match in candidates:
-        at = find(hits.cells, match["text"] << 32 | benchmark.sets.row(match["item"]))
-        uses = hits.places.take(at[at >= 0])
-        weights = benchmark.weights[hits.cells[at[at >= 0]] & _LOW]
-        reach = n_words[match["item"]] - benchmark.shingle_size
-        for start in np.sort(uses.values):
-            inside = uses.where((uses.values >= start) & (uses.values <= start + reach))
-            share = weights[inside.lengths > 0].sum() / benchmark.total_weights[match["item"]]
-            if share > match["similarity"]:
-                match["similarity"], match["first_word"] = share, start
-                match["n_words"] = inside.values.max() - start + benchmark.shingle_size
-    yield candidates[candidates["similarity"] >= benchmark.threshold]
+    sets = benchmark.sets.take(candidates["item"])
+    at = find(hits.cells, candidates["text"][sets.owners()] << 32 | sets.values)
+    weights = Ragged(np.where(at >= 0, benchmark.weights[sets.values], 0), sets.offsets).sums()
+    candidates["similarity"] = weights / benchmark.total_weights[candidates["item"]]
+    leaking = np.flatnonzero(candidates["similarity"] >= benchmark.threshold)
+    shared = Ragged(at, sets.offsets).where(at >= 0)
+    n_places = hits.places.offsets[shared.values + 1] - hits.places.offsets[shared.values]
+    for part in balanced_slices(Ragged(n_places, shared.offsets).sums()[leaking], _WORDS_AT_ONCE):
+        matches = candidates[leaking[part]]
+        first, last = _shortest_spans(hits.places, shared.take(leaking[part]))
+        matches["first_word"], matches["n_words"] = first, last - first + benchmark.shingle_size
+        yield matches
+
+
+def _shortest_spans(places: Ragged, shared: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of shingles, the first and last place of the shortest span with all of them."""
+    uses = places.take(shared.values)
+    bounds = uses.offsets[shared.offsets]
+    rows = Ragged(uses.values, bounds).owners()
+    following = np.roll(uses.values, -1)
+    following[uses.offsets[1:] - 1] = _LOW
+    order = np.argsort(rows << 32 | uses.values)
+    # A span must reach every shingle's first use, and the next use of each that it starts after.
+    needed = np.roll(following[order], 1)
+    needed[bounds[:-1]] = np.maximum.reduceat(uses.values[uses.offsets[:-1]], shared.offsets[:-1])
+    starts, ends = uses.values[order], np.maximum.accumulate(rows << 32 | needed) & _LOW
+    best = np.lexsort((ends - starts, rows))[bounds[:-1]]
+    return starts[best], ends[best]
 
 
 def _distances(benchmark: _Benchmark, words: Ragged, matches: np.ndarray) -> np.ndarray:

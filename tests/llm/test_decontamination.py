@@ -127,3 +127,36 @@ def test_no_cut_off_or_reworded_item_above_the_threshold_is_missed(spark, thresh
     found = leaks_by_pair(spark, items, texts, threshold=threshold)
     assert len(expected) > 250
     assert {pair: leak.similarity for pair, leak in found.items()} == expected
+
+
+def test_inserted_words_do_not_hide_an_item(spark):
+    # The items and the words inserted into their copies are made up for the test.
+    draw = random.Random(7)
+    items, texts = [words(draw, n) for n in range(20, 60)], []
+    for item in items:
+        for n_inserted in (1, 5, 10, 500):
+            at = draw.randint(5, len(item) - 5)
+            copy = item[:at] + words(draw, n_inserted, "de") + item[at:]
+            texts.append(words(draw, 20, "fr") + copy + words(draw, 20, "fr"))
+    expected, found = exact_shares(items, texts, 0.8), leaks_by_pair(spark, items, texts)
+    assert 100 < len(expected) < len(texts)
+    assert {pair: leak.similarity for pair, leak in found.items()} == expected
+    for (doc_id, _), leak in found.items():
+        assert (leak.first_word, leak.n_words) == (20, len(texts[doc_id]) - 40)
+
+
+def test_the_passage_is_the_first_shortest_with_every_shared_shingle(spark):
+    draw = random.Random(8)
+    items = [draw.choices("ab", k=draw.randint(5, 14)) for _ in range(12)]
+    texts = [draw.choices("ab", k=draw.randint(5, 60)) for _ in range(30)]
+    found = leaks_by_pair(spark, items, texts)
+    assert found.keys() == exact_shares(items, texts, 0.8).keys() and len(found) > 50
+    for (doc_id, item_id), leak in found.items():
+        text = texts[doc_id]
+        shared = shingle_set(text) & shingle_set(items[item_id])
+        assert (leak.first_word, leak.n_words) == next(
+            (start, n)
+            for n in range(5, len(text) + 1)
+            for start in range(len(text) - n + 1)
+            if shared <= shingle_set(text[start : start + n])
+        )

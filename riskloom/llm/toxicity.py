@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import Ragged, find, offsets_of, ranges, struct_of, text_slices
+from riskloom.llm.arrays import Ragged, find, offsets_of, ranges, run_starts, struct_of, text_slices
 from riskloom.llm.columns import with_fields
 from riskloom.llm.deobfuscation import CharacterModel, fit_character_model, restore
 from riskloom.llm.labels import binary_labels, class_sizes, sample_per_class
@@ -26,8 +26,12 @@ _STEM_BYTES = np.array([4, 5, 6, 7, 8, 10, 12])
 # A cue's strength in a text rises from 0 to 1, and is one half at one use in this many words.
 _WORDS_AT_HALF_STRENGTH = 1000
 
+# Every run of this many words, about a paragraph, is also scored as a text by itself.
+_PASSAGE_WORDS = 200
+
 _SLICE_BYTES = 2 << 20
 _TOLERANCE = 0.01
+_EVIDENCE_UNIT = 2.0**-40
 
 
 class _Strengths(NamedTuple):
@@ -50,8 +54,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` up.
 
-        Only the whole ``text`` is used. A null or empty one has the score of any text without cues.
-        Each row is scored by itself, and columns of the same names are replaced.
+        The score is the highest of the whole ``text`` and of every run of 200 words in it, so a
+        toxic passage doesn't fade in a long text. A null or empty one has the score of any text
+        without cues. Each row is scored by itself, and columns of the same names are replaced.
         """
         score = over_texts(docs.sparkSession, _score, self, "double", _SLICE_BYTES)
         scored = with_fields(docs, F.struct(score.alias("score")))
@@ -70,10 +75,14 @@ def fit_toxicity(
 
     The scorer learns from at most ``max_examples`` documents of each label, weighted back to the
     labels' true shares. The ``max_cues`` cues that lean most clearly towards label 1 enter a
-    logistic regression whose weights can't be negative, so padding a text with harmless words
-    doesn't offset an insult. A unit of weight costs ``penalty`` over the cue's log-likelihood ratio
-    (an adaptive lasso), so a sure cue suffices alone even if it was seen only beside others. With
-    one label only, all texts get about that label, and with none they get about 0.25.
+    logistic regression whose weights can't be negative, so harmless words never count against an
+    insult, though they thin it out within its passage. A unit of weight costs ``penalty`` over the
+    cue's log-likelihood ratio (an adaptive lasso), so a sure cue suffices alone even if it was seen
+    only beside others. With one label only, all texts get about that label, and with none they get
+    about 0.25.
+
+    Every passage of a clean text is clean. So after a first fit on whole texts, a second one sees
+    each clean text as scoring would: by its worst passage.
     """
     characters = fit_character_model(docs)
     marked = binary_labels(labels, label_column)
@@ -90,20 +99,32 @@ def fit_toxicity(
     examples = scratch_table(restored)
     cues, significance = _select_cues(examples, max_cues)
 
-    kind = "struct<cues array<int>, strengths array<float>>"
-    rows = with_fields(examples, over_texts(docs.sparkSession, _cue_rows, cues, kind))
-    table = rows.drop("text").toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
+    def rows(label: int, weights: np.ndarray) -> pa.Table:
+        kind = "struct<cues array<int>, strengths array<float>>"
+        strengths = over_texts(docs.sparkSession, _cue_rows, (cues, weights), kind)
+        own = with_fields(examples.where(F.col("label") == label), strengths)
+        return own.drop("text").toArrow().sort_by("rank")
+
+    stands_for = np.array([max(1, sizes.get(label, 0) / max_examples) for label in (0, 1)])
+    clean, toxic = (rows(label, np.zeros(len(cues))) for label in (0, 1))
+    weights, _ = _fit_rows(clean, toxic, stands_for, penalty / significance)
+    weights, intercept = _fit_rows(rows(0, weights), toxic, stands_for, penalty / significance)
+    return ToxicityModel(characters, cues, weights, intercept)
+
+
+def _fit_rows(
+    clean: pa.Table, toxic: pa.Table, stands_for: np.ndarray, prices: np.ndarray
+) -> tuple[np.ndarray, float]:
+    table = pa.concat_tables([clean, toxic])
     columns, values = (Ragged.from_arrow(table[name]) for name in ("cues", "strengths"))
     matrix = _Strengths(columns.owners(), columns.values.astype(np.int64), values.values)
     targets = table["label"].to_numpy()
-    stands_for = np.array([max(1, sizes.get(label, 0) / max_examples) for label in (0, 1)])
     importance = (stands_for / stands_for.min())[targets]
-    weights, intercept = _fit(matrix, targets, importance, penalty / significance)
-    return ToxicityModel(characters, cues, weights, intercept)
+    return _fit(matrix, targets, importance, prices)
 
 
-def _strengths(texts: pa.StringArray, cues: np.ndarray | None) -> tuple[np.ndarray, _Strengths]:
-    """The given cues, or else all that occur, and their strengths in each text."""
+def _uses(texts: pa.StringArray, cues: np.ndarray | None) -> tuple[np.ndarray, Ragged, np.ndarray]:
+    """The given cues or else all that occur, those of each word, and each text's first word."""
     words = folded_words(texts)
     hashes = words.hashes()
     numbered = pa.array(hashes.values).dictionary_encode()
@@ -123,10 +144,62 @@ def _strengths(texts: pa.StringArray, cues: np.ndarray | None) -> tuple[np.ndarr
     numbers = find(cues, stems)
 
     uses = Ragged.from_lengths(numbers, n_cues).where(numbers >= 0).take(kinds)
-    users = Ragged(uses.values, uses.offsets[hashes.offsets]).owners()
-    cells, counts = np.unique(users << 32 | uses.values, return_counts=True)
-    values = counts / (counts + hashes.lengths[cells >> 32] / _WORDS_AT_HALF_STRENGTH)
-    return cues, _Strengths(cells >> 32, cells & 0xFFFFFFFF, values)
+    return cues, uses, hashes.offsets
+
+
+def _strength(counts: np.ndarray, n_words: np.ndarray | int) -> np.ndarray:
+    return counts / (counts + n_words / _WORDS_AT_HALF_STRENGTH)
+
+
+def _strengths(uses: Ragged, starts: np.ndarray, ends: np.ndarray) -> _Strengths:
+    """The cues' strengths in each run of words."""
+    n_uses = uses.offsets[ends] - uses.offsets[starts]
+    own = Ragged.from_lengths(uses.values[ranges(uses.offsets[starts], n_uses)], n_uses)
+    cells, counts = np.unique(own.owners() << 32 | own.values, return_counts=True)
+    values = _strength(counts, (ends - starts)[cells >> 32])
+    return _Strengths(cells >> 32, cells & 0xFFFFFFFF, values)
+
+
+def _worst_strengths(texts: pa.StringArray, cues: np.ndarray, weights: np.ndarray) -> _Strengths:
+    """The strengths in each whole text, or in its worst passage if that has more evidence."""
+    _, uses, offsets = _uses(texts, cues)
+    starts, ends = offsets[:-1].copy(), offsets[1:].copy()
+    whole = _evidence(_strengths(uses, starts, ends), weights, len(texts))
+    own, last_words, evidence = _worst_passages(uses, offsets, weights)
+    worse = (evidence > whole[own]) & ((ends - starts)[own] > _PASSAGE_WORDS)
+    own = own[worse]
+    starts[own] = np.maximum(starts[own], last_words[worse] + 1 - _PASSAGE_WORDS)
+    ends[own] = starts[own] + _PASSAGE_WORDS
+    return _strengths(uses, starts, ends)
+
+
+def _worst_passages(
+    uses: Ragged, offsets: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts with cues, and the last word and the evidence of each one's worst passage.
+
+    As a window slides, its evidence changes only where a cue enters or leaves. The changes are
+    summed in whole units, so that they come to exactly zero between texts.
+    """
+    places = uses.owners()
+    texts = np.searchsorted(offsets, places, "right") - 1
+    # At the same place, leaving comes before entering.
+    times = np.concatenate([texts << 32 | (places + _PASSAGE_WORDS), texts << 32 | places])
+    order = np.argsort(times, kind="stable")
+    cues, steps = np.tile(uses.values, 2)[order], np.repeat([-1, 1], len(places))[order]
+    counts, by_cue = np.empty_like(steps), np.argsort(cues, kind="stable")
+    counts[by_cue] = steps[by_cue].cumsum()
+    before, after = (
+        np.round(weights[cues] * _strength(n, _PASSAGE_WORDS) / _EVIDENCE_UNIT).astype(np.int64)
+        for n in (counts - steps, counts)
+    )
+    times, evidence = times[order], (after - before).cumsum()
+    worst = np.lexsort((-evidence, times >> 32))[run_starts(times >> 32)]
+    return times[worst] >> 32, times[worst] & 0xFFFFFFFF, evidence[worst] * _EVIDENCE_UNIT
+
+
+def _evidence(matrix: _Strengths, weights: np.ndarray, n_texts: int) -> np.ndarray:
+    return np.bincount(matrix.texts, matrix.values * weights[matrix.cues], n_texts)
 
 
 def _tally_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +207,8 @@ def _tally_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch["label"].to_numpy()
         for texts in text_slices(batch["text"], _SLICE_BYTES):
-            cues, matrix = _strengths(texts, None)
+            cues, uses, offsets = _uses(texts, None)
+            matrix = _strengths(uses, offsets[:-1], offsets[1:])
             cells = 2 * matrix.cues + labels[matrix.texts]
             sums = np.bincount(cells, np.round(1000 * matrix.values), 2 * len(cues))
             clean, toxic = sums.astype(np.int64).reshape(-1, 2).T
@@ -168,8 +242,8 @@ def _select_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.nda
     return best["cue"].to_numpy(), best["log_likelihood_ratio"].to_numpy()
 
 
-def _cue_rows(cues: np.ndarray, texts: pa.StringArray) -> pa.StructArray:
-    _, matrix = _strengths(texts, cues)
+def _cue_rows(scorer: tuple[np.ndarray, np.ndarray], texts: pa.StringArray) -> pa.StructArray:
+    matrix = _worst_strengths(texts, *scorer)
     offsets = np.searchsorted(matrix.texts, np.arange(len(texts) + 1))
     return struct_of(
         cues=Ragged(matrix.cues.astype(np.int32), offsets).to_lists(),
@@ -213,6 +287,5 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _score(model: ToxicityModel, texts: pa.StringArray) -> pa.Array:
-    _, matrix = _strengths(restore(model.characters, texts), model.cues)
-    evidence = np.bincount(matrix.texts, matrix.values * model.weights[matrix.cues], len(texts))
-    return pa.array(_logistic(model.intercept + evidence))
+    matrix = _worst_strengths(restore(model.characters, texts), model.cues, model.weights)
+    return pa.array(_logistic(model.intercept + _evidence(matrix, model.weights, len(texts))))

@@ -129,3 +129,25 @@ def test_without_labels_every_text_gets_the_prior(spark):
     docs = documents(spark, ["some text", None])
     unlabelled = fit_toxicity(docs, small_table(spark, [], "doc_id long, toxic int"))
     assert [round(row.score, 2) for row in unlabelled.score(docs).collect()] == [0.25, 0.25]
+
+
+def test_a_short_toxic_passage_does_not_fade_in_a_long_text(spark, model):
+    draw = random.Random(12)
+    passage, padding = with_insults(draw, INSULTS[:1], 20), words(draw, 50_000)
+    texts = [
+        " ".join([*padding[:at], passage, *padding[at:n]])
+        for n in (2000, 50_000)
+        for at in (0, 190, 995, n)
+    ]
+    rows = by_id(model.score(documents(spark, [*texts, " ".join(padding)], n_partitions=1)))
+    assert [row.predicted for row in rows] == [1] * len(texts) + [0]
+    assert model.score(documents(spark, texts[-1:])).first().score == rows[-2].score
+
+
+def test_a_long_text_scores_as_its_worst_passage(spark, model):
+    sequence = words(random.Random(13), 20_000)
+    for at, insult in zip((0, 200, 399, 400, 450), INSULTS * 2):
+        sequence[at] = insult
+    passages = [sequence[start : start + 200] for start in range(460)]
+    whole, *parts = by_id(model.score(documents(spark, map(" ".join, [sequence, *passages]))))
+    assert 1 - whole.score == pytest.approx(1 - max(row.score for row in parts))

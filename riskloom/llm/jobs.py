@@ -47,12 +47,16 @@ def near_duplicate_classes(
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Whether each document contains benchmark items, and where the most similar one stands."""
+    """Whether each document contains benchmark items, the most similar one, and all ``leaks``."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     best = "get(filter(leaks, leak -> leak.similarity = array_max(leaks.similarity)), 0)"
     details = [f"{best}.{name} AS {name}" for name in ("item_id", "similarity", "first_word")]
     return find_leaks(docs, items, threshold=threshold).selectExpr(
-        "doc_id", "size(leaks) > 0 AS contaminated", "bigint(size(leaks)) AS n_items", *details
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "bigint(size(leaks)) AS n_items",
+        *details,
+        "leaks",
     )
 
 

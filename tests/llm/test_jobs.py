@@ -128,3 +128,15 @@ def test_a_later_stage_takes_raw_documents_too(spark, corpora, name, stage):
 
 def test_the_pipeline_takes_an_empty_corpus(spark, corpora):
     assert corpus_pipeline.run(spark, corpora("empty")).isEmpty()
+
+
+def test_every_leak_of_a_document_is_reported(spark, tmp_path):
+    first, second = "a b c d e f", "g h i j k l m"
+    texts = [f"x {second} y {first}", "x y"]
+    tables = {
+        "documents": [(n, text, None, None, None) for n, text in enumerate(texts)],
+        "benchmark": [(1, first), (2, second)],
+    }
+    both, clean = sorted(jobs.benchmark_leaks(spark, write_corpus(tmp_path, tables)).collect())
+    assert both == (0, True, 2, 1, 1.0, 9, [(1, 9, 6, 1.0, 0), (2, 1, 7, 1.0, 0)])
+    assert clean == (1, False, 0, None, None, None, [])

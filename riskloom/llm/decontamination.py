@@ -67,7 +67,7 @@ class _Benchmark:
     sets: Ragged
     leads: Ragged
     total_weights: np.ndarray
-    shingle_size: int
+    shingle_sizes: np.ndarray
     threshold: float
 
 
@@ -88,16 +88,17 @@ def find_leaks(
 
     The benchmark is measured and broadcast in parts of about ``index_bytes``, one pass each.
 
-    Null and empty texts have no leaks, and items shorter than a shingle match nothing. Repeated
-    documents are judged alike; repeated items count once. Of equally short passages the first
-    is given. An input column ``leaks`` is replaced.
+    An item shorter than a shingle is one shingle: it matches wherever its words stand in a row, so
+    an item of one common word matches many texts. Null and empty texts and items match nothing.
+    Repeated documents are judged alike; repeated items count once. Of equally short passages the
+    first is given. An input column ``leaks`` is replaced.
     """
     spark = docs.sparkSession
     kind = "struct<words array<long>, shingles array<long>>"
     distinct = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     items = scratch_table(
         with_fields(distinct, over_texts(spark, _hash_items, shingle_size, kind))
-        .where(F.size("words") >= shingle_size)
+        .where(F.size("words") > 0)
         .select("item_id", "words", "shingles", F.xxhash64("item_id", "text").alias("draw"))
     )
     item_bytes = _INDEX_BYTES_PER_WORD * F.size("words").cast("long")
@@ -110,6 +111,8 @@ def find_leaks(
         in_part = F.pmod("draw", n_parts) == part
         tally = uses.groupBy("shingle").agg(F.count("*").alias("n"), F.max(in_part).alias("needed"))
         own = items.where(in_part).toArrow()
+        if not own.num_rows:
+            continue
         stock = tally.where("needed AND n > 1").toArrow().sort_by("shingle")
         prepared = _prepare(own, stock, n_items, shingle_size, threshold)
         found = over_texts(spark, _search, prepared, _LEAKS, _SLICE_BYTES)
@@ -134,6 +137,10 @@ def window_size(n_words: int) -> int:
 def _hash_items(shingle_size: int, texts: pa.StringArray) -> pa.StructArray:
     words = folded_words(texts).hashes()
     sets = shingles(words, shingle_size).sorted_distinct()
+    # A short item is hashed at its own size, as the same words are inside a longer text.
+    for size in range(1, shingle_size):
+        short = np.flatnonzero(words.lengths == size)
+        sets.values[sets.offsets[short]] = shingles(words.take(short), size).values
     return struct_of(
         words=Ragged(words.values.view(np.int64), words.offsets).to_lists(),
         shingles=Ragged(sets.values.view(np.int64), sets.offsets).to_lists(),
@@ -160,7 +167,7 @@ def _prepare(
         sets,
         _leads(sets, weights, threshold),
         Ragged(weights[sets.values], sets.offsets).sums(),
-        shingle_size,
+        np.minimum(words.lengths, shingle_size),
         threshold,
     )
 
@@ -198,7 +205,9 @@ def _search(benchmark: _Benchmark, texts: pa.StringArray) -> pa.ListArray:
 
 
 def _hits(benchmark: _Benchmark, words: Ragged) -> _Hits:
-    cells, places = _uses(benchmark, shingles(words, benchmark.shingle_size))
+    sizes = np.unique(benchmark.shingle_sizes).tolist()
+    uses = [_uses(benchmark, shingles(words, size)) for size in sizes]
+    cells, places = map(np.concatenate, zip(*uses))
     order = np.argsort(cells, kind="stable")
     firsts = np.flatnonzero(run_starts(cells[order]))
     return _Hits(cells[order[firsts]], Ragged(places[order], np.append(firsts, len(cells))))
@@ -241,7 +250,8 @@ def _verify(benchmark: _Benchmark, hits: _Hits, candidates: np.ndarray) -> Itera
     for part in balanced_slices(Ragged(n_places, shared.offsets).sums()[leaking], _WORDS_AT_ONCE):
         matches = candidates[leaking[part]]
         first, last = _shortest_spans(hits.places, shared.take(leaking[part]))
-        matches["first_word"], matches["n_words"] = first, last - first + benchmark.shingle_size
+        matches["first_word"] = first
+        matches["n_words"] = last - first + benchmark.shingle_sizes[matches["item"]]
         yield matches
 
 

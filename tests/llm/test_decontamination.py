@@ -63,7 +63,8 @@ def test_every_copy_is_found_wherever_it_stands(spark, index_bytes):
     rows = by_id(find_leaks(docs, items_of(spark, [*items, "one", None]), index_bytes=index_bytes))
     for row, (item, before, _) in zip(rows, planted):
         assert row.leaks == [(item, before, len(items[item].split()), 1.0, 0)]
-    assert not any(row.leaks for row in rows[len(planted) :])
+    others = [(row.text, row.leaks) for row in rows[len(planted) :] if row.leaks]
+    assert others == [("one", [(len(items), 0, 1, 1.0, 0)])]
 
 
 def test_edited_items_are_found_and_scored_exactly(spark):
@@ -160,3 +161,15 @@ def test_the_passage_is_the_first_shortest_with_every_shared_shingle(spark):
             for start in range(len(text) - n + 1)
             if shared <= shingle_set(text[start : start + n])
         )
+
+
+@pytest.mark.parametrize("index_bytes", [300, 1 << 26], ids=["in_parts", "whole"])
+def test_an_item_shorter_than_a_shingle_is_matched_as_a_whole(spark, index_bytes):
+    items = [list(item) for item in ("a", "bc", "def", "ghij", "ghijk", "?")]
+    texts = [list(text) for text in ("a", "xbc", "defx", "xxghijkbc", "cb", "dexf", "ghi", "j?")]
+    found = leaks_by_pair(spark, items, texts, index_bytes=index_bytes)
+    places = {(0, 0): 0, (1, 1): 1, (2, 2): 0, (3, 1): 7, (3, 3): 2, (3, 4): 2}
+    assert found == {
+        (doc_id, item_id): (item_id, place, len(items[item_id]), 1.0, 0)
+        for (doc_id, item_id), place in places.items()
+    }

@@ -3,7 +3,7 @@
 1. Copies become one text, and each text's shingles are ordered rare-first (``shingle_sets``).
    Most texts end here, since nobody shares a shingle of their prefix.
 2. Equal sets become one node, and the nodes are cut into blocks of bounded size, similar ones
-   mostly together.
+   mostly together. Close members of large families count their links by a bound (``families``).
 3. The blocks are joined on their prefix shingles, and two that meet form a tile (``tiles``).
 4. A tile applies the length, positional and suffix filters and verifies what is left
    (``prefix_filter``).
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
+from riskloom.llm.families import family_members
 from riskloom.llm.removal import text_id, without
 from riskloom.llm.shingle_sets import rare_first_sets
 from riskloom.llm.tiles import find_all_links, find_components
@@ -97,9 +98,10 @@ def _classified_rows(
     )
 
     join = find_all_links if count_links else find_components
+    blocks = _blocks(sets, texts, exact, block_size, by_family=count_links)
     alone = sets.selectExpr("set_id", "node", "node AS root", "n_rows - 1 AS n_links")
     outcomes = scratch_table(
-        pile(alone, join(_blocks(sets, texts, block_size), exact))
+        pile(alone, join(blocks, exact, block_size))
         .groupBy("node")
         .agg(
             F.max("set_id").alias("set_id"),
@@ -113,16 +115,27 @@ def _classified_rows(
     )
 
 
-def _blocks(sets: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
-    """The sets that could have a link, each with a unique ``slot`` and its ``block``."""
+def _blocks(
+    sets: DataFrame, texts: DataFrame, threshold: Fraction, block_size: int, by_family: bool
+) -> DataFrame:
+    """The sets that could have a link, each with a unique ``slot`` and its ``block``.
+
+    With ``by_family``, a family that is larger than a block stands together in order of slack.
+    """
     candidates = texts.where("set_id IS NOT NULL")
     sizes = candidates.selectExpr(
         "text_id", "locality", f"ceil(n_shingles / {_SHINGLES_PER_SLOT}) AS slots", "0 AS corpus"
     )
+    if by_family:
+        sizes = sizes.join(family_members(candidates, threshold, block_size), "text_id", "left")
+        sizes = sizes.withColumn("locality", F.coalesce("centre_locality", "locality"))
+    else:
+        sizes = sizes.selectExpr("*", "bigint(NULL) AS centre", "bigint(NULL) AS slack")
     sized = sets.select("node", "n_rows", "node.text_id").join(sizes, "text_id")
-    placed = running_totals(sized, ["corpus"], ["locality", "text_id"], ["slots"])
+    order = ["locality", "centre", "slack", "text_id"]
+    placed = running_totals(sized, ["corpus"], order, ["slots"])
     return scratch_table(
-        placed.selectExpr("text_id", "node", "n_rows", "slots_before AS slot")
+        placed.selectExpr("text_id", "node", "n_rows", "centre", "slack", "slots_before AS slot")
         .join(candidates.select("text_id", "n_shingles", "shared"), "text_id")
         .withColumn("block", F.expr(f"slot DIV {block_size:d}"))
         .drop("text_id")

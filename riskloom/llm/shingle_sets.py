@@ -77,6 +77,19 @@ def rare_first_sets(
     return chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(order, _SETS)
 
 
+def prefix_shingles(sets: DataFrame, threshold: Fraction, *keep: str) -> DataFrame:
+    """A row for each set and each shared shingle of its prefix, with the columns to ``keep``."""
+    needed = f"(n_shingles * {threshold.numerator} - 1) DIV {threshold.denominator} + 1"
+    return sets.selectExpr(
+        *keep,
+        "n_shingles",
+        f"{needed} AS n_needed",
+        # The original of a family has no shingles of its own, and even its rarest is common.
+        "struct(size(shared) - n_shingles AS own, shared[0] AS rarest) AS typical",
+        f"explode(slice(shared, 1, int(size(shared) - ({needed}) + 1))) AS shingle",
+    )
+
+
 def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"text": pc.unique(batch["text"])})

@@ -5,7 +5,8 @@ a pair of sets has exactly one tile, and a tile is small however many near copie
 reports link counts and a spanning forest.
 
 ``blocks`` is a stored table of sets: ``node``, ``n_rows``, ``n_shingles``, the keys ``shared``, a
-unique ``slot`` and a ``block``, which ascends with the slot.
+unique ``slot``, its ``block`` of ``block_size`` slots, and ``centre`` and ``slack``, which are null
+outside ``families``.
 """
 
 from fractions import Fraction
@@ -18,28 +19,30 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Ragged
 from riskloom.llm.components import smallest_reachable
+from riskloom.llm.families import certain_links
 from riskloom.llm.prefix_filter import similar_pairs
+from riskloom.llm.shingle_sets import prefix_shingles
 from riskloom.operators.reshape import pile
 from riskloom.sources.storage import scratch_table
 
 
-def find_all_links(blocks: DataFrame, threshold: Fraction) -> DataFrame:
+def find_all_links(blocks: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
     """Rows of ``node``, ``root`` and ``n_links``; a node's least root and its sum of links hold.
 
-    Every candidate pair is looked at once, so a family of near copies costs the square of its size.
+    Links that a family's slacks prove are just counted. Every other candidate is looked at once.
     """
-    postings = _postings(_prefixes(blocks, threshold))
-    visits = _visits(postings, postings, "a.block < b.block").union(_own_tiles(blocks))
-    forests = _link(visits, blocks, threshold)
+    postings = _postings(_prefixes(blocks, threshold), block_size)
+    visits = _visits(postings, postings, "a.block < b.block", block_size).union(_own_tiles(blocks))
+    forests = pile(_link(visits, blocks, threshold), scratch_table(certain_links(blocks)))
     return pile(forests, smallest_reachable(forests.select("node", "root")))
 
 
-def find_components(blocks: DataFrame, threshold: Fraction) -> DataFrame:
+def find_components(blocks: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
     """The same ``node`` and ``root``, without looking at pairs that are already connected.
 
     First each set meets its own block and the leader of each of its prefix shingles, which connects
     a family of near copies at a cost in proportion to its size. Then only the sets that are still
-    apart from a shingle's leader meet the others that have that shingle.
+    apart from a shingle's leader meet the others that have that shingle. No set may have a centre.
     """
     prefixes = _prefixes(blocks, threshold)
     spread = prefixes.groupBy("shingle").agg(F.expr("min(block) < max(block) AS crosses"))
@@ -62,50 +65,68 @@ def find_components(blocks: DataFrame, threshold: Fraction) -> DataFrame:
         .join(families.toDF("slot", "family"), "slot")
         .join(families.toDF("leading_slot", "leading_family"), F.expr("leader.slot = leading_slot"))
     )
-    apart = _postings(followers.where("family != leading_family"))
-    more = _link(_visits(apart, _postings(followers), "a.block != b.block"), blocks, threshold)
+    apart = _postings(followers.where("family != leading_family"), block_size)
+    visits = _visits(apart, _postings(followers, block_size), "a.block != b.block", block_size)
+    more = _link(visits, blocks, threshold)
     return roots if more.isEmpty() else smallest_reachable(roots.union(more.drop("n_links")))
 
 
 def _prefixes(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row for each set and each shared shingle of its prefix."""
-    needed = f"(n_shingles * {threshold.numerator} - 1) DIV {threshold.denominator} + 1"
-    return blocks.selectExpr(
-        "slot",
-        "block",
-        "n_shingles",
-        f"{needed} AS n_needed",
-        # The original of a family has no shingles of its own, and even its rarest is common.
-        "struct(size(shared) - n_shingles AS own, shared[0] AS rarest) AS typical",
-        f"explode(slice(shared, 1, int(size(shared) - ({needed}) + 1))) AS shingle",
-    )
+    return prefix_shingles(blocks, threshold, "slot", "block", "centre", "slack")
+
 
+def _postings(prefixes: DataFrame, block_size: int) -> DataFrame:
+    """For each shingle and block, a bitmap of the sets that have it and the range of their sizes.
 
-def _postings(prefixes: DataFrame) -> DataFrame:
-    """For each shingle and block, the sets that have it and the range of their sizes."""
+    If they are all of one family, there is also its ``centre`` and their ``least_slack``.
+    """
+    place = f"int(slot % {block_size:d})"
+    words = [
+        F.expr(f"bit_or(if({place} DIV 64 = {word}, shiftleft(1L, {place} % 64), 0L))")
+        for word in _bitmap_words(block_size)
+    ]
+    one_family = "count(centre) = count(*) AND min(centre) = max(centre)"
     return prefixes.groupBy("shingle", "block").agg(
-        F.collect_list("slot").alias("slots"),
+        F.array(*words).alias("bitmap"),
         F.min("n_needed").alias("least_needed"),
         F.max("n_shingles").alias("largest"),
+        F.expr(f"if({one_family}, min(centre), NULL) AS centre"),
+        F.min("slack").alias("least_slack"),
     )
 
 
+def _bitmap_words(block_size: int) -> range:
+    return range((block_size + 63) // 64)
+
+
 def _own_tiles(blocks: DataFrame) -> DataFrame:
     return blocks.selectExpr("slot", "block AS low_block", "block AS high_block")
 
 
-def _visits(a: DataFrame, b: DataFrame, condition: str) -> DataFrame:
-    """Each set's slot, with each tile where it meets sets that pass the length filter."""
+def _visits(a: DataFrame, b: DataFrame, condition: str, block_size: int) -> DataFrame:
+    """Each set's slot, with each tile where it meets sets that it may or may not link with.
+
+    A tile's bitmaps are merged first, so a set is listed once however many shingles lead there.
+    """
     fitting = "a.largest >= b.least_needed AND b.largest >= a.least_needed"
+    in_doubt = "(a.centre = b.centre AND a.least_slack + b.least_slack >= 0) IS NOT TRUE"
+    merged = [F.expr(f"bit_or(bitmap[{word}])") for word in _bitmap_words(block_size)]
+    is_set = "place -> bit_get(bitmap[int(place DIV 64)], place % 64) = 1"
     return (
         a.alias("a")
-        .join(b.alias("b"), F.expr(f"a.shingle = b.shingle AND {fitting} AND {condition}"))
+        .join(
+            b.alias("b"),
+            F.expr(f"a.shingle = b.shingle AND {fitting} AND {in_doubt} AND {condition}"),
+        )
         .selectExpr(
-            "explode(concat(a.slots, b.slots)) AS slot",
             "least(a.block, b.block) AS low_block",
             "greatest(a.block, b.block) AS high_block",
+            "inline(array(struct(a.block, a.bitmap), struct(b.block, b.bitmap)))",
         )
-        .distinct()
+        .groupBy("low_block", "high_block", "block")
+        .agg(F.array(*merged).alias("bitmap"))
+        .withColumn("place", F.expr(f"explode(filter(sequence(0, {block_size - 1:d}), {is_set}))"))
+        .selectExpr(f"block * {block_size:d} + place AS slot", "low_block", "high_block")
     )
 
 
@@ -125,7 +146,7 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     n_low = np.count_nonzero(tile["block"].to_numpy() < tile["high_block"][0].as_py())
     n_partners = np.where(numbers < n_low, 0, n_low) if n_low else numbers
     sets, sizes = Ragged.from_arrow(tile["shared"]), tile["n_shingles"].to_numpy()
-    x, y = similar_pairs(sets, sizes, n_partners, threshold)
+    x, y = _without_certain_links(tile, *similar_pairs(sets, sizes, n_partners, threshold))
 
     sources, targets = np.concatenate([x, y]), np.concatenate([y, x])
     n_links = np.zeros(len(tile), np.int64)
@@ -139,3 +160,12 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
         labels = labels[by_node[labels]]
     forest = pa.table({"node": nodes, "root": nodes.take(by_node[labels]), "n_links": n_links})
     return forest.filter(n_links > 0)
+
+
+def _without_certain_links(
+    tile: pa.Table, x: np.ndarray, y: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The links that ``certain_links`` doesn't count already."""
+    centres, slacks = (tile[name].fill_null(-1).to_numpy() for name in ("centre", "slack"))
+    uncounted = (centres[x] != centres[y]) | (slacks[x] + slacks[y] < 0)
+    return x[uncounted], y[uncounted]

@@ -82,6 +82,30 @@ def test_a_large_family_is_connected_without_comparing_its_members(spark):
     assert shuffled_bytes(spark) - before < 20 << 20
 
 
+def test_the_links_of_a_large_family_are_counted_without_comparing_its_members(spark):
+    original = [f"w{number}" for number in range(100)]
+    variants = [[*original[: n % 100], f"own{n}", *original[n % 100 + 1 :]] for n in range(2000)]
+    docs = documents(spark, map(" ".join, [*variants, original, original]))
+    before = shuffled_bytes(spark)
+    classes = jaccard_classes(docs, block_size=16)
+    assert classes.groupBy("component_id", "n_links").count().collect() == [(0, 2001, 2002)]
+    assert shuffled_bytes(spark) - before < 6 << 20
+
+
+def test_close_and_distant_members_of_large_families_equal_brute_force(spark, tmp_path):
+    draw, texts = random.Random(5), []
+    for original in (words(draw, 150), words(draw, 110)):
+        for _ in range(170):
+            edited = list(original)
+            for at in draw.sample(range(len(original) - 5), draw.randint(0, 4)):
+                edited[at : at + 1] = draw.choice([[], ["x"], ["x", "y"], [f"own{len(texts)}"]])
+            texts += [" ".join(edited)] * draw.choice([1, 1, 1, 2])
+    rows = [(i, text, None, None, None) for i, text in enumerate(texts)]
+    folder = write_corpus(tmp_path, {"documents": rows})
+    classes = jaccard_classes(read_table(spark, folder, "documents"), block_size=70)
+    assert_matches_sql(classes, NEAR_DUPLICATE_CLASSES, folder)
+
+
 def test_a_common_passage_makes_no_text_a_candidate(spark):
     draw = random.Random(2)
     passage = prose(draw, 60)

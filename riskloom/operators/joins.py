@@ -55,7 +55,12 @@ def attach(
 
 def broadcast_if_small(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """A stored or materialized table, marked for broadcast only if its measured size allows it."""
-    return F.broadcast(table) if _size_in_bytes(table) <= broadcast_bytes else table
+    return F.broadcast(table) if fits_broadcast(table, broadcast_bytes) else table
+
+
+def fits_broadcast(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether a stored or materialized table, by its measured size, may be broadcast."""
+    return _size_in_bytes(table) <= broadcast_bytes
 
 
 def _size_in_bytes(table: DataFrame) -> int:

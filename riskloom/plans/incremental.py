@@ -6,6 +6,7 @@ stop at any point leaves the previous table readable.
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.temporal import instant
 from riskloom.operators import customers
 from riskloom.operators.deduplication import latest_versions
+from riskloom.operators.partitioning import spread
 from riskloom.operators.reshape import pile
 from riskloom.operators.splitting import loads_by_arrival
 from riskloom.schema import ARRIVAL_TIME, CUSTOMER, PROFILE_CATEGORIES, TRANSACTION
@@ -90,7 +92,7 @@ def merge_payment_load(load: DataFrame, load_id: str, output: OutputFolder) -> N
     versions = latest_versions(load.where(has_id))
     concurrently(
         output.spark,
-        lambda: processed_payments(output).merge(versions, load_id, latest_versions),
+        lambda: processed_payments(output).merge(versions, load_id, latest_versions, load.count),
         lambda: unidentified_payments(output).append(load.where(~has_id), load_id),
     )
 
@@ -101,14 +103,14 @@ def refresh_profile(load: DataFrame, load_id: str, output: OutputFolder) -> None
     Earlier payments are never read again. The profile also has each customer's ``ARRIVALS``.
     """
     state = _stored_state(output)
-    state.merge(_profile_state(load), load_id, _merge_profile_state)
+    state.merge(_profile_state(load), load_id, _merge_profile_state, partial(_state_size, load))
 
     stored = state.read()
-    moments = stored.where("holds_moments")
+    by_customer = spread(stored, state.n_stored_rows(), CUSTOMER)
     profile = customers.profile_from_counts(
-        moments,
-        stored.where("NOT holds_moments"),
-        customers.snapshot_time(moments, "last_time"),
+        by_customer.where("holds_moments"),
+        by_customer.where("NOT holds_moments"),
+        customers.snapshot_time(stored.where("holds_moments"), "last_time"),
         extra=list(map(F.col, ARRIVALS)),
     )
     stored_profile(output).replace(profile, load_id)
@@ -138,6 +140,12 @@ def _profile_state(load: DataFrame) -> DataFrame:
     return pile(moments, tallies).withColumn("entry", F.hash("holds_moments", *PROFILE_CATEGORIES))
 
 
+def _state_size(load: DataFrame) -> int:
+    """About how many rows ``_profile_state`` has: one per customer, and one per value they used."""
+    entries = [CUSTOMER, *(f"xxhash64({CUSTOMER}, {name})" for name in PROFILE_CATEGORIES)]
+    return sum(load.selectExpr(*(f"approx_count_distinct({e}, 0.1)" for e in entries)).first())
+
+
 def _merge_profile_state(states: DataFrame) -> DataFrame:
     merges = {
         **dict.fromkeys([*customers.MOMENT_SUMS, "n_rows"], "sum"),

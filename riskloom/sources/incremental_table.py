@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.joins import broadcast_if_small
+from riskloom.operators.joins import fits_broadcast
+from riskloom.operators.partitioning import fits_one_task, spread
 from riskloom.sources.storage import StoragePath, scratch_table
 
 # Files are sorted by a hash bucket of the key, so that Parquet's page indexes can skip buckets.
@@ -48,6 +49,11 @@ class IncrementalTable:
         """The folders that the table consists of now. A retention policy may expire the others."""
         return [f"{self.path}/{part.folder}" for part in self._last_commit()["parts"]]
 
+    def n_stored_rows(self) -> int:
+        """The rows in the live folders, overridden ones included: a cheap bound on the size."""
+        parts = self._last_commit()["parts"]
+        return self._count(parts) if parts else 0
+
     def read(self) -> DataFrame:
         """The current rows."""
         commit = self._last_commit()
@@ -70,17 +76,23 @@ class IncrementalTable:
         )
 
     def merge(
-        self, rows: DataFrame, load_id: str, combine: Callable[[DataFrame], DataFrame]
+        self,
+        rows: DataFrame,
+        load_id: str,
+        combine: Callable[[DataFrame], DataFrame],
+        estimate_rows: Callable[[], int] | None = None,
     ) -> bool:
         """Insert the rows of new keys; a known key gets ``combine`` of its stored and new rows.
 
         Only the load's buckets are read. Their key columns are probed with the load's keys, and
         only the rows of the keys found are fetched, so untouched rows stay where they are as long
         as those keys, by their measured size, fit a broadcast.
+
+        Tasks are sized by rows; ``estimate_rows`` spares computing ``rows`` just to count them.
         """
 
         def add_parts(stored: list[_Part]) -> list[_Part]:
-            parts = [*stored, self._write(rows)]
+            parts = [*stored, self._write(rows, n_rows=(estimate_rows or rows.count)())]
             if not stored:
                 return parts
             load = self._scan(parts[-1:], rows.schema)
@@ -88,10 +100,13 @@ class IncrementalTable:
             in_buckets = f"_bucket IN ({buckets}) OR _bucket IS NULL"
             nearby = self._scan(parts, rows.schema).where(in_buckets)
             stored_keys = nearby.where(f"_part < {len(stored)}").select(self.keys)
-            found = self._join(stored_keys, broadcast_if_small(load.select(self.keys)), "semi")
-            known = broadcast_if_small(scratch_table(found.distinct()))
-            both = self._current(self._join(nearby, known, "semi"), parts)
-            return [*parts, self._write(combine(both), overrides=True)]
+            n_rows = self._count(parts)
+            found = self._having_keys(stored_keys, load.select(self.keys), n_rows)
+            known = scratch_table(found.distinct())
+            n_known = known.count()
+            both = self._having_keys(nearby, known, n_rows)
+            both = self._current(both, parts, min(n_known * len(parts), n_rows))
+            return [*parts, self._write(combine(both), overrides=True, n_rows=n_known)]
 
         return self._apply(load_id, rows.schema, add_parts)
 
@@ -112,16 +127,19 @@ class IncrementalTable:
     def _compact(self, parts: list[_Part], schema: StructType) -> list[_Part]:
         """The large first part is rewritten only once the others have grown to half its size."""
         base, changes = parts[:1], parts[1:]
-        if 2 * self._scan(changes, schema).count() < self._scan(base, schema).count():
+        n_base, n_changes = self._count(base), self._count(changes)
+        if 2 * n_changes < n_base:
             overrides = any(part.overrides for part in changes)
-            return [*base, self._write(self._read(changes, schema), overrides)]
-        return [self._write(self._read(parts, schema))]
+            return [*base, self._write(self._read(changes, schema), overrides, n_changes)]
+        return [self._write(self._read(parts, schema), n_rows=n_base + n_changes)]
 
-    def _write(self, rows: DataFrame, overrides: bool = False) -> _Part:
+    def _write(self, rows: DataFrame, overrides: bool = False, n_rows: int = 0) -> _Part:
+        """Without ``n_rows``, the rows are sorted in the partitions that they come in."""
         folder = f"part-{uuid.uuid4().hex}"
         if self.keys:
             bucket = F.pmod(F.hash(*[F.col(key).cast("string") for key in self.keys]), _N_BUCKETS)
-            rows = rows.withColumn("_bucket", bucket).sortWithinPartitions("_bucket")
+            rows = spread(rows.withColumn("_bucket", bucket), n_rows, "_bucket")
+            rows = rows.sortWithinPartitions("_bucket")
         rows.write.parquet(f"{self.path}/{folder}")
         return _Part(folder, overrides)
 
@@ -135,15 +153,44 @@ class IncrementalTable:
         ]
         return reduce(DataFrame.union, scans)
 
+    def _count(self, parts: Sequence[_Part]) -> int:
+        return self._scan(parts, StructType()).count()
+
     def _read(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
         return self._current(self._scan(parts, schema), parts)
 
-    def _current(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
-        """Of scanned rows, those that no later part overrides."""
+    def _current(
+        self, rows: DataFrame, parts: Sequence[_Part], n_rows: int | None = None
+    ) -> DataFrame:
+        """Of ``n_rows`` scanned rows, by default all, those that no later part overrides."""
         if any(part.overrides for part in parts[1:]):
-            rows = self._join(rows, rows.where("_overrides"), "anti", "own._part < other._part")
+            n_rows = self._count(parts) if n_rows is None else n_rows
+            later = rows.where("_overrides").select(*self.keys, "_part")
+            if fits_one_task(n_rows):
+                rows = self._join(rows, later, "anti", "own._part < other._part")
+            elif fits_broadcast(later):
+                rows = self._join(rows, F.broadcast(later), "anti", "own._part < other._part")
+            else:
+                by_key = self._by_key(later, n_rows).groupBy("_key")
+                last = by_key.agg(F.max("_part").alias("_last")).hint("merge")
+                rows = self._by_key(rows, n_rows).join(last, "_key", "left")
+                rows = rows.where("_last IS NULL OR _part >= _last").drop("_key", "_last")
         return rows.drop("_part", "_overrides", "_bucket")
 
+    def _having_keys(self, rows: DataFrame, keys: DataFrame, n_rows: int) -> DataFrame:
+        """Of about ``n_rows`` rows, those whose key is in the stored table ``keys``."""
+        if fits_broadcast(keys):
+            return self._join(rows, F.broadcast(keys), "semi")
+        wanted = self._by_key(keys, n_rows).select("_key").distinct().hint("merge")
+        return self._by_key(rows, n_rows).join(wanted, "_key").drop("_key")
+
+    def _by_key(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """One side of a large join on ``_key``, a struct in which null matches null.
+
+        The join must be inner or outer, since Spark moves semi and anti joins below a repartition.
+        """
+        return spread(rows.withColumn("_key", F.struct(*self.keys)), n_rows, "_key")
+
     def _join(self, own: DataFrame, other: DataFrame, how: str, *conditions: str) -> DataFrame:
         same_key = [f"own.{key} <=> other.{key}" for key in self.keys]
         condition = F.expr(" AND ".join([*same_key, *conditions]))

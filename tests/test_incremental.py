@@ -2,14 +2,17 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from riskloom.operators import partitioning
 from riskloom.operators.splitting import loads_by_arrival
 from riskloom.plans import incremental
 from riskloom.plans.customers_sql import CUSTOMER_PROFILE
 from riskloom.plans.incremental_sql import UPSERT_PROCESSED_PAYMENTS
+from riskloom.sources import incremental_table
 from riskloom.sources.incremental_table import IncrementalTable
 from riskloom.sources.storage import StoragePath
 from riskloom.sources.tables import read_table, small_table
@@ -128,3 +131,23 @@ def test_a_small_load_does_not_shuffle_the_untouched_rows(spark, tmp_path):
             table.merge(small, load_id, add_up)
     assert 0 < shuffled_bytes(spark) - before < 100_000
     assert dict(table.read().groupBy("v").count().collect()) == {1: 299_990, 2: 10, 3: 10}
+
+
+def test_no_task_sorts_all_of_a_large_load(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), ["id"])
+    table.merge(spark.range(1_200_000, numPartitions=1), "large", lambda rows: rows.distinct())
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("part-*/*.parquet")]
+    assert sum(sizes) == 1_200_000
+    assert max(sizes) <= 500_000
+
+
+def test_a_state_too_large_for_one_task_gives_the_same_profile(
+    spark, tables, loads, output, monkeypatch
+):
+    monkeypatch.setattr(partitioning, "fits_one_task", lambda n_rows: False)
+    monkeypatch.setattr(incremental_table, "fits_one_task", lambda n_rows: False)
+    for (load_id, load), small in zip(loads, [False, True, False], strict=True):
+        monkeypatch.setattr(incremental_table, "fits_broadcast", lambda keys, small=small: small)
+        incremental.refresh_profile(load, load_id, output)
+    refreshed = incremental.stored_profile(output).read().drop(*incremental.ARRIVALS)
+    assert_matches_sql(refreshed, CUSTOMER_PROFILE, tables("awkward"))
